@@ -1,0 +1,174 @@
+"""Turning margins into probabilities, for many groups of held-out rows at once."""
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lurescope.cluster import broadcast_if_small, collect_bounded, materialize, small_frame
+from lurescope.errors import UnusableData
+from lurescope.functions.expressions import count_at_most, sigmoid, softplus
+from lurescope.functions.labels import class_counts
+
+MAX_GROUPS = 100_000
+MAX_PASSES = 100
+# Newton's method stops once a full step promises less than this much loss per row.
+_SMALLEST_GAIN = 1e-13
+
+
+def _by_margin(rows: DataFrame, group: str) -> DataFrame:
+    return rows.groupBy(group, "margin").agg(*class_counts())
+
+
+@dataclass
+class _SigmoidSearch:
+    """One group's damped Newton search for its slope and its shift at the mean margin."""
+
+    totals: dict
+    trial: np.ndarray = field(default_factory=lambda: np.zeros(2))
+    best: np.ndarray = field(default_factory=lambda: np.zeros(2))
+    loss: float = np.inf
+    brier: float = np.nan
+    done: bool = False
+
+    def settings(self) -> dict:
+        n_phish, n_legit = self.totals["n_phish"], self.totals["n_legit"]
+        return {
+            "key": self.totals["key"],
+            "centre": self.totals["centre"],
+            "high": (n_phish + 1) / (n_phish + 2),
+            "low": 1 / (n_legit + 2),
+            "slope": self.trial[0],
+            "offset": self.trial[1],
+        }
+
+    def advance(self, sums: dict) -> None:
+        n_rows = self.totals["n_phish"] + self.totals["n_legit"]
+        if sums["loss"] > self.loss + _SMALLEST_GAIN * n_rows:
+            self.trial = (self.trial + self.best) / 2
+            return
+        step = np.linalg.pinv(sums["hessian"]) @ sums["gradient"]
+        self.best, self.loss, self.brier = self.trial, sums["loss"], sums["squares"] / n_rows
+        self.trial = self.best - step
+        self.done = step @ sums["gradient"] < _SMALLEST_GAIN * n_rows
+
+    def result(self) -> dict:
+        slope, offset = self.best
+        shift = offset - slope * self.totals["centre"]
+        return {**self.totals, "slope": slope, "shift": shift, "brier": self.brier}
+
+
+def _newton_sums() -> list[Column]:
+    """Loss, gradient, Hessian and squared error of a group at its trial parameters."""
+    x, n_phish, n_legit = F.col("margin") - F.col("centre"), F.col("n_phish"), F.col("n_legit")
+    log_odds = F.col("slope") * x + F.col("offset")
+    n, p = n_phish + n_legit, sigmoid(log_odds)
+    target = n_phish * F.col("high") + n_legit * F.col("low")
+    residual, curvature = n * p - target, n * p * (1 - p)
+    mixed = F.sum(curvature * x)
+    return [
+        F.sum(n * softplus(log_odds) - target * log_odds).alias("loss"),
+        F.array(F.sum(residual * x), F.sum(residual)).alias("gradient"),
+        F.array(F.array(F.sum(curvature * x * x), mixed), F.array(mixed, F.sum(curvature))).alias(
+            "hessian"
+        ),
+        F.sum(n_phish * (1 - p) ** 2 + n_legit * p**2).alias("squares"),
+    ]
+
+
+def fit_sigmoids(rows: DataFrame, group: str) -> DataFrame:
+    """Platt scaling of `margin` against `label` per group, with Platt's smoothed targets.
+
+    Gives the group, n_phish, n_legit, has_spread (the margins differ), slope, shift and brier.
+    One aggregation takes a Newton step for all groups, where MLlib would fit them one by one.
+    """
+    spark, key_type = rows.sparkSession, rows.schema[group].dataType.simpleString()
+    points = materialize(_by_margin(rows, group).withColumnRenamed(group, "key"))
+    size = F.col("n_phish") + F.col("n_legit")
+    totals = points.groupBy("key").agg(
+        F.sum("n_phish").alias("n_phish"),
+        F.sum("n_legit").alias("n_legit"),
+        (F.sum(size * F.col("margin")) / F.sum(size)).alias("centre"),
+        (F.min("margin") < F.max("margin")).alias("has_spread"),
+    )
+    searches = {
+        row["key"]: _SigmoidSearch(row)
+        for row in collect_bounded(totals, MAX_GROUPS, "groups to calibrate").to_pylist()
+    }
+    schema = f"key {key_type}, centre double, high double, low double, slope double, offset double"
+    sums = _newton_sums()
+    for _ in range(MAX_PASSES):
+        trials = [search.settings() for search in searches.values() if not search.done]
+        if not trials:
+            break
+        tried = points.join(F.broadcast(small_frame(spark, trials, schema)), "key")
+        for row in tried.groupBy("key").agg(*sums).collect():
+            searches[row["key"]].advance(row.asDict())
+    else:
+        raise UnusableData(f"The sigmoid calibration did not converge in {MAX_PASSES} passes.")
+    return small_frame(
+        spark,
+        [search.result() for search in searches.values()],
+        f"key {key_type}, n_phish bigint, n_legit bigint, has_spread boolean, "
+        "slope double, shift double, brier double",
+    ).withColumnRenamed("key", group)
+
+
+def _pool_violators(steps: Iterable[tuple]) -> list[tuple]:
+    """Merge neighbouring (group, low, high, n_phish, n) until the phishing share only rises."""
+    pooled: list[tuple] = []
+    for key, low, high, n_phish, n in steps:
+        while pooled and pooled[-1][3] * n >= n_phish * pooled[-1][4]:
+            _, low, _, earlier_phish, earlier_n = pooled.pop()
+            n_phish, n = n_phish + earlier_phish, n + earlier_n
+        pooled.append((key, low, high, n_phish, n))
+    return pooled
+
+
+def _pool_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pooled: list[tuple] = []
+    for batch in batches:
+        steps = [*pooled, *zip(*batch.to_pydict().values())]
+        pooled = [step for _, run in groupby(steps, itemgetter(0)) for step in _pool_violators(run)]
+    if pooled:
+        yield pa.record_batch([list(column) for column in zip(*pooled)], schema=batch.schema)
+
+
+def fit_isotonic_curves(rows: DataFrame, group: str) -> DataFrame:
+    """Exact isotonic regression of `label` on `margin`: per group, its `steps` in rising order.
+
+    A step is struct<low, high, value>. Pooling may start anywhere without changing the result,
+    so each range of margins is pooled on its own and only the surviving steps meet in one task.
+    Those have distinct shares, so m rows leave about m^(2/3) of them at the very most.
+    """
+    points = _by_margin(rows, group).select(
+        group,
+        F.col("margin").alias("low"),
+        F.col("margin").alias("high"),
+        "n_phish",
+        (F.col("n_phish") + F.col("n_legit")).alias("n"),
+    )
+
+    def pool(steps: DataFrame) -> DataFrame:
+        return steps.sortWithinPartitions(group, "low").mapInArrow(_pool_partition, points.schema)
+
+    steps = pool(pool(points.repartitionByRange(group, "low")).repartition(group))
+    step = F.struct("low", "high", (F.col("n_phish") / F.col("n")).alias("value"))
+    return steps.groupBy(group).agg(F.sort_array(F.collect_list(step)).alias("steps"))
+
+
+def with_isotonic_calibration(rows: DataFrame, group: str) -> DataFrame:
+    """Add `calibrated`, the value of the group's own isotonic curve at the row's margin."""
+    rows = materialize(rows)
+    curves = fit_isotonic_curves(rows, group)
+    curves = materialize(curves.select(group, "steps.low", "steps.value"))
+    n_steps = curves.agg(F.zeroifnull(F.sum(F.size("low")))).first()[0]
+    step = count_at_most(F.col("low"), F.col("margin"), n_steps)
+    return rows.join(broadcast_if_small(curves, n_steps), group).select(
+        *rows.columns, F.element_at("value", step).alias("calibrated")
+    )

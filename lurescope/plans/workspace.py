@@ -1,0 +1,41 @@
+"""The folder in which the stages of training hand their results to one another."""
+
+from collections.abc import Mapping
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from lurescope.cluster import scratch_folder
+from lurescope.errors import MissingInput
+from lurescope.sources import store
+
+Inputs = Mapping[str, str | None]
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """One versioned location per stage. Each version notes the inputs that it was made from."""
+
+    spark: SparkSession
+    root: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> "Workspace":
+        return cls(spark, root or scratch_folder(spark, "workspace"))
+
+    def publish(self, stage: str, inputs: Inputs) -> AbstractContextManager[str]:
+        return store.new_version(self.spark, f"{self.root}/{stage}", inputs=inputs)
+
+    def finished(self, stage: str, inputs: Inputs) -> str | None:
+        """The stage's newest result, provided that it was made from these very inputs."""
+        version = store.latest_version(self.spark, f"{self.root}/{stage}")
+        return version if version and store.note_of(self.spark, version)["inputs"] == inputs else None
+
+    def require(self, *stages: str) -> dict[str, str]:
+        """The newest result of each stage; fails naming all stages that have none."""
+        versions = {stage: store.latest_version(self.spark, f"{self.root}/{stage}") for stage in stages}
+        missing = [stage for stage, version in versions.items() if version is None]
+        if missing:
+            raise MissingInput(f"Missing in {self.root}: {', '.join(missing)}. Run these stages first.")
+        return versions
