@@ -6,17 +6,21 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.errors import UnusableData
 from lurescope.functions.labels import CLASS_NAMES, LEGITIMATE, PHISHING, is_phishing
 
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-7
 # Every iteration is a Spark job, so a task must have enough rows to be worth starting.
 ROWS_PER_TASK = 50_000
 
+# The mean of p(1-p) for a model that is mostly sure of its rows.
+_TYPICAL_CURVATURE = 0.02
+_BALLAST_VALUE = 1e15
+
 ClassSizes = Mapping[int, int]
 
 
@@ -40,20 +44,38 @@ def balanced_weight(sizes: ClassSizes) -> Column:
     return F.when(is_phishing(), half / sizes[PHISHING]).otherwise(half / sizes[LEGITIMATE])
 
 
-def fit_logistic(rows: DataFrame, sizes: ClassSizes, loss_weight: float) -> LinearFit:
+def _ballast(spark: SparkSession, width: int, loss_weight: float) -> DataFrame:
+    """One row that is far too light to move the minimum, yet raises every feature's variance.
+
+    MLlib always optimises over features divided by their standard deviation. That blows rare
+    features up until the penalty alone decides their curvature, and L-BFGS crawls. With the
+    penalty's share added to each variance it needs a tenth of the iterations.
+    """
+    return spark.range(1, numPartitions=1).select(
+        F.lit(LEGITIMATE).alias("label"),
+        array_to_vector(F.array_repeat(F.col("id") + _BALLAST_VALUE, width)).alias("features"),
+        F.lit(1 / (loss_weight * _TYPICAL_CURVATURE * _BALLAST_VALUE**2)).alias("weight"),
+    )
+
+
+def fit_logistic(
+    rows: DataFrame, sizes: ClassSizes, loss_weight: float, sparse_width: int | None = None
+) -> LinearFit:
     """Minimise `loss_weight` times the balanced log loss plus half the squared coefficients.
 
-    `rows` holds `label` and the vector `features`; `sizes` counts them by label.
+    `rows` holds `label` and the vector `features`; `sizes` counts them by label. If most features
+    are rare, give the length of the vectors as `sparse_width`.
     """
     require_both_classes(sizes, "a logistic regression")
     n_rows = sum(sizes.values())
     weighted = rows.select("label", "features", balanced_weight(sizes).alias("weight"))
+    if sparse_width:
+        weighted = weighted.unionByName(_ballast(rows.sparkSession, sparse_width, loss_weight))
     # MLlib averages the loss, so its penalty shrinks with the number of rows.
     model = LogisticRegression(
         weightCol="weight",
         regParam=1 / (loss_weight * n_rows),
         standardization=False,
         maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
     ).fit(weighted.coalesce(math.ceil(n_rows / ROWS_PER_TASK)))
     return LinearFit(model.coefficients.toArray(), model.intercept)

@@ -82,7 +82,7 @@ def fit_plain_model(
     if frequencies is None:
         frequencies = term_frequencies(rows)
     vocabulary = learn_vocabulary(frequencies, sum(sizes.values()))
-    fit = fit_logistic(_vectors(rows, vocabulary), sizes, LOSS_WEIGHT)
+    fit = fit_logistic(_vectors(rows, vocabulary), sizes, LOSS_WEIGHT, vocabulary.width)
     return TextModel.uncalibrated(vocabulary, [fit])
 
 
@@ -103,7 +103,9 @@ def fit_calibrated_model(
         for fold in range(N_FOLDS)
     ]
     twin, *members = in_parallel(
-        rows.sparkSession, lambda task: fit_logistic(*task, LOSS_WEIGHT), [(vectors, sizes), *tasks]
+        rows.sparkSession,
+        lambda task: fit_logistic(*task, LOSS_WEIGHT, vocabulary.width),
+        [(vectors, sizes), *tasks],
     )
     ensemble = TextModel.uncalibrated(vocabulary, members)
     unseen_margin = F.get(ensemble.assess("terms")["margins"], "fold").alias("margin")
