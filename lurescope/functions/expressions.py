@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ ColumnOrName = Column | str
 
 _MICROS_PER_HOUR = 3_600_000_000
 
+# For builders of large expressions over fixed column names. Every node of an expression costs
+# several calls into the JVM, which adds up to a second for the URL features.
+reusable = lru_cache(maxsize=8)
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once however often `body` uses it; Spark would repeat it in each branch."""

@@ -10,7 +10,16 @@ PHISHING = 1
 CLASS_NAMES = ("legitimate", "phishing")
 
 # Words that labelled collections use for each class.
-PHISHING_WORDS = ("phishing", "phish", "spam", "fraud", "malicious", "phishing email", "true", "yes")
+PHISHING_WORDS = (
+    "phishing",
+    "phish",
+    "spam",
+    "fraud",
+    "malicious",
+    "phishing email",
+    "true",
+    "yes",
+)
 LEGITIMATE_WORDS = (
     "legitimate", "legit", "ham", "safe", "normal", "benign", "safe email", "false", "no",
 )

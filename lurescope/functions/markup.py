@@ -41,7 +41,7 @@ def strip_markup(html: ColumnOrName) -> Column:
 def _character(code: Column) -> Column:
     valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
     decoded = F.decode(F.unhex(F.format_string("0000FEFF%08X", code)), "UTF-32")
-    return F.when(valid, F.translate(decoded, _C1_CONTROLS, _WINDOWS_1252)).otherwise("�")
+    return F.when(valid, F.translate(decoded, _C1_CONTROLS, _WINDOWS_1252)).otherwise("\ufffd")
 
 
 def _entity_text(name: Column) -> Column:

@@ -23,7 +23,9 @@ def imitation_candidates(labels: ColumnOrName, lists: WordLists) -> Column:
     def suspects(names: ColumnOrName) -> Column:
         return F.filter(F.array_distinct(names), lambda name: ~name.isin(genuine))
 
-    pieces = F.transform(suspects(labels), lambda name: F.array_append(F.split(name, "[-_.]"), name))
+    pieces = F.transform(
+        suspects(labels), lambda name: F.array_append(F.split(name, "[-_.]"), name)
+    )
     return suspects(F.flatten(pieces))
 
 

@@ -1,22 +1,73 @@
-"""The terms by which the text model sees a mail."""
+"""The terms by which the text model sees a mail: its words and its pairs of neighbouring words.
+
+Spark finds the words. They are then paired and counted as integer codes, one Arrow batch at a
+time. That takes half the time of array expressions, which build a string for every pair, and a
+quarter of the time of exploding the terms and grouping them by mail.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lurescope.functions.expressions import ColumnOrName, let, or_empty
+from lurescope.functions.expressions import ColumnOrName, batch_function, or_empty
+
+MIN_WORD_LENGTH = 2
+
+
+class TermCounts(NamedTuple):
+    """A batch's sparse count matrix, ordered by row; `codes` are positions in `terms`."""
+
+    terms: pa.Array
+    rows: np.ndarray
+    codes: np.ndarray
+    tf: np.ndarray
+
+
+def spaced_words(text: ColumnOrName) -> Column:
+    """A text's lower-cased runs of letters, numbers and underscores, with only spaces between."""
+    return F.regexp_replace(F.lower(or_empty(text)), r"[^\p{L}\p{N}_ ]+", " ")
+
+
+def count_batch(texts: pa.Array, stop_words: Sequence[str]) -> TermCounts:
+    """Count the terms of some `spaced_words`. Pairs bridge the words that are left out."""
+    split = pc.ascii_split_whitespace(texts)
+    encoded = split.flatten().dictionary_encode()
+    words, codes = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+    long_enough = pc.greater_equal(pc.utf8_length(words), MIN_WORD_LENGTH)
+    wanted = pc.and_not(long_enough, pc.is_in(words, pa.array(stop_words, words.type)))
+    kept = wanted.to_numpy(zero_copy_only=False)[codes]
+    rows, codes = pc.list_parent_indices(split).to_numpy()[kept], codes[kept]
+
+    same_mail = rows[:-1] == rows[1:]
+    pairs = pa.array((codes[:-1] * len(words) + codes[1:])[same_mail]).dictionary_encode()
+    halves = map(words.take, np.divmod(pairs.dictionary.to_numpy(), len(words)))
+    joined = pc.binary_join_element_wise(*halves, pa.scalar(" ", words.type))
+    terms = pa.concat_arrays([words, joined])
+    rows = np.concatenate([rows, rows[1:][same_mail]])
+    codes = np.concatenate([codes, len(words) + pairs.indices.to_numpy()])
+
+    cells, tf = np.unique(rows * len(terms) + codes, return_counts=True)
+    return TermCounts(terms, *np.divmod(cells, len(terms)), tf)
+
 
-_TOKEN = r"[\p{L}\p{N}_]{2,}"
+def per_row(rows: np.ndarray, values: np.ndarray | pa.Array, n_rows: int) -> pa.Array:
+    """The cells of a sparse matrix as one list for each row."""
+    offsets = np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)
 
 
-def terms_of(text: ColumnOrName, stop_words: Sequence[str]) -> Column:
-    """Every lower-cased word that is no stop word, then every pair of neighbours among them."""
-    tokens = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_TOKEN), 0)
+def term_counts(text: ColumnOrName, stop_words: Sequence[str]) -> Column:
+    """array<struct<term, tf>> of a text's distinct terms."""
 
-    def with_pairs(words: Column) -> Column:
-        followers = F.slice(words, 2, F.size(words))
-        pairs = F.zip_with(words, followers, lambda word, after: F.concat(word, F.lit(" "), after))
-        return F.concat(words, F.array_compact(pairs))
+    @batch_function("array<struct<term:string,tf:int>>")
+    def counted_terms(texts: pa.Array) -> pa.Array:
+        counts = count_batch(texts, stop_words)
+        cells = {"term": counts.terms.take(counts.codes), "tf": counts.tf.astype(np.int32)}
+        return per_row(counts.rows, pa.record_batch(cells).to_struct_array(), len(texts))
 
-    return let(F.filter(tokens, lambda token: ~token.isin(list(stop_words))), with_pairs)
+    return counted_terms(spaced_words(text))

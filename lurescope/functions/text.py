@@ -64,7 +64,7 @@ def decode_message(content: Column) -> Column:
     def swap(text: Column, old: str, new: str) -> Column:
         return F.replace(text, F.lit(old), F.lit(new))
 
-    escaped = swap(swap(content.cast("string"), "\x01", "\x01a"), "�", "\x01b")
-    valid = swap(F.make_valid_utf8(escaped), "�", "")
-    restored = swap(swap(valid, "\x01b", "�"), "\x01a", "\x01")
+    escaped = swap(swap(content.cast("string"), "\x01", "\x01a"), "\ufffd", "\x01b")
+    valid = swap(F.make_valid_utf8(escaped), "\ufffd", "")
+    restored = swap(swap(valid, "\x01b", "\ufffd"), "\x01a", "\x01")
     return F.regexp_replace(restored, r"\r\n?", "\n")

@@ -1,7 +1,6 @@
 """Turning margins into probabilities, for many groups of held-out rows at once."""
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
 from itertools import groupby
 from operator import itemgetter
 
@@ -18,29 +17,33 @@ from lurescope.functions.labels import class_counts
 MAX_GROUPS = 100_000
 MAX_PASSES = 100
 # Newton's method stops once a full step promises less than this much loss per row.
-_SMALLEST_GAIN = 1e-13
+_SMALLEST_GAIN = 1e-11
+_FIRST_TRIAL_LIMIT = 4.0
 
 
 def _by_margin(rows: DataFrame, group: str) -> DataFrame:
     return rows.groupBy(group, "margin").agg(*class_counts())
 
 
-@dataclass
 class _SigmoidSearch:
-    """One group's damped Newton search for its slope and its shift at the mean margin."""
+    """One group's damped Newton search for a slope and an offset on standardised margins.
 
-    totals: dict
-    trial: np.ndarray = field(default_factory=lambda: np.zeros(2))
-    best: np.ndarray = field(default_factory=lambda: np.zeros(2))
-    loss: float = np.inf
-    brier: float = np.nan
-    done: bool = False
+    It first tries the margins much as they are, and falls back towards even odds if they do worse.
+    """
+
+    def __init__(self, totals: dict):
+        self.totals = totals
+        self.n_rows = totals["n_phish"] + totals["n_legit"]
+        self.best, self.loss, self.brier = np.zeros(2), self.n_rows * np.log(2), 0.25
+        self.trial = np.clip(
+            [totals["scale"], totals["centre"]], -_FIRST_TRIAL_LIMIT, _FIRST_TRIAL_LIMIT
+        )
+        self.done = False
 
     def settings(self) -> dict:
         n_phish, n_legit = self.totals["n_phish"], self.totals["n_legit"]
         return {
-            "key": self.totals["key"],
-            "centre": self.totals["centre"],
+            **self.totals,
             "high": (n_phish + 1) / (n_phish + 2),
             "low": 1 / (n_legit + 2),
             "slope": self.trial[0],
@@ -48,24 +51,25 @@ class _SigmoidSearch:
         }
 
     def advance(self, sums: dict) -> None:
-        n_rows = self.totals["n_phish"] + self.totals["n_legit"]
-        if sums["loss"] > self.loss + _SMALLEST_GAIN * n_rows:
+        negligible = _SMALLEST_GAIN * self.n_rows
+        if sums["loss"] > self.loss + negligible:
             self.trial = (self.trial + self.best) / 2
             return
         step = np.linalg.pinv(sums["hessian"]) @ sums["gradient"]
-        self.best, self.loss, self.brier = self.trial, sums["loss"], sums["squares"] / n_rows
+        self.best, self.loss, self.brier = self.trial, sums["loss"], sums["squares"] / self.n_rows
         self.trial = self.best - step
-        self.done = step @ sums["gradient"] < _SMALLEST_GAIN * n_rows
+        self.done = step @ sums["gradient"] < negligible
 
     def result(self) -> dict:
-        slope, offset = self.best
-        shift = offset - slope * self.totals["centre"]
+        slope = self.best[0] / self.totals["scale"]
+        shift = self.best[1] - slope * self.totals["centre"]
         return {**self.totals, "slope": slope, "shift": shift, "brier": self.brier}
 
 
 def _newton_sums() -> list[Column]:
     """Loss, gradient, Hessian and squared error of a group at its trial parameters."""
-    x, n_phish, n_legit = F.col("margin") - F.col("centre"), F.col("n_phish"), F.col("n_legit")
+    x = (F.col("margin") - F.col("centre")) / F.col("scale")
+    n_phish, n_legit = F.col("n_phish"), F.col("n_legit")
     log_odds = F.col("slope") * x + F.col("offset")
     n, p = n_phish + n_legit, sigmoid(log_odds)
     target = n_phish * F.col("high") + n_legit * F.col("low")
@@ -89,18 +93,22 @@ def fit_sigmoids(rows: DataFrame, group: str) -> DataFrame:
     """
     spark, key_type = rows.sparkSession, rows.schema[group].dataType.simpleString()
     points = materialize(_by_margin(rows, group).withColumnRenamed(group, "key"))
-    size = F.col("n_phish") + F.col("n_legit")
+    has_spread = F.min("margin") < F.max("margin")
     totals = points.groupBy("key").agg(
         F.sum("n_phish").alias("n_phish"),
         F.sum("n_legit").alias("n_legit"),
-        (F.sum(size * F.col("margin")) / F.sum(size)).alias("centre"),
-        (F.min("margin") < F.max("margin")).alias("has_spread"),
+        F.avg("margin").alias("centre"),
+        F.when(has_spread, F.stddev_pop("margin")).otherwise(1.0).alias("scale"),
+        has_spread.alias("has_spread"),
     )
     searches = {
         row["key"]: _SigmoidSearch(row)
         for row in collect_bounded(totals, MAX_GROUPS, "groups to calibrate").to_pylist()
     }
-    schema = f"key {key_type}, centre double, high double, low double, slope double, offset double"
+    schema = (
+        f"key {key_type}, centre double, scale double, high double, low double, "
+        "slope double, offset double"
+    )
     sums = _newton_sums()
     for _ in range(MAX_PASSES):
         trials = [search.settings() for search in searches.values() if not search.done]

@@ -30,9 +30,24 @@ def url_inputs(links: Column) -> Column:
     return F.array(*(links[name].cast("double") for name in URL_INPUTS))
 
 
+def _depth(roots: np.ndarray, left: np.ndarray, right: np.ndarray, is_leaf: np.ndarray) -> int:
+    """The most splits on any way from a root to a leaf."""
+    level = roots
+    for depth in range(len(is_leaf)):
+        splits = level[~is_leaf[level]]
+        if not len(splits):
+            return depth
+        level = np.union1d(left[splits], right[splits])
+    raise UnusableData("The URL model has a tree that runs in a circle.")
+
+
 @dataclass(frozen=True)
 class Forest:
-    """All nodes in parallel arrays. A leaf is its own left and right child."""
+    """All nodes in parallel arrays. A leaf is its own left and right child.
+
+    A damaged table still scores. A node without a threshold sends everything right, and a missing
+    child leads to a last node without a probability, where the tree abstains.
+    """
 
     roots: np.ndarray
     feature: np.ndarray
@@ -40,35 +55,43 @@ class Forest:
     left: np.ndarray
     right: np.ndarray
     probability: np.ndarray
+    depth: int
 
     @classmethod
-    def from_table(cls, nodes: pa.Table) -> "Forest":
-        nodes = nodes.sort_by([("tree_id", "ascending"), ("node_id", "ascending")])
-        unknown = set(nodes["feature"].drop_null().unique().to_pylist()) - set(URL_INPUTS)
+    def from_table(cls, table: pa.Table) -> "Forest":
+        unknown = set(table["feature"].drop_null().unique().to_pylist()) - set(URL_INPUTS)
         if unknown:
             raise UnusableData(f"The URL model splits on unknown features: {sorted(unknown)}.")
+        nowhere = pa.Table.from_pylist([{"is_root": False}], table.schema)
+        nodes = pa.concat_tables([table.sort_by("node_id"), nowhere])
+        is_leaf = nodes["feature"].is_null().to_numpy()
 
         def children(column: str) -> np.ndarray:
-            found = pc.index_in(nodes[column], nodes["node_id"]).fill_null(-1).to_numpy()
-            return np.where(found < 0, np.arange(len(found)), found)
+            found = pc.index_in(nodes[column], nodes["node_id"]).fill_null(len(table))
+            return np.where(is_leaf, np.arange(len(nodes)), found.to_numpy())
 
+        roots = np.flatnonzero(nodes["is_root"].to_numpy())
+        left, right = children("left_id"), children("right_id")
         return cls(
-            roots=np.flatnonzero(nodes["is_root"].to_numpy()),
+            roots=roots,
             feature=pc.index_in(nodes["feature"], pa.array(URL_INPUTS)).fill_null(0).to_numpy(),
-            threshold=nodes["threshold"].fill_null(0.0).to_numpy(),
-            left=children("left_id"),
-            right=children("right_id"),
-            probability=nodes["probability"].to_numpy(),
+            threshold=nodes["threshold"].fill_null(-np.inf).to_numpy(),
+            left=left,
+            right=right,
+            probability=nodes["probability"].fill_null(np.nan).to_numpy(),
+            depth=_depth(roots, left, right, is_leaf),
         )
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """Walk all trees level by level. Few input patterns recur a lot, so each walks once."""
         patterns, pattern_of_row = np.unique(inputs, axis=0, return_inverse=True)
         nodes = np.tile(self.roots, (len(patterns), 1))
-        while (self.left[nodes] != nodes).any():
+        for _ in range(self.depth):
             values = np.take_along_axis(patterns, self.feature[nodes], axis=1)
             nodes = np.where(values <= self.threshold[nodes], self.left[nodes], self.right[nodes])
-        return self.probability[nodes].mean(axis=1)[pattern_of_row]
+        votes = self.probability[nodes]
+        n_votes = np.maximum(np.isfinite(votes).sum(axis=1), 1)
+        return (np.nansum(votes, axis=1) / n_votes)[pattern_of_row]
 
     def score(self, links: Column) -> Column:
         """The phishing probability for a struct of URL features; 0 for a mail without links."""
@@ -87,7 +110,8 @@ def fit_forest(rows: DataFrame, sizes: ClassSizes, seed: int) -> RandomForestCla
     and their number alone, and a rerun grows the same trees on any cluster.
     """
     require_both_classes(sizes, "the URL model")
-    n_tasks = math.ceil(math.sqrt(sum(sizes.values())) / 32)
+    # Every task reports on every node, so their number grows more slowly than that of the rows.
+    n_tasks = math.ceil(math.sqrt(sum(sizes.values())) / 16)
     ordered = rows.repartition(n_tasks, "email_id").sortWithinPartitions("email_id")
     examples = ordered.select(
         "label",
@@ -95,7 +119,7 @@ def fit_forest(rows: DataFrame, sizes: ClassSizes, seed: int) -> RandomForestCla
         balanced_weight(sizes).alias("weight"),
     )
     forest = RandomForestClassifier(
-        numTrees=N_TREES, maxDepth=MAX_DEPTH, weightCol="weight", seed=seed
+        numTrees=N_TREES, maxDepth=MAX_DEPTH, weightCol="weight", seed=seed, cacheNodeIds=True
     )
     return forest.fit(examples)
 
@@ -105,7 +129,9 @@ def importances_of(model: RandomForestClassificationModel) -> dict[str, float]:
     return dict(zip(URL_INPUTS, model.featureImportances.toArray().tolist()))
 
 
-def export_nodes(spark: SparkSession, model: RandomForestClassificationModel, path: str) -> DataFrame:
+def export_nodes(
+    spark: SparkSession, model: RandomForestClassificationModel, path: str
+) -> DataFrame:
     """Save a fitted forest in MLlib's format at `path` and read that as a table of nodes."""
     model.save(path)
     saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")

@@ -19,7 +19,9 @@ META_INPUTS = ("stage1_score", "url_score", *CONTEXT_INPUTS)
 LOSS_WEIGHT = 1.0
 MAX_CURVE_STEPS = 200_000
 
-_REGRESSION = "struct<means:array<double>,scales:array<double>,weights:array<double>,intercept:double>"
+_REGRESSION = (
+    "struct<means:array<double>,scales:array<double>,weights:array<double>,intercept:double>"
+)
 
 
 def meta_inputs(stage1_score: Column, url_score: Column, context: Column) -> Column:
@@ -48,7 +50,9 @@ class Member:
 
 def _margin(regression: Column, inputs: Column) -> Column:
     def contribution(value: Column, at: Column) -> Column:
-        weight, mean, scale = (F.get(regression[name], at) for name in ("weights", "means", "scales"))
+        weight, mean, scale = (
+            F.get(regression[name], at) for name in ("weights", "means", "scales")
+        )
         return weight * (value - mean) / scale
 
     parts = F.transform(inputs, contribution)
@@ -80,7 +84,9 @@ class MetaModel:
 
         def add_vote(total: Column, member: Column) -> Column:
             margin = _margin(member["regression"], inputs)
-            return total + let(margin, lambda x: _interpolate(x, member["xs"], member["ys"], max_knots))
+            return total + let(
+                margin, lambda x: _interpolate(x, member["xs"], member["ys"], max_knots)
+            )
 
         return F.aggregate(members, F.lit(0.0), add_vote) / len(self.members)
 
@@ -103,7 +109,9 @@ def fit_regression(rows: DataFrame, sizes: ClassSizes) -> Regression:
     return Regression(means, scales, fit.coefficients.tolist(), fit.intercept)
 
 
-def fit_meta_model(rows: DataFrame, fold_sizes: Sequence[ClassSizes]) -> tuple[MetaModel, Regression]:
+def fit_meta_model(
+    rows: DataFrame, fold_sizes: Sequence[ClassSizes]
+) -> tuple[MetaModel, Regression]:
     """The calibrated ensemble from `label`, `inputs` and `fold`, and a plain fit to inspect.
 
     Each member learns from all folds but one and gets an isotonic curve from that one.

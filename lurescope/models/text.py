@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from lurescope.cluster import in_parallel, materialize
 from lurescope.functions.expressions import ColumnOrName, batch_function, sigmoid
+from lurescope.functions.terms import spaced_words
 from lurescope.models.calibration import fit_sigmoids
 from lurescope.models.logistic import ClassSizes, LinearFit, fit_logistic, require_both_classes
 from lurescope.models.vocabulary import Vocabulary, tfidf_vector
 from lurescope.operators.splits import N_FOLDS, sizes_outside, total_sizes
 from lurescope.operators.terms import learn_vocabulary, term_frequencies
+from lurescope.word_lists import WordLists
 
 LOSS_WEIGHT = 5.0
 
@@ -35,13 +37,13 @@ class TextModel:
         intercepts = [fit.intercept for fit in fits]
         return cls(vocabulary, weights, intercepts, [1.0] * len(fits), [0.0] * len(fits))
 
-    def assess(self, terms: ColumnOrName) -> Column:
+    def assess(self, text: ColumnOrName) -> Column:
         """struct<n_known, margins>: the distinct known terms, and each member's log-odds."""
 
         @batch_function("struct<n_known:int,margins:array<double>>")
-        def text_margins(term_lists: pa.Array) -> pa.Array:
-            cells, size = self.vocabulary.weigh(term_lists), len(term_lists)
-            products = self.weights[:, cells.terms] * cells.values
+        def text_margins(texts: pa.Array) -> pa.Array:
+            cells, size = self.vocabulary.weigh(texts), len(texts)
+            products = (member[cells.features] * cells.values for member in self.weights)
             sums = np.column_stack([np.bincount(cells.rows, member, size) for member in products])
             offsets = np.arange(size + 1, dtype=np.int32) * len(self.weights)
             fields = {
@@ -50,10 +52,10 @@ class TextModel:
             }
             return pa.record_batch(fields).to_struct_array()
 
-        return text_margins(terms)
+        return text_margins(spaced_words(text))
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
-        """Add the members' mean phishing probability for `terms` as `name`, and `n_known`."""
+        """Add the members' mean phishing probability for `text` as `name`, and `n_known`."""
         assessment = F.col("_assessment")
         members = [
             sigmoid(assessment["margins"][member] * slope + shift)
@@ -61,42 +63,44 @@ class TextModel:
         ]
         mean = sum(members[1:], members[0]) / len(members)
         return (
-            rows.withColumn("_assessment", self.assess("terms"))
+            rows.withColumn("_assessment", self.assess("text"))
             .withColumns({"n_known": assessment["n_known"], name: mean})
             .drop("_assessment")
         )
 
 
 def _vectors(rows: DataFrame, vocabulary: Vocabulary, *keep: str) -> DataFrame:
-    return materialize(rows.select("label", tfidf_vector("terms", vocabulary).alias("features"), *keep))
+    return materialize(
+        rows.select("label", tfidf_vector("text", vocabulary).alias("features"), *keep)
+    )
 
 
 def fit_plain_model(
-    rows: DataFrame, sizes: ClassSizes, frequencies: DataFrame | None = None
+    rows: DataFrame, sizes: ClassSizes, lists: WordLists, frequencies: DataFrame | None = None
 ) -> TextModel:
-    """One uncalibrated regression on rows with `label` and `terms`, with its own vocabulary.
+    """One uncalibrated regression on rows with `label` and `text`, with its own vocabulary.
 
     A caller that already has the rows' term frequencies can pass them.
     """
     require_both_classes(sizes, "the text model")
     if frequencies is None:
-        frequencies = term_frequencies(rows)
-    vocabulary = learn_vocabulary(frequencies, sum(sizes.values()))
+        frequencies = term_frequencies(rows, lists)
+    vocabulary = learn_vocabulary(frequencies, sum(sizes.values()), lists)
     fit = fit_logistic(_vectors(rows, vocabulary), sizes, LOSS_WEIGHT, vocabulary.width)
     return TextModel.uncalibrated(vocabulary, [fit])
 
 
 def fit_calibrated_model(
-    rows: DataFrame, fold_sizes: Sequence[ClassSizes]
+    rows: DataFrame, fold_sizes: Sequence[ClassSizes], lists: WordLists
 ) -> tuple[TextModel, TextModel]:
-    """The calibrated ensemble and its uncalibrated twin, from `label`, `terms` and `fold`.
+    """The calibrated ensemble and its uncalibrated twin, from `label`, `text` and `fold`.
 
     Each member learns from all folds but one and is calibrated on that one. The twin learns from
     all rows and shows what calibration is worth.
     """
     sizes = total_sizes(fold_sizes)
     require_both_classes(sizes, "the text model", at_least=N_FOLDS)
-    vocabulary = learn_vocabulary(term_frequencies(rows), sum(sizes.values()))
+    vocabulary = learn_vocabulary(term_frequencies(rows, lists), sum(sizes.values()), lists)
     vectors = _vectors(rows, vocabulary, "fold")
     tasks = [
         (vectors.where(F.col("fold") != fold), sizes_outside(fold_sizes, fold))
@@ -108,7 +112,7 @@ def fit_calibrated_model(
         [(vectors, sizes), *tasks],
     )
     ensemble = TextModel.uncalibrated(vocabulary, members)
-    unseen_margin = F.get(ensemble.assess("terms")["margins"], "fold").alias("margin")
+    unseen_margin = F.get(ensemble.assess("text")["margins"], "fold").alias("margin")
     curves = sorted(fit_sigmoids(rows.select("fold", "label", unseen_margin), "fold").collect())
     calibrated = replace(
         ensemble,

@@ -1,5 +1,6 @@
-"""A fixed vocabulary that turns a mail's terms into a TF-IDF vector without a shuffle."""
+"""A fixed vocabulary that turns a text into a TF-IDF vector without a shuffle."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,15 +11,16 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 
 from lurescope.functions.expressions import ColumnOrName, batch_function
+from lurescope.functions.terms import TermCounts, count_batch, per_row, spaced_words
 
 _SPARSE_VECTOR = 0
 
 
 class Cells(NamedTuple):
-    """The non-zero cells of a batch's TF-IDF matrix, ordered by row and then by term."""
+    """The non-zero cells of a batch's TF-IDF matrix, ordered by row and then by feature."""
 
     rows: np.ndarray
-    terms: np.ndarray
+    features: np.ndarray
     values: np.ndarray
 
 
@@ -28,10 +30,11 @@ class Vocabulary:
 
     terms: pa.Array
     idf: np.ndarray
+    stop_words: Sequence[str]
 
     @classmethod
-    def from_table(cls, table: pa.Table) -> "Vocabulary":
-        return cls(table["term"].combine_chunks(), table["idf"].to_numpy())
+    def from_table(cls, table: pa.Table, stop_words: Sequence[str]) -> "Vocabulary":
+        return cls(table["term"].combine_chunks(), table["idf"].to_numpy(), stop_words)
 
     @property
     def width(self) -> int:
@@ -41,45 +44,50 @@ class Vocabulary:
     def index_table(self) -> pa.Table:
         return pa.table({"index": np.arange(len(self.terms), dtype=np.int32), "term": self.terms})
 
-    def look_up(self, term_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Row and feature index of every occurrence of a known term in one Arrow batch."""
-        index = pc.index_in(term_lists.flatten(), self.terms).fill_null(-1).to_numpy()
-        rows = pc.list_parent_indices(term_lists).to_numpy()
-        return rows[index >= 0], index[index >= 0]
+    def features_of(self, counts: TermCounts) -> np.ndarray:
+        """The feature index of each cell, or -1 for an unknown term."""
+        return pc.index_in(counts.terms, self.terms).fill_null(-1).to_numpy()[counts.codes]
 
-    def weigh(self, term_lists: pa.Array) -> Cells:
-        """Sublinear TF-IDF weights of one Arrow batch, each row scaled to unit length."""
-        rows, index = self.look_up(term_lists)
-        cells, tf = np.unique(rows * self.width + index, return_counts=True)
-        rows, index = np.divmod(cells, self.width)
-        values = (1 + np.log(tf)) * self.idf[index]
-        return Cells(rows, index, values / np.sqrt(np.bincount(rows, values**2))[rows])
+    def weigh(self, texts: pa.Array) -> Cells:
+        """Sublinear TF-IDF weights of a batch of `spaced_words`, each row of unit length."""
+        counts = count_batch(texts, self.stop_words)
+        features = self.features_of(counts)
+        known = np.flatnonzero(features >= 0)
+        # In feature order a text's sums come out the same whichever batch it is in.
+        known = known[np.argsort(counts.rows[known] * self.width + features[known])]
+        rows, features = counts.rows[known], features[known]
+        values = (1 + np.log(counts.tf[known])) * self.idf[features]
+        return Cells(rows, features, values / np.sqrt(np.bincount(rows, values**2))[rows])
 
 
-def tfidf_vector(terms: ColumnOrName, vocabulary: Vocabulary) -> Column:
-    """The sparse MLlib vector of an array of terms."""
+def tfidf_vector(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
+    """The sparse MLlib vector of a text."""
 
     @batch_function(VectorUDT())
-    def vectorize(term_lists: pa.Array) -> pa.Array:
-        cells, size = vocabulary.weigh(term_lists), len(term_lists)
-        offsets = np.searchsorted(cells.rows, np.arange(size + 1)).astype(np.int32)
+    def vectorize(texts: pa.Array) -> pa.Array:
+        cells, size = vocabulary.weigh(texts), len(texts)
         fields = {
             "type": np.full(size, _SPARSE_VECTOR, np.int8),
             "size": np.full(size, vocabulary.width, np.int32),
-            "indices": pa.ListArray.from_arrays(offsets, cells.terms.astype(np.int32)),
-            "values": pa.ListArray.from_arrays(offsets, cells.values),
+            "indices": per_row(cells.rows, cells.features, size),
+            "values": per_row(cells.rows, cells.values, size),
         }
         return pa.record_batch(fields).to_struct_array()
 
-    return vectorize(terms)
+    return vectorize(spaced_words(text))
 
 
-def count_known(terms: ColumnOrName, vocabulary: Vocabulary) -> Column:
-    """How many elements of an array of terms are in the vocabulary, repeats included."""
+def term_coverage(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
+    """struct<n_terms, n_known>: a text's term occurrences in all and within the vocabulary."""
 
-    @batch_function("bigint")
-    def known_terms(term_lists: pa.Array) -> pa.Array:
-        rows, _ = vocabulary.look_up(term_lists)
-        return pa.array(np.bincount(rows, minlength=len(term_lists)))
+    @batch_function("struct<n_terms:bigint,n_known:bigint>")
+    def covered_terms(texts: pa.Array) -> pa.Array:
+        counts = count_batch(texts, vocabulary.stop_words)
+        known = vocabulary.features_of(counts) >= 0
+        sums = {
+            name: np.bincount(counts.rows, tf, len(texts)).astype(np.int64)
+            for name, tf in (("n_terms", counts.tf), ("n_known", counts.tf * known))
+        }
+        return pa.record_batch(sums).to_struct_array()
 
-    return known_terms(terms)
+    return covered_terms(spaced_words(text))

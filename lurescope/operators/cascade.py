@@ -10,14 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.functions import verdicts
-from lurescope.functions.expressions import let
+from lurescope.functions.expressions import let, reusable
 from lurescope.functions.urls import has_url
 from lurescope.models.forest import Forest
 from lurescope.models.meta import MetaModel, meta_inputs
 from lurescope.models.text import TextModel
 from lurescope.operators.features import with_all_features, with_clean_text, with_url_features
 from lurescope.operators.relational import compute_once
-from lurescope.operators.terms import with_terms
 from lurescope.word_lists import WordLists
 
 GUARD_STAGES = ("empty", "too_short")
@@ -39,9 +38,9 @@ def _guard(text: Column) -> Column:
     return F.when(text == "", "empty").when(~(enough_words | has_url(text)), "too_short")
 
 
-def _screen(mail: DataFrame, model: TextModel, lists: WordLists) -> DataFrame:
+def _screen(mail: DataFrame, model: TextModel) -> DataFrame:
     """Add the cleaned `text`, its probability `stage1`, and the `exit_stage` that follows."""
-    scored = model.score(with_terms(with_clean_text(mail), lists), "stage1").drop("terms", "n_known")
+    scored = model.score(with_clean_text(mail), "stage1").drop("n_known")
     by_score = F.when(F.col("stage1") < verdicts.SHORTCUT_BELOW, "shortcut").otherwise("full")
     return scored.withColumn("exit_stage", F.coalesce(_guard(F.col("text")), by_score))
 
@@ -58,13 +57,16 @@ def _with_inputs(screened: DataFrame, forest: Forest, lists: WordLists) -> DataF
     return with_all_features(screened, lists).withColumn("inputs", inputs)
 
 
-def with_meta_inputs(mail: DataFrame, text: TextModel, forest: Forest, lists: WordLists) -> DataFrame:
+def with_meta_inputs(
+    mail: DataFrame, text: TextModel, forest: Forest, lists: WordLists
+) -> DataFrame:
     """Add `inputs`, the final model's twelve numbers, to every row; nothing exits early."""
-    return _with_inputs(_screen(mail, text, lists), forest, lists)
+    return _with_inputs(_screen(mail, text), forest, lists)
 
 
-def _decide(scored: DataFrame) -> DataFrame:
-    """Turn `exit_stage`, `stage1` and `meta_score` into the prediction's columns."""
+@reusable
+def _decision() -> dict[str, Column]:
+    """The prediction's columns, from the features, `exit_stage`, `stage1` and `meta_score`."""
     stage, links, final = F.col("exit_stage"), F.col("links"), F.col("meta_score")
     is_full = stage == "full"
     stage1 = F.when(stage.isin(*GUARD_STAGES), 0.0).otherwise(F.col("stage1"))
@@ -75,20 +77,18 @@ def _decide(scored: DataFrame) -> DataFrame:
         lambda codes: F.when(F.size(codes) > 0, codes).otherwise(fallback),
     )
     early_reason = F.when(stage == "shortcut", "D4").otherwise(F.upper(stage))
-    return compute_once(
-        scored,
-        verdict=F.when(stage == "too_short", verdicts.UNDECIDED).otherwise(verdicts.verdict_of(risk)),
-        risk_score=verdicts.percent(risk),
-        stage1_score=verdicts.percent(stage1),
-        reasons=F.when(is_full, explained).otherwise(F.array(early_reason)),
-    )
-
-
-PREDICTION_COLUMNS = ("exit_stage", "verdict", "risk_score", "stage1_score", "reasons")
+    verdict = F.when(stage == "too_short", verdicts.UNDECIDED).otherwise(verdicts.verdict_of(risk))
+    return {
+        "verdict": verdict,
+        "risk_score": verdicts.percent(risk),
+        "stage1_score": verdicts.percent(stage1),
+        "reasons": F.when(is_full, explained).otherwise(F.array(early_reason)),
+    }
 
 
-def _other_columns(mail: DataFrame) -> list[str]:
-    return [name for name in mail.columns if name != "content"]
+def _decide(mail: DataFrame, scored: DataFrame, *extra: str) -> DataFrame:
+    kept, decision = mail.drop("content").columns, _decision()
+    return compute_once(scored, **decision).select(*kept, "exit_stage", *decision, *extra)
 
 
 def score_mail(mail: DataFrame, cascade: Cascade) -> DataFrame:
@@ -99,15 +99,15 @@ def score_mail(mail: DataFrame, cascade: Cascade) -> DataFrame:
     """
     is_full = F.col("exit_stage") == "full"
     remaining = {name: F.when(is_full, F.col(name)).otherwise("") for name in ("content", "text")}
-    screened = _screen(mail, cascade.text, cascade.lists).withColumns(remaining)
+    screened = _screen(mail, cascade.text).withColumns(remaining)
     scored = _with_inputs(screened, cascade.forest, cascade.lists).withColumn(
         "meta_score", F.when(is_full, cascade.meta.probability(F.col("inputs")))
     )
-    return _decide(scored).select(*_other_columns(mail), *PREDICTION_COLUMNS)
+    return _decide(mail, scored)
 
 
 def score_mail_in_full(mail: DataFrame, cascade: Cascade) -> DataFrame:
     """As `score_mail`, plus the final model's `meta_score` for all mail, early exits included."""
     inputs = with_meta_inputs(mail, cascade.text, cascade.forest, cascade.lists)
     scored = inputs.withColumn("meta_score", cascade.meta.probability(F.col("inputs")))
-    return _decide(scored).select(*_other_columns(mail), *PREDICTION_COLUMNS, "meta_score")
+    return _decide(mail, scored, "meta_score")

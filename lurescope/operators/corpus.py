@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurescope.cluster import materialize
 from lurescope.functions.expressions import constant, or_empty
 from lurescope.functions.labels import (
     LEGITIMATE,
@@ -34,14 +35,16 @@ SUPPLEMENT_QUOTAS = {
 
 def label_spellings(raw: DataFrame) -> DataFrame:
     """Each collection's label spellings, what they map to and how often they occur."""
-    counts = raw.groupBy("source", or_empty("label").alias("raw_label")).agg(F.count("*").alias("n_rows"))
+    counts = raw.groupBy("source", or_empty("label").alias("raw_label")).agg(
+        F.count("*").alias("n_rows")
+    )
     return counts.select("source", "raw_label", map_label("raw_label").alias("label"), "n_rows")
 
 
 def normalize(
     raw: DataFrame, max_length: int | None = MAX_RAW_LENGTH, without_headers: bool = False
 ) -> DataFrame:
-    """Give each raw row its cleaned text, its binary label and a `status` that says if it is kept."""
+    """Give each raw row its cleaned text, its label and a `status` that says if it is kept."""
     body = strip_headers("body") if without_headers else "body"
     joined = F.concat_ws(" ", or_empty("subject"), or_empty(body))
     content = F.col("content")
@@ -79,7 +82,9 @@ def usable_supplements(extra: DataFrame) -> DataFrame:
 def keep_first(rows: DataFrame, *order: str, tallies: tuple[Column, ...] = ()) -> DataFrame:
     """Of the rows with one `text`, the first by `order`, with its `digest` and any aggregates."""
     first = F.struct(*order, *(name for name in rows.columns if name not in order))
-    grouped = rows.groupBy(digest("text").alias("digest")).agg(F.min(first).alias("first"), *tallies)
+    grouped = rows.groupBy(digest("text").alias("digest")).agg(
+        F.min(first).alias("first"), *tallies
+    )
     return grouped.select("first.*", *grouped.drop("first").columns)
 
 
@@ -88,13 +93,16 @@ def mark_copies(corpus: DataFrame) -> DataFrame:
 
     The join key is salted by row, which spreads the copies of a frequent text over many tasks.
     """
-    rows = corpus.select(
-        "email_id", "label", digest("text").alias("digest"), salt_of("email_id").alias("salt")
-    )
+    rows = materialize(corpus.select("email_id", "label", digest("text").alias("digest")))
+    rows = rows.withColumn("salt", salt_of("email_id"))
     same_text = Window.partitionBy("digest")
     firsts = (
         rows.groupBy("digest", "salt")
-        .agg(F.min("email_id").alias("id"), F.min_by("label", "email_id").alias("label"), F.count("*").alias("n"))
+        .agg(
+            F.min("email_id").alias("id"),
+            F.min_by("label", "email_id").alias("label"),
+            F.count("*").alias("n"),
+        )
         .select(
             "digest",
             "salt",
@@ -115,7 +123,9 @@ def mark_copies(corpus: DataFrame) -> DataFrame:
 def conflicting_labels(kept: DataFrame) -> DataFrame:
     """The texts that carry both labels, and whether the first copy's label is outvoted."""
     n_phish, n_legit = F.col("n_phish"), F.col("n_legit")
-    outvoted = F.when(F.col("kept_label") == PHISHING, n_legit > n_phish).otherwise(n_phish > n_legit)
+    outvoted = F.when(
+        F.col("kept_label") == PHISHING, n_legit > n_phish
+    ).otherwise(n_phish > n_legit)
     return (
         kept.groupBy(digest("text").alias("digest"))
         .agg(
@@ -160,7 +170,9 @@ def within_quota(extra: DataFrame, quotas: Mapping[str, int] = SUPPLEMENT_QUOTAS
         .groupBy("branch", "text")
         .agg(F.min("extra_id").alias("extra_id"), F.min_by("label", "extra_id").alias("label"))
     )
-    ranked = top_per_group(distinct, ["branch"], ["extra_id"], max(quotas.values(), default=0), "seq")
+    ranked = top_per_group(
+        distinct, ["branch"], ["extra_id"], max(quotas.values(), default=0), "seq"
+    )
     quota = F.try_element_at(constant(dict(quotas), "map<string,int>"), "branch")
     return ranked.where(F.col("seq") <= quota).select("extra_id", "branch", "seq", "text", "label")
 
@@ -178,18 +190,25 @@ def merge_changes(stored: DataFrame, kept: DataFrame) -> DataFrame:
         .select("digest", "text", "n_phish", "n_legit", F.coalesce("known", new).alias("owner"))
         .select("digest", "owner.*", "text", "n_phish", "n_legit")
         .withColumn("n_incoming", F.col("n_phish") + F.col("n_legit"))
-        .withColumn("n_disagree", F.when(is_phishing(), F.col("n_legit")).otherwise(F.col("n_phish")))
+        .withColumn(
+            "n_disagree", F.when(is_phishing(), F.col("n_legit")).otherwise(F.col("n_phish"))
+        )
         .drop("n_phish", "n_legit")
     )
 
 
 def ingest_changes(stored: DataFrame, kept: DataFrame) -> DataFrame:
-    """The new state of each text of a batch: its lowest `raw_id` so far and its number of copies."""
+    """The new state of each text of a batch: its lowest `raw_id` so far and its copies."""
     owner = F.struct("raw_id", "source", "label")
     incoming = keep_first(kept, "raw_id", tallies=(F.count("*").alias("n_new"),))
     known = stored.select("digest", owner.alias("known"), "n_copies")
     return (
         incoming.join(known, "digest", "left")
-        .withColumns({"owner": F.least("known", owner), "n_copies": F.zeroifnull("n_copies") + F.col("n_new")})
+        .withColumns(
+            {
+                "owner": F.least("known", owner),
+                "n_copies": F.zeroifnull("n_copies") + F.col("n_new"),
+            }
+        )
         .select("digest", "owner.raw_id", "owner.source", "text", "owner.label", "n_copies")
     )

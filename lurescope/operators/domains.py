@@ -24,7 +24,9 @@ def imitated_brands(labels: DataFrame, lists: WordLists) -> DataFrame:
     """For each `domain_label`, how closely it imitates a brand, and which."""
     closest = F.col("closest")
     return labels.withColumn("closest", closest_brand(F.array("domain_label"), lists)).select(
-        "domain_label", typosquat_score(closest).alias("score"), closest["brand"].alias("best_brand")
+        "domain_label",
+        typosquat_score(closest).alias("score"),
+        closest["brand"].alias("best_brand")
     )
 
 
@@ -42,7 +44,8 @@ def near_brands(labels: DataFrame, lists: WordLists) -> DataFrame:
     ]
     brands = small_frame(labels.sparkSession, fitting, "brand string, length int")
     candidates = labels.select(
-        "domain_label", F.explode(imitation_candidates(F.array("domain_label"), lists)).alias("name")
+        "domain_label",
+        F.explode(imitation_candidates(F.array("domain_label"), lists)).alias("name")
     ).withColumn("length", F.length("name"))
     pairs = candidates.join(broadcast_if_small(brands, len(fitting)), "length")
     distance, longer = F.col("distance"), F.greatest("length", F.length("brand"))
@@ -60,7 +63,9 @@ def impersonation_by_brand(inbox: DataFrame, lists: WordLists) -> DataFrame:
     label, genuine = parts["domain_label"], urls.has_brand_label(parts, lists)
     links = with_host_parts(explode_links(inbox, "message_id"), lists).select(
         "message_id",
-        F.when(genuine, label).otherwise(closest_brand(F.array(label), lists)["brand"]).alias("brand"),
+        F.when(genuine, label)
+        .otherwise(closest_brand(F.array(label), lists)["brand"])
+        .alias("brand"),
         urls.is_known_domain(parts, lists).alias("official"),
         (genuine & urls.has_risky_tld(parts, lists)).alias("risky"),
         F.when(~genuine, label).alias("imitation"),
@@ -74,7 +79,9 @@ def impersonation_by_brand(inbox: DataFrame, lists: WordLists) -> DataFrame:
     brands = [{"brand": brand} for brand in lists.distinct("brand")]
     return (
         links.where(F.col("brand").isNotNull())
-        .unionByName(small_frame(inbox.sparkSession, brands, "brand string"), allowMissingColumns=True)
+        .unionByName(
+            small_frame(inbox.sparkSession, brands, "brand string"), allowMissingColumns=True
+        )
         .groupBy("brand")
         .agg(*(F.count_distinct(value).alias(name) for name, value in measures.items()))
     )
@@ -83,7 +90,9 @@ def impersonation_by_brand(inbox: DataFrame, lists: WordLists) -> DataFrame:
 def phishing_rate_by_domain(mail: DataFrame, lists: WordLists) -> DataFrame:
     """Per registered domain, the labelled mails that link to it and its number of hosts."""
     links = with_host_parts(explode_links(mail, "email_id", "label"), lists)
-    links = materialize(links.where(F.col("domain").isNotNull()).select("domain", "host", "email_id", "label"))
+    links = materialize(
+        links.where(F.col("domain").isNotNull()).select("domain", "host", "email_id", "label")
+    )
     mails = links.drop("host").distinct().groupBy("domain").agg(*class_counts())
     hosts = links.groupBy("domain").agg(F.count_distinct("host").alias("n_hosts"))
     parts = F.col("parts")
@@ -108,7 +117,9 @@ def frequent_domains(inbox: DataFrame, lists: WordLists) -> DataFrame:
     Plain counters find those domains, of which there can be only 200. Just they get a sketch.
     """
     links = with_host_parts(explode_links(inbox, "message_id", "receiver"), lists)
-    links = links.where(F.col("domain").isNotNull()).select("message_id", "url_no", "domain", "receiver")
+    links = links.where(F.col("domain").isNotNull()).select(
+        "message_id", "url_no", "domain", "receiver"
+    )
     links = materialize(once_per_link(links).select("domain", "receiver"))
     counts = links.groupBy("domain").agg(F.count("*").alias("n_urls"))
     frequent = counts.where(F.col("n_urls") * FREQUENT_DOMAIN_ONE_IN >= links.count())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lurescope.functions import urls
 from lurescope.functions.cues import context_features, context_inputs, find_cues, hits_in_list
-from lurescope.functions.expressions import constant, ratio
+from lurescope.functions.expressions import constant, ratio, reusable
 from lurescope.functions.markup import find_anchors
 from lurescope.functions.similarity import closest_brand, typosquat_score
 from lurescope.functions.text import clean_text
@@ -23,11 +23,29 @@ def as_content(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("text", "content")
 
 
+@reusable
+def _cleaned_content() -> Column:
+    return clean_text("content")
+
+
 def with_clean_text(mail: DataFrame) -> DataFrame:
-    return mail.withColumn("text", clean_text("content"))
+    return mail.withColumn("text", _cleaned_content())
+
+
+@reusable
+def _signals_per_link(lists: WordLists) -> Column:
+    normalized = F.transform(urls.find_urls("text"), urls.normalize_url)
+    return F.transform(normalized, lambda url: urls.link_signals(url, lists))
 
 
-def _roll_up(signals: Column, closest: Column, misleading: Column) -> Column:
+@reusable
+def _rolled_up_links(lists: WordLists) -> Column:
+    signals, closest = F.col("_signals"), F.col("_closest")
+    misleading = F.exists(
+        find_anchors("content"),
+        lambda anchor: urls.inspect_anchor(anchor, lists)["shown_domain"].isNotNull(),
+    )
+
     def any_link(flag: str) -> Column:
         return F.array_contains(signals[flag], True)
 
@@ -49,17 +67,10 @@ def _roll_up(signals: Column, closest: Column, misleading: Column) -> Column:
 
 def _with_links(mail: DataFrame, lists: WordLists, **alongside: Column) -> DataFrame:
     """Add `links`. Arrow helpers given as `alongside` share the one trip to the Python worker."""
-    normalized = F.transform(urls.find_urls("text"), lambda raw: urls.normalize_url(raw))
-    signals = F.col("_signals")
-    misleading = F.exists(
-        find_anchors("content"),
-        lambda anchor: urls.inspect_anchor(anchor, lists)["shown_domain"].isNotNull(),
+    judged = mail.withColumn("_signals", _signals_per_link(lists)).withColumns(
+        {"_closest": closest_brand("_signals.domain_label", lists), **alongside}
     )
-    judged = mail.withColumn(
-        "_signals", F.transform(normalized, lambda url: urls.link_signals(url, lists))
-    ).withColumns({"_closest": closest_brand(signals["domain_label"], lists), **alongside})
-    links = _roll_up(signals, F.col("_closest"), misleading)
-    return compute_once(judged, links=links).drop("_signals", "_closest")
+    return compute_once(judged, links=_rolled_up_links(lists)).drop("_signals", "_closest")
 
 
 def with_url_features(mail: DataFrame, lists: WordLists) -> DataFrame:
@@ -67,9 +78,13 @@ def with_url_features(mail: DataFrame, lists: WordLists) -> DataFrame:
     return _with_links(mail, lists)
 
 
+@reusable
+def _context_of_content(lists: WordLists) -> Column:
+    return context_features("content", F.col("_cues"), lists)
+
+
 def _with_context(mail: DataFrame, lists: WordLists) -> DataFrame:
-    context = context_features("content", F.col("_cues"), lists)
-    return mail.withColumn("context", context).drop("_cues")
+    return mail.withColumn("context", _context_of_content(lists)).drop("_cues")
 
 
 def with_context_features(mail: DataFrame, lists: WordLists) -> DataFrame:
@@ -90,7 +105,9 @@ def with_rule_codes(mail: DataFrame, lists: WordLists) -> DataFrame:
 
 def cue_evidence(inbox: DataFrame, lists: WordLists) -> DataFrame:
     """The cue phrases of each message, one row for each list that has any."""
-    cue_lists = constant({name: lists.entries(name) for name in CUE_LISTS}, "map<string,array<string>>")
+    cue_lists = constant(
+        {name: lists.entries(name) for name in CUE_LISTS}, "map<string,array<string>>"
+    )
     found = inbox.withColumn("cues", find_cues("content", lists)).where(F.size("cues") > 0)
     by_list = once_per_message(found.select("message_id", "cues")).select(
         "*", F.explode(cue_lists).alias("list_name", "entries")

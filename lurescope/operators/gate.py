@@ -30,7 +30,9 @@ def judge_cases(cases: DataFrame, cascade: Cascade) -> DataFrame:
     return (
         score_mail(mail, cascade)
         .withColumns(_breaches(F.col("risk_score")))
-        .withColumn("forbidden_reason", F.coalesce(F.arrays_overlap("reasons", forbidden), F.lit(False)))
+        .withColumn(
+            "forbidden_reason", F.coalesce(F.arrays_overlap("reasons", forbidden), F.lit(False))
+        )
         .withColumn("passed", ~(F.col("too_high") | F.col("too_low") | F.col("forbidden_reason")))
     )
 

@@ -79,12 +79,16 @@ def flagged_links(inbox: DataFrame, lists: WordLists) -> DataFrame:
     judged = explode_links(inbox, "message_id").withColumn(
         "signals", urls.link_signals(F.col("url"), lists)
     )
-    return once_per_link(judged.select("message_id", "url_no", *(f"signals.{flag}" for flag in flags)))
+    return once_per_link(
+        judged.select("message_id", "url_no", *(f"signals.{flag}" for flag in flags))
+    )
 
 
 def inspected_anchors(inbox: DataFrame, lists: WordLists) -> DataFrame:
     """Every HTML anchor, with the domain it opens and a different one that its text shows."""
-    anchors = inbox.select("message_id", F.posexplode(find_anchors("content")).alias("at", "anchor"))
+    anchors = inbox.select(
+        "message_id", F.posexplode(find_anchors("content")).alias("at", "anchor")
+    )
     inspected = anchors.withColumn("domains", urls.inspect_anchor(F.col("anchor"), lists)).select(
         "message_id",
         (F.col("at") + 1).alias("anchor_no"),
@@ -101,9 +105,13 @@ def hidden_hosts(inbox: DataFrame, lists: WordLists) -> DataFrame:
     def web_host(href: Column) -> Column:
         return F.when(urls.is_web_address(href), let(urls.with_scheme(href), urls.host_of))
 
-    targets = F.transform(find_anchors("content"), lambda anchor: let(anchor_href(anchor), web_host))
+    targets = F.transform(
+        find_anchors("content"), lambda anchor: let(anchor_href(anchor), web_host)
+    )
     anchored = compute_once(inbox, targets=F.array_remove(F.array_compact(targets), ""))
-    visible = F.transform(urls.find_urls("text"), lambda raw: let(urls.normalize_url(raw), urls.host_of))
+    visible = F.transform(
+        urls.find_urls("text"), lambda raw: let(urls.normalize_url(raw), urls.host_of)
+    )
     unseen = let(
         F.array_except("targets", visible),
         lambda hosts: F.filter("targets", lambda target: F.array_contains(hosts, target)),
@@ -118,6 +126,10 @@ def hidden_hosts(inbox: DataFrame, lists: WordLists) -> DataFrame:
         "n_anchors",
         urls.is_ip(F.col("host")).alias("is_ip"),
         urls.has_risky_tld(parts, lists).alias("risky_tld"),
-        typosquat_score(closest_brand(F.array(parts["domain_label"]), lists)).alias("typosquat_score"),
+        typosquat_score(
+            closest_brand(F.array(parts["domain_label"]), lists)
+        ).alias("typosquat_score"),
+    )
+    return judged.withColumn(
+        "risky", F.col("is_ip") | F.col("risky_tld") | (F.col("typosquat_score") > 0)
     )
-    return judged.withColumn("risky", F.col("is_ip") | F.col("risky_tld") | (F.col("typosquat_score") > 0))

@@ -19,7 +19,9 @@ RATES = ("accuracy", "precision", "recall", "f1")
 
 def logged_rows(holdout: DataFrame, *required: str) -> DataFrame:
     """Each run's rows once, with the required columns only and without nulls in them."""
-    rows = holdout.select("run_name", "email_id", *required).dropna(subset=list(required))
+    rows = holdout.select("run_name", "email_id", *required)
+    for name in required:
+        rows = rows.where(F.col(name).isNotNull())
     return rows.dropDuplicates(["run_name", "email_id"])
 
 
@@ -57,7 +59,9 @@ def recall_at(probability: Column, threshold: float) -> Column:
 
 
 def metrics_at_threshold(scores: DataFrame, threshold: float = SCREENING_THRESHOLD) -> DataFrame:
-    counts = scores.groupBy("run_name").agg(F.count("*").alias("n"), *confusion(F.col("score") >= threshold))
+    counts = scores.groupBy("run_name").agg(
+        F.count("*").alias("n"), *confusion(F.col("score") >= threshold)
+    )
     return with_rates(counts)
 
 
@@ -69,11 +73,15 @@ def metrics_documents(metrics: DataFrame, threshold: float) -> DataFrame:
         "n",
         F.lit(threshold).alias("threshold"),
         F.struct(*(F.bround(rate, 4).alias(rate) for rate in RATES)).alias("metrics"),
-        F.struct(F.lit(list(CLASS_NAMES)).alias("labels"), matrix.alias("matrix")).alias("confusion_matrix"),
+        F.struct(
+            F.lit(list(CLASS_NAMES)).alias("labels"), matrix.alias("matrix")
+        ).alias("confusion_matrix"),
     )
 
 
-def sweep_thresholds(scores: DataFrame, percents: Sequence[int] = CASCADE_THRESHOLDS_PCT) -> DataFrame:
+def sweep_thresholds(
+    scores: DataFrame, percents: Sequence[int] = CASCADE_THRESHOLDS_PCT
+) -> DataFrame:
     """The confusion matrix, precision and recall of each run at each threshold."""
     lines = [
         F.struct(F.lit(percent).alias("threshold_pct"), *confusion(F.col("score") >= percent / 100))
@@ -94,7 +102,11 @@ def compare_calibration(scores: DataFrame, threshold: float = SCREENING_THRESHOL
         )
         for stage, probability in (("before", sigmoid(F.col("margin"))), ("after", F.col("score")))
     ]
-    return scores.groupBy("run_name").agg(F.array(*lines).alias("lines")).select("run_name", F.inline("lines"))
+    return (
+        scores.groupBy("run_name")
+        .agg(F.array(*lines).alias("lines"))
+        .select("run_name", F.inline("lines"))
+    )
 
 
 def report_by_class(scores: DataFrame, threshold: float = EVEN_THRESHOLD) -> DataFrame:
@@ -104,7 +116,9 @@ def report_by_class(scores: DataFrame, threshold: float = EVEN_THRESHOLD) -> Dat
     n_legit, n_phish, n = tn + fp, fn + tp, tn + fp + fn + tp
     shown = ("precision", "recall", "f1")
     macro = {rate: (legitimate[rate] + phishing[rate]) / 2 for rate in shown}
-    weighted = {rate: ratio(legitimate[rate] * n_legit + phishing[rate] * n_phish, n) for rate in shown}
+    weighted = {
+        rate: ratio(legitimate[rate] * n_legit + phishing[rate] * n_phish, n) for rate in shown
+    }
     lines = [
         F.struct(
             F.lit(name).alias("line"),
@@ -132,7 +146,10 @@ def metrics_of_logits(holdout: DataFrame) -> DataFrame:
     """Cross-entropy and rates of each run that logs two logits, and the rows it had to skip."""
     margin = F.col("margin")
     rows = holdout.select(
-        "run_name", "email_id", "label", F.when(F.col("label").isNotNull(), logit_margin()).alias("margin")
+        "run_name",
+        "email_id",
+        "label",
+        F.when(F.col("label").isNotNull(), logit_margin()).alias("margin")
     )
     counts = (
         rows.dropDuplicates(["run_name", "email_id"])

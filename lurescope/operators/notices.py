@@ -31,7 +31,9 @@ def _usable_templates(templates: DataFrame, lists: WordLists, families: list[str
     family = Window.partitionBy("family")
     return (
         templates.where(F.col("family").isin(families))
-        .withColumns({"slots": F.regexp_extract_all(pattern, F.lit(_SLOT)), "fixed": F.split(pattern, _SLOT)})
+        .withColumns(
+            {"slots": F.regexp_extract_all(pattern, F.lit(_SLOT)), "fixed": F.split(pattern, _SLOT)}
+        )
         .where(F.size(F.array_except("slots", strings(lists.lists))) == 0)
         .withColumn("number", F.row_number().over(family.orderBy("template_id")) - 1)
         .select("family", "number", "template_id", "slots", "fixed")
@@ -56,7 +58,9 @@ def _draw(
     roll = pick(F.lit("{family}"), F.lit(_DICE_SIDES))
     family = F.coalesce(*(F.when(roll < limit, name) for name, limit in zip(family_sizes, limits)))
     n_templates = F.try_element_at(constant(family_sizes, "map<string,int>"), "family")
-    entries = constant({name: lists.distinct(name) for name in lists.lists}, "map<string,array<string>>")
+    entries = constant(
+        {name: lists.distinct(name) for name in lists.lists}, "map<string,array<string>>"
+    )
 
     def fill(fixed: Column, slot: Column) -> Column:
         values = F.try_element_at(entries, slot)

@@ -38,11 +38,12 @@ def _deduct(points: int, flawed: Column) -> Column:
 
 def grade_corpus(corpus: DataFrame, *by: str) -> DataFrame:
     """Counts, points, `solidity` and `verdict` of the whole corpus or of each group of it."""
-    profile = corpus.groupBy(*map(or_unknown, by)).agg(
+    rows = corpus.withColumn("digest", digest("text"))
+    profile = rows.groupBy(*map(or_unknown, by)).agg(
         F.count("*").alias("total"),
         *class_counts(),
         F.zeroifnull(F.avg(F.length(or_empty("text")))).alias("avg_len"),
-        (F.count("*") - F.count_distinct(digest("text"))).alias("n_dup"),
+        (F.count("*") - F.count_distinct("digest")).alias("n_dup"),
         F.count_if(~has_text("text")).alias("n_empty"),
     )
     minority = F.least("n_phish", F.col("total") - F.col("n_phish"))
@@ -62,7 +63,7 @@ def grade_corpus(corpus: DataFrame, *by: str) -> DataFrame:
 
 
 def sketch_corpus(corpus: DataFrame) -> DataFrame:
-    """Per feed, estimates of its distinct texts and length quantiles; only sketches are shuffled."""
+    """Estimate each feed's distinct texts and length quantiles; only sketches are shuffled."""
     length = F.col("length")
     summary = (
         corpus.select(or_unknown("source"), or_empty("text").alias("text"))

@@ -36,16 +36,15 @@ def area_under_roc(scores: DataFrame) -> DataFrame:
 
 def threshold_for_recall(scores: DataFrame, target_pct: int = RECALL_TARGET_PCT) -> DataFrame:
     """Each run's highest threshold that reaches the target recall, and what it flags."""
-    points = roc_points(scores)
-    totals = scores.where(is_phishing()).groupBy("run_name").agg(F.count("*").alias("all_phish"))
-    reaching = points.join(totals, "run_name").where(100 * F.col("tp") >= target_pct * F.col("all_phish"))
+    n_phish = F.col("all_tp")
+    reaching = roc_points(scores).where((n_phish > 0) & (100 * F.col("tp") >= target_pct * n_phish))
     tp, fp = F.min("tp"), F.min("fp")
     return reaching.groupBy("run_name").agg(
         F.max("score").alias("threshold"),
         tp.alias("tp"),
         fp.alias("fp"),
         (tp / (tp + fp)).alias("precision"),
-        (tp / F.max("all_phish")).alias("recall"),
+        (tp / F.max(n_phish)).alias("recall"),
     )
 
 
@@ -60,7 +59,9 @@ def bounded_area_under_roc(scores: DataFrame) -> DataFrame:
     quantiles = constant([cut / _N_CUTS for cut in range(_N_CUTS + 1)], "array<double>")
     phishing_scores = F.when(is_phishing(), F.col("score"))
     cuts = materialize(
-        scores.groupBy("run_name").agg(F.array_distinct(F.percentile_approx(phishing_scores, quantiles)).alias("cuts"))
+        scores.groupBy("run_name").agg(
+            F.array_distinct(F.percentile_approx(phishing_scores, quantiles)).alias("cuts")
+        )
     )
     bins = (
         scores.join(broadcast_if_small(cuts, cuts.count() * _N_CUTS), "run_name")
@@ -69,7 +70,11 @@ def bounded_area_under_roc(scores: DataFrame) -> DataFrame:
         .groupBy("run_name", "passed", "between")
         .agg(*class_counts())
     )
-    lower_bins = Window.partitionBy("run_name").orderBy("passed", "between").rowsBetween(Window.unboundedPreceding, -1)
+    lower_bins = (
+        Window.partitionBy("run_name")
+        .orderBy("passed", "between")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     phish = F.col("n_phish").cast("double")
     pairs = F.sum(phish) * F.sum("n_legit")
     wins = F.sum(phish * (F.col("legit_below") + F.col("n_legit") / 2))

@@ -39,7 +39,7 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str = "rank"
 ) -> DataFrame:
-    """The first k rows of each group, ranked from 1, thinned out before a group meets in one task."""
+    """The first k rows of each group, ranked from 1 and thinned out before they meet in a task."""
 
     def first_k(candidates: DataFrame, *keys: ColumnOrName) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
@@ -58,18 +58,23 @@ def running_totals(
 ) -> DataFrame:
     """Add cumulative sums along an order that is unique within each group.
 
+    Each amount gives a column of its name, and the group's whole sum as `all_<name>`.
+
     The rows are cut into ranges of even size. Each range sums on its own and adds the totals of
     the ranges before it, so no task sees a whole group.
     """
     ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged)
     keys = [*group, "_range"]
-    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    )
     carried = F.struct(*(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in amounts))
+    whole = [F.sum(name).over(Window.partitionBy(*group)).alias(f"all_{name}") for name in amounts]
     offsets = (
         ranged.groupBy(*keys)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(*keys, carried.alias("_carried"))
+        .select(*keys, carried.alias("_carried"), *whole)
     )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {

@@ -16,7 +16,9 @@ from lurescope.word_lists import WordLists
 
 def leaked_texts(holdout: DataFrame, corpus: DataFrame) -> DataFrame:
     """Per run, the held-out mails whose text also stands among the rows that no run holds out."""
-    texts = corpus.select("email_id", "label", F.when(has_text("text"), digest("text")).alias("digest"))
+    texts = corpus.select(
+        "email_id", "label", F.when(has_text("text"), digest("text")).alias("digest")
+    )
     # Training rows get no run from this join, and ids that the corpus lacks get no label.
     uses = (
         texts.join(holdout.select("run_name", "email_id").distinct(), "email_id", "full")
@@ -37,7 +39,10 @@ def leaked_texts(holdout: DataFrame, corpus: DataFrame) -> DataFrame:
         held_out.groupBy("run_name")
         .agg(
             F.sum("n").alias("n_held_out"),
-            *(F.sum(F.when(found, F.col("n")).otherwise(0)).alias(name) for name, found in findings.items()),
+            *(
+                F.sum(F.when(found, F.col("n")).otherwise(0)).alias(name)
+                for name, found in findings.items()
+            ),
         )
         .withColumn("passed", (F.col("n_leaked") == 0) & (F.col("n_missing") == 0))
     )
@@ -78,11 +83,17 @@ def most_confident_errors(
     kind = F.when(is_legitimate() & (score >= threshold), "false_positive").when(
         is_phishing() & (score < threshold), "false_negative"
     )
-    errors = scores.withColumns({"kind": kind, "confidence": F.when(is_legitimate(), score).otherwise(-score)})
+    errors = scores.withColumns(
+        {"kind": kind, "confidence": F.when(is_legitimate(), score).otherwise(-score)}
+    )
     order = [F.desc("confidence"), F.asc("email_id")]
-    worst = materialize(top_per_group(errors.dropna(subset="kind"), ["run_name", "kind"], order, per_kind))
+    worst = materialize(
+        top_per_group(errors.dropna(subset="kind"), ["run_name", "kind"], order, per_kind)
+    )
     wanted = broadcast_if_small(worst.select("email_id"), worst.count())
-    previews = corpus.select("email_id", preview("text").alias("preview")).join(wanted, "email_id", "left_semi")
+    previews = corpus.select("email_id", preview("text").alias("preview")).join(
+        wanted, "email_id", "left_semi"
+    )
     return worst.join(previews, "email_id", "left").select(
         "run_name", "kind", "rank", "email_id", "score", "preview"
     )
@@ -95,7 +106,9 @@ def agreement_of_runs(holdout: DataFrame, threshold: float = EVEN_THRESHOLD) ->
     those patterns, whose number depends on the runs and not on the amount of mail.
     """
     predicted = F.coalesce(F.col("score") >= threshold, logit_margin() > 0)
-    judged = holdout.withColumn("right", predicted.cast("int") == F.col("label")).dropna(subset="right")
+    judged = holdout.withColumn(
+        "right", predicted.cast("int") == F.col("label")
+    ).dropna(subset="right")
     patterns = (
         judged.groupBy("email_id")
         .agg(F.sort_array(F.collect_set(F.struct("run_name", "right"))).alias("outcomes"))
@@ -107,8 +120,17 @@ def agreement_of_runs(holdout: DataFrame, threshold: float = EVEN_THRESHOLD) ->
         "n", "a", F.explode(later).alias("b")
     )
     a, b = F.col("a.right"), F.col("b.right")
-    cells = {"both_right": a & b, "only_a_right": a & ~b, "only_b_right": ~a & b, "both_wrong": ~a & ~b}
-    return pairs.groupBy(F.col("a.run_name").alias("run_a"), F.col("b.run_name").alias("run_b")).agg(
+    cells = {
+        "both_right": a & b,
+        "only_a_right": a & ~b,
+        "only_b_right": ~a & b,
+        "both_wrong": ~a & ~b,
+    }
+    runs = F.col("a.run_name").alias("run_a"), F.col("b.run_name").alias("run_b")
+    return pairs.groupBy(*runs).agg(
         F.sum("n").alias("n_shared"),
-        *(F.sum(F.when(holds, F.col("n")).otherwise(0)).alias(name) for name, holds in cells.items()),
+        *(
+            F.sum(F.when(holds, F.col("n")).otherwise(0)).alias(name)
+            for name, holds in cells.items()
+        ),
     )

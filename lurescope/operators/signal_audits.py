@@ -29,7 +29,9 @@ def phishing_rate_by_phrase(mail: DataFrame, lists: WordLists) -> DataFrame:
         .groupBy("entry")
         .agg(*class_counts())
     )
-    phrases = [{"list_name": name, "entry": entry} for name in CUE_LISTS for entry in lists.distinct(name)]
+    phrases = [
+        {"list_name": name, "entry": entry} for name in CUE_LISTS for entry in lists.distinct(name)
+    ]
     return (
         small_frame(mail.sparkSession, phrases, "list_name string, entry string")
         .join(counts, "entry", "left")
@@ -96,4 +98,6 @@ def outcomes_by_exit(mail: DataFrame, cascade: Cascade) -> DataFrame:
         )
     )
     share = F.col("n") / F.sum("n").over(Window.partitionBy())
-    return counts.select("exit_stage", "verdict", "n_phish", "n_legit", share.alias("share"), "n_meta_phishing")
+    return counts.select(
+        "exit_stage", "verdict", "n_phish", "n_legit", share.alias("share"), "n_meta_phishing"
+    )

@@ -11,7 +11,6 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -114,7 +113,9 @@ class Split:
         cuts = F.get(constant(self.cuts, "array<array<bigint>>"), "label")
         part = F.col("_part")
         is_train, is_meta_test = part < N_FOLDS, part == _META_TEST_PART
-        role = F.when(is_train, "base_train").when(is_meta_test, "meta_test").otherwise("meta_train")
+        role = (
+            F.when(is_train, "base_train").when(is_meta_test, "meta_test").otherwise("meta_train")
+        )
         columns = {
             "split": F.when(is_train, "train").otherwise("test"),
             "fold": F.when(is_train, part),
@@ -161,7 +162,9 @@ def plan_split(rows: DataFrame, seed: int = SEED) -> Split:
     )
     found = (
         keyed.where(F.col("bucket").isin([number for _, number, _ in wanted]))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("label", "bucket").orderBy("key")))
+        .withColumn(
+            "rank", F.row_number().over(Window.partitionBy("label", "bucket").orderBy("key"))
+        )
         .join(F.broadcast(targets), columns)
         .collect()
     )
@@ -169,22 +172,38 @@ def plan_split(rows: DataFrame, seed: int = SEED) -> Split:
     return Split(seed, sizes, cuts)
 
 
+def _size_of_class(sizes: Mapping[int, int]) -> Column:
+    return F.get(constant([sizes[label] for label in _LABELS], "array<bigint>"), "label")
+
+
 def draw_balanced_sample(rows: DataFrame, size: int = 2000, seed: int = SEED) -> DataFrame:
-    """Up to `size` rows, half from each class, numbered by `position` in a shuffled order."""
-    per_class = min(size, rows.limit(size).count()) // 2
-    halves = [
-        rows.where(F.col("label") == label).orderBy(_shuffle_key(seed, "draw")).limit(per_class)
-        for label in _LABELS
-    ]
+    """Up to `size` rows, half from each class, numbered by `position` in a shuffled order.
+
+    Each class gives the rows with the lowest hashes. Only a stretch of hashes wide enough to hold
+    them is sorted, and the stretch is widened in the unlikely case that it holds too few.
+    """
+    sizes = class_sizes(rows)
+    per_class = min(size, sum(sizes.values())) // 2
+    key, label = _shuffle_key(seed, "draw"), F.col("label")
+    expected_rank = (key / 2.0**64 + 0.5) * _size_of_class(sizes)
+    reach = per_class
+    while True:
+        reach *= 2
+        shortlist = materialize(rows.where(expected_rank <= reach))
+        if all(n >= min(per_class, sizes[own]) for own, n in class_sizes(shortlist).items()):
+            break
+    legitimate, phishing = (
+        shortlist.where(label == own).orderBy(key).limit(per_class) for own in _LABELS
+    )
     position = F.row_number().over(Window.orderBy(_shuffle_key(seed, "mix")))
-    return reduce(DataFrame.unionByName, halves).select(position.alias("position"), *rows.columns)
+    return legitimate.unionByName(phishing).select(position.alias("position"), *rows.columns)
 
 
 def with_class_weights(rows: DataFrame) -> DataFrame:
     """Add the size and share of the row's class, and the weight that evens the classes out."""
     sizes = class_sizes(rows)
     n_rows, n_classes = sum(sizes.values()), sum(size > 0 for size in sizes.values())
-    class_size = F.get(constant([sizes[label] for label in _LABELS], "array<bigint>"), "label")
+    class_size = _size_of_class(sizes)
     return rows.withColumns(
         {
             "class_size": class_size,

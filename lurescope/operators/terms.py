@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurescope.cluster import collect_bounded
-from lurescope.functions.expressions import occurrences, or_unknown
+from lurescope.cluster import collect_bounded, materialize
+from lurescope.functions.expressions import or_unknown
 from lurescope.functions.labels import LEGITIMATE, PHISHING, class_counts, is_phishing
-from lurescope.functions.terms import terms_of
-from lurescope.models.vocabulary import Vocabulary, count_known, tfidf_vector
+from lurescope.functions.terms import term_counts
+from lurescope.models.vocabulary import Vocabulary, term_coverage, tfidf_vector
 from lurescope.operators.relational import top_per_group
 from lurescope.word_lists import WordLists
 
@@ -15,29 +15,43 @@ MAX_TERMS = 50_000
 MIN_DOCUMENT_FREQUENCY = 2
 
 
-def with_terms(rows: DataFrame, lists: WordLists) -> DataFrame:
-    """Add `terms`, the words and word pairs of `text`."""
-    return rows.withColumn("terms", terms_of("text", lists.distinct("stop_word")))
+def count_terms(rows: DataFrame, lists: WordLists, *keep: str) -> DataFrame:
+    """One row per mail and distinct term of its `text`, with the term's count `tf`."""
+    counted = rows.withColumn("counts", term_counts("text", lists.stop_words))
+    return counted.select(*keep, F.inline("counts"))
 
 
-def count_terms(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per mail and distinct term with its count `tf`, counted without a shuffle."""
-    return rows.select(*keep, F.inline(occurrences(F.col("terms"))).alias("term", "tf"))
-
-
-def term_frequencies(rows: DataFrame, *group: str) -> DataFrame:
+def term_frequencies(rows: DataFrame, lists: WordLists, *group: str) -> DataFrame:
     """Per term, the mails that hold it (`df`) and its occurrences (`total_tf`)."""
     return (
-        count_terms(rows, *group)
+        count_terms(rows, lists, *group)
         .groupBy(*group, "term")
         .agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
     )
 
 
+def _frequency_floor(candidates: DataFrame, size: int) -> int:
+    """The highest power of two that the `total_tf` of at least `size` terms reaches, or else 0."""
+    reaching = 0
+    for bits, n_terms in sorted(
+        candidates.groupBy(F.length(F.bin("total_tf"))).count().collect(), reverse=True
+    ):
+        reaching += n_terms
+        if reaching >= size:
+            return 1 << (bits - 1)
+    return 0
+
+
 def select_vocabulary(frequencies: DataFrame, n_mails: int, size: int = MAX_TERMS) -> DataFrame:
-    """The `size` most frequent terms that several mails share, with rank and smoothed idf."""
+    """The `size` most frequent terms that several mails share, with rank and smoothed idf.
+
+    A plain top-k would send `size` terms from every partition to one task, so a histogram first
+    rules out those that are too rare to stand a chance.
+    """
+    candidates = materialize(frequencies.where(F.col("df") >= MIN_DOCUMENT_FREQUENCY))
+    contenders = candidates.where(F.col("total_tf") >= _frequency_floor(candidates, size))
     order = [F.desc("total_tf"), F.asc("term")]
-    chosen = frequencies.where(F.col("df") >= MIN_DOCUMENT_FREQUENCY).orderBy(*order).limit(size)
+    chosen = contenders.orderBy(*order).limit(size)
     return chosen.select(
         "term",
         F.row_number().over(Window.orderBy(*order)).alias("rank"),
@@ -47,43 +61,45 @@ def select_vocabulary(frequencies: DataFrame, n_mails: int, size: int = MAX_TERM
     )
 
 
-def learn_vocabulary(frequencies: DataFrame, n_mails: int, size: int = MAX_TERMS) -> Vocabulary:
-    chosen = select_vocabulary(frequencies, n_mails, size).select("term", "idf")
-    return Vocabulary.from_table(collect_bounded(chosen, size, "terms").sort_by("term"))
+def learn_vocabulary(frequencies: DataFrame, n_mails: int, lists: WordLists) -> Vocabulary:
+    chosen = collect_bounded(select_vocabulary(frequencies, n_mails), MAX_TERMS, "terms")
+    return Vocabulary.from_table(chosen.sort_by("rank"), lists.stop_words)
 
 
 def tfidf_table(rows: DataFrame, vocabulary: Vocabulary, *keep: str) -> DataFrame:
     """The TF-IDF vectors that the text model learns from, one row per mail and known term."""
     names = rows.sparkSession.createDataFrame(vocabulary.index_table())
-    vectors = rows.withColumn("vector", F.unwrap_udt(tfidf_vector("terms", vocabulary)))
+    vectors = rows.withColumn("vector", F.unwrap_udt(tfidf_vector("text", vocabulary)))
     cells = F.inline(F.arrays_zip("vector.indices", "vector.values")).alias("index", "weight")
-    return vectors.select(*keep, cells).join(F.broadcast(names), "index").select(*keep, "term", "weight")
+    return (
+        vectors.select(*keep, cells)
+        .join(F.broadcast(names), "index")
+        .select(*keep, "term", "weight")
+    )
 
 
 def coverage_by_language(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per language and label, how many term occurrences and mails a vocabulary fails to see."""
     return (
-        rows.withColumn("known", count_known("terms", vocabulary))
+        rows.withColumn("seen", term_coverage("text", vocabulary))
         .groupBy(or_unknown("lang"), "label")
         .agg(
             F.count("*").alias("n_emails"),
-            F.sum(F.size("terms")).alias("n_terms"),
-            F.sum("known").alias("n_known"),
-            F.try_divide(F.sum("known"), F.sum(F.size("terms"))).alias("coverage"),
-            F.count_if(F.col("known") == 0).alias("n_blind"),
+            F.sum("seen.n_terms").alias("n_terms"),
+            F.sum("seen.n_known").alias("n_known"),
+            F.try_divide(F.sum("seen.n_known"), F.sum("seen.n_terms")).alias("coverage"),
+            F.count_if(F.col("seen.n_known") == 0).alias("n_blind"),
         )
     )
 
 
-def most_skewed_terms(rows: DataFrame, per_label: int = 100) -> DataFrame:
+def most_skewed_terms(rows: DataFrame, lists: WordLists, per_label: int = 100) -> DataFrame:
     """For each label, the terms whose mails lean furthest towards it."""
-    counts = (
-        rows.select("label", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .agg(*class_counts())
-    )
+    counts = count_terms(rows, lists, "label").groupBy("term").agg(*class_counts())
     n_phish, n_legit = F.col("n_phish"), F.col("n_legit")
-    skew = F.when(is_phishing(), (n_phish + 1) / (n_legit + 1)).otherwise((n_legit + 1) / (n_phish + 1))
+    skew = F.when(is_phishing(), (n_phish + 1) / (n_legit + 1)).otherwise(
+        (n_legit + 1) / (n_phish + 1)
+    )
     candidates = (
         counts.where(n_phish + n_legit >= MIN_DOCUMENT_FREQUENCY)
         .withColumn("label", F.explode(F.lit([LEGITIMATE, PHISHING])))

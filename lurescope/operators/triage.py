@@ -16,7 +16,12 @@ def verdicts_by_day(predictions: DataFrame) -> DataFrame:
     )
     share = F.col("n_messages") / F.sum("n_messages").over(Window.partitionBy("day"))
     return counts.select(
-        "day", "verdict", badge_of(F.col("verdict")).alias("badge"), "n_messages", share.alias("share"), "mean_risk"
+        "day",
+        "verdict",
+        badge_of(F.col("verdict")).alias("badge"),
+        "n_messages",
+        share.alias("share"),
+        "mean_risk"
     )
 
 

@@ -54,7 +54,12 @@ def watched_labels(spark: SparkSession, lists: WordLists) -> DataFrame:
     return (
         slugs.where(F.col("slug") != "")
         .select("slug", F.explode(spellings).alias("spelling"))
-        .select("*", F.inline(constant(_AFFIXES, "array<struct<placement:string,prefix:string,postfix:string>>")))
+        .select(
+            "*",
+            F.inline(
+                constant(_AFFIXES, "array<struct<placement:string,prefix:string,postfix:string>>")
+            ),
+        )
         .groupBy(F.concat("prefix", "spelling", "postfix").alias("domain_label"), "slug")
         .agg(
             F.min(digits("spelling") - digits("slug")).alias("n_swaps"),
@@ -68,7 +73,9 @@ def watched_domains(spark: SparkSession, lists: WordLists) -> DataFrame:
     return (
         watched_labels(spark, lists)
         .withColumn("tld", F.explode(strings(lists.distinct("risky_tld"))))
-        .select(F.concat_ws(".", "domain_label", "tld").alias("domain"), "slug", "n_swaps", "placement")
+        .select(
+            F.concat_ws(".", "domain_label", "tld").alias("domain"), "slug", "n_swaps", "placement"
+        )
     )
 
 

@@ -15,10 +15,15 @@ def _logged(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
 
 
 def binary_metrics(
-    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = metrics.SCREENING_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    threshold: float = metrics.SCREENING_THRESHOLD
 ) -> DataFrame:
     """Give each run its confusion matrix and rates, and file them as one JSON report per run."""
-    results = materialize(metrics.metrics_at_threshold(_logged(spark, data_dir, "score"), threshold))
+    results = materialize(
+        metrics.metrics_at_threshold(_logged(spark, data_dir, "score"), threshold)
+    )
     documents = metrics.metrics_documents(results, threshold).withColumn("run", F.col("run_name"))
     with store.new_version(spark, output or scratch_folder(spark, "metrics")) as folder:
         documents.write.partitionBy("run").json(folder)
@@ -74,7 +79,9 @@ def fit_isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that no run was judged on a text that it could have learned by heart."""
-    return run_audits.leaked_texts(read_table(spark, data_dir, "holdout_scores"), read_table(spark, data_dir, "corpus"))
+    return run_audits.leaked_texts(
+        read_table(spark, data_dir, "holdout_scores"), read_table(spark, data_dir, "corpus")
+    )
 
 
 def error_rates_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +92,9 @@ def error_rates_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the twenty false alarms and the twenty misses of which each run was surest."""
-    return run_audits.most_confident_errors(_logged(spark, data_dir, "score"), read_table(spark, data_dir, "corpus"))
+    return run_audits.most_confident_errors(
+        _logged(spark, data_dir, "score"), read_table(spark, data_dir, "corpus")
+    )
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,10 @@ from lurescope.operators.features import as_content, with_clean_text
 from lurescope.operators.gate import is_probe
 from lurescope.operators.metrics import SCREENING_THRESHOLD, brier, confusion
 from lurescope.operators.splits import class_sizes, usable_rows
-from lurescope.operators.terms import term_frequencies, with_terms
+from lurescope.operators.terms import term_frequencies
 from lurescope.plans.ingest import collections_with_supplements
 from lurescope.plans.training import ranked_features
-from lurescope.plans.wording import corpus_terms
+from lurescope.plans.wording import corpus_and_lists
 from lurescope.sources.bundle import load_cascade
 from lurescope.sources.tables import read_mail, read_word_lists
 
@@ -25,36 +25,44 @@ MAX_SOURCES = 1000
 
 def fit_text_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one regression on the whole corpus; rows it still gets wrong may be mislabelled."""
-    rows = corpus_terms(spark, data_dir)
-    return fit_plain_model(rows, class_sizes(rows)).score(rows).select("email_id", "label", "probability")
+    rows, lists = corpus_and_lists(spark, data_dir)
+    model = fit_plain_model(rows, class_sizes(rows), lists)
+    return model.score(rows).select("email_id", "label", "probability")
 
 
-def meta_coefficients(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def meta_coefficients(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Rank the final model's standardised inputs by their pull in a plain regression."""
     cascade = load_cascade(spark, data_dir, model_dir)
     mail = as_content(usable_rows(read_mail(spark, data_dir, "corpus")))
-    rows = materialize(with_meta_inputs(mail, cascade.text, cascade.forest, cascade.lists).select("label", "inputs"))
+    rows = materialize(
+        with_meta_inputs(
+            mail, cascade.text, cascade.forest, cascade.lists
+        ).select("label", "inputs")
+    )
     fit = fit_regression(rows, class_sizes(rows))
     means, scales = dict(zip(META_INPUTS, fit.means)), dict(zip(META_INPUTS, fit.scales))
     lines = [
         line | {"mean": means[line["feature"]], "scale": scales[line["feature"]]}
         for line in ranked_features(dict(zip(META_INPUTS, fit.weights)), "coefficient")
     ]
-    return small_frame(spark, lines, "feature string, mean double, scale double, coefficient double, rank int")
+    return small_frame(
+        spark, lines, "feature string, mean double, scale double, coefficient double, rank int"
+    )
 
 
 def augmentation_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train without and with the supplements, and compare the risks on the regression cases."""
     lists = read_word_lists(spark, data_dir)
-    corpus = with_terms(collections_with_supplements(spark, data_dir), lists)
-    corpus = materialize(corpus.select("origin", "label", "terms"))
+    corpus = materialize(collections_with_supplements(spark, data_dir))
     cases = with_clean_text(as_content(read_mail(spark, data_dir, "gate_cases").where(~is_probe())))
-    cases = materialize(with_terms(cases, lists).select("case_group", "text", "terms")).where(F.col("text") != "")
+    cases = materialize(cases.select("case_group", "text")).where(F.col("text") != "")
 
     def risks(variant: str) -> DataFrame:
         rows = corpus if variant == "augmented" else corpus.where(F.col("origin") == "raw")
         sizes = class_sizes(rows)
-        scored = fit_plain_model(rows, sizes).score(cases)
+        scored = fit_plain_model(rows, sizes, lists).score(cases)
         return scored.groupBy(F.lit(variant).alias("variant"), "case_group").agg(
             F.lit(sum(sizes.values())).cast("bigint").alias("n_train"),
             F.count("*").alias("n_cases"),
@@ -67,30 +75,47 @@ def augmentation_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_source_generalization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leave out one collection at a time, to see whether the model learns phishing or its sources."""
-    distinct = keep_first(kept_rows(read_mail(spark, data_dir, "raw_emails")), "raw_id")
-    rows = materialize(with_terms(distinct, read_word_lists(spark, data_dir)).select("source", "label", "terms"))
+    """Leave out one collection at a time, to see if the model learns phishing or its sources."""
+    kept, lists = (
+        kept_rows(read_mail(spark, data_dir, "raw_emails")),
+        read_word_lists(spark, data_dir),
+    )
+    rows = materialize(keep_first(kept, "raw_id").select("source", "label", "text"))
     # Terms are counted once per source; each model's vocabulary sums the sources it may see.
-    frequencies = materialize(term_frequencies(rows, "source"))
-    sources = collect_bounded(rows.groupBy("source").agg(*class_counts()), MAX_SOURCES, "collections").to_pylist()
+    frequencies = materialize(term_frequencies(rows, lists, "source"))
+    sources = collect_bounded(
+        rows.groupBy("source").agg(*class_counts()), MAX_SOURCES, "collections"
+    ).to_pylist()
 
     def leave_out(source: dict) -> dict:
         sizes = {
             label: sum(other[count] for other in sources) - source[count]
             for label, count in ((LEGITIMATE, "n_legit"), (PHISHING, "n_phish"))
         }
-        line = source | {"n_train": sum(sizes.values()), "n_test": source["n_phish"] + source["n_legit"]}
+        line = source | {
+            "n_train": sum(sizes.values()),
+            "n_test": source["n_phish"] + source["n_legit"],
+        }
         if not all(sizes.values()):
             return line
         left_out = F.col("source") == source["source"]
-        seen = frequencies.where(~left_out).groupBy("term").agg(F.sum("df").alias("df"), F.sum("total_tf").alias("total_tf"))
-        scored = fit_plain_model(rows.where(~left_out), sizes, seen).score(rows.where(left_out))
+        seen = (
+            frequencies.where(~left_out)
+            .groupBy("term")
+            .agg(F.sum("df").alias("df"), F.sum("total_tf").alias("total_tf"))
+        )
+        scored = fit_plain_model(
+            rows.where(~left_out), sizes, lists, seen
+        ).score(rows.where(left_out))
         probability = F.col("probability")
-        outcome = scored.agg(brier(probability).alias("brier"), *confusion(probability >= SCREENING_THRESHOLD))
+        outcome = scored.agg(
+            brier(probability).alias("brier"), *confusion(probability >= SCREENING_THRESHOLD)
+        )
         return line | outcome.first().asDict()
 
     return small_frame(
         spark,
         in_parallel(spark, leave_out, sources),
-        "source string, n_train bigint, n_test bigint, brier double, tn bigint, fp bigint, fn bigint, tp bigint",
+        "source string, n_train bigint, n_test bigint, brier double, "
+        "tn bigint, fp bigint, fn bigint, tp bigint",
     )

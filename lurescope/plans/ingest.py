@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.cluster import collect_bounded, materialize, scratch_folder
+from lurescope.cluster import collect_bounded, in_parallel, materialize, scratch_folder
 from lurescope.errors import MissingInput
 from lurescope.functions.labels import class_counts
 from lurescope.operators import corpus
@@ -57,9 +57,13 @@ def _parse_landed(spark: SparkSession, data_dir: str, endings: Sequence[str]) ->
     return datasets.parse_files(files)
 
 
-def _import_files(spark: SparkSession, data_dir: str, endings: Sequence[str], output: str) -> DataFrame:
+def _import_files(
+    spark: SparkSession, data_dir: str, endings: Sequence[str], output: str
+) -> DataFrame:
     with store.new_version(spark, output) as folder:
-        parsed = store.write_and_reload(_parse_landed(spark, data_dir, endings), f"{folder}/records.parquet")
+        parsed = store.write_and_reload(
+            _parse_landed(spark, data_dir, endings), f"{folder}/records.parquet"
+        )
         skipped = datasets.skipped_files(parsed)
         skipped.write.json(f"{folder}/skipped.json")
     if n_skipped := skipped.count():
@@ -68,13 +72,13 @@ def _import_files(spark: SparkSession, data_dir: str, endings: Sequence[str], ou
 
 
 def load_dataset_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read all landed CSV and Parquet data sets into texts and labels, and list the files skipped."""
+    """Read all landed CSV and Parquet data sets into texts and labels; list skipped files."""
     output = output or scratch_folder(spark, "data-sets")
     return _import_files(spark, data_dir, datasets.TABLE_ENDINGS, output)
 
 
 def import_json_texts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read all landed JSON data sets into texts and labels, keeping their raw records as Parquet."""
+    """Read all landed JSON data sets into texts and labels, keeping raw records as Parquet."""
     output = output or scratch_folder(spark, "json-data-sets")
     return _import_files(spark, data_dir, datasets.JSON_ENDINGS, output)
 
@@ -100,21 +104,28 @@ def fill_notice_templates(
     seed: int = SEED,
 ) -> DataFrame:
     """Make distinct harmless notices in English and French to supplement the legitimate class."""
-    templates, lists = read_table(spark, data_dir, "notice_templates"), read_word_lists(spark, data_dir)
+    templates, lists = (
+        read_table(spark, data_dir, "notice_templates"),
+        read_word_lists(spark, data_dir),
+    )
     branches = {
         "legit_notices": ({"general": 1 - bank_share, "bank": bank_share}, n_english),
         "french_legit": ({"french": 1.0}, n_french),
     }
-    notices = [
-        make_notices(templates, lists, shares, size, seed).select(F.lit(branch).alias("branch"), "*")
-        for branch, (shares, size) in branches.items()
-    ]
-    return reduce(DataFrame.unionByName, notices)
 
+    def fill(branch: str) -> DataFrame:
+        notices = make_notices(templates, lists, *branches[branch], seed)
+        return notices.select(F.lit(branch).alias("branch"), "*")
 
-def preview_notices(notices: DataFrame) -> DataFrame:
-    """The first few notices of each branch, for a look before they go into a corpus."""
-    return notices.where(F.col("seq") <= PREVIEW_ROWS).orderBy("branch", "seq")
+    return reduce(DataFrame.unionByName, in_parallel(spark, fill, branches))
+
+
+def preview_notices(
+    spark: SparkSession, data_dir: str, bank_share: float = BANK_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Show the first six notices of each branch before the rest are made."""
+    notices = fill_notice_templates(spark, data_dir, PREVIEW_ROWS, PREVIEW_ROWS, bank_share, seed)
+    return notices.orderBy("branch", "seq")
 
 
 def _as_candidates(rows: DataFrame, origin: str, id_column: str) -> DataFrame:
@@ -152,7 +163,9 @@ def _base_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             continue
         if not rows.isEmpty():
             return _as_candidates(rows, origin, id_column)
-    raise MissingInput(f"Neither the collections nor the landed files in {data_dir} hold a usable row.")
+    raise MissingInput(
+        f"Neither the collections nor the landed files in {data_dir} hold a usable row."
+    )
 
 
 def _supplement_rows(
@@ -168,7 +181,9 @@ def _supplement_rows(
         return materialize(_as_candidates(usable, "extra", "extra_id"))
 
     try:
-        extra = read_table(spark, data_dir, "extra_emails").where(~F.col("branch").isin(list(switched_off)))
+        extra = read_table(spark, data_dir, "extra_emails").where(
+            ~F.col("branch").isin(list(switched_off))
+        )
         try:
             return [read(extra)], []
         except _READ_FAILURES:
@@ -189,7 +204,9 @@ def _supplement_rows(
 def first_copies(*candidates: DataFrame) -> DataFrame:
     """One row per text, the base winning over supplements and earlier rows over later ones."""
     rows = reduce(DataFrame.unionByName, candidates)
-    return corpus.keep_first(rows, "is_supplement", "origin_id", "record_no").drop("digest", "is_supplement")
+    return corpus.keep_first(rows, "is_supplement", "origin_id", "record_no").drop(
+        "digest", "is_supplement"
+    )
 
 
 def collections_with_supplements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,11 +216,15 @@ def collections_with_supplements(spark: SparkSession, data_dir: str) -> DataFram
     return first_copies(_as_candidates(base, "raw", "raw_id"), *supplements)
 
 
-def write_corpus(spark: SparkSession, data_dir: str, folder: str, switched_off: Collection[str] = ()) -> DataFrame:
+def write_corpus(
+    spark: SparkSession, data_dir: str, folder: str, switched_off: Collection[str] = ()
+) -> DataFrame:
     """Build the corpus into a new folder: corpus.parquet, emails.csv and report.json."""
     base = _base_rows(spark, data_dir)
     supplements, failed = _supplement_rows(spark, data_dir, switched_off)
-    built = first_copies(base, *supplements).withColumn("email_id", F.xxhash64("origin", "origin_id", "record_no"))
+    built = first_copies(base, *supplements).withColumn(
+        "email_id", F.xxhash64("origin", "origin_id", "record_no")
+    )
     stored = store.write_and_reload(built, table_path(folder, "corpus"))
     write_corpus_csv(stored.select("text", "label"), f"{folder}/emails.csv")
     counts = stored.agg(F.count("*").alias("total"), *class_counts()).first().asDict()
@@ -214,7 +235,10 @@ def write_corpus(spark: SparkSession, data_dir: str, folder: str, switched_off:
 
 
 def build_corpus(
-    spark: SparkSession, data_dir: str, output: str | None = None, switched_off: Collection[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    switched_off: Collection[str] = ()
 ) -> DataFrame:
     """Build the training corpus from the best source and the supplements, each text once."""
     with store.new_version(spark, output or scratch_folder(spark, "corpus")) as folder:
@@ -222,15 +246,21 @@ def build_corpus(
     return stored.select("origin", "origin_id", "record_no", "text", "label")
 
 
-def merge_corpus_increment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_corpus_increment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Add the collections' unseen texts to the stored corpus, whose labels never change.
 
     A new table at `output` starts from the corpus in `data_dir`. A row's counts are those of the
     last increment that held its text.
     """
-    target = ChangeLogTable(spark, output or scratch_folder(spark, "merged-corpus"), MERGED_CORPUS_SCHEMA, ["digest"])
+    target = ChangeLogTable(
+        spark, output or scratch_folder(spark, "merged-corpus"), MERGED_CORPUS_SCHEMA, ["digest"]
+    )
     if not target.note():
-        current = usable_rows(read_mail(spark, data_dir, "corpus")).select("email_id", "text", "label")
+        current = usable_rows(read_mail(spark, data_dir, "corpus")).select(
+            "email_id", "text", "label"
+        )
         no_rows = F.lit(0).cast("bigint")
         target.upsert(
             corpus.keep_first(current, "email_id")
@@ -242,7 +272,9 @@ def merge_corpus_increment(spark: SparkSession, data_dir: str, output: str | Non
     return target.read().drop("digest")
 
 
-def corpus_csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def corpus_csv_round_trip(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export the corpus as CSV and load it back as a trainer would, every text intact."""
     rows = read_mail(spark, data_dir, "corpus").select("email_id", "text", "label")
     with store.new_version(spark, output or scratch_folder(spark, "corpus-csv")) as folder:

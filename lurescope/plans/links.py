@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.cluster import scratch_folder
-from lurescope.functions.labels import is_legitimate, is_phishing
+from lurescope.functions.labels import class_counts
 from lurescope.models.forest import URL_INPUTS, url_inputs
 from lurescope.operators import domains, links, watchlist
 from lurescope.operators.corpus import kept_rows
@@ -14,7 +14,7 @@ from lurescope.operators.features import as_content, with_clean_text, with_url_f
 from lurescope.operators.relational import once_per_message
 from lurescope.operators.signal_audits import link_signals_by_source
 from lurescope.sources import store
-from lurescope.sources.tables import read_mail, read_word_lists
+from lurescope.sources.tables import read_mail, read_table, read_word_lists
 from lurescope.word_lists import WordLists
 
 log = logging.getLogger(__name__)
@@ -77,22 +77,14 @@ def url_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_training_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the URL model's inputs for all corpus mail with links, and report what was left out."""
     mail = with_clean_text(as_content(read_mail(spark, data_dir, "corpus")))
-    linked, counts = F.col("links.has_url"), Observation()
-    matrix = (
-        with_url_features(mail, read_word_lists(spark, data_dir))
-        .observe(
-            counts,
-            F.count_if(linked & is_phishing()).alias("n_phish"),
-            F.count_if(linked & is_legitimate()).alias("n_legit"),
-            F.count_if(~linked).alias("n_skipped"),
-        )
-        .where(linked)
-        .select("email_id", "label", url_inputs(F.col("links")).alias("features"))
-    )
+    linked = with_url_features(mail, read_word_lists(spark, data_dir)).where("links.has_url")
+    matrix = linked.select("email_id", "label", url_inputs(F.col("links")).alias("features"))
+    n_skipped = read_table(spark, data_dir, "corpus").count() - F.count("*")
     with store.new_version(spark, output or scratch_folder(spark, "url-matrix")) as folder:
         stored = store.write_and_reload(matrix, f"{folder}/matrix.parquet")
-        store.write_json(spark, f"{folder}/report.json", {**counts.get, "feature_order": URL_INPUTS})
-    log.info("Wrote the URL matrix to %s: %s", folder, counts.get)
+        counts = stored.agg(*class_counts(), n_skipped.alias("n_skipped")).first().asDict()
+        store.write_json(spark, f"{folder}/report.json", {**counts, "feature_order": URL_INPUTS})
+    log.info("Wrote the URL matrix to %s: %s", folder, counts)
     return stored
 
 

@@ -16,7 +16,7 @@ from lurescope.plans.splitting import shared_split
 from lurescope.plans.workspace import Inputs, Workspace
 from lurescope.sources import store
 from lurescope.sources.bundle import load_cascade
-from lurescope.sources.tables import read_mail, table_path
+from lurescope.sources.tables import fingerprints, read_mail
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +31,7 @@ class Retraining:
     data_dir: str
 
     def _tables(self, *names: str) -> Inputs:
-        spark = self.workspace.spark
-        return {name: store.fingerprint(spark, table_path(self.data_dir, name)) for name in names}
+        return fingerprints(self.workspace.spark, self.data_dir, *names)
 
     def _inputs(self, stage: str) -> Inputs:
         match stage:

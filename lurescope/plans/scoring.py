@@ -14,7 +14,6 @@ from lurescope.operators import gate, signal_audits, triage
 from lurescope.operators.cascade import Cascade, score_mail, with_meta_inputs, with_url_score
 from lurescope.operators.features import as_content, with_clean_text, with_rule_codes
 from lurescope.operators.relational import once_per_message
-from lurescope.operators.terms import with_terms
 from lurescope.sources import store
 from lurescope.sources.bundle import load_cascade, load_forest, load_text_model
 from lurescope.sources.datasets import is_named
@@ -31,10 +30,14 @@ def predict_messages(inbox: DataFrame, cascade: Cascade, *keep: str) -> DataFram
 
 def with_explanations(predictions: DataFrame) -> DataFrame:
     """Add what a reader of a stored prediction needs: the model's name and the reasons in words."""
-    return predictions.withColumns({"model": F.lit(MODEL_NAME), "explanations": sentences_of("reasons")})
+    return predictions.withColumns(
+        {"model": F.lit(MODEL_NAME), "explanations": sentences_of("reasons")}
+    )
 
 
-def _predict_inbox(spark: SparkSession, data_dir: str, model_dir: str | None, *keep: str) -> DataFrame:
+def _predict_inbox(
+    spark: SparkSession, data_dir: str, model_dir: str | None, *keep: str
+) -> DataFrame:
     cascade = load_cascade(spark, data_dir, model_dir)
     return predict_messages(read_mail(spark, data_dir, "inbox"), cascade, *keep)
 
@@ -44,7 +47,9 @@ def score_inbox(
 ) -> DataFrame:
     """Give every message a verdict, a risk from 0 to 100 and reasons, and write them as a table."""
     predictions = with_explanations(_predict_inbox(spark, data_dir, model_dir))
-    return store.publish(predictions, output or scratch_folder(spark, "predictions")).drop("explanations")
+    return store.publish(
+        predictions, output or scratch_folder(spark, "predictions")
+    ).drop("explanations")
 
 
 def score_files(files: DataFrame, cascade: Cascade, output: str) -> DataFrame:
@@ -69,45 +74,69 @@ def score_message_files(
     return score_files(files, cascade, output or scratch_folder(spark, "file-predictions"))
 
 
-def judged_cases(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The whole-mail regression cases with their predictions, breaches and a text preview."""
+def _judged_cases(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
     cascade = load_cascade(spark, data_dir, model_dir)
     return gate.judge_cases(read_mail(spark, data_dir, "gate_cases"), cascade)
 
 
-def cascade_regression_gate(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def cascade_regression_gate(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Hold a bundle against all regression cases before it is released."""
-    return judged_cases(spark, data_dir, model_dir).select(
+    return _judged_cases(spark, data_dir, model_dir).select(
         "case_id", "case_group", "verdict", "risk_score", "reasons", "too_high", "too_low",
         "forbidden_reason", "passed",
     )
 
 
+def gate_failures(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """List the regression cases that a bundle fails, with what it said and how the mail begins."""
+    failed = _judged_cases(spark, data_dir, model_dir).where(~F.col("passed"))
+    return failed.select(
+        "case_id",
+        "case_group",
+        "risk_score",
+        "min_risk",
+        "max_risk",
+        "verdict",
+        "reasons",
+        "preview"
+    )
+
+
 def url_model_probes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Hold the URL model against bare links that must come out low or high."""
     forest = load_forest(spark, model_dir or data_dir)
-    return gate.judge_probes(read_mail(spark, data_dir, "gate_cases"), forest, read_word_lists(spark, data_dir))
+    return gate.judge_probes(
+        read_mail(spark, data_dir, "gate_cases"), forest, read_word_lists(spark, data_dir)
+    )
 
 
 def stage1_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give every message the text model's probability and its number of known terms."""
-    model = load_text_model(spark, model_dir or data_dir)
-    rows = with_terms(with_clean_text(read_mail(spark, data_dir, "inbox")), read_word_lists(spark, data_dir))
+    model = load_text_model(spark, model_dir or data_dir, read_word_lists(spark, data_dir))
+    rows = with_clean_text(read_mail(spark, data_dir, "inbox"))
     return once_per_message(model.score(rows).select("message_id", "n_known", "probability"))
 
 
 def url_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give every message the URL model's probability, which is 0 without links."""
     forest = load_forest(spark, model_dir or data_dir)
-    scored = with_url_score(read_mail(spark, data_dir, "inbox"), forest, read_word_lists(spark, data_dir))
+    scored = with_url_score(
+        read_mail(spark, data_dir, "inbox"), forest, read_word_lists(spark, data_dir)
+    )
     return once_per_message(scored.select("message_id", "has_url", "url_score"))
 
 
 def _inbox_inputs(spark: SparkSession, data_dir: str, cascade: Cascade) -> DataFrame:
-    return with_meta_inputs(read_mail(spark, data_dir, "inbox"), cascade.text, cascade.forest, cascade.lists)
+    return with_meta_inputs(
+        read_mail(spark, data_dir, "inbox"), cascade.text, cascade.forest, cascade.lists
+    )
 
 
-def meta_feature_matrix(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def meta_feature_matrix(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Show the twelve numbers that the final model gets for every message."""
     inputs = _inbox_inputs(spark, data_dir, load_cascade(spark, data_dir, model_dir))
     columns = [F.get("inputs", at).alias(name) for at, name in enumerate(META_INPUTS)]
@@ -118,12 +147,16 @@ def meta_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None
     """Give every message the final model's probability, as if nothing left the cascade early."""
     cascade = load_cascade(spark, data_dir, model_dir)
     probability = cascade.meta.probability(F.col("inputs")).alias("probability")
-    return once_per_message(_inbox_inputs(spark, data_dir, cascade).select("message_id", probability))
+    return once_per_message(
+        _inbox_inputs(spark, data_dir, cascade).select("message_id", probability)
+    )
 
 
 def explanation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the explanation rules that fire on every message; they need no model."""
-    explained = with_rule_codes(read_mail(spark, data_dir, "inbox"), read_word_lists(spark, data_dir))
+    explained = with_rule_codes(
+        read_mail(spark, data_dir, "inbox"), read_word_lists(spark, data_dir)
+    )
     return once_per_message(explained.select("message_id", "codes"))
 
 
@@ -133,20 +166,28 @@ def explanation_rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return signal_audits.precision_by_rule(mail, read_word_lists(spark, data_dir))
 
 
-def cascade_exit_audit(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def cascade_exit_audit(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Weigh on the corpus the work that early exits save against the phishing they let pass."""
     cascade = load_cascade(spark, data_dir, model_dir)
     return signal_audits.outcomes_by_exit(as_content(read_mail(spark, data_dir, "corpus")), cascade)
 
 
-def verdict_distribution(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def verdict_distribution(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Sum up each day's mail by verdict, for a dashboard."""
     return triage.verdicts_by_day(_predict_inbox(spark, data_dir, model_dir, "received_at"))
 
 
-def riskiest_per_receiver(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def riskiest_per_receiver(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Give every mailbox a queue of its five riskiest flagged messages."""
-    return triage.queue_per_receiver(_predict_inbox(spark, data_dir, model_dir, "receiver", "received_at"))
+    return triage.queue_per_receiver(
+        _predict_inbox(spark, data_dir, model_dir, "receiver", "received_at")
+    )
 
 
 def verdict_table(spark: SparkSession, root: str) -> DailyTable:
@@ -158,14 +199,23 @@ def _start_of(day: date) -> Column:
 
 
 def load_verdicts(
-    table: DailyTable, inbox: DataFrame, cascade: Cascade, load_no: int, first: date | None, last: date
+    table: DailyTable,
+    inbox: DataFrame,
+    cascade: Cascade,
+    load_no: int,
+    first: date | None,
+    last: date
 ) -> None:
     """Score the mail received on the UTC days from `first` to `last` and upsert its verdicts."""
     due = inbox.where(F.col("received_at") < _start_of(last + timedelta(days=1)))
     if first:
         due = due.where(F.col("received_at") >= _start_of(first))
     verdicts = predict_messages(due, cascade, "received_at").select(
-        "message_id", utc_day("received_at").alias("day"), F.lit(load_no).alias("load_no"), "verdict", "risk_score"
+        "message_id",
+        utc_day("received_at").alias("day"),
+        F.lit(load_no).alias("load_no"),
+        "verdict",
+        "risk_score"
     )
     table.upsert(verdicts)
 

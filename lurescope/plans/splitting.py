@@ -14,9 +14,11 @@ from lurescope.operators.splits import (
 )
 from lurescope.plans.workspace import Workspace
 from lurescope.sources import store
-from lurescope.sources.tables import read_table, table_path
+from lurescope.sources.tables import fingerprints, read_table
 
-_ASSIGNMENT_SCHEMA = "email_id bigint, label int, split string, fold int, role string, meta_fold int"
+_ASSIGNMENT_SCHEMA = (
+    "email_id bigint, label int, split string, fold int, role string, meta_fold int"
+)
 
 
 def _usable_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +29,7 @@ def shared_split(workspace: Workspace, corpus_dir: str, seed: int = SEED) -> Spl
     """The workspace's split of this corpus; it is made and stored by whoever asks first."""
     spark = workspace.spark
     rows = _usable_corpus(spark, corpus_dir).select("email_id", "label")
-    inputs = {"corpus": store.fingerprint(spark, table_path(corpus_dir, "corpus")), "seed": str(seed)}
+    inputs = {**fingerprints(spark, corpus_dir, "corpus"), "seed": str(seed)}
     if stored := workspace.finished("split", inputs):
         return Split(**store.read_json(spark, f"{stored}/split.json"))
     split = plan_split(rows, seed)
@@ -44,22 +46,30 @@ def _assignment(spark: SparkSession, data_dir: str, output: str | None, seed: in
     return spark.read.schema(_ASSIGNMENT_SCHEMA).parquet(f"{folder}/assignment.parquet")
 
 
-def stratified_split(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Hold a fifth of each class out for testing, and store that choice for all models to share."""
     return _assignment(spark, data_dir, output, seed).select("email_id", "label", "split")
 
 
-def nested_meta_split(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED) -> DataFrame:
+def nested_meta_split(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Divide the held-out rows 70/30 into those that train and those that judge the final model."""
     return _assignment(spark, data_dir, output, seed).select("email_id", "label", "role")
 
 
-def stratified_folds(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED) -> DataFrame:
+def stratified_folds(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Deal the training rows into five folds of equal size and class mix, for calibration."""
     return _assignment(spark, data_dir, output, seed).select("email_id", "label", "fold")
 
 
-def balanced_sample(spark: SparkSession, data_dir: str, size: int = 2000, seed: int = SEED) -> DataFrame:
+def balanced_sample(
+    spark: SparkSession, data_dir: str, size: int = 2000, seed: int = SEED
+) -> DataFrame:
     """Draw a shuffled sample with equally many mails of each class, for a quick trial."""
     rows = _usable_corpus(spark, data_dir).select("email_id", "text", "label")
     return draw_balanced_sample(rows, size, seed)

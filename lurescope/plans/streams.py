@@ -23,9 +23,14 @@ def stream_score_inbox(
     output: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Score mail as it arrives, writing one prediction per message however often it is delivered."""
-    cascade, job_dir = load_cascade(spark, data_dir, model_dir), output or scratch_folder(spark, "stream")
-    predictions = predict_messages(stream_table(spark, data_dir, "inbox", job_dir), cascade, "received_at")
+    """Score mail as it arrives, writing one prediction per message however often it comes."""
+    cascade, job_dir = (
+        load_cascade(spark, data_dir, model_dir),
+        output or scratch_folder(spark, "stream"),
+    )
+    predictions = predict_messages(
+        stream_table(spark, data_dir, "inbox", job_dir), cascade, "received_at"
+    )
     sink = AppendSink(spark, f"{job_dir}/predictions")
     run_stream(spark, sink.writer(predictions), job_dir, every)
     return sink.read(predictions)
@@ -38,11 +43,19 @@ def stream_hourly_verdicts(
     output: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep verdict counts per hour of sending current, correcting old hours when mail comes late."""
-    cascade, job_dir = load_cascade(spark, data_dir, model_dir), output or scratch_folder(spark, "stream")
+    """Keep verdict counts per hour of sending current, correcting old hours for late mail."""
+    cascade, job_dir = (
+        load_cascade(spark, data_dir, model_dir),
+        output or scratch_folder(spark, "stream"),
+    )
     inbox = stream_table(spark, data_dir, "inbox", job_dir)
     sink = HourlyVerdictSink(spark, job_dir)
-    run_stream(spark, sink.writer(predict_messages(inbox, cascade, "sent_at", "received_at")), job_dir, every)
+    run_stream(
+        spark,
+        sink.writer(predict_messages(inbox, cascade, "sent_at", "received_at")),
+        job_dir,
+        every,
+    )
     return sink.table.read()
 
 
@@ -64,5 +77,10 @@ def stream_corpus_ingest(
     """Keep a corpus free of copies while labelled mail streams in, and set rejected rows aside."""
     job_dir = output or scratch_folder(spark, "stream")
     sink = CorpusSink(spark, job_dir)
-    run_stream(spark, sink.writer(normalize(stream_table(spark, data_dir, "raw_emails", job_dir))), job_dir, every)
+    run_stream(
+        spark,
+        sink.writer(normalize(stream_table(spark, data_dir, "raw_emails", job_dir))),
+        job_dir,
+        every,
+    )
     return sink.corpus.read().drop("digest")

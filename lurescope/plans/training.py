@@ -1,7 +1,8 @@
 """Jobs that train, judge and save the three models of the cascade.
 
 They share a workspace (`output`), where each leaves its model and a report.json. The final
-stage's folder is a whole bundle, ready to be given to the scoring jobs.
+stage's folder is a whole bundle, ready to be given to the scoring jobs. The corpus is that of
+the tables, unless `corpus_dir` names the output of `build_corpus`.
 """
 
 import logging
@@ -12,7 +13,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.cluster import materialize, small_frame
+from lurescope.cluster import in_parallel, materialize, small_frame
 from lurescope.errors import UnusableData
 from lurescope.functions.labels import CLASS_NAMES
 from lurescope.models.forest import URL_INPUTS, Forest, export_nodes, fit_forest, importances_of
@@ -24,11 +25,10 @@ from lurescope.operators.features import as_content, with_clean_text, with_url_f
 from lurescope.operators.gate import judge_probes
 from lurescope.operators.ranking import RECALL_TARGET_PCT, area_under_roc
 from lurescope.operators.splits import SEED, Split, class_sizes, total_sizes, usable_rows
-from lurescope.operators.terms import with_terms
 from lurescope.plans.splitting import shared_split
 from lurescope.plans.workspace import Workspace
 from lurescope.sources import bundle, store
-from lurescope.sources.tables import read_mail, read_table, read_word_lists, table_path
+from lurescope.sources.tables import find_table, read_mail, read_table, read_word_lists
 from lurescope.word_lists import WordLists
 
 log = logging.getLogger(__name__)
@@ -62,10 +62,16 @@ class TrainingSet:
     lists: WordLists
 
     @classmethod
-    def load(cls, workspace: Workspace, corpus_dir: str, lists_dir: str, seed: int = SEED) -> "TrainingSet":
+    def load(
+        cls, workspace: Workspace, corpus_dir: str, lists_dir: str, seed: int = SEED
+    ) -> "TrainingSet":
         split = shared_split(workspace, corpus_dir, seed)
-        rows = usable_rows(read_mail(workspace.spark, corpus_dir, "corpus")).select("email_id", "text", "label")
-        return cls(workspace, split.assign(rows), split, read_word_lists(workspace.spark, lists_dir))
+        rows = usable_rows(read_mail(workspace.spark, corpus_dir, "corpus")).select(
+            "email_id", "text", "label"
+        )
+        return cls(
+            workspace, split.assign(rows), split, read_word_lists(workspace.spark, lists_dir)
+        )
 
 
 def _in_split(rows: DataFrame, name: str) -> DataFrame:
@@ -74,11 +80,17 @@ def _in_split(rows: DataFrame, name: str) -> DataFrame:
 
 def _pick(result: Mapping, *names: str) -> dict:
     """Some figures of a result as a report shows them, to four decimals."""
-    return {name: round(result[name], 4) if isinstance(result[name], float) else result[name] for name in names}
+    return {
+        name: round(result[name], 4) if isinstance(result[name], float) else result[name]
+        for name in names
+    }
 
 
 def _confusion_matrix(result: Mapping) -> dict:
-    return {"labels": CLASS_NAMES, "matrix": [[result["tn"], result["fp"]], [result["fn"], result["tp"]]]}
+    return {
+        "labels": CLASS_NAMES,
+        "matrix": [[result["tn"], result["fp"]], [result["fn"], result["tp"]]],
+    }
 
 
 def _by_weight(figures: Mapping[str, float]) -> list[str]:
@@ -108,11 +120,11 @@ def _file_report(spark: SparkSession, folder: str, report: dict) -> None:
 
 
 def _fit_text_models(data: TrainingSet) -> tuple[TextModel, TextModel]:
-    return fit_calibrated_model(with_terms(_in_split(data.rows, "train"), data.lists), data.split.fold_sizes)
+    return fit_calibrated_model(_in_split(data.rows, "train"), data.split.fold_sizes, data.lists)
 
 
-def _score_with_both(rows: DataFrame, model: TextModel, twin: TextModel, lists: WordLists) -> DataFrame:
-    return model.score(twin.score(with_terms(rows, lists), "probability_before"))
+def _score_with_both(rows: DataFrame, model: TextModel, twin: TextModel) -> DataFrame:
+    return model.score(twin.score(rows, "probability_before"))
 
 
 def run_text_stage(data: TrainingSet) -> DataFrame:
@@ -121,9 +133,8 @@ def run_text_stage(data: TrainingSet) -> DataFrame:
     fitted, twin = _fit_text_models(data)
     with data.workspace.publish("text_model", data.workspace.require("split")) as folder:
         bundle.save_ensembles(spark, folder, fitted)
-        scored = _score_with_both(
-            _in_split(data.rows, "test"), bundle.load_text_model(spark, folder), twin, data.lists
-        )
+        model = bundle.load_text_model(spark, folder, data.lists)
+        scored = _score_with_both(_in_split(data.rows, "test"), model, twin)
         after, before = F.col("probability"), F.col("probability_before")
         counts = scored.agg(
             F.count("*").alias("n_test"),
@@ -149,7 +160,9 @@ def run_text_stage(data: TrainingSet) -> DataFrame:
 
 def _linked_rows(rows: DataFrame, lists: WordLists) -> DataFrame:
     featured = with_url_features(with_clean_text(as_content(rows)), lists)
-    return materialize(featured.where("links.has_url").select("email_id", "label", "split", "links"))
+    return materialize(
+        featured.where("links.has_url").select("email_id", "label", "split", "links")
+    )
 
 
 def _fit_forest(linked: DataFrame, seed: int) -> tuple[RandomForestClassificationModel, int]:
@@ -160,7 +173,11 @@ def _fit_forest(linked: DataFrame, seed: int) -> tuple[RandomForestClassificatio
 
 def _probe_summary(cases: DataFrame, forest: Forest, lists: WordLists) -> dict:
     judged = judge_probes(cases, forest, lists)
-    return judged.agg(F.count("*").alias("n_probes"), F.count_if("passed").alias("n_passed")).first().asDict()
+    return (
+        judged.agg(F.count("*").alias("n_probes"), F.count_if("passed").alias("n_passed"))
+        .first()
+        .asDict()
+    )
 
 
 def run_url_stage(data: TrainingSet, cases: DataFrame | None = None) -> DataFrame:
@@ -210,11 +227,16 @@ def _base_models(workspace: Workspace) -> dict[str, str]:
 def run_meta_stage(data: TrainingSet) -> DataFrame:
     """Fit the final model on rows that the saved models never saw, and save the whole bundle."""
     spark, models = data.workspace.spark, _base_models(data.workspace)
-    text, forest = bundle.load_text_model(spark, models["text_model"]), bundle.load_forest(spark, models["url_model"])
+    text = bundle.load_text_model(spark, models["text_model"], data.lists)
+    forest = bundle.load_forest(spark, models["url_model"])
     unseen = with_meta_inputs(as_content(_in_split(data.rows, "test")), text, forest, data.lists)
     unseen = materialize(unseen.select("label", "inputs", "role", F.col("meta_fold").alias("fold")))
-    model, plain = fit_meta_model(unseen.where(F.col("role") == "meta_train"), data.split.meta_fold_sizes)
-    scores = unseen.where(F.col("role") == "meta_test").withColumn("score", model.probability(F.col("inputs")))
+    model, plain = fit_meta_model(
+        unseen.where(F.col("role") == "meta_train"), data.split.meta_fold_sizes
+    )
+    scores = unseen.where(F.col("role") == "meta_test").withColumn(
+        "score", model.probability(F.col("inputs"))
+    )
     n_meta_train = sum(total_sizes(data.split.meta_fold_sizes).values())
     results = [
         line | {"n_meta_train": n_meta_train, "n_meta_test": line["n_phish"] + line["n_legit"]}
@@ -227,7 +249,8 @@ def run_meta_stage(data: TrainingSet) -> DataFrame:
         "counts": _pick(results[0], "n_meta_train", "n_meta_test"),
         "metrics": _pick(results[0], "auc"),
         "thresholds": [
-            _pick(line, "threshold_pct", "precision", "recall") | {"confusion_matrix": _confusion_matrix(line)}
+            _pick(line, "threshold_pct", "precision", "recall")
+            | {"confusion_matrix": _confusion_matrix(line)}
             for line in results
         ],
         "coefficients": _pick(coefficients, *_by_weight(coefficients)),
@@ -239,46 +262,55 @@ def run_meta_stage(data: TrainingSet) -> DataFrame:
     return small_frame(spark, results, _META_RESULT)
 
 
-def _training_set(spark: SparkSession, data_dir: str, output: str | None) -> TrainingSet:
-    return TrainingSet.load(Workspace.at(spark, output), data_dir, data_dir)
+def _training_set(
+    spark: SparkSession, data_dir: str, output: str | None = None, corpus_dir: str | None = None
+) -> TrainingSet:
+    return TrainingSet.load(Workspace.at(spark, output), corpus_dir or data_dir, data_dir)
 
 
-def train_text_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train the calibrated text model and compare it with its uncalibrated twin on the test rows."""
-    return run_text_stage(_training_set(spark, data_dir, output))
+def train_text_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, corpus_dir: str | None = None
+) -> DataFrame:
+    """Train the calibrated text model and compare it with its uncalibrated twin."""
+    return run_text_stage(_training_set(spark, data_dir, output, corpus_dir))
 
 
-def train_url_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_url_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, corpus_dir: str | None = None
+) -> DataFrame:
     """Train the forest that judges mail by its links, and try it on the probes if there are any."""
-    has_cases = store.exists(spark, table_path(data_dir, "gate_cases"))
+    has_cases = find_table(spark, data_dir, "gate_cases")
     cases = read_table(spark, data_dir, "gate_cases") if has_cases else None
-    return run_url_stage(_training_set(spark, data_dir, output), cases)
+    return run_url_stage(_training_set(spark, data_dir, output, corpus_dir), cases)
 
 
-def train_meta_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_meta_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, corpus_dir: str | None = None
+) -> DataFrame:
     """Train the final model on the scores of the two models saved in the workspace `output`.
 
     Without a workspace, those two are first trained into a new one.
     """
     if output:
         Workspace(spark, output).require("text_model", "url_model")
-    data = _training_set(spark, data_dir, output)
+    data = _training_set(spark, data_dir, output, corpus_dir)
     if not output:
-        run_text_stage(data)
-        run_url_stage(data)
+        in_parallel(spark, lambda stage: stage(data), [run_text_stage, run_url_stage])
     return run_meta_stage(data)
 
 
 def calibrated_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole corpus with a new text model; only its 'test' rows are out of sample."""
-    data = _training_set(spark, data_dir, None)
-    scored = _score_with_both(data.rows, *_fit_text_models(data), data.lists)
+    data = _training_set(spark, data_dir)
+    scored = _score_with_both(data.rows, *_fit_text_models(data))
     return scored.select("email_id", "label", "split", "probability_before", "probability")
 
 
 def url_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the link features by their weight in a new forest, to see that none rules alone."""
-    data = _training_set(spark, data_dir, None)
-    fitted, _ = _fit_forest(_linked_rows(_in_split(data.rows, "train"), data.lists), data.split.seed)
+    data = _training_set(spark, data_dir)
+    fitted, _ = _fit_forest(
+        _linked_rows(_in_split(data.rows, "train"), data.lists), data.split.seed
+    )
     ranked = ranked_features(importances_of(fitted), "importance")
     return small_frame(spark, ranked, "feature string, importance double, rank int")

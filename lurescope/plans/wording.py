@@ -8,6 +8,7 @@ from lurescope.operators.signal_audits import phishing_rate_by_phrase
 from lurescope.operators.splits import usable_rows
 from lurescope.sources.bundle import load_vocabulary
 from lurescope.sources.tables import read_mail, read_table, read_word_lists
+from lurescope.word_lists import WordLists
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,18 +19,24 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cue phrases in every message by category, as evidence behind its features."""
-    return features.cue_evidence(read_mail(spark, data_dir, "inbox"), read_word_lists(spark, data_dir))
+    return features.cue_evidence(
+        read_mail(spark, data_dir, "inbox"), read_word_lists(spark, data_dir)
+    )
 
 
 def text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every message's urgency, requests, money matters, tone, length and markup."""
-    featured = features.with_context_features(read_mail(spark, data_dir, "inbox"), read_word_lists(spark, data_dir))
+    featured = features.with_context_features(
+        read_mail(spark, data_dir, "inbox"), read_word_lists(spark, data_dir)
+    )
     return once_per_message(featured.select("message_id", "context.*"))
 
 
 def train_serve_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far context features on raw mail, as scored, are from cleaned mail, as learned."""
-    return features.cleaning_skew(read_mail(spark, data_dir, "inbox"), read_word_lists(spark, data_dir))
+    return features.cleaning_skew(
+        read_mail(spark, data_dir, "inbox"), read_word_lists(spark, data_dir)
+    )
 
 
 def phrase_phishing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +45,9 @@ def phrase_phishing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return phishing_rate_by_phrase(mail, read_word_lists(spark, data_dir))
 
 
-def corpus_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus rows that have a text, each with its `terms`."""
-    rows = usable_rows(read_mail(spark, data_dir, "corpus"))
-    return terms.with_terms(rows, read_word_lists(spark, data_dir))
+def corpus_and_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, WordLists]:
+    """The corpus rows that have a text, and the word lists to read them with."""
+    return usable_rows(read_mail(spark, data_dir, "corpus")), read_word_lists(spark, data_dir)
 
 
 def _count_usable(spark: SparkSession, data_dir: str) -> int:
@@ -50,28 +56,31 @@ def _count_usable(spark: SparkSession, data_dir: str) -> int:
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words and word pairs of every corpus mail."""
-    return terms.count_terms(corpus_terms(spark, data_dir), "email_id")
+    return terms.count_terms(*corpus_and_lists(spark, data_dir), "email_id")
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str, size: int = terms.MAX_TERMS) -> DataFrame:
     """Choose the corpus's most frequent terms and give each its inverse document frequency."""
-    frequencies = terms.term_frequencies(corpus_terms(spark, data_dir))
+    frequencies = terms.term_frequencies(*corpus_and_lists(spark, data_dir))
     return terms.select_vocabulary(frequencies, _count_usable(spark, data_dir), size)
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every corpus mail its unit-length TF-IDF vector over the corpus's own vocabulary."""
-    rows = corpus_terms(spark, data_dir)
-    vocabulary = terms.learn_vocabulary(terms.term_frequencies(rows), _count_usable(spark, data_dir))
+    rows, lists = corpus_and_lists(spark, data_dir)
+    frequencies = terms.term_frequencies(rows, lists)
+    vocabulary = terms.learn_vocabulary(frequencies, _count_usable(spark, data_dir), lists)
     return terms.tfidf_table(rows, vocabulary, "email_id")
 
 
-def vocabulary_coverage(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def vocabulary_coverage(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Show per language and class how much wording the stored text model has never seen."""
-    vocabulary = load_vocabulary(spark, model_dir or data_dir)
-    return terms.coverage_by_language(corpus_terms(spark, data_dir), vocabulary)
+    rows, lists = corpus_and_lists(spark, data_dir)
+    return terms.coverage_by_language(rows, load_vocabulary(spark, model_dir or data_dir, lists))
 
 
 def class_skewed_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the terms that almost only one class uses, as candidates for supplements to correct."""
-    return terms.most_skewed_terms(corpus_terms(spark, data_dir))
+    return terms.most_skewed_terms(*corpus_and_lists(spark, data_dir))

@@ -30,12 +30,18 @@ class Workspace:
     def finished(self, stage: str, inputs: Inputs) -> str | None:
         """The stage's newest result, provided that it was made from these very inputs."""
         version = store.latest_version(self.spark, f"{self.root}/{stage}")
-        return version if version and store.note_of(self.spark, version)["inputs"] == inputs else None
+        return (
+            version if version and store.note_of(self.spark, version)["inputs"] == inputs else None
+        )
 
     def require(self, *stages: str) -> dict[str, str]:
         """The newest result of each stage; fails naming all stages that have none."""
-        versions = {stage: store.latest_version(self.spark, f"{self.root}/{stage}") for stage in stages}
+        versions = {
+            stage: store.latest_version(self.spark, f"{self.root}/{stage}") for stage in stages
+        }
         missing = [stage for stage, version in versions.items() if version is None]
         if missing:
-            raise MissingInput(f"Missing in {self.root}: {', '.join(missing)}. Run these stages first.")
+            raise MissingInput(
+                f"Missing in {self.root}: {', '.join(missing)}. Run these stages first."
+            )
         return versions

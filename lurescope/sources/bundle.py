@@ -15,7 +15,14 @@ from lurescope.models.meta import Member, MetaModel, Regression
 from lurescope.models.text import TextModel
 from lurescope.models.vocabulary import Vocabulary
 from lurescope.operators.cascade import Cascade
-from lurescope.sources.tables import SCHEMAS, read_table, read_word_lists, require_tables, table_path
+from lurescope.sources.tables import (
+    SCHEMAS,
+    read_table,
+    read_word_lists,
+    require_tables,
+    table_path,
+)
+from lurescope.word_lists import WordLists
 
 MAX_ROWS = {"model_terms": 2_000_000, "model_folds": 100, "model_trees": 10_000_000}
 
@@ -32,10 +39,10 @@ def _load_folds(spark: SparkSession, folder: str) -> list[dict]:
     return folds
 
 
-def _text_model(terms: pa.Table, folds: list[dict]) -> TextModel:
+def _text_model(terms: pa.Table, folds: list[dict], lists: WordLists) -> TextModel:
     weights = terms["weights"].combine_chunks().flatten().to_numpy().reshape(len(terms), len(folds))
     return TextModel(
-        Vocabulary.from_table(terms),
+        Vocabulary.from_table(terms, lists.stop_words),
         np.ascontiguousarray(weights.T),
         intercepts=[fold["text_intercept"] for fold in folds],
         slopes=[fold["text_slope"] for fold in folds],
@@ -49,7 +56,10 @@ def _meta_model(folds: list[dict], folder: str) -> MetaModel:
     members = [
         Member(
             Regression(
-                fold["meta_means"], fold["meta_scales"], fold["meta_weights"], fold["meta_intercept"]
+                fold["meta_means"],
+                fold["meta_scales"],
+                fold["meta_weights"],
+                fold["meta_intercept"]
             ),
             xs=[knot["x"] for knot in fold["meta_knots"]],
             ys=[knot["y"] for knot in fold["meta_knots"]],
@@ -59,13 +69,14 @@ def _meta_model(folds: list[dict], folder: str) -> MetaModel:
     return MetaModel(members)
 
 
-def load_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
-    return Vocabulary.from_table(_fetch(spark, folder, "model_terms", "term", "idf"))
+def load_vocabulary(spark: SparkSession, folder: str, lists: WordLists) -> Vocabulary:
+    terms = _fetch(spark, folder, "model_terms", "term", "idf")
+    return Vocabulary.from_table(terms, lists.stop_words)
 
 
-def load_text_model(spark: SparkSession, folder: str) -> TextModel:
+def load_text_model(spark: SparkSession, folder: str, lists: WordLists) -> TextModel:
     require_tables(spark, folder, "model_terms", "model_folds")
-    return _text_model(_fetch(spark, folder, "model_terms"), _load_folds(spark, folder))
+    return _text_model(_fetch(spark, folder, "model_terms"), _load_folds(spark, folder), lists)
 
 
 def load_forest(spark: SparkSession, folder: str) -> Forest:
@@ -86,7 +97,7 @@ def load_cascade(spark: SparkSession, data_dir: str, model_dir: str | None = Non
         lambda: load_forest(spark, folder),
     ]
     lists, terms, folds, forest = in_parallel(spark, lambda load: load(), loaders)
-    return Cascade(lists, _text_model(terms, folds), forest, _meta_model(folds, folder))
+    return Cascade(lists, _text_model(terms, folds, lists), forest, _meta_model(folds, folder))
 
 
 def _meta_columns(member: Member) -> dict:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.operators.splits import usable_rows
 
-# Quotes are doubled. A fixed line separator stops the parser from rewriting CR inside a text.
+# Quotes are doubled. Left to its defaults, the parser would alter CR and NUL inside a text.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -19,6 +20,8 @@ def write_corpus_csv(corpus: DataFrame, path: str) -> None:
     corpus.write.csv(path, quoteAll=True, **_DIALECT)
 
 
-def read_corpus_csv(spark: SparkSession, path: str, schema: str = "text string, label int") -> DataFrame:
+def read_corpus_csv(
+    spark: SparkSession, path: str, schema: str = "text string, label int"
+) -> DataFrame:
     """Read the rows that have a text. A damaged record fails the read instead of going missing."""
     return usable_rows(spark.read.csv(path, schema, multiLine=True, mode="FAILFAST", **_DIALECT))

@@ -70,7 +70,10 @@ def _read_json(content: bytes) -> _Table:
         raise ValueError(f"{word} is not JSON")
 
     def is_flat(record: object) -> bool:
-        return isinstance(record, dict) and not any(isinstance(v, dict | list) for v in record.values())
+        return (
+            isinstance(record, dict)
+            and not any(isinstance(v, dict | list) for v in record.values())
+        )
 
     records = json.loads(content.decode("utf-8-sig"), parse_constant=refuse)
     if not isinstance(records, list) or not all(map(is_flat, records)):
@@ -97,7 +100,8 @@ def _spell(value: object) -> str | None:
             return str(value).encode(errors="replace").decode()
 
 
-def _choose(columns: Sequence[str], preferred: Sequence[str]) -> str | None:
+def choose_column(columns: Sequence[str], preferred: Sequence[str]) -> str | None:
+    """The column that has the most preferred name, in whatever case it spells it."""
     return next((name for want in preferred for name in columns if name.lower() == want), None)
 
 
@@ -109,10 +113,20 @@ def _parse(file_id: int, file_name: str, content: bytes | None) -> Iterator[dict
         return
     try:
         columns, records = reader(content)
-    except (ValueError, OSError, OverflowError, RecursionError, csv.Error, pa.ArrowException) as error:
+    except (
+        ValueError,
+        OSError,
+        OverflowError,
+        RecursionError,
+        csv.Error,
+        pa.ArrowException,
+    ) as error:
         yield file | {"status": "unreadable", "problem": _spell(error)}
         return
-    chosen = {"text_column": _choose(columns, TEXT_COLUMNS), "label_column": _choose(columns, LABEL_COLUMNS)}
+    chosen = {
+        "text_column": choose_column(columns, TEXT_COLUMNS),
+        "label_column": choose_column(columns, LABEL_COLUMNS),
+    }
     if None in chosen.values():
         yield file | {"status": "no_columns", "problem": f"no text and label among {columns}"}
         return
@@ -140,13 +154,19 @@ def parse_files(files: DataFrame) -> DataFrame:
     `status` is 'ok', 'ignored' (no data set by its name), 'unreadable' or 'no_columns'.
     """
     content = F.when(is_named(*_READERS), F.col("content")).alias("content")
-    return files.select("file_id", "file_name", content).mapInArrow(_parse_batches, from_arrow_schema(_PARSED))
+    return files.select("file_id", "file_name", content).mapInArrow(
+        _parse_batches, from_arrow_schema(_PARSED)
+    )
 
 
 def _with_text_and_label(parsed: DataFrame) -> DataFrame:
-    raw = {f"raw_{name}": F.try_element_at("fields", f"{name}_column") for name in ("text", "label")}
+    raw = {
+        f"raw_{name}": F.try_element_at("fields", f"{name}_column") for name in ("text", "label")
+    }
     return compute_once(
-        parsed.withColumns(raw).drop("fields"), text=clean_text("raw_text"), label=map_label("raw_label")
+        parsed.withColumns(raw).drop("fields"),
+        text=clean_text("raw_text"),
+        label=map_label("raw_label")
     )
 
 
@@ -156,7 +176,11 @@ def _is_usable() -> Column:
 
 def labelled_texts(parsed: DataFrame) -> DataFrame:
     """The parsed records that have a visible text and a label that maps."""
-    return _with_text_and_label(parsed).where(_is_usable()).select("file_id", "record_no", "text", "label")
+    return (
+        _with_text_and_label(parsed)
+        .where(_is_usable())
+        .select("file_id", "record_no", "text", "label")
+    )
 
 
 def skipped_files(parsed: DataFrame) -> DataFrame:

@@ -35,11 +35,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(location).isFile()
 
 
-def fingerprint(spark: SparkSession, path: str) -> str | None:
-    """A text that changes when the file or folder is rewritten; None if there is none."""
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file or folder is rewritten."""
     files, location = _locate(spark, path)
-    if not files.exists(location):
-        return None
     status, content = files.getFileStatus(location), files.getContentSummary(location)
     return f"{status.getPath()} {content.getLength()} {status.getModificationTime()}"
 
@@ -70,7 +68,7 @@ def read_json(spark: SparkSession, path: str):
 
 @contextmanager
 def new_version(spark: SparkSession, root: str, **note: object) -> Iterator[str]:
-    """Yield a fresh folder under `root` and mark it complete, with a note, if the block ends well."""
+    """Yield a fresh folder under `root` and, if the block ends well, note it as complete."""
     started = matching_paths(spark, f"{root}/{_VERSION_GLOB}")
     number = int(started[-1][-_VERSION_DIGITS:]) + 1 if started else 1
     folder = f"{root}/v{number:0{_VERSION_DIGITS}d}"

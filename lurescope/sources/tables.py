@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.cluster import collect_bounded, spread
-from lurescope.errors import MissingInput
+from lurescope.errors import JobError, MissingInput
 from lurescope.sources import store
 from lurescope.word_lists import WordLists
 
@@ -48,16 +48,38 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def require_tables(spark: SparkSession, folder: str, *names: str) -> None:
-    """Fail naming every one of the tables that the folder lacks."""
-    missing = [name for name in names if not store.exists(spark, table_path(folder, name))]
+def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Where a table lies: in the folder itself, or in the newest result that a job left there."""
+    if store.exists(spark, table_path(folder, name)):
+        return table_path(folder, name)
+    version = store.latest_version(spark, folder)
+    return find_table(spark, version, name) if version else None
+
+
+def require_tables(spark: SparkSession, folder: str, *names: str) -> list[str]:
+    """The paths of some tables; fails naming every one that the folder lacks."""
+    paths = [find_table(spark, folder, name) for name in names]
+    missing = [name for name, path in zip(names, paths) if path is None]
     if missing:
         raise MissingInput(f"Missing in {folder}: {', '.join(missing)}.")
+    return paths
+
+
+def fingerprints(spark: SparkSession, folder: str, *names: str) -> dict[str, str | None]:
+    """For each table a text that changes when the table does, or None if it is missing."""
+    paths = {name: find_table(spark, folder, name) for name in names}
+    return {name: path and store.fingerprint(spark, path) for name, path in paths.items()}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    require_tables(spark, folder, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(*require_tables(spark, folder, name))
+
+
+def create_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Write an input table that the folder does not have yet."""
+    if store.exists(rows.sparkSession, table_path(folder, name)):
+        raise JobError(f"{folder} already has a table {name}.")
+    rows.write.parquet(table_path(folder, name))
 
 
 def read_mail(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -40,7 +40,9 @@ class DailyTable(_KeyedTable):
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only some days given as ISO dates."""
         folders = self._day_folders()
-        return self._scan([folder for day, folder in folders.items() if days is None or day in days])
+        return self._scan(
+            [folder for day, folder in folders.items() if days is None or day in days]
+        )
 
     def upsert(self, rows: DataFrame) -> None:
         rows = materialize(rows)
@@ -73,14 +75,18 @@ class ChangeLogTable(_KeyedTable):
         return [*note["builds_on"], note["version"]] if note else []
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return older.join(newer, list(self.keys), "left_anti").unionByName(newer).select(older.columns)
+        return (
+            older.join(newer, list(self.keys), "left_anti").unionByName(newer).select(older.columns)
+        )
 
     def read(self) -> DataFrame:
         folders = [f"{self.root}/{version}" for version in self._live_versions()]
         if len(folders) < 2:
             return self._scan(folders)
         changes = self._scan(folders[1:]).withColumn("_file", F.col("_metadata.file_path"))
-        newest = top_per_group(changes, self.keys, [F.desc("_file")], 1, "_rank").drop("_file", "_rank")
+        newest = top_per_group(
+            changes, self.keys, [F.desc("_file")], 1, "_rank"
+        ).drop("_file", "_rank")
         return self._overlay(self._scan(folders[:1]), newest)
 
     def upsert(self, rows: DataFrame, **note: object) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lurescope.sources import store
-from lurescope.sources.tables import SCHEMAS, read_table, table_path
+from lurescope.sources.tables import SCHEMAS, find_table, read_table
 
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
@@ -22,11 +22,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, job_dir: str) ->
     A file source never divides a file among batches. A table that is a single file is therefore
     laid out as many, once, in the job's own folder.
     """
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    table, path = read_table(spark, data_dir, name), find_table(spark, data_dir, name)
     if store.is_file(spark, path):
         feed = f"{job_dir}/feed"
         if store.latest_version(spark, feed) is None:
-            store.publish(table.repartition(BACKLOG_BATCHES * spark.sparkContext.defaultParallelism), feed)
+            store.publish(
+                table.repartition(BACKLOG_BATCHES * spark.sparkContext.defaultParallelism), feed
+            )
         path = store.current_version(spark, feed)
         table = spark.read.schema(SCHEMAS[name]).parquet(path)
     per_batch = math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES) or MAX_FILES_PER_BATCH
@@ -56,14 +58,18 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, job_dir: str, every: str | None = None) -> None:
+def run_stream(
+    spark: SparkSession, writer: DataStreamWriter, job_dir: str, every: str | None = None
+) -> None:
     """Work off what has arrived and return, or keep polling at an interval such as '1 minute'.
 
     Progress is saved in the job's folder, and a later run goes on from there.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _state_on_disk(spark):
-        query = writer.option("checkpointLocation", f"{job_dir}/progress").trigger(**trigger).start()
+        query = (
+            writer.option("checkpointLocation", f"{job_dir}/progress").trigger(**trigger).start()
+        )
     try:
         query.awaitTermination()
     finally:

@@ -11,8 +11,12 @@ from lurescope.operators.corpus import ingest_changes, is_kept
 from lurescope.sources.upserts import ChangeLogTable
 
 HOURLY_SCHEMA = "hour_start timestamp, verdict string, n_messages bigint, max_risk double"
-CORPUS_SCHEMA = "digest binary, raw_id bigint, source string, text string, label int, n_copies bigint"
-QUARANTINE_SCHEMA = "raw_id bigint, source string, text string, label int, truncated boolean, status string"
+CORPUS_SCHEMA = (
+    "digest binary, raw_id bigint, source string, text string, label int, n_copies bigint"
+)
+QUARANTINE_SCHEMA = (
+    "raw_id bigint, source string, text string, label int, truncated boolean, status string"
+)
 
 
 @dataclass(frozen=True)
@@ -33,14 +37,18 @@ class HourlyVerdictSink:
     """Verdict counts per hour of sending. A batch writes the new totals of the hours it touched."""
 
     def __init__(self, spark: SparkSession, job_dir: str):
-        self.table = ChangeLogTable(spark, f"{job_dir}/hours", HOURLY_SCHEMA, ["hour_start", "verdict"])
+        self.table = ChangeLogTable(
+            spark, f"{job_dir}/hours", HOURLY_SCHEMA, ["hour_start", "verdict"]
+        )
 
     def writer(self, predictions: DataFrame) -> DataStreamWriter:
         hour = utc_hour(F.coalesce("sent_at", "received_at")).alias("hour_start")
         totals = predictions.groupBy(hour, "verdict").agg(
             F.count("*").alias("n_messages"), F.max("risk_score").alias("max_risk")
         )
-        return totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: self.table.upsert(rows))
+        return totals.writeStream.outputMode("update").foreachBatch(
+            lambda rows, _: self.table.upsert(rows)
+        )
 
 
 class CorpusSink:
@@ -48,7 +56,9 @@ class CorpusSink:
 
     def __init__(self, spark: SparkSession, job_dir: str):
         self.corpus = ChangeLogTable(spark, f"{job_dir}/corpus", CORPUS_SCHEMA, ["digest"])
-        self.quarantine = ChangeLogTable(spark, f"{job_dir}/quarantine", QUARANTINE_SCHEMA, ["raw_id"])
+        self.quarantine = ChangeLogTable(
+            spark, f"{job_dir}/quarantine", QUARANTINE_SCHEMA, ["raw_id"]
+        )
 
     def write_batch(self, normalized: DataFrame, batch_id: int) -> None:
         """Each table notes the batch that it took last, so copies are never counted twice."""

@@ -16,6 +16,9 @@ class WordLists:
 
     lists: Mapping[str, Sequence[str]]
 
+    def __hash__(self) -> int:
+        return hash(frozenset((name, *entries) for name, entries in self.lists.items()))
+
     def entries(self, name: str) -> list[str]:
         """A list as it is stored: an entry that stands twice weighs twice."""
         return list(self.lists.get(name, ()))
@@ -23,3 +26,7 @@ class WordLists:
     def distinct(self, *names: str) -> list[str]:
         """The different entries of one or more lists, in code point order."""
         return sorted({entry for name in names for entry in self.entries(name)})
+
+    @property
+    def stop_words(self) -> list[str]:
+        return self.distinct("stop_word")

@@ -11,7 +11,7 @@ def sigmoid(x):
 
 
 def newton(design, targets, weights, penalties):
-    """Minimise the weighted cross-entropy plus half of each penalty times its squared coefficient."""
+    """Minimise the weighted cross-entropy plus half the penalised squared coefficients."""
 
     def loss(beta):
         margins = design @ beta
@@ -21,7 +21,9 @@ def newton(design, targets, weights, penalties):
     for _ in range(100):
         p = sigmoid(design @ beta)
         gradient = design.T @ (weights * (p - targets)) + penalties * beta
-        step = np.linalg.solve((design.T * (weights * p * (1 - p))) @ design + np.diag(penalties), gradient)
+        step = np.linalg.solve(
+            (design.T * (weights * p * (1 - p))) @ design + np.diag(penalties), gradient
+        )
         if step @ gradient < 1e-12:
             return beta
         while loss(beta - step) > loss(beta) + 1e-9:
@@ -31,7 +33,7 @@ def newton(design, targets, weights, penalties):
 
 
 def balanced_logistic(inputs, labels, loss_weight):
-    """Coefficients and intercept. The solution lies in the span of the rows, so it is sought there."""
+    """Coefficients and intercept. They are sought in the span of the rows, where they lie."""
     labels = np.array(labels)
     weights = loss_weight * len(labels) / (2 * np.bincount(labels))[labels]
     basis = np.linalg.qr(inputs.T)[0]
@@ -69,7 +71,7 @@ def platt(margins, labels):
 
 
 def isotonic(margins, labels):
-    """The value at each distinct margin: each step is the prefix of the rest with the least mean."""
+    """The value at each margin: each step is the prefix of the rest with the least mean."""
     points, position = np.unique(margins, return_inverse=True)
     hits, sizes = np.bincount(position, labels), np.bincount(position)
     values = []

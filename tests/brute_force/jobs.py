@@ -14,7 +14,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.brute_force import fits
-from tests.brute_force.mail import Analyst, clean, edit_distance, is_ip, label_of, parse, urls_of, with_scheme
+from tests.brute_force.mail import (
+    Analyst,
+    clean,
+    edit_distance,
+    is_ip,
+    label_of,
+    parse,
+    urls_of,
+    with_scheme,
+)
 
 TEXT_COLUMNS = ["text", "body", "email", "content", "message", "email text", "email_text"]
 LABEL_COLUMNS = ["label", "labels", "class", "type", "email type", "target", "is_phishing"]
@@ -48,7 +57,9 @@ class Tables:
 
     def __getattr__(self, name):
         rows = pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()
-        distinct = sorted({repr(row): row for row in rows}.values(), key=lambda row: next(iter(row.values())))
+        distinct = sorted(
+            {repr(row): row for row in rows}.values(), key=lambda row: next(iter(row.values()))
+        )
         setattr(self, name, [SimpleNamespace(**row) for row in distinct])
         return getattr(self, name)
 
@@ -81,7 +92,10 @@ def read_data_set(file):
     except (ValueError, csv.Error, pa.ArrowException):
         return "unreadable", None, None, 0, []
     texts, labels = (
-        sorted((name for name in columns if name.lower() in known), key=lambda name: known.index(name.lower()))
+        sorted(
+            (name for name in columns if name.lower() in known),
+            key=lambda name: known.index(name.lower()),
+        )
         for known in (TEXT_COLUMNS, LABEL_COLUMNS)
     )
     if not texts or not labels:
@@ -90,7 +104,13 @@ def read_data_set(file):
         (file.file_id, number, clean(record.get(texts[0])), label_of(record.get(labels[0])))
         for number, record in enumerate(records, 1)
     ]
-    return "ok", texts[0], labels[0], len(rows), [row for row in rows if row[2] and row[3] is not None]
+    return (
+        "ok",
+        texts[0],
+        labels[0],
+        len(rows),
+        [row for row in rows if row[2] and row[3] is not None],
+    )
 
 
 class _Corpus:
@@ -102,7 +122,12 @@ class _Corpus:
             text, label = clean(joined[:20_000]), label_of(row.label)
             status = "bad_label" if label is None else "kept" if text else "empty_text"
             yield SimpleNamespace(
-                raw_id=row.raw_id, source=row.source, text=text, label=label, truncated=len(joined) > 20_000, status=status
+                raw_id=row.raw_id,
+                source=row.source,
+                text=text,
+                label=label,
+                truncated=len(joined) > 20_000,
+                status=status
             )
 
     def kept(self):
@@ -120,18 +145,32 @@ class _Corpus:
         def counts(rows):
             status = grouped(rows, lambda row: row.status)
             rejected = len(status["bad_label"]), len(status["empty_text"])
-            return len(rows), *rejected, *by_class(status["kept"]), sum(row.raw_id in firsts for row in rows)
+            return (
+                len(rows),
+                *rejected,
+                *by_class(status["kept"]),
+                sum(row.raw_id in firsts for row in rows),
+            )
 
         rows = list(self.normalized())
         sources = grouped(rows, lambda row: row.source)
-        return [(True, "all", *counts(rows)), *((False, name, *counts(own)) for name, own in sources.items())]
+        return [
+            (True, "all", *counts(rows)),
+            *((False, name, *counts(own)) for name, own in sources.items()),
+        ]
 
     def label_conflicts(self):
         for copies in self.kept_copies():
             first, votes = copies[0], Counter(row.label for row in copies)
             if len(votes) == 2:
                 sources = sorted({row.source for row in copies})
-                yield first.raw_id, first.label, *by_class(copies), sources, votes[first.label] < len(copies) / 2
+                yield (
+                    first.raw_id,
+                    first.label,
+                    *by_class(copies),
+                    sources,
+                    votes[first.label] < len(copies) / 2,
+                )
 
     def _data_set_rows(self, *endings):
         files = [file for file in self.tables.landed_files if file.file_name.endswith(endings)]
@@ -162,7 +201,11 @@ class _Corpus:
         return [copies[0] for copies in grouped(base + extra, lambda row: row[3]).values()]
 
     def merge_corpus_increment(self):
-        stored = [("corpus", row.email_id, row.text, row.label) for row in self.tables.corpus if is_usable(row)]
+        stored = [
+            ("corpus", row.email_id, row.text, row.label)
+            for row in self.tables.corpus
+            if is_usable(row)
+        ]
         incoming = [("raw", row.raw_id, row.text, row.label) for row in self.kept()]
         for copies in grouped(stored + incoming, lambda row: row[2]).values():
             labels = [row[3] for row in copies if row[0] == "raw"]
@@ -183,7 +226,9 @@ class _Links:
                 yield (mail.message_id, number), item
 
     def inbox_links(self):
-        return [(mail, link) for mail in self.tables.inbox for link in self.analyst.links(mail.content)]
+        return [
+            (mail, link) for mail in self.tables.inbox for link in self.analyst.links(mail.content)
+        ]
 
     def _labels(self):
         return {link.label for _, link in self.inbox_links()} - {""}
@@ -200,7 +245,16 @@ class _Links:
         for host, n in Counter(link.host for _, link in self.inbox_links()).items():
             if host is not None:
                 parts = self.analyst.split(host)
-                yield host, parts.subdomain, parts.label, parts.suffix, parts.tld, parts.domain, parts.depth, n
+                yield (
+                    host,
+                    parts.subdomain,
+                    parts.label,
+                    parts.suffix,
+                    parts.tld,
+                    parts.domain,
+                    parts.depth,
+                    n,
+                )
 
     def url_risk_flags(self):
         for key, link in self._numbered(self.analyst.links):
@@ -211,17 +265,27 @@ class _Links:
 
     def edit_distance_lookalikes(self):
         for label, brand in product(self._labels(), set(self.analyst.lists["brand"])):
-            gaps = [(edit_distance(name, brand), max(len(name), len(brand))) for name in self.analyst.candidates(label)]
+            gaps = [
+                (edit_distance(name, brand), max(len(name), len(brand)))
+                for name in self.analyst.candidates(label)
+            ]
             if close := [(d, m) for d, m in gaps if 100 * d <= 28 * m]:
                 yield label, brand, min(d for d, _ in close), max(1 - d / m for d, m in close)
 
     def anchor_mismatches(self):
-        return [(*key, *anchor, anchor[2] is not None) for key, anchor in self._numbered(self.analyst.anchors)]
+        return [
+            (*key, *anchor, anchor[2] is not None)
+            for key, anchor in self._numbered(self.analyst.anchors)
+        ]
 
     def hidden_link_risks(self):
         for mail in self.tables.inbox:
             hrefs = [href for href, *_ in self.analyst.anchors(mail.content)]
-            hosts = [parse(with_scheme(h))[0] for h in hrefs if h.lower().startswith(("http://", "https://", "www."))]
+            hosts = [
+                parse(with_scheme(h))[0]
+                for h in hrefs
+                if h.lower().startswith(("http://", "https://", "www."))
+            ]
             visible = {link.host for link in self.analyst.links(mail.content)}
             for host, n in Counter(host for host in hosts if host and host not in visible).items():
                 parts = self.analyst.split(host)
@@ -229,7 +293,10 @@ class _Links:
                 yield mail.message_id, host, n, *risks, any(risks)
 
     def url_features(self):
-        return [(m.message_id, *vars(self.analyst.url_features(m.content)).values()) for m in self.tables.inbox]
+        return [
+            (m.message_id, *vars(self.analyst.url_features(m.content)).values())
+            for m in self.tables.inbox
+        ]
 
     def url_training_matrix(self):
         for row in self.tables.corpus:
@@ -243,24 +310,58 @@ class _Links:
             "has_auth_keyword_in_path"
         ).split()
         for key, rows in grouped(self.kept(), lambda row: (row.source, row.label)).items():
-            linked = [f for row in rows if (f := vars(self.analyst.url_features(row.text)))["has_url"]]
-            values = [[f[signal] > 0 for f in linked] for signal in signals] + [[f["url_count"] for f in linked]]
-            yield *key, len(rows), len(linked), *(fmean(column) if linked else None for column in values)
+            linked = [
+                f for row in rows if (f := vars(self.analyst.url_features(row.text)))["has_url"]
+            ]
+            values = [[f[signal] > 0 for f in linked] for signal in signals] + [
+                [f["url_count"] for f in linked]
+            ]
+            yield (
+                *key,
+                len(rows),
+                len(linked),
+                *(fmean(column) if linked else None for column in values),
+            )
 
     def domain_phishing_rates(self):
-        links = [(row, link) for row in self.tables.corpus for link in self.analyst.links(row.text) if link.domain]
+        links = [
+            (row, link)
+            for row in self.tables.corpus
+            for link in self.analyst.links(row.text)
+            if link.domain
+        ]
         for domain, pairs in grouped(links, lambda pair: pair[1].domain).items():
             n_phish, n_legit = by_class({row.email_id: row for row, _ in pairs}.values())
             n_hosts, link = len({link.host for _, link in pairs}), pairs[0][1]
-            yield domain, n_phish, n_legit, n_phish / (n_phish + n_legit), n_hosts, link.risky, link.known
+            yield (
+                domain,
+                n_phish,
+                n_legit,
+                n_phish / (n_phish + n_legit),
+                n_hosts,
+                link.risky,
+                link.known,
+            )
 
     def brand_impersonation_report(self):
         links = self.inbox_links()
         for brand in set(self.analyst.lists["brand"]):
-            official = {mail.message_id for mail, link in links if link.label == brand and link.known}
+            official = {
+                mail.message_id for mail, link in links if link.label == brand and link.known
+            }
             risky = {mail.message_id for mail, link in links if link.label == brand and link.risky}
-            fakes = [(m.message_id, k.label) for m, k in links if self.analyst.imitation(k.label)[1] == brand]
-            yield brand, len(official), len(risky), len(dict(fakes)), len({label for _, label in fakes})
+            fakes = [
+                (m.message_id, k.label)
+                for m, k in links
+                if self.analyst.imitation(k.label)[1] == brand
+            ]
+            yield (
+                brand,
+                len(official),
+                len(risky),
+                len(dict(fakes)),
+                len({label for _, label in fakes}),
+            )
 
     def lookalike_watchlist(self):
         words = "secure verify account support login service alert".split()
@@ -279,7 +380,9 @@ class _Links:
 
     def _watch_hits(self):
         watched = grouped(self.lookalike_watchlist(), lambda row: row[0])
-        return [(mail, row[:2]) for mail, link in self.inbox_links() for row in watched[link.domain]]
+        return [
+            (mail, row[:2]) for mail, link in self.inbox_links() for row in watched[link.domain]
+        ]
 
     def lookalike_watch_hits(self):
         for key, hits in grouped(self._watch_hits(), lambda hit: hit[1]).items():
@@ -288,7 +391,9 @@ class _Links:
             yield *key, len(hits), len(mails), len(receivers), min(times), max(times)
 
     def stream_lookalike_alerts(self):
-        for key, hits in grouped(self._watch_hits(), lambda hit: (hit[0].message_id, *hit[1])).items():
+        for key, hits in grouped(
+            self._watch_hits(), lambda hit: (hit[0].message_id, *hit[1])
+        ).items():
             mail = hits[0][0]
             yield *key, mail.receiver, mail.received_at, len(hits)
 
@@ -323,7 +428,9 @@ class _Scores:
         return self._per_message(self.analyst.stage1)
 
     def url_scores(self):
-        return self._per_message(lambda content: (bool(urls_of(content)), self.analyst.url_score(content)))
+        return self._per_message(
+            lambda content: (bool(urls_of(content)), self.analyst.url_score(content))
+        )
 
     def meta_feature_matrix(self):
         return self._per_message(self.analyst.meta_inputs)
@@ -338,7 +445,10 @@ class _Scores:
         return self._per_message(lambda content: (*self.analyst.predict(content), "cascade_v2"))
 
     def stream_score_inbox(self):
-        return [(m.message_id, m.received_at, *self.analyst.predict(m.content)) for m in self.tables.inbox]
+        return [
+            (m.message_id, m.received_at, *self.analyst.predict(m.content))
+            for m in self.tables.inbox
+        ]
 
     def score_message_files(self):
         for file in self.tables.landed_files:
@@ -347,11 +457,18 @@ class _Scores:
                 yield file.file_id, file.file_name, len(text), *self.analyst.predict(text)[1:]
 
     def _cases(self, probes):
-        return [case for case in self.tables.gate_cases if case.case_group.startswith("url_probe") == probes]
+        return [
+            case
+            for case in self.tables.gate_cases
+            if case.case_group.startswith("url_probe") == probes
+        ]
 
     @staticmethod
     def _breaches(case, risk):
-        return case.max_risk is not None and risk > case.max_risk, case.min_risk is not None and risk < case.min_risk
+        return (
+            case.max_risk is not None and risk > case.max_risk,
+            case.min_risk is not None and risk < case.min_risk,
+        )
 
     def cascade_regression_gate(self):
         for case in self._cases(probes=False):
@@ -360,20 +477,53 @@ class _Scores:
             flags = *self._breaches(case, risk), any(code.lower() in forbidden for code in reasons)
             yield case.case_id, case.case_group, verdict, risk, reasons, *flags, not any(flags)
 
+    def gate_failures(self):
+        for case, (*key, verdict, risk, reasons, _, _, _, passed) in zip(
+            self._cases(probes=False), self.cascade_regression_gate()
+        ):
+            if not passed:
+                yield (
+                    *key,
+                    risk,
+                    case.min_risk,
+                    case.max_risk,
+                    verdict,
+                    reasons,
+                    case.text and case.text[:60],
+                )
+
     def url_model_probes(self):
         for case in self._cases(probes=True):
             score = self.analyst.url_score(case.text)
-            yield case.case_id, case.case_group, bool(urls_of(case.text)), score, not any(self._breaches(case, 100 * score))
+            yield (
+                case.case_id,
+                case.case_group,
+                bool(urls_of(case.text)),
+                score,
+                not any(self._breaches(case, 100 * score)),
+            )
 
     def explanation_rule_precision(self):
         fired = [(row, self.analyst.codes(row.text)) for row in self.tables.corpus]
         for code in (f"E{number}" for number in range(1, 12)):
             n_phish, n_legit = by_class([row for row, codes in fired if code in codes])
-            alone, all_phish = sum(codes == [code] for _, codes in fired), by_class(self.tables.corpus)[0]
-            yield code, n_phish, n_legit, alone, n_phish / (n_phish + n_legit or 1), n_phish / (all_phish or 1)
+            alone, all_phish = (
+                sum(codes == [code] for _, codes in fired),
+                by_class(self.tables.corpus)[0],
+            )
+            yield (
+                code,
+                n_phish,
+                n_legit,
+                alone,
+                n_phish / (n_phish + n_legit or 1),
+                n_phish / (all_phish or 1),
+            )
 
     def cascade_exit_audit(self):
-        for key, rows in grouped(self.tables.corpus, lambda row: self.analyst.predict(row.text)[:2]).items():
+        for key, rows in grouped(
+            self.tables.corpus, lambda row: self.analyst.predict(row.text)[:2]
+        ).items():
             flagged = sum(self.analyst.meta_score(row.text) > 0.6 for row in rows)
             yield *key, *by_class(rows), len(rows) / len(self.tables.corpus), flagged
 
@@ -381,14 +531,35 @@ class _Scores:
         for day, mails in grouped(self.predictions(), lambda mail: mail.received_at.date()).items():
             for verdict, own in grouped(mails, lambda mail: mail.verdict).items():
                 badge = "LÉGITIME" if verdict == "legitimate" else verdict.upper()
-                yield day, verdict, badge, len(own), len(own) / len(mails), fmean(mail.risk for mail in own)
+                yield (
+                    day,
+                    verdict,
+                    badge,
+                    len(own),
+                    len(own) / len(mails),
+                    fmean(mail.risk for mail in own),
+                )
 
     def riskiest_per_receiver(self):
-        flagged = [m for m in self.predictions() if m.verdict in ("phishing", "suspect") and m.receiver is not None]
+        flagged = [
+            m
+            for m in self.predictions()
+            if m.verdict in ("phishing", "suspect") and m.receiver is not None
+        ]
         for receiver, mails in grouped(flagged, lambda mail: mail.receiver).items():
-            mails.sort(key=lambda mail: (mail.risk, mail.received_at, -mail.message_id), reverse=True)
+            mails.sort(
+                key=lambda mail: (mail.risk, mail.received_at, -mail.message_id), reverse=True
+            )
             for rank, mail in enumerate(mails[:5], 1):
-                yield receiver, rank, mail.message_id, mail.verdict, mail.risk, mail.reasons, len(mails)
+                yield (
+                    receiver,
+                    rank,
+                    mail.message_id,
+                    mail.verdict,
+                    mail.risk,
+                    mail.reasons,
+                    len(mails),
+                )
 
     def upsert_daily_verdicts(self):
         yesterday = max(mail.received_at for mail in self.tables.inbox).date() - timedelta(days=1)
@@ -398,7 +569,10 @@ class _Scores:
 
     def stream_hourly_verdicts(self):
         def key(mail):
-            return (mail.sent_at or mail.received_at).replace(minute=0, second=0, microsecond=0), mail.verdict
+            return (
+                (mail.sent_at or mail.received_at).replace(minute=0, second=0, microsecond=0),
+                mail.verdict,
+            )
 
         for group, mails in grouped(self.predictions(), key).items():
             yield *group, len(mails), max(mail.risk for mail in mails)
@@ -411,11 +585,23 @@ class _Scores:
             money = self.analyst.text_features(mail.text).money
             return row.run_name, mail.lang or "unknown", money, bool(urls_of(mail.text))
 
-        scored = [r for r in self.tables.holdout_scores if None not in (r.label, r.score) and r.email_id in corpus]
+        scored = [
+            r
+            for r in self.tables.holdout_scores
+            if None not in (r.label, r.score) and r.email_id in corpus
+        ]
         for group, rows in grouped(scored, key).items():
             n_phish, n_legit = by_class(rows)
             fn, fp = by_class([row for row in rows if (row.score >= 0.35) != row.label])
-            yield *group, n_legit, n_phish, fp, fn, fp / n_legit if n_legit else None, fn / n_phish if n_phish else None
+            yield (
+                *group,
+                n_legit,
+                n_phish,
+                fp,
+                fn,
+                fp / n_legit if n_legit else None,
+                fn / n_phish if n_phish else None,
+            )
 
     def margins_by_run(self):
         rows = [row for row in self.tables.holdout_scores if None not in (row.label, row.margin)]

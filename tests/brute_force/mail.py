@@ -205,8 +205,12 @@ class Analyst:
         for _, url in urls_of(content):
             host, path, query = parse(url)
             page = "" if host is None else f"{path}?{query}".lower()
-            redirect, auth = (any(w in page for w in words) for words in (REDIRECT_WORDS, AUTH_WORDS))
-            found.append(SimpleNamespace(host=host, redirect=redirect, auth=auth, **vars(self.split(host))))
+            redirect, auth = (
+                any(w in page for w in words) for words in (REDIRECT_WORDS, AUTH_WORDS)
+            )
+            found.append(
+                SimpleNamespace(host=host, redirect=redirect, auth=auth, **vars(self.split(host)))
+            )
         return found
 
     def anchors(self, content):
@@ -239,14 +243,18 @@ class Analyst:
             max_subdomain_depth=max((link.depth for link in links), default=0),
             has_redirect_keyword=any(link.redirect for link in links),
             has_auth_keyword_in_path=any(link.auth for link in links),
-            domain_typosquatting_score=max((self.imitation(k.label)[0] for k in links), default=0.0),
+            domain_typosquatting_score=max(
+                (self.imitation(k.label)[0] for k in links), default=0.0
+            ),
             url_text_mismatch=bool(links) and any(shown for *_, shown in self.anchors(content)),
             legitimate_domain_ratio=rounded(sum(link.known for link in links), len(links)),
         )
 
     def hits(self, content):
         lowered = (content or "").lower()
-        return {name: [entry for entry in self.lists[name] if entry in lowered] for name in CUE_LISTS}
+        return {
+            name: [entry for entry in self.lists[name] if entry in lowered] for name in CUE_LISTS
+        }
 
     def text_features(self, content):
         text, hits = content or "", self.hits(content)
@@ -279,12 +287,16 @@ class Analyst:
     def stage1(self, content):
         """The number of known terms and the text model's probability."""
         terms = self.terms(clean(content))
-        known = [(self.model_terms[term], tf) for term, tf in terms.items() if term in self.model_terms]
+        known = [
+            (self.model_terms[term], tf) for term, tf in terms.items() if term in self.model_terms
+        ]
         values = [(1 + math.log(tf)) * row.idf for row, tf in known]
         length, votes = math.hypot(*values), []
         for at, fold in enumerate(self.folds):
             margin = sum(value / length * row.weights[at] for value, (row, _) in zip(values, known))
-            votes.append(sigmoid(fold.text_slope * (margin + fold.text_intercept) + fold.text_shift))
+            votes.append(
+                sigmoid(fold.text_slope * (margin + fold.text_intercept) + fold.text_shift)
+            )
         return len(known), sum(votes) / len(votes)
 
     def url_score(self, content):
@@ -292,9 +304,10 @@ class Analyst:
         if not features["has_url"]:
             return 0.0
         for node in self.roots:
-            while node.feature:
-                node = self.nodes[node.left_id if features[node.feature] <= node.threshold else node.right_id]
-            leaves.append(node.probability)
+            while node and node.feature:
+                goes_left = node.threshold is not None and features[node.feature] <= node.threshold
+                node = self.nodes.get(node.left_id if goes_left else node.right_id)
+            leaves += [node.probability] if node else []
         return sum(leaves) / len(leaves)
 
     def meta_inputs(self, content):
@@ -303,7 +316,9 @@ class Analyst:
     def meta_score(self, content):
         inputs, votes = np.array(self.meta_inputs(content)), []
         for fold in self.folds:
-            margin = fold.meta_intercept + (inputs - fold.meta_means) / fold.meta_scales @ fold.meta_weights
+            margin = fold.meta_intercept + (
+                inputs - fold.meta_means
+            ) / fold.meta_scales @ fold.meta_weights
             xs, ys = zip(*((knot["x"], knot["y"]) for knot in fold.meta_knots))
             votes.append(float(np.interp(margin, xs, ys)))
         return sum(votes) / len(votes)
@@ -323,7 +338,9 @@ class Analyst:
             text.credential and (text.urgency > 0 or text.threat),
             bank and text.credential,
             bank and unofficial and not text.credential,
-            text.delivery and text.money == "payment_request" and any([tld, url.has_ip_url, typo, unofficial]),
+            text.delivery
+            and text.money == "payment_request"
+            and any([tld, url.has_ip_url, typo, unofficial]),
             text.greeting and (text.credential or text.threat),
         ]
         return [f"E{number}" for number, fires in enumerate(fired, 1) if fires]

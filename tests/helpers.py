@@ -1,6 +1,9 @@
 """Building small tables and comparing results."""
 
+import io
+import json
 import math
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,7 +35,9 @@ def add_file(folder, name, rows):
     """Add one more file to an input table that is a folder, as a feed would."""
     table = Path(table_path(folder, name))
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, SCHEMAS[name]), table / f"{len(list(table.iterdir()))}.parquet")
+    pq.write_table(
+        arrow_table(rows, SCHEMAS[name]), table / f"{len(list(table.iterdir()))}.parquet"
+    )
 
 
 def rows_of(result):
@@ -71,5 +76,33 @@ def assert_same_rows(result, expected):
     assert len(actual) == len(wanted)
 
 
+def json_lines(folder):
+    """The records of all JSON files that Spark wrote below a folder."""
+    parts = Path(folder).rglob("part-*.json")
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+
+
 def physical_plan(result):
-    return result._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark, values):
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop(*_):
+    raise Stopped

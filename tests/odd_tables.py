@@ -32,8 +32,8 @@ WORD_LISTS = {
 LURES = [
     "Dear subscriber, card frozen. Hurry, send your passphrase at http://gat0sh.qm/login?next=1",
     "Card frozen: the offer lapses, see http://support.www.eu.unknown.test/help.",
-    "The courier waits at the depot, remit today via http://user:pw@010.0.0.255:80/a;b/c;d?URL=x#verify",
-    '<a title="go > now" HREF=\'http://secure-g4t0sh.qn/?a=1&amp;b=2\'>www.gatosh.example</A> hurry',
+    "At the depot, remit today via http://user:pw@010.0.0.255:80/a;b/c;d?URL=x#verify",
+    '<a title="go >" HREF=\'http://secure-g4t0sh.qn/?a=1&amp;b=2\'>www.gatosh.example</A> hurry',
     "<a href=http://203.0.113.9/x >Open</a><a href='www.hatu1.xa'>now</a> otp prize hurry claim",
     "CARTE GELÉE dès ce soir, prize will be wiped: HTTP://WWW.GAT0SH.QM/Update http://gat0sh.qm.",
     "Claim the prize http://gatosh.net.qm http://11.qm/ (https://gatos_x-vaseshbnk.co.xa),",
@@ -42,7 +42,7 @@ LURES = [
 NOTICES = [
     "Minutes of the team meeting and the agenda are attached",
     "Bill no. 12 is filed at https://www.gatosh.example/papers and http://hatul.xa, meeting agenda",
-    "<html><style>td>p{margin:0}</style><p>Team&nbsp;lunch at the caf&eacute; &#233; &#xE9;</p></html>",
+    "<html><style>td>p{margin:0}</style><p>Team&nbsp;lunch, caf&eacute; &#233; &#xE9;</p></html>",
     "Note d'honoraires du team, voir www.hatul.town.prov.xd/x",
     'He said "see C:\\temp\\", then left,\r\nmeeting agenda\rover\n ',
 ]
@@ -60,9 +60,11 @@ ODDITIES = [
     "3 > 2 <b &amp;lt;i&amp;gt; &colon;&period; &bogus; &amp &#0; &#128; &#x110000; &#99999999999;",
     '<!-- <a href="http://c.qm">c</a> --><script>h="<a href=http://s.qm>"</script ><!-- open > end',
     '<script>never closed <a data-href="http://d.qm">d</a> <a href>empty</a> <p title="open>',
-    '<a href="mailto:x@y.test">z.test/y.test <a href="//r.test">inner.xa</a> <a href="http://o.qm">rest.xa',
+    '<a href="mailto:x@y.test">z.test/y.test <a href="//r.test">inner.xa</a> '
+    '<a href="http://o.qm">rest.xa',
     "prize http://[2001:DB8::1]:8080/login http://[broken/login http://a]b.test http://[::1]",
-    "prize xhttp://пример.test/é?q=1?2 http://1.2.3.256 http://1.2.3.4. http://co.xa http://a..b.test",
+    "prize xhttp://пример.test/é?q=1?2 http://1.2.3.256 http://1.2.3.4.",
+    "prize http://co.xa http://a..b.test",
     "İstanbul ΟΔΟΣ straße e\u0301tude x² 会議 🙂🙂 a_b zero\u200bwidth unit\x1csep line\u2028sep",
     "prize " + "long body with many words " * 1000 + "http://gatosh-alert.qn/end",
     "<p " + 'a="b" ' * 5000 + ">prize after a very long tag</p>",
@@ -77,7 +79,9 @@ def _parquet(**columns):
 
 
 FILES = {
-    "plain.csv": b'\xef\xbb\xbfBody,TEXT,Class\r\nx,"two\nlines, ""quoted""",spam\r\n\r\ny,NA,0\r\nshort\r\n',
+    "plain.csv": (
+        b'\xef\xbb\xbfBody,TEXT,Class\r\nx,"two\nlines, ""quoted""",spam\r\n\r\ny,NA,0\r\nshort\r\n'
+    ),
     "header_only.csv": b"text,label\n",
     "empty.csv": b"",
     "open_quote.csv": b'text,label\nfine,1\n"cut off',
@@ -85,11 +89,18 @@ FILES = {
     "latin1.csv": b"text,label\ncaf\xe9,0\n",
     "unrelated.csv": b"headline,remark\na,b\n",
     "upper.CSV": b"text,label\nignored,1\n",
-    "typed.parquet": _parquet(message=["a", "b", "c", None, "e"], target=[1e-9, -1.0, float("nan"), 1.0, float("inf")]),
+    "typed.parquet": _parquet(
+        message=["a", "b", "c", None, "e"], target=[1e-9, -1.0, float("nan"), 1.0, float("inf")]
+    ),
     "flags.parquet": _parquet(Email=["<b>bold</b>", "<br>"], is_phishing=[False, True]),
     "cut.parquet": _parquet(text=["a"], label=[1])[:-9],
     "mixed.json": json.dumps(
-        [{"text": "one", "label": True}, {"label": 1}, {"text": "big", "label": 1e30}, {"text": "x", "label": "1e3"}]
+        [
+            {"text": "one", "label": True},
+            {"label": 1},
+            {"text": "big", "label": 1e30},
+            {"text": "x", "label": "1e3"},
+        ]
     ).encode(),
     "none.json": b"[]",
     "cut.json": b'[{"text": "fine", "label": 1}, {"text": "cu',
@@ -97,7 +108,11 @@ FILES = {
     "object.json": b'{"text": "a", "label": 1}',
     "notes.md": b"# clutter",
     "empty.txt": b"",
-    "bytes.txt": b"\xef\xbb\xbfclaim \xe2\x82the\xff prize \xef\xbf\xbd\x01b \xed\xa0\x80\r\nnow\rtoday\xf0\x9f",
+    "short.txt": b"bonjour",
+    "bytes.txt": (
+        b"\xef\xbb\xbfclaim \xe2\x82the\xff prize \xef\xbf\xbd\x01b "
+        b"\xed\xa0\x80\r\nnow\rtoday\xf0\x9f"
+    ),
     "lure.txt": LURES[0].encode(),
     "same_lure.txt": LURES[0].encode(),
 }
@@ -109,12 +124,26 @@ def word_list_rows(lists):
 
 
 def model_tables():
-    """A bundle with two members and two trees, one of which is a single leaf."""
-    pulls = {"prize": 3.0, "hurry": 2.0, "card frozen": 2.5, "depot": 1.0, "meeting": -3.0, "team": -2.0}
-    knots = [{"x": -1.0, "y": 0.05}, {"x": 0.0, "y": 0.3}, {"x": 0.5, "y": 0.3}, {"x": 2.0, "y": 0.97}]
+    """A bundle with two members and four trees: a sound one, a single leaf and two damaged ones."""
+    pulls = {
+        "prize": 3.0,
+        "hurry": 2.0,
+        "card frozen": 2.5,
+        "depot": 1.0,
+        "meeting": -3.0,
+        "team": -2.0,
+    }
+    knots = [
+        {"x": -1.0, "y": 0.05},
+        {"x": 0.0, "y": 0.3},
+        {"x": 0.5, "y": 0.3},
+        {"x": 2.0, "y": 0.97},
+    ]
     means, scales = [0.5, 0.2, *[0.1] * 8, 300.0, 0.0], [0.4, 0.3, *[0.3] * 8, 9e4, 0.5]
     return {
-        "model_terms": [(term, 1.0 + len(term) / 7, [pull, pull * 1.3]) for term, pull in pulls.items()],
+        "model_terms": [
+            (term, 1.0 + len(term) / 7, [pull, pull * 1.3]) for term, pull in pulls.items()
+        ],
         "model_folds": [
             (9, -0.3, 1.1, 0.1, means, scales, [1.1, 0.4, *[0.12] * 10], -0.2, knots),
             (4, -0.1, 0.9, -0.1, means, scales, [0.9, 0.3, *[0.07] * 10], 0.1, knots[::3]),
@@ -126,6 +155,12 @@ def model_tables():
             (90, 1, False, None, None, None, None, 0.3),
             (50, 1, False, None, None, None, None, 0.9),
             (20, 2, True, None, None, None, None, 0.5),
+            (31, 3, True, "has_ip_url", 0.5, 32, None, 0.5),
+            (32, 3, False, "url_count", None, 33, 34, 0.4),
+            (33, 3, False, None, None, None, None, 0.0),
+            (34, 3, False, None, None, None, None, 0.6),
+            (41, 4, True, None, 0.5, 42, 42, 0.7),
+            (42, 4, False, None, None, None, None, 0.0),
         ],
     }
 
@@ -135,15 +170,31 @@ def _holdout(dice, n_emails):
     for email_id in range(n_emails // 2, n_emails + 3):
         label = dice.choice([0, 0, 0, 1, 1, 1, None])
         margin = dice.choice([None, 0.0, *(round(dice.gauss(label or 0, 1), 1) for _ in range(6))])
-        logits = dice.choice([[], [None, 1.0], [2.0, 2.0], [900.0, -900.0], [0.1, 0.4], [0.0, 1.0, 2.0], None])
+        logits = dice.choice(
+            [[], [None, 1.0], [2.0, 2.0], [900.0, -900.0], [0.1, 0.4], [0.0, 1.0, 2.0], None]
+        )
         rows += [
-            (email_id, "tied", START, label, margin, dice.choice([0.0, 0.2, 0.35, 0.5, 0.6, 1.0, None]), None),
+            (
+                email_id,
+                "tied",
+                START,
+                label,
+                margin,
+                dice.choice([0.0, 0.2, 0.35, 0.5, 0.6, 1.0, None]),
+                None,
+            ),
             (email_id, "Smooth", START, label, margin, dice.random(), None),
             (email_id, "neural", START, label, None, None, logits),
         ]
-    rows += [(n_emails - 1, "one class", START, 0, 1.0, 0.9, None), (n_emails - 2, "one class", START, 0, 2.0, 0.1, None)]
+    rows += [
+        (n_emails - 1, "one class", START, 0, 1.0, 0.9, None),
+        (n_emails - 2, "one class", START, 0, 2.0, 0.1, None),
+    ]
     rows += [(n_emails - label, "one margin", START, label, 0.5, 0.5, None) for label in (0, 1)]
-    rows += [(n_emails - label, "separable/é", START, label, 80.0 * label - 40, float(label), None) for label in (0, 1)]
+    rows += [
+        (n_emails - label, "separable/é", START, label, 80.0 * label - 40, float(label), None)
+        for label in (0, 1)
+    ]
     return rows + rows[:1] * 60
 
 
@@ -154,30 +205,66 @@ def odd_tables():
         (
             number,
             received := START + timedelta(hours=dice.randrange(96)),
-            dice.choice([None, received - timedelta(days=9, minutes=1), received + timedelta(hours=3)]),
+            dice.choice(
+                [None, received - timedelta(days=9, minutes=1), received + timedelta(hours=3)]
+            ),
             dice.choice([None, "Ann <ANN@gatosh.example> ", "no address"]),
             dice.choice([None, "", "desk@x.test", "desk@x.test", "Desk@x.test"]),
             text,
         )
         for number, text in enumerate(TEXTS + LURES[:1] * 20)
     ]
-    spellings = ["1", " SPAM ", "+0.5", "Phishing Email\xa0", "0.0", "-1", "ham", "00", "NaN", "1.", "", None]
+    spellings = [
+        "1",
+        " SPAM ",
+        "+0.5",
+        "Phishing Email\xa0",
+        "0.0",
+        "-1",
+        "ham",
+        "00",
+        "NaN",
+        "1.",
+        "",
+        None,
+    ]
     labelled = [(text, 1) for text in LURES * 4] + [(text, 0) for text in NOTICES * 6 + ODDITIES]
     labelled += [(LURES[-1], dice.choice([0, 1, 1])) for _ in range(40)]
     dice.shuffle(labelled)
     tables = {
         "inbox": inbox + inbox[:1] * 25 + inbox[5:9],
         "raw_emails": [
-            (number, dice.choice(["all", "all", "b", "B"]), None, None, dice.choice([None, None, "Re:"]), text, dice.choice(spellings))
+            (
+                number,
+                dice.choice(["all", "all", "b", "B"]),
+                None,
+                None,
+                dice.choice([None, None, "Re:"]),
+                text,
+                dice.choice(spellings),
+            )
             for number, (text, _) in enumerate(labelled, -5)
         ],
-        "landed_files": [(number, name, content) for number, (name, content) in enumerate(FILES.items())],
+        "landed_files": [
+            (number, name, content) for number, (name, content) in enumerate(FILES.items())
+        ],
         "extra_emails": [
-            (number, dice.choice(["legit_notices", "french_phish", "other"]), text, dice.choice([label, label, None, 2]))
+            (
+                number,
+                dice.choice(["legit_notices", "french_phish", "other"]),
+                text,
+                dice.choice([label, label, None, 2]),
+            )
             for number, (text, label) in enumerate(labelled)
         ],
         "corpus": [
-            (number, dice.choice([None, "unknown", "feed"]), dice.choice([None, "en", "fr"]), text, label)
+            (
+                number,
+                dice.choice([None, "unknown", "feed"]),
+                dice.choice([None, "en", "fr"]),
+                text,
+                label,
+            )
             for number, (text, label) in enumerate(labelled)
         ],
         "holdout_scores": _holdout(dice, len(labelled)),

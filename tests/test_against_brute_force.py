@@ -41,6 +41,7 @@ JOBS = [
     scoring.score_inbox,
     scoring.score_message_files,
     scoring.cascade_regression_gate,
+    scoring.gate_failures,
     scoring.url_model_probes,
     scoring.explanation_rule_precision,
     scoring.cascade_exit_audit,
