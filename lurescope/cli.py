@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lurescope.cluster import build_session, scratch_folder, small_frame
 from lurescope.errors import JobError
 from lurescope.operators.cascade import score_mail
-from lurescope.plans import ingest, scoring
+from lurescope.plans import scoring, supplements
 from lurescope.plans.catalog import JOBS
 from lurescope.plans.retraining import STAGES, Retraining
-from lurescope.plans.workspace import Workspace
+from lurescope.plans.stages.workspace import Workspace
 from lurescope.sources import store
 from lurescope.sources.bundle import load_cascade
 from lurescope.sources.folders import read_collections, read_folder
@@ -94,7 +94,7 @@ COMMANDS = (
     run_stages,
     score_text,
     release_gate,
-    ingest.preview_notices,
+    supplements.preview_notices,
 )
 
 

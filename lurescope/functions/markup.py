@@ -15,7 +15,9 @@ _TAG_END = rf"""(?:[^>=]++|=\s*+(?:{_QUOTED}|(?!["'])))*+>"""
 _COMMENT = r"!--.*?-->"
 _SCRIPT = rf"script(?=[\s/>]){_TAG_END}.*?</script\s*+>"
 _STYLE = rf"style(?=[\s/>]){_TAG_END}.*?</style\s*+>"
-_MARKUP = rf"<(?:{_COMMENT}|{_SCRIPT}|{_STYLE}|[a-z/!?]{_TAG_END})"
+# Once no '>' is left, the rest is captured in one step instead of being searched from every '<'.
+_UNCLOSED_REST = r"(?<=(<))([a-z/!?][^>]*+)\z"
+_MARKUP = rf"<(?:{_COMMENT}|{_SCRIPT}|{_STYLE}|[a-z/!?]{_TAG_END}|{_UNCLOSED_REST})"
 
 _HREF = r"href(?=[\s/>=])"
 _OTHER_ATTRIBUTE = rf"(?!{_HREF})[^\s/>=]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
@@ -35,7 +37,7 @@ _WINDOWS_1252 = "".join(c.encode("latin-1").decode("cp1252", "ignore") or c for
 
 def strip_markup(html: ColumnOrName) -> Column:
     """Put one space for each closed comment, script, style element and tag."""
-    return F.regexp_replace(html, f"(?is){_MARKUP}", " ")
+    return F.regexp_replace(html, f"(?is){_MARKUP}", "$1$2 ")
 
 
 def _character(code: Column) -> Column:

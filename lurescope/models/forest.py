@@ -11,9 +11,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurescope.cluster import materialize
 from lurescope.errors import UnusableData
 from lurescope.functions.expressions import batch_function
-from lurescope.models.logistic import ClassSizes, balanced_weight, require_both_classes
+from lurescope.models.logistic import balanced_weight, require_both_classes
 
 # The model's inputs in order. `has_url` is none of them: a link as such is no sign of phishing.
 URL_INPUTS = (
@@ -24,6 +25,9 @@ URL_INPUTS = (
 N_TREES = 100
 MAX_DEPTH = 30
 
+_MAX_COPIES = 64
+_TOTAL_WEIGHT = 2.0**48
+
 
 def url_inputs(links: Column) -> Column:
     """The nine inputs as an array of numbers, from a struct of URL features."""
@@ -103,25 +107,43 @@ class Forest:
         return F.when(links["has_url"], forest_vote(url_inputs(links))).otherwise(0.0)
 
 
-def fit_forest(rows: DataFrame, sizes: ClassSizes, seed: int) -> RandomForestClassificationModel:
-    """Fit the class-balanced forest on rows with `email_id`, `label` and `links`.
+def _weighted_examples(rows: DataFrame) -> DataFrame:
+    """Stand-ins for the rows, which carry all of their class-balanced weight.
 
-    MLlib draws its bootstrap samples by position. The rows are therefore laid out by their ids
-    and their number alone, and a rerun grows the same trees on any cluster.
+    The inputs are flags and small counts, so any amount of mail shows few distinct patterns. A
+    rare pattern keeps one example per row. A frequent one shares its weight among enough examples
+    for every bootstrap sample to hold about its due.
     """
+    patterns = rows.groupBy("label", url_inputs(F.col("links")).alias("inputs")).count()
+    patterns = materialize(patterns.withColumn("copies", F.least("count", F.lit(_MAX_COPIES))))
+    totals = patterns.groupBy("label").agg(F.sum("count"), F.sum("copies")).collect()
+    sizes = {label: n_rows for label, n_rows, _ in totals}
     require_both_classes(sizes, "the URL model")
-    # Every task reports on every node, so their number grows more slowly than that of the rows.
-    n_tasks = math.ceil(math.sqrt(sum(sizes.values())) / 16)
-    ordered = rows.repartition(n_tasks, "email_id").sortWithinPartitions("email_id")
-    examples = ordered.select(
-        "label",
-        array_to_vector(url_inputs(F.col("links"))).alias("features"),
-        balanced_weight(sizes).alias("weight"),
+    share = balanced_weight(sizes) * F.col("count") / F.col("copies") / sum(sizes.values())
+    # Every task reports on every node, so their number grows more slowly than the examples do.
+    n_tasks = math.ceil(math.sqrt(sum(n_copies for *_, n_copies in totals)) / 16)
+    return (
+        patterns.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .repartition(n_tasks, "inputs", "label", "copy")
+        .sortWithinPartitions("inputs", "label", "copy")
+        .select(
+            "label",
+            array_to_vector(F.col("inputs")).alias("features"),
+            F.rint(share * _TOTAL_WEIGHT).alias("weight"),
+        )
     )
+
+
+def fit_forest(rows: DataFrame, seed: int) -> RandomForestClassificationModel:
+    """Fit the class-balanced forest on rows with `label` and `links`.
+
+    MLlib draws its bootstrap samples by position. The examples are laid out by their values alone
+    and have whole weights that add up exactly, so a rerun grows the same trees on any cluster.
+    """
     forest = RandomForestClassifier(
         numTrees=N_TREES, maxDepth=MAX_DEPTH, weightCol="weight", seed=seed, cacheNodeIds=True
     )
-    return forest.fit(examples)
+    return forest.fit(_weighted_examples(rows))
 
 
 def importances_of(model: RandomForestClassificationModel) -> dict[str, float]:

@@ -14,11 +14,15 @@ from lurescope.errors import UnusableData
 from lurescope.functions.labels import CLASS_NAMES, LEGITIMATE, PHISHING, is_phishing
 
 MAX_ITERATIONS = 1000
+# A fit stops when the mean loss has settled to the first figure, a precise one when the summed loss
+# has settled to the second. The mean hides the few rows that hang on a rare feature.
+MEAN_LOSS_TOLERANCE = 1e-6
+SUMMED_LOSS_TOLERANCE = 1e-3
 # Every iteration is a Spark job, so a task must have enough rows to be worth starting.
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 30_000
 
 # The mean of p(1-p) for a model that is mostly sure of its rows.
-_TYPICAL_CURVATURE = 0.02
+_TYPICAL_CURVATURE = 0.005
 _BALLAST_VALUE = 1e15
 
 ClassSizes = Mapping[int, int]
@@ -59,7 +63,11 @@ def _ballast(spark: SparkSession, width: int, loss_weight: float) -> DataFrame:
 
 
 def fit_logistic(
-    rows: DataFrame, sizes: ClassSizes, loss_weight: float, sparse_width: int | None = None
+    rows: DataFrame,
+    sizes: ClassSizes,
+    loss_weight: float,
+    sparse_width: int | None = None,
+    precise: bool = True,
 ) -> LinearFit:
     """Minimise `loss_weight` times the balanced log loss plus half the squared coefficients.
 
@@ -77,5 +85,6 @@ def fit_logistic(
         regParam=1 / (loss_weight * n_rows),
         standardization=False,
         maxIter=MAX_ITERATIONS,
+        tol=min(MEAN_LOSS_TOLERANCE, SUMMED_LOSS_TOLERANCE / n_rows if precise else 1),
     ).fit(weighted.coalesce(math.ceil(n_rows / ROWS_PER_TASK)))
     return LinearFit(model.coefficients.toArray(), model.intercept)

@@ -106,9 +106,10 @@ def fit_calibrated_model(
         (vectors.where(F.col("fold") != fold), sizes_outside(fold_sizes, fold))
         for fold in range(N_FOLDS)
     ]
+    # These fits are judged on other rows, where the last digits of their own rows do not show.
     twin, *members = in_parallel(
         rows.sparkSession,
-        lambda task: fit_logistic(*task, LOSS_WEIGHT, vocabulary.width),
+        lambda task: fit_logistic(*task, LOSS_WEIGHT, vocabulary.width, precise=False),
         [(vectors, sizes), *tasks],
     )
     ensemble = TextModel.uncalibrated(vocabulary, members)

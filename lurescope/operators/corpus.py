@@ -1,10 +1,10 @@
-"""Turning labelled collections into one corpus in which each text stands once.
+"""Normalising labelled collections and finding the copies in them.
 
 Texts are compared by their digest. Copies are folded on the map side, so a text that fills a
 third of the table costs no more than any other.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,7 +79,7 @@ def usable_supplements(extra: DataFrame) -> DataFrame:
     return extra.where(F.col("label").isin(LEGITIMATE, PHISHING) & has_text("text"))
 
 
-def keep_first(rows: DataFrame, *order: str, tallies: tuple[Column, ...] = ()) -> DataFrame:
+def keep_first(rows: DataFrame, *order: str, tallies: Sequence[Column] = ()) -> DataFrame:
     """Of the rows with one `text`, the first by `order`, with its `digest` and any aggregates."""
     first = F.struct(*order, *(name for name in rows.columns if name not in order))
     grouped = rows.groupBy(digest("text").alias("digest")).agg(
@@ -175,40 +175,3 @@ def within_quota(extra: DataFrame, quotas: Mapping[str, int] = SUPPLEMENT_QUOTAS
     )
     quota = F.try_element_at(constant(dict(quotas), "map<string,int>"), "branch")
     return ranked.where(F.col("seq") <= quota).select("extra_id", "branch", "seq", "text", "label")
-
-
-def merge_changes(stored: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows that an increment adds to a stored corpus or whose counts it renews.
-
-    A text that is stored keeps its origin and label. Stored texts themselves are never read.
-    """
-    incoming = keep_first(kept, "raw_id", tallies=tuple(class_counts()))
-    known = stored.select("digest", F.struct("origin", "origin_id", "label").alias("known"))
-    new = F.struct(F.lit("raw").alias("origin"), F.col("raw_id").alias("origin_id"), "label")
-    return (
-        incoming.join(known, "digest", "left")
-        .select("digest", "text", "n_phish", "n_legit", F.coalesce("known", new).alias("owner"))
-        .select("digest", "owner.*", "text", "n_phish", "n_legit")
-        .withColumn("n_incoming", F.col("n_phish") + F.col("n_legit"))
-        .withColumn(
-            "n_disagree", F.when(is_phishing(), F.col("n_legit")).otherwise(F.col("n_phish"))
-        )
-        .drop("n_phish", "n_legit")
-    )
-
-
-def ingest_changes(stored: DataFrame, kept: DataFrame) -> DataFrame:
-    """The new state of each text of a batch: its lowest `raw_id` so far and its copies."""
-    owner = F.struct("raw_id", "source", "label")
-    incoming = keep_first(kept, "raw_id", tallies=(F.count("*").alias("n_new"),))
-    known = stored.select("digest", owner.alias("known"), "n_copies")
-    return (
-        incoming.join(known, "digest", "left")
-        .withColumns(
-            {
-                "owner": F.least("known", owner),
-                "n_copies": F.zeroifnull("n_copies") + F.col("n_new"),
-            }
-        )
-        .select("digest", "owner.raw_id", "owner.source", "text", "owner.label", "n_copies")
-    )

@@ -105,17 +105,17 @@ def with_rule_codes(mail: DataFrame, lists: WordLists) -> DataFrame:
 
 def cue_evidence(inbox: DataFrame, lists: WordLists) -> DataFrame:
     """The cue phrases of each message, one row for each list that has any."""
-    cue_lists = constant(
-        {name: lists.entries(name) for name in CUE_LISTS}, "map<string,array<string>>"
-    )
-    found = inbox.withColumn("cues", find_cues("content", lists)).where(F.size("cues") > 0)
-    by_list = once_per_message(found.select("message_id", "cues")).select(
-        "*", F.explode(cue_lists).alias("list_name", "entries")
+    entries = {name: lists.entries(name) for name in CUE_LISTS}
+    hits = F.transform_values(
+        constant(entries, "map<string,array<string>>"),
+        lambda _, own: hits_in_list(F.col("cues"), own),
     )
+    by_list = F.explode(F.map_filter(hits, lambda _, phrases: F.size(phrases) > 0))
+    found = inbox.select("message_id", find_cues("content", lists).alias("cues"))
     return (
-        compute_once(by_list, phrases=hits_in_list(F.col("cues"), F.col("entries")))
+        once_per_message(found.where(F.size("cues") > 0))
+        .select("message_id", by_list.alias("list_name", "phrases"))
         .select("message_id", "list_name", F.size("phrases").alias("n_hits"), "phrases")
-        .where(F.col("n_hits") > 0)
     )
 
 

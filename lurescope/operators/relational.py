@@ -46,7 +46,8 @@ def top_per_group(
         return candidates.withColumn(rank, position).where(F.col(rank) <= k)
 
     if k > _MAP_SIDE_LIMIT:
-        rows = first_k(rows, *group, salt_of(*rows.columns))
+        salts = min(SALTS, rows.sparkSession.sparkContext.defaultParallelism)
+        rows = first_k(rows, *group, salt_of(*rows.columns, salts=salts))
     return first_k(rows, *group)
 
 

@@ -136,10 +136,14 @@ def _locate(histogram: Mapping[int, int], position: int) -> tuple[int, int]:
 
 
 def plan_split(rows: DataFrame, seed: int = SEED) -> Split:
-    """Cut rows with `email_id` and `label` 80/20, the 20 again 70/30, and both into folds."""
+    """Cut rows with `email_id` and `label` 80/20, the 20 again 70/30, and both into folds.
+
+    A histogram of fixed size tells in which bucket of hashes each cut lies, and only those few
+    buckets are sorted.
+    """
     key = _shuffle_key(seed, "split")
     bucket = F.shiftright(key, 64 - _BUCKET_BITS)
-    keyed = materialize(rows.select("label", key.alias("key"), bucket.alias("bucket")))
+    keyed = rows.select("label", key.alias("key"), bucket.alias("bucket"))
     histograms = [Counter(), Counter()]
     known_label = F.when(F.col("label").isin(*_LABELS), F.col("label"))
     for label, number, size in keyed.groupBy(known_label, "bucket").count().collect():

@@ -30,6 +30,13 @@ def term_frequencies(rows: DataFrame, lists: WordLists, *group: str) -> DataFram
     )
 
 
+def pooled_frequencies(frequencies: DataFrame) -> DataFrame:
+    """Add up `term_frequencies` that were counted by group."""
+    return frequencies.groupBy("term").agg(
+        *(F.sum(name).alias(name) for name in ("df", "total_tf"))
+    )
+
+
 def _frequency_floor(candidates: DataFrame, size: int) -> int:
     """The highest power of two that the `total_tf` of at least `size` terms reaches, or else 0."""
     reaching = 0

@@ -1,6 +1,7 @@
 """All jobs, in the order in which a project comes to need them."""
 
 from lurescope.plans import (
+    corpora,
     evaluation,
     experiments,
     ingest,
@@ -10,6 +11,7 @@ from lurescope.plans import (
     scoring,
     splitting,
     streams,
+    supplements,
     training,
     wording,
 )
@@ -22,11 +24,11 @@ JOBS = (
     ingest.load_dataset_files,
     ingest.import_json_texts,
     ingest.dataset_file_audit,
-    ingest.cap_supplements,
-    ingest.fill_notice_templates,
-    ingest.build_corpus,
-    ingest.merge_corpus_increment,
-    ingest.corpus_csv_round_trip,
+    supplements.cap_supplements,
+    supplements.fill_notice_templates,
+    corpora.build_corpus,
+    corpora.merge_corpus_increment,
+    corpora.corpus_csv_round_trip,
     quality.analyze_corpus_quality,
     quality.quality_by_source,
     quality.approx_corpus_profile,

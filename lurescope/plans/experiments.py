@@ -11,17 +11,24 @@ from lurescope.operators.cascade import with_meta_inputs
 from lurescope.operators.corpus import keep_first, kept_rows
 from lurescope.operators.features import as_content, with_clean_text
 from lurescope.operators.gate import is_probe
+from lurescope.operators.merging import assemble_corpus
 from lurescope.operators.metrics import SCREENING_THRESHOLD, brier, confusion
-from lurescope.operators.splits import class_sizes, usable_rows
-from lurescope.operators.terms import term_frequencies
-from lurescope.plans.ingest import collections_with_supplements
-from lurescope.plans.training import ranked_features
+from lurescope.operators.splits import class_sizes, sizes_outside, usable_rows
+from lurescope.operators.terms import pooled_frequencies, term_frequencies
+from lurescope.plans.stages.reports import by_influence
+from lurescope.plans.supplements import read_supplements
 from lurescope.plans.wording import corpus_and_lists
 from lurescope.sources.bundle import load_cascade
 from lurescope.sources.tables import read_mail, read_word_lists
 
 MAX_SOURCES = 1000
 
+_COEFFICIENT_SCHEMA = "feature string, mean double, scale double, coefficient double, rank int"
+_GENERALIZATION_SCHEMA = (
+    "source string, n_train bigint, n_test bigint, brier double, "
+    "tn bigint, fp bigint, fn bigint, tp bigint"
+)
+
 
 def fit_text_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one regression on the whole corpus; rows it still gets wrong may be mislabelled."""
@@ -36,33 +43,35 @@ def meta_coefficients(
     """Rank the final model's standardised inputs by their pull in a plain regression."""
     cascade = load_cascade(spark, data_dir, model_dir)
     mail = as_content(usable_rows(read_mail(spark, data_dir, "corpus")))
-    rows = materialize(
-        with_meta_inputs(
-            mail, cascade.text, cascade.forest, cascade.lists
-        ).select("label", "inputs")
-    )
+    rows = with_meta_inputs(mail, cascade.text, cascade.forest, cascade.lists)
+    rows = materialize(rows.select("label", "inputs"))
     fit = fit_regression(rows, class_sizes(rows))
-    means, scales = dict(zip(META_INPUTS, fit.means)), dict(zip(META_INPUTS, fit.scales))
+    ranking = by_influence(dict(zip(META_INPUTS, fit.weights)))
     lines = [
-        line | {"mean": means[line["feature"]], "scale": scales[line["feature"]]}
-        for line in ranked_features(dict(zip(META_INPUTS, fit.weights)), "coefficient")
+        {
+            "feature": name,
+            "mean": fit.means[at],
+            "scale": fit.scales[at],
+            "coefficient": fit.weights[at],
+            "rank": ranking.index(name) + 1,
+        }
+        for at, name in enumerate(META_INPUTS)
     ]
-    return small_frame(
-        spark, lines, "feature string, mean double, scale double, coefficient double, rank int"
-    )
+    return small_frame(spark, lines, _COEFFICIENT_SCHEMA)
 
 
 def augmentation_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train without and with the supplements, and compare the risks on the regression cases."""
     lists = read_word_lists(spark, data_dir)
-    corpus = materialize(collections_with_supplements(spark, data_dir))
-    cases = with_clean_text(as_content(read_mail(spark, data_dir, "gate_cases").where(~is_probe())))
-    cases = materialize(cases.select("case_group", "text")).where(F.col("text") != "")
+    base = kept_rows(read_mail(spark, data_dir, "raw_emails"))
+    corpus = materialize(assemble_corpus("raw", base, read_supplements(spark, data_dir).parts))
+    cases = as_content(read_mail(spark, data_dir, "gate_cases").where(~is_probe()))
+    cases = materialize(with_clean_text(cases).select("case_group", "text"))
 
     def risks(variant: str) -> DataFrame:
         rows = corpus if variant == "augmented" else corpus.where(F.col("origin") == "raw")
         sizes = class_sizes(rows)
-        scored = fit_plain_model(rows, sizes, lists).score(cases)
+        scored = fit_plain_model(rows, sizes, lists).score(cases.where(F.col("text") != ""))
         return scored.groupBy(F.lit(variant).alias("variant"), "case_group").agg(
             F.lit(sum(sizes.values())).cast("bigint").alias("n_train"),
             F.count("*").alias("n_cases"),
@@ -70,52 +79,33 @@ def augmentation_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("probability") >= SCREENING_THRESHOLD).alias("n_flagged"),
         )
 
-    base, augmented = in_parallel(spark, risks, ["base", "augmented"])
-    return base.unionByName(augmented)
+    without, with_supplements = in_parallel(spark, risks, ["base", "augmented"])
+    return without.unionByName(with_supplements)
 
 
 def cross_source_generalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave out one collection at a time, to see if the model learns phishing or its sources."""
-    kept, lists = (
-        kept_rows(read_mail(spark, data_dir, "raw_emails")),
-        read_word_lists(spark, data_dir),
-    )
-    rows = materialize(keep_first(kept, "raw_id").select("source", "label", "text"))
+    lists = read_word_lists(spark, data_dir)
+    distinct = keep_first(kept_rows(read_mail(spark, data_dir, "raw_emails")), "raw_id")
+    rows = materialize(distinct.select("source", "label", "text"))
     # Terms are counted once per source; each model's vocabulary sums the sources it may see.
     frequencies = materialize(term_frequencies(rows, lists, "source"))
-    sources = collect_bounded(
-        rows.groupBy("source").agg(*class_counts()), MAX_SOURCES, "collections"
-    ).to_pylist()
-
-    def leave_out(source: dict) -> dict:
-        sizes = {
-            label: sum(other[count] for other in sources) - source[count]
-            for label, count in ((LEGITIMATE, "n_legit"), (PHISHING, "n_phish"))
-        }
-        line = source | {
-            "n_train": sum(sizes.values()),
-            "n_test": source["n_phish"] + source["n_legit"],
-        }
-        if not all(sizes.values()):
+    counts = rows.groupBy("source").agg(*class_counts())
+    sources = collect_bounded(counts, MAX_SOURCES, "collections").to_pylist()
+    sizes = [{LEGITIMATE: source["n_legit"], PHISHING: source["n_phish"]} for source in sources]
+
+    def leave_out(at: int) -> dict:
+        name, others = sources[at]["source"], sizes_outside(sizes, at)
+        line = {"source": name, "n_train": sum(others.values()), "n_test": sum(sizes[at].values())}
+        if not all(others.values()):
             return line
-        left_out = F.col("source") == source["source"]
-        seen = (
-            frequencies.where(~left_out)
-            .groupBy("term")
-            .agg(F.sum("df").alias("df"), F.sum("total_tf").alias("total_tf"))
-        )
-        scored = fit_plain_model(
-            rows.where(~left_out), sizes, lists, seen
-        ).score(rows.where(left_out))
-        probability = F.col("probability")
-        outcome = scored.agg(
+        left_out, probability = F.col("source") == name, F.col("probability")
+        seen = pooled_frequencies(frequencies.where(~left_out))
+        model = fit_plain_model(rows.where(~left_out), others, lists, seen)
+        outcome = model.score(rows.where(left_out)).agg(
             brier(probability).alias("brier"), *confusion(probability >= SCREENING_THRESHOLD)
         )
         return line | outcome.first().asDict()
 
-    return small_frame(
-        spark,
-        in_parallel(spark, leave_out, sources),
-        "source string, n_train bigint, n_test bigint, brier double, "
-        "tn bigint, fp bigint, fn bigint, tp bigint",
-    )
+    lines = in_parallel(spark, leave_out, range(len(sources)))
+    return small_frame(spark, lines, _GENERALIZATION_SCHEMA)

@@ -1,36 +1,17 @@
-"""Jobs that read collections, landed files and supplements and make a corpus of them."""
+"""Jobs that read the labelled collections and the landed files, and account for what they hold."""
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lurescope.cluster import collect_bounded, in_parallel, materialize, scratch_folder
-from lurescope.errors import MissingInput
-from lurescope.functions.labels import class_counts
+from lurescope.cluster import scratch_folder
 from lurescope.operators import corpus
-from lurescope.operators.notices import make_notices
-from lurescope.operators.splits import SEED, usable_rows
 from lurescope.sources import datasets, store
-from lurescope.sources.corpus_csv import read_corpus_csv, write_corpus_csv
-from lurescope.sources.tables import read_mail, read_table, read_word_lists, table_path
-from lurescope.sources.upserts import ChangeLogTable
+from lurescope.sources.tables import read_mail, read_table
 
 log = logging.getLogger(__name__)
 
-BANK_SHARE = 0.35
-PREVIEW_ROWS = 6
-MERGED_CORPUS_SCHEMA = (
-    "digest binary, origin string, origin_id bigint, text string, label int, "
-    "n_incoming bigint, n_disagree bigint"
-)
-
-_READ_FAILURES = (MissingInput, PySparkException, Py4JJavaError)
-
 
 def map_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each label spelling of each collection is taken to mean."""
@@ -52,231 +33,34 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.conflicting_labels(corpus.kept_rows(read_mail(spark, data_dir, "raw_emails")))
 
 
-def _parse_landed(spark: SparkSession, data_dir: str, endings: Sequence[str]) -> DataFrame:
+def parse_landed(spark: SparkSession, data_dir: str, endings: Sequence[str]) -> DataFrame:
+    """The records of the landed files that have one of these endings."""
     files = read_mail(spark, data_dir, "landed_files").where(datasets.is_named(*endings))
     return datasets.parse_files(files)
 
 
-def _import_files(
-    spark: SparkSession, data_dir: str, endings: Sequence[str], output: str
-) -> DataFrame:
-    with store.new_version(spark, output) as folder:
-        parsed = store.write_and_reload(
-            _parse_landed(spark, data_dir, endings), f"{folder}/records.parquet"
-        )
-        skipped = datasets.skipped_files(parsed)
+def _import(parsed: DataFrame, output: str) -> DataFrame:
+    with store.new_version(parsed.sparkSession, output) as folder:
+        records = store.write_and_reload(parsed, f"{folder}/records.parquet")
+        skipped = datasets.skipped_files(records)
         skipped.write.json(f"{folder}/skipped.json")
     if n_skipped := skipped.count():
         log.warning("Skipped %d file(s); see %s/skipped.json.", n_skipped, folder)
-    return datasets.labelled_texts(parsed)
+    return datasets.labelled_texts(records)
 
 
 def load_dataset_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read all landed CSV and Parquet data sets into texts and labels; list skipped files."""
-    output = output or scratch_folder(spark, "data-sets")
-    return _import_files(spark, data_dir, datasets.TABLE_ENDINGS, output)
+    parsed = parse_landed(spark, data_dir, datasets.TABLE_ENDINGS)
+    return _import(parsed, output or scratch_folder(spark, "data-sets"))
 
 
 def import_json_texts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read all landed JSON data sets into texts and labels, keeping raw records as Parquet."""
-    output = output or scratch_folder(spark, "json-data-sets")
-    return _import_files(spark, data_dir, datasets.JSON_ENDINGS, output)
+    parsed = parse_landed(spark, data_dir, datasets.JSON_ENDINGS)
+    return _import(parsed, output or scratch_folder(spark, "json-data-sets"))
 
 
 def dataset_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every landed file whether it can be read and what it contributes."""
     return datasets.audit_files(datasets.parse_files(read_mail(spark, data_dir, "landed_files")))
-
-
-def cap_supplements(
-    spark: SparkSession, data_dir: str, quotas: Mapping[str, int] = corpus.SUPPLEMENT_QUOTAS
-) -> DataFrame:
-    """Hold each supplement branch to its quota, so that made-up mail cannot outweigh real mail."""
-    return corpus.within_quota(read_table(spark, data_dir, "extra_emails"), quotas)
-
-
-def fill_notice_templates(
-    spark: SparkSession,
-    data_dir: str,
-    n_english: int = corpus.SUPPLEMENT_QUOTAS["legit_notices"],
-    n_french: int = corpus.SUPPLEMENT_QUOTAS["french_legit"],
-    bank_share: float = BANK_SHARE,
-    seed: int = SEED,
-) -> DataFrame:
-    """Make distinct harmless notices in English and French to supplement the legitimate class."""
-    templates, lists = (
-        read_table(spark, data_dir, "notice_templates"),
-        read_word_lists(spark, data_dir),
-    )
-    branches = {
-        "legit_notices": ({"general": 1 - bank_share, "bank": bank_share}, n_english),
-        "french_legit": ({"french": 1.0}, n_french),
-    }
-
-    def fill(branch: str) -> DataFrame:
-        notices = make_notices(templates, lists, *branches[branch], seed)
-        return notices.select(F.lit(branch).alias("branch"), "*")
-
-    return reduce(DataFrame.unionByName, in_parallel(spark, fill, branches))
-
-
-def preview_notices(
-    spark: SparkSession, data_dir: str, bank_share: float = BANK_SHARE, seed: int = SEED
-) -> DataFrame:
-    """Show the first six notices of each branch before the rest are made."""
-    notices = fill_notice_templates(spark, data_dir, PREVIEW_ROWS, PREVIEW_ROWS, bank_share, seed)
-    return notices.orderBy("branch", "seq")
-
-
-def _as_candidates(rows: DataFrame, origin: str, id_column: str) -> DataFrame:
-    """Rows of any origin in one shape, ranked so that supplements lose against the base."""
-    return rows.select(
-        F.lit(origin == "extra").alias("is_supplement"),
-        F.lit(origin).alias("origin"),
-        F.col(id_column).alias("origin_id"),
-        "record_no" if "record_no" in rows.columns else F.lit(1).alias("record_no"),
-        "source" if "source" in rows.columns else F.lit(origin).alias("source"),
-        "text",
-        "label",
-    )
-
-
-def _base_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first source that yields a row: the collections, landed tables, or landed JSON."""
-
-    def from_collections() -> DataFrame:
-        return corpus.kept_rows(read_mail(spark, data_dir, "raw_emails"))
-
-    def from_files(endings: Sequence[str]) -> DataFrame:
-        return datasets.labelled_texts(_parse_landed(spark, data_dir, endings))
-
-    sources = (
-        ("raw", "raw_id", from_collections),
-        ("files", "file_id", lambda: from_files(datasets.TABLE_ENDINGS)),
-        ("json", "file_id", lambda: from_files(datasets.JSON_ENDINGS)),
-    )
-    for origin, id_column, load in sources:
-        try:
-            rows = load()
-        except MissingInput as error:
-            log.warning("Source '%s' is passed over. %s", origin, error)
-            continue
-        if not rows.isEmpty():
-            return _as_candidates(rows, origin, id_column)
-    raise MissingInput(
-        f"Neither the collections nor the landed files in {data_dir} hold a usable row."
-    )
-
-
-def _supplement_rows(
-    spark: SparkSession, data_dir: str, switched_off: Collection[str]
-) -> tuple[list[DataFrame], list[str]]:
-    """The supplements that can be read, and the names of the branches that cannot.
-
-    They are read in full before the corpus is built, so that a broken branch fails here.
-    """
-
-    def read(rows: DataFrame) -> DataFrame:
-        usable = corpus.usable_supplements(rows).withColumnRenamed("branch", "source")
-        return materialize(_as_candidates(usable, "extra", "extra_id"))
-
-    try:
-        extra = read_table(spark, data_dir, "extra_emails").where(
-            ~F.col("branch").isin(list(switched_off))
-        )
-        try:
-            return [read(extra)], []
-        except _READ_FAILURES:
-            names = collect_bounded(extra.select("branch").distinct(), 1000, "supplement branches")
-    except _READ_FAILURES as error:
-        log.warning("All supplements are skipped: %s", error)
-        return [], ["*"]
-    branches, failed = [], []
-    for name in sorted(names["branch"].to_pylist()):
-        try:
-            branches.append(read(extra.where(F.col("branch") == name)))
-        except _READ_FAILURES as error:
-            log.warning("Supplement branch '%s' is skipped: %s", name, error)
-            failed.append(name)
-    return branches, failed
-
-
-def first_copies(*candidates: DataFrame) -> DataFrame:
-    """One row per text, the base winning over supplements and earlier rows over later ones."""
-    rows = reduce(DataFrame.unionByName, candidates)
-    return corpus.keep_first(rows, "is_supplement", "origin_id", "record_no").drop(
-        "digest", "is_supplement"
-    )
-
-
-def collections_with_supplements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What `build_corpus` makes of the collections and all supplements, without writing it."""
-    base = corpus.kept_rows(read_mail(spark, data_dir, "raw_emails"))
-    supplements, _ = _supplement_rows(spark, data_dir, ())
-    return first_copies(_as_candidates(base, "raw", "raw_id"), *supplements)
-
-
-def write_corpus(
-    spark: SparkSession, data_dir: str, folder: str, switched_off: Collection[str] = ()
-) -> DataFrame:
-    """Build the corpus into a new folder: corpus.parquet, emails.csv and report.json."""
-    base = _base_rows(spark, data_dir)
-    supplements, failed = _supplement_rows(spark, data_dir, switched_off)
-    built = first_copies(base, *supplements).withColumn(
-        "email_id", F.xxhash64("origin", "origin_id", "record_no")
-    )
-    stored = store.write_and_reload(built, table_path(folder, "corpus"))
-    write_corpus_csv(stored.select("text", "label"), f"{folder}/emails.csv")
-    counts = stored.agg(F.count("*").alias("total"), *class_counts()).first().asDict()
-    report = {**counts, "switched_off_branches": sorted(switched_off), "failed_branches": failed}
-    store.write_json(spark, f"{folder}/report.json", report)
-    log.info("Wrote a corpus to %s: %s", folder, report)
-    return stored
-
-
-def build_corpus(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    switched_off: Collection[str] = ()
-) -> DataFrame:
-    """Build the training corpus from the best source and the supplements, each text once."""
-    with store.new_version(spark, output or scratch_folder(spark, "corpus")) as folder:
-        stored = write_corpus(spark, data_dir, folder, switched_off)
-    return stored.select("origin", "origin_id", "record_no", "text", "label")
-
-
-def merge_corpus_increment(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Add the collections' unseen texts to the stored corpus, whose labels never change.
-
-    A new table at `output` starts from the corpus in `data_dir`. A row's counts are those of the
-    last increment that held its text.
-    """
-    target = ChangeLogTable(
-        spark, output or scratch_folder(spark, "merged-corpus"), MERGED_CORPUS_SCHEMA, ["digest"]
-    )
-    if not target.note():
-        current = usable_rows(read_mail(spark, data_dir, "corpus")).select(
-            "email_id", "text", "label"
-        )
-        no_rows = F.lit(0).cast("bigint")
-        target.upsert(
-            corpus.keep_first(current, "email_id")
-            .withColumnRenamed("email_id", "origin_id")
-            .withColumns({"origin": F.lit("corpus"), "n_incoming": no_rows, "n_disagree": no_rows})
-        )
-    increment = corpus.kept_rows(read_mail(spark, data_dir, "raw_emails"))
-    target.upsert(corpus.merge_changes(target.read(), increment))
-    return target.read().drop("digest")
-
-
-def corpus_csv_round_trip(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Export the corpus as CSV and load it back as a trainer would, every text intact."""
-    rows = read_mail(spark, data_dir, "corpus").select("email_id", "text", "label")
-    with store.new_version(spark, output or scratch_folder(spark, "corpus-csv")) as folder:
-        write_corpus_csv(rows, folder)
-    return read_corpus_csv(spark, folder, "email_id bigint, text string, label int")

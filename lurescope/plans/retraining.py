@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from lurescope.operators.cascade import GUARD_STAGES
 from lurescope.operators.quality import grade_corpus
-from lurescope.plans import training
-from lurescope.plans.ingest import write_corpus
+from lurescope.plans.corpora import write_corpus
 from lurescope.plans.scoring import predict_messages, with_explanations
-from lurescope.plans.splitting import shared_split
-from lurescope.plans.workspace import Inputs, Workspace
+from lurescope.plans.stages import meta_stage, text_stage, url_stage
+from lurescope.plans.stages.split_stage import TrainingSet, shared_split
+from lurescope.plans.stages.workspace import Inputs, Workspace
 from lurescope.sources import store
 from lurescope.sources.bundle import load_cascade
 from lurescope.sources.tables import fingerprints, read_mail
@@ -47,8 +47,8 @@ class Retraining:
     def _corpus_dir(self) -> str:
         return self.workspace.require("corpus")["corpus"]
 
-    def _training_set(self) -> training.TrainingSet:
-        return training.TrainingSet.load(self.workspace, self._corpus_dir(), self.data_dir)
+    def _training_set(self) -> TrainingSet:
+        return TrainingSet.load(self.workspace, self._corpus_dir(), self.data_dir)
 
     def corpus(self) -> None:
         spark = self.workspace.spark
@@ -60,13 +60,13 @@ class Retraining:
         shared_split(self.workspace, self._corpus_dir())
 
     def text_model(self) -> None:
-        training.run_text_stage(self._training_set())
+        text_stage.run(self._training_set())
 
     def url_model(self) -> None:
-        training.run_url_stage(self._training_set())
+        url_stage.run(self._training_set())
 
     def meta_model(self) -> None:
-        training.run_meta_stage(self._training_set())
+        meta_stage.run(self._training_set())
 
     def predictions(self) -> None:
         spark, inputs = self.workspace.spark, self._inputs("predictions")

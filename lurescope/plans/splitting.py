@@ -1,49 +1,17 @@
 """Jobs that decide which corpus rows train a model and which judge it."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 
-from lurescope.operators.splits import (
-    SEED,
-    Split,
-    draw_balanced_sample,
-    plan_split,
-    usable_rows,
-    with_class_weights,
-)
-from lurescope.plans.workspace import Workspace
-from lurescope.sources import store
-from lurescope.sources.tables import fingerprints, read_table
-
-_ASSIGNMENT_SCHEMA = (
-    "email_id bigint, label int, split string, fold int, role string, meta_fold int"
-)
-
-
-def _usable_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_rows(read_table(spark, data_dir, "corpus"))
-
-
-def shared_split(workspace: Workspace, corpus_dir: str, seed: int = SEED) -> Split:
-    """The workspace's split of this corpus; it is made and stored by whoever asks first."""
-    spark = workspace.spark
-    rows = _usable_corpus(spark, corpus_dir).select("email_id", "label")
-    inputs = {**fingerprints(spark, corpus_dir, "corpus"), "seed": str(seed)}
-    if stored := workspace.finished("split", inputs):
-        return Split(**store.read_json(spark, f"{stored}/split.json"))
-    split = plan_split(rows, seed)
-    with workspace.publish("split", inputs) as folder:
-        split.assign(rows).write.parquet(f"{folder}/assignment.parquet")
-        store.write_json(spark, f"{folder}/split.json", asdict(split))
-    return split
+from lurescope.operators.splits import SEED, draw_balanced_sample, usable_rows, with_class_weights
+from lurescope.plans.stages.split_stage import shared_split, stored_assignment
+from lurescope.plans.stages.workspace import Workspace
+from lurescope.sources.tables import read_table
 
 
 def _assignment(spark: SparkSession, data_dir: str, output: str | None, seed: int) -> DataFrame:
     workspace = Workspace.at(spark, output)
     shared_split(workspace, data_dir, seed)
-    folder = workspace.require("split")["split"]
-    return spark.read.schema(_ASSIGNMENT_SCHEMA).parquet(f"{folder}/assignment.parquet")
+    return stored_assignment(workspace)
 
 
 def stratified_split(
@@ -71,10 +39,11 @@ def balanced_sample(
     spark: SparkSession, data_dir: str, size: int = 2000, seed: int = SEED
 ) -> DataFrame:
     """Draw a shuffled sample with equally many mails of each class, for a quick trial."""
-    rows = _usable_corpus(spark, data_dir).select("email_id", "text", "label")
-    return draw_balanced_sample(rows, size, seed)
+    rows = usable_rows(read_table(spark, data_dir, "corpus"))
+    return draw_balanced_sample(rows.select("email_id", "text", "label"), size, seed)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every usable row the weight with which the rarer class counts as much as the other."""
-    return with_class_weights(_usable_corpus(spark, data_dir).select("email_id", "label"))
+    rows = usable_rows(read_table(spark, data_dir, "corpus"))
+    return with_class_weights(rows.select("email_id", "label"))

@@ -1,265 +1,19 @@
 """Jobs that train, judge and save the three models of the cascade.
 
-They share a workspace (`output`), where each leaves its model and a report.json. The final
-stage's folder is a whole bundle, ready to be given to the scoring jobs. The corpus is that of
-the tables, unless `corpus_dir` names the output of `build_corpus`.
+They share a workspace (`output`), where each leaves its model and a report.json. The folder
+meta_model in it is a whole bundle, ready for the scoring jobs. The corpus is the one among the
+tables, unless `corpus_dir` names the output of `build_corpus`.
 """
 
-import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from lurescope.cluster import in_parallel, materialize, small_frame
-from lurescope.errors import UnusableData
-from lurescope.functions.labels import CLASS_NAMES
-from lurescope.models.forest import URL_INPUTS, Forest, export_nodes, fit_forest, importances_of
-from lurescope.models.meta import META_INPUTS, fit_meta_model
-from lurescope.models.text import TextModel, fit_calibrated_model
-from lurescope.operators import metrics
-from lurescope.operators.cascade import with_meta_inputs
-from lurescope.operators.features import as_content, with_clean_text, with_url_features
-from lurescope.operators.gate import judge_probes
-from lurescope.operators.ranking import RECALL_TARGET_PCT, area_under_roc
-from lurescope.operators.splits import SEED, Split, class_sizes, total_sizes, usable_rows
-from lurescope.plans.splitting import shared_split
-from lurescope.plans.workspace import Workspace
-from lurescope.sources import bundle, store
-from lurescope.sources.tables import find_table, read_mail, read_table, read_word_lists
-from lurescope.word_lists import WordLists
-
-log = logging.getLogger(__name__)
-
-URL_AUC_TARGET = 0.92
-META_THRESHOLDS_PCT = (50, 60)
-
-_CELLS_SCHEMA = "tn bigint, fp bigint, fn bigint, tp bigint"
-_TEXT_RESULT = (
-    f"n_train bigint, n_test bigint, {_CELLS_SCHEMA}, accuracy double, precision double, "
-    "recall double, f1 double, brier double, brier_before double, recall_before double, "
-    "meets_target boolean"
-)
-_URL_RESULT = (
-    f"n_with_url bigint, n_skipped bigint, n_train bigint, n_test bigint, {_CELLS_SCHEMA}, "
-    "auc double, precision double, recall double, meets_target boolean"
-)
-_META_RESULT = (
-    f"threshold_pct int, n_meta_train bigint, n_meta_test bigint, {_CELLS_SCHEMA}, "
-    "precision double, recall double, auc double"
-)
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """The usable corpus rows with their parts in the workspace's split, and the word lists."""
-
-    workspace: Workspace
-    rows: DataFrame
-    split: Split
-    lists: WordLists
-
-    @classmethod
-    def load(
-        cls, workspace: Workspace, corpus_dir: str, lists_dir: str, seed: int = SEED
-    ) -> "TrainingSet":
-        split = shared_split(workspace, corpus_dir, seed)
-        rows = usable_rows(read_mail(workspace.spark, corpus_dir, "corpus")).select(
-            "email_id", "text", "label"
-        )
-        return cls(
-            workspace, split.assign(rows), split, read_word_lists(workspace.spark, lists_dir)
-        )
-
-
-def _in_split(rows: DataFrame, name: str) -> DataFrame:
-    return rows.where(F.col("split") == name)
-
-
-def _pick(result: Mapping, *names: str) -> dict:
-    """Some figures of a result as a report shows them, to four decimals."""
-    return {
-        name: round(result[name], 4) if isinstance(result[name], float) else result[name]
-        for name in names
-    }
-
-
-def _confusion_matrix(result: Mapping) -> dict:
-    return {
-        "labels": CLASS_NAMES,
-        "matrix": [[result["tn"], result["fp"]], [result["fn"], result["tp"]]],
-    }
-
-
-def _by_weight(figures: Mapping[str, float]) -> list[str]:
-    """Feature names from the most to the least influential."""
-    return sorted(figures, key=lambda name: (-abs(figures[name]), name))
-
-
-def ranked_features(figures: Mapping[str, float], column: str) -> list[dict]:
-    return [
-        {"feature": name, column: figures[name], "rank": rank}
-        for rank, name in enumerate(_by_weight(figures), 1)
-    ]
-
-
-def _judge(scores: DataFrame, percents: Sequence[int]) -> list[dict]:
-    """Confusion matrix, precision, recall and AUC of `score` against `label` at each threshold."""
-    run = materialize(scores.select(F.lit("held-out").alias("run_name"), "label", "score"))
-    lines = metrics.sweep_thresholds(run, percents).join(area_under_roc(run), "run_name").collect()
-    if not lines:
-        raise UnusableData("No held-out row is left to judge the model on.")
-    return sorted((line.asDict() for line in lines), key=lambda line: line["threshold_pct"])
 
-
-def _file_report(spark: SparkSession, folder: str, report: dict) -> None:
-    store.write_json(spark, f"{folder}/report.json", report)
-    log.info("Saved %s with its report in %s.", report["model"], folder)
-
-
-def _fit_text_models(data: TrainingSet) -> tuple[TextModel, TextModel]:
-    return fit_calibrated_model(_in_split(data.rows, "train"), data.split.fold_sizes, data.lists)
-
-
-def _score_with_both(rows: DataFrame, model: TextModel, twin: TextModel) -> DataFrame:
-    return model.score(twin.score(rows, "probability_before"))
-
-
-def run_text_stage(data: TrainingSet) -> DataFrame:
-    """Fit and save the text model, and judge it as reloaded from what was saved."""
-    spark, threshold = data.workspace.spark, metrics.SCREENING_THRESHOLD
-    fitted, twin = _fit_text_models(data)
-    with data.workspace.publish("text_model", data.workspace.require("split")) as folder:
-        bundle.save_ensembles(spark, folder, fitted)
-        model = bundle.load_text_model(spark, folder, data.lists)
-        scored = _score_with_both(_in_split(data.rows, "test"), model, twin)
-        after, before = F.col("probability"), F.col("probability_before")
-        counts = scored.agg(
-            F.count("*").alias("n_test"),
-            *metrics.confusion(after >= threshold),
-            metrics.brier(after).alias("brier"),
-            metrics.brier(before).alias("brier_before"),
-            metrics.recall_at(before, threshold).alias("recall_before"),
-        )
-        result = metrics.with_rates(counts).first().asDict()
-        result["n_train"] = sum(total_sizes(data.split.fold_sizes).values())
-        result["meets_target"] = result["recall"] >= RECALL_TARGET_PCT / 100
-        report = {
-            "model": "the calibrated text model",
-            "threshold": threshold,
-            "counts": _pick(result, "n_train", "n_test"),
-            "metrics": _pick(result, *metrics.RATES, "meets_target"),
-            "calibration": _pick(result, "brier_before", "brier", "recall_before", "recall"),
-            "confusion_matrix": _confusion_matrix(result),
-        }
-        _file_report(spark, folder, report)
-    return small_frame(spark, [result], _TEXT_RESULT)
-
-
-def _linked_rows(rows: DataFrame, lists: WordLists) -> DataFrame:
-    featured = with_url_features(with_clean_text(as_content(rows)), lists)
-    return materialize(
-        featured.where("links.has_url").select("email_id", "label", "split", "links")
-    )
-
-
-def _fit_forest(linked: DataFrame, seed: int) -> tuple[RandomForestClassificationModel, int]:
-    train = _in_split(linked, "train")
-    sizes = class_sizes(train)
-    return fit_forest(train, sizes, seed), sum(sizes.values())
-
-
-def _probe_summary(cases: DataFrame, forest: Forest, lists: WordLists) -> dict:
-    judged = judge_probes(cases, forest, lists)
-    return (
-        judged.agg(F.count("*").alias("n_probes"), F.count_if("passed").alias("n_passed"))
-        .first()
-        .asDict()
-    )
-
-
-def run_url_stage(data: TrainingSet, cases: DataFrame | None = None) -> DataFrame:
-    """Fit and save the URL model, and judge it on the test rows and on any probes in `cases`."""
-    spark = data.workspace.spark
-    linked = _linked_rows(data.rows, data.lists)
-    fitted, n_train = _fit_forest(linked, data.split.seed)
-    with data.workspace.publish("url_model", data.workspace.require("split")) as folder:
-        bundle.save_trees(export_nodes(spark, fitted, f"{folder}/mllib"), folder)
-        forest = bundle.load_forest(spark, folder)
-        scores = _in_split(linked, "test").withColumn("score", forest.score(F.col("links")))
-        (result,) = _judge(scores, [round(100 * metrics.EVEN_THRESHOLD)])
-        n_test = result["n_phish"] + result["n_legit"]
-        result |= {
-            "n_train": n_train,
-            "n_test": n_test,
-            "n_with_url": n_train + n_test,
-            "n_skipped": data.split.n_rows - n_train - n_test,
-            "meets_target": result["auc"] is not None and result["auc"] >= URL_AUC_TARGET,
-        }
-        importances = importances_of(fitted)
-        report = {
-            "model": "the URL forest",
-            "feature_order": URL_INPUTS,
-            "counts": _pick(result, "n_with_url", "n_skipped", "n_train", "n_test"),
-            "metrics": _pick(result, "auc", "precision", "recall", "meets_target"),
-            "confusion_matrix": _confusion_matrix(result),
-            "feature_importances": _pick(importances, *_by_weight(importances)),
-            "probes": None if cases is None else _probe_summary(cases, forest, data.lists),
-        }
-        _file_report(spark, folder, report)
-    return small_frame(spark, [result], _URL_RESULT)
-
-
-def _base_models(workspace: Workspace) -> dict[str, str]:
-    """The saved text and URL models, which must both stem from the current split."""
-    models, split = workspace.require("text_model", "url_model"), workspace.require("split")
-    stale = [stage for stage in models if not workspace.finished(stage, split)]
-    if stale:
-        raise UnusableData(
-            f"Retrain {' and '.join(stale)} first: the split has changed, so the held-out rows "
-            "are no longer unseen."
-        )
-    return models
-
-
-def run_meta_stage(data: TrainingSet) -> DataFrame:
-    """Fit the final model on rows that the saved models never saw, and save the whole bundle."""
-    spark, models = data.workspace.spark, _base_models(data.workspace)
-    text = bundle.load_text_model(spark, models["text_model"], data.lists)
-    forest = bundle.load_forest(spark, models["url_model"])
-    unseen = with_meta_inputs(as_content(_in_split(data.rows, "test")), text, forest, data.lists)
-    unseen = materialize(unseen.select("label", "inputs", "role", F.col("meta_fold").alias("fold")))
-    model, plain = fit_meta_model(
-        unseen.where(F.col("role") == "meta_train"), data.split.meta_fold_sizes
-    )
-    scores = unseen.where(F.col("role") == "meta_test").withColumn(
-        "score", model.probability(F.col("inputs"))
-    )
-    n_meta_train = sum(total_sizes(data.split.meta_fold_sizes).values())
-    results = [
-        line | {"n_meta_train": n_meta_train, "n_meta_test": line["n_phish"] + line["n_legit"]}
-        for line in _judge(scores, META_THRESHOLDS_PCT)
-    ]
-    coefficients = dict(zip(META_INPUTS, plain.weights))
-    report = {
-        "model": "the final model",
-        "feature_order": META_INPUTS,
-        "counts": _pick(results[0], "n_meta_train", "n_meta_test"),
-        "metrics": _pick(results[0], "auc"),
-        "thresholds": [
-            _pick(line, "threshold_pct", "precision", "recall")
-            | {"confusion_matrix": _confusion_matrix(line)}
-            for line in results
-        ],
-        "coefficients": _pick(coefficients, *_by_weight(coefficients)),
-    }
-    with data.workspace.publish("meta_model", models) as folder:
-        bundle.save_ensembles(spark, folder, text, model)
-        bundle.save_trees(read_table(spark, models["url_model"], "model_trees"), folder)
-        _file_report(spark, folder, report)
-    return small_frame(spark, results, _META_RESULT)
+from lurescope.cluster import in_parallel, small_frame
+from lurescope.models.forest import fit_forest, importances_of
+from lurescope.plans.stages import meta_stage, text_stage, url_stage
+from lurescope.plans.stages.reports import by_influence
+from lurescope.plans.stages.split_stage import TrainingSet
+from lurescope.plans.stages.workspace import Workspace
+from lurescope.sources.tables import find_table, read_table
 
 
 def _training_set(
@@ -272,7 +26,7 @@ def train_text_model(
     spark: SparkSession, data_dir: str, output: str | None = None, corpus_dir: str | None = None
 ) -> DataFrame:
     """Train the calibrated text model and compare it with its uncalibrated twin."""
-    return run_text_stage(_training_set(spark, data_dir, output, corpus_dir))
+    return text_stage.run(_training_set(spark, data_dir, output, corpus_dir))
 
 
 def train_url_model(
@@ -281,7 +35,7 @@ def train_url_model(
     """Train the forest that judges mail by its links, and try it on the probes if there are any."""
     has_cases = find_table(spark, data_dir, "gate_cases")
     cases = read_table(spark, data_dir, "gate_cases") if has_cases else None
-    return run_url_stage(_training_set(spark, data_dir, output, corpus_dir), cases)
+    return url_stage.run(_training_set(spark, data_dir, output, corpus_dir), cases)
 
 
 def train_meta_model(
@@ -292,25 +46,27 @@ def train_meta_model(
     Without a workspace, those two are first trained into a new one.
     """
     if output:
-        Workspace(spark, output).require("text_model", "url_model")
+        Workspace(spark, output).require(*meta_stage.BASE_MODELS)
     data = _training_set(spark, data_dir, output, corpus_dir)
     if not output:
-        in_parallel(spark, lambda stage: stage(data), [run_text_stage, run_url_stage])
-    return run_meta_stage(data)
+        in_parallel(spark, lambda stage: stage.run(data), [text_stage, url_stage])
+    return meta_stage.run(data)
 
 
 def calibrated_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole corpus with a new text model; only its 'test' rows are out of sample."""
     data = _training_set(spark, data_dir)
-    scored = _score_with_both(data.rows, *_fit_text_models(data))
+    scored = text_stage.score_with_both(data.rows, *text_stage.fit(data))
     return scored.select("email_id", "label", "split", "probability_before", "probability")
 
 
 def url_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the link features by their weight in a new forest, to see that none rules alone."""
     data = _training_set(spark, data_dir)
-    fitted, _ = _fit_forest(
-        _linked_rows(_in_split(data.rows, "train"), data.lists), data.split.seed
-    )
-    ranked = ranked_features(importances_of(fitted), "importance")
-    return small_frame(spark, ranked, "feature string, importance double, rank int")
+    forest = fit_forest(url_stage.linked_rows(data.train, data.lists), data.split.seed)
+    importances = importances_of(forest)
+    lines = [
+        {"feature": name, "importance": importances[name], "rank": rank}
+        for rank, name in enumerate(by_influence(importances), 1)
+    ]
+    return small_frame(spark, lines, "feature string, importance double, rank int")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lurescope.functions.expressions import utc_hour
-from lurescope.operators.corpus import ingest_changes, is_kept
+from lurescope.operators.corpus import is_kept
+from lurescope.operators.merging import ingest_changes
 from lurescope.sources.upserts import ChangeLogTable
 
 HOURLY_SCHEMA = "hour_start timestamp, verdict string, n_messages bigint, max_risk double"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lurescope.plans import evaluation, ingest, links, scoring, streams, wording
+from lurescope.plans import corpora, evaluation, ingest, links, scoring, streams, wording
 from tests.brute_force.jobs import expected_for
 from tests.helpers import assert_same_rows
 
@@ -13,8 +13,8 @@ JOBS = [
     ingest.load_dataset_files,
     ingest.import_json_texts,
     ingest.dataset_file_audit,
-    ingest.build_corpus,
-    ingest.merge_corpus_increment,
+    corpora.build_corpus,
+    corpora.merge_corpus_increment,
     wording.clean_text,
     wording.text_features,
     wording.train_serve_feature_skew,

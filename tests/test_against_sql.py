@@ -3,15 +3,15 @@
 import duckdb
 import pytest
 
-from lurescope.plans import evaluation, ingest, quality, splitting, wording
+from lurescope.plans import corpora, evaluation, ingest, quality, splitting, supplements, wording
 from lurescope.plans.sql import statement
 from lurescope.sources.tables import SCHEMAS, table_path
 from tests.helpers import assert_same_rows
 
 JOBS = [
     ingest.map_labels,
-    ingest.cap_supplements,
-    ingest.corpus_csv_round_trip,
+    supplements.cap_supplements,
+    corpora.corpus_csv_round_trip,
     quality.analyze_corpus_quality,
     quality.quality_by_source,
     quality.mark_duplicates,

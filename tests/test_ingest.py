@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lurescope.errors import MissingInput
 from lurescope.operators import corpus
-from lurescope.plans import ingest
+from lurescope.plans import corpora, ingest, supplements
 from lurescope.sources import store
 from lurescope.sources.folders import read_collections, read_folder
 from tests.helpers import assert_same_rows, frame, json_lines, rows_of, write_tables
@@ -36,24 +36,24 @@ def texts_of(built):
     ],
 )
 def test_the_base_is_the_first_source_with_a_row(spark, tmp_path, tables, expected):
-    assert rows_of(ingest.build_corpus(spark, write_tables(tmp_path, **tables))) == [expected]
+    assert rows_of(corpora.build_corpus(spark, write_tables(tmp_path, **tables))) == [expected]
 
 
 def test_supplements_alone_make_no_corpus(spark, tmp_path):
     data_dir = write_tables(tmp_path, raw_emails=RAW[1:], landed_files=[], extra_emails=EXTRA)
     with pytest.raises(MissingInput, match="usable row"):
-        ingest.build_corpus(spark, data_dir, str(tmp_path / "out"))
+        corpora.build_corpus(spark, data_dir, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
 
 def test_a_rerun_replaces_the_corpus_and_can_leave_a_branch_out(spark, tmp_path):
     data_dir, output = write_tables(tmp_path, raw_emails=RAW, extra_emails=EXTRA), tmp_path / "out"
-    assert texts_of(ingest.build_corpus(spark, data_dir, str(output))) == [
+    assert texts_of(corpora.build_corpus(spark, data_dir, str(output))) == [
         "Hi there",
         "first",
         "second",
     ]
-    ingest.build_corpus(spark, data_dir, str(output), switched_off=["one"])
+    corpora.build_corpus(spark, data_dir, str(output), switched_off=["one"])
     assert store.current_version(spark, str(output)).endswith("v00000002")
     parts = (output / "v00000002/emails.csv").glob("*.csv")
     written = [record for part in parts for record in csv.DictReader(part.read_text().splitlines())]
@@ -70,10 +70,10 @@ def test_a_failing_branch_is_skipped_and_reported(spark, tmp_path, monkeypatch):
         broken = F.when(extra.branch == "two", F.raise_error("unreadable")).otherwise(extra.text)
         return extra.withColumn("text", broken)
 
-    monkeypatch.setattr(corpus, "usable_supplements", break_branch_two)
+    monkeypatch.setattr(supplements, "usable_supplements", break_branch_two)
     data_dir = write_tables(tmp_path, raw_emails=RAW, extra_emails=EXTRA)
     assert texts_of(
-        ingest.build_corpus(spark, data_dir, str(tmp_path / "out"))
+        corpora.build_corpus(spark, data_dir, str(tmp_path / "out"))
     ) == ["Hi there", "first"]
     assert json.loads(
         (tmp_path / "out/v00000001/report.json").read_text()
@@ -132,13 +132,13 @@ def test_any_text_survives_the_csv_round_trip(spark, tmp_path):
         (at, None, None, "".join(dice.choices(letters, k=dice.randrange(7))), at % 2)
         for at in range(20_000)
     ]
-    loaded = ingest.corpus_csv_round_trip(spark, write_tables(tmp_path, corpus=rows))
+    loaded = corpora.corpus_csv_round_trip(spark, write_tables(tmp_path, corpus=rows))
     assert_same_rows(loaded, [(at, text, label) for at, _, _, text, label in rows if text.strip()])
 
 
 def test_quotas_are_parameters(spark, tmp_path):
     extra = [(at, ["big", "off"][at % 7 == 0], f"text {at // 2}", 1) for at in range(9000)]
-    capped = ingest.cap_supplements(
+    capped = supplements.cap_supplements(
         spark, write_tables(tmp_path, extra_emails=extra), {"big": 1500, "off": 0}
     )
     first_ids = {text: at for at, branch, text, _ in reversed(extra) if branch == "big"}
@@ -148,8 +148,8 @@ def test_quotas_are_parameters(spark, tmp_path):
 
 
 def test_merging_the_same_increment_again_changes_nothing(spark, odd_dir, tmp_path):
-    once = rows_of(ingest.merge_corpus_increment(spark, odd_dir, str(tmp_path)))
-    assert_same_rows(ingest.merge_corpus_increment(spark, odd_dir, str(tmp_path)), once)
+    once = rows_of(corpora.merge_corpus_increment(spark, odd_dir, str(tmp_path)))
+    assert_same_rows(corpora.merge_corpus_increment(spark, odd_dir, str(tmp_path)), once)
 
 
 def test_collections_are_read_each_with_its_own_columns(spark, tmp_path):

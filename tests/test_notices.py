@@ -3,7 +3,7 @@
 import re
 from statistics import fmean
 
-from lurescope.plans.ingest import fill_notice_templates, preview_notices
+from lurescope.plans.supplements import fill_notice_templates, preview_notices
 from tests.brute_force.jobs import expected_for, grouped
 from tests.brute_force.mail import clean
 from tests.helpers import assert_same_rows, rows_of

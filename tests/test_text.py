@@ -54,6 +54,10 @@ def test_clean_text_takes_a_million_characters_whole(spark):
     assert text == "word " * 40_000 + "end"
 
 
+def test_a_million_characters_of_unclosed_tags_take_one_pass(spark):
+    assert evaluate(spark, clean_text, ["<p>" + "<a" * 500_000]) == ["<a" * 500_000]
+
+
 def test_decode_message_drops_exactly_the_invalid_bytes(spark):
     pieces = [
         bytes([byte]) for byte in b"\x00\x01ab\r\n\x80\xa0\xbd\xbf\xc0\xc3\xe0\xed\xef\xf0\xf4\xff"

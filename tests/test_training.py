@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from lurescope.errors import MissingInput, UnusableData
 from lurescope.models.forest import URL_INPUTS, Forest, export_nodes, fit_forest, url_inputs
 from lurescope.models.meta import META_INPUTS, fit_regression
-from lurescope.operators.splits import class_sizes
 from lurescope.plans import splitting, training
-from lurescope.plans.workspace import Workspace
+from lurescope.plans.stages.workspace import Workspace
 from lurescope.sources import bundle
 from lurescope.sources.tables import SCHEMAS, read_table
 from tests.brute_force import fits
@@ -131,7 +130,7 @@ def test_exported_trees_vote_as_mllib_does(spark, tmp_path):
         .select(F.col("id").alias("email_id"), links.alias("links"))
         .withColumn("label", label)
     )
-    model = fit_forest(rows, class_sizes(rows), seed=1)
+    model = fit_forest(rows, seed=1)
     forest = Forest.from_table(export_nodes(spark, model, str(tmp_path / "model")).toArrow())
     voted = model.transform(rows.withColumn("features", array_to_vector(url_inputs(rows.links))))
     ours, theirs = zip(
