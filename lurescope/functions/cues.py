@@ -43,7 +43,7 @@ def hits_in_list(cues: Column, entries: Column) -> Column:
 def markup_share(content: Column) -> Column:
     """The share of a text that stands in angle brackets, to three decimals."""
     # The second branch keeps an unclosed rest in one step instead of retrying at each '<'.
-    outside = F.regexp_replace(content, r"<(?:[^>]++>|(?<=(<))([^>]*+)\z)", "$1$2")
+    outside = F.regexp_replace(content, r"<(?:[^>]++>|(?!>)(?<=(<))([^>]*+))", "$1$2")
     return F.bround(ratio(F.length(content) - F.length(outside), F.length(content)), 3)
 
 

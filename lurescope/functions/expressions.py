@@ -58,6 +58,11 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def sum_where(condition: Column, amount: str) -> Column:
+    """The sum of a column over the rows that meet a condition; 0 if none does."""
+    return F.sum(F.when(condition, F.col(amount)).otherwise(0))
+
+
 def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 

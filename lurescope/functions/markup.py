@@ -16,7 +16,8 @@ _COMMENT = r"!--.*?-->"
 _SCRIPT = rf"script(?=[\s/>]){_TAG_END}.*?</script\s*+>"
 _STYLE = rf"style(?=[\s/>]){_TAG_END}.*?</style\s*+>"
 # Once no '>' is left, the rest is captured in one step instead of being searched from every '<'.
-_UNCLOSED_REST = r"(?<=(<))([a-z/!?][^>]*+)\z"
+# The test comes before the capture, because Java keeps what a failed branch has looked behind at.
+_UNCLOSED_REST = r"(?=[a-z/!?][^>]*+\z)(?<=(<))(.*+)"
 _MARKUP = rf"<(?:{_COMMENT}|{_SCRIPT}|{_STYLE}|[a-z/!?]{_TAG_END}|{_UNCLOSED_REST})"
 
 _HREF = r"href(?=[\s/>=])"

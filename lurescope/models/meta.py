@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lurescope.cluster import collect_bounded, in_parallel
 from lurescope.functions.cues import CONTEXT_INPUTS, context_inputs
 from lurescope.functions.expressions import constant, count_at_most, let
-from lurescope.models.calibration import fit_isotonic_curves
+from lurescope.models.isotonic import fit_isotonic_curves
 from lurescope.models.logistic import ClassSizes, fit_logistic, require_both_classes
 from lurescope.operators.splits import N_FOLDS, sizes_outside, total_sizes
 

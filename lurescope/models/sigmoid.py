@@ -1,17 +1,12 @@
-"""Turning margins into probabilities, for many groups of held-out rows at once."""
-
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+"""Platt scaling from margins to probabilities, for many groups at once."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurescope.cluster import broadcast_if_small, collect_bounded, materialize, small_frame
+from lurescope.cluster import collect_bounded, materialize, small_frame
 from lurescope.errors import UnusableData
-from lurescope.functions.expressions import count_at_most, sigmoid, softplus
+from lurescope.functions.expressions import sigmoid, softplus
 from lurescope.functions.labels import class_counts
 
 MAX_GROUPS = 100_000
@@ -21,10 +16,6 @@ _SMALLEST_GAIN = 1e-11
 _FIRST_TRIAL_LIMIT = 4.0
 
 
-def _by_margin(rows: DataFrame, group: str) -> DataFrame:
-    return rows.groupBy(group, "margin").agg(*class_counts())
-
-
 class _SigmoidSearch:
     """One group's damped Newton search for a slope and an offset on standardised margins.
 
@@ -41,6 +32,7 @@ class _SigmoidSearch:
         self.done = False
 
     def settings(self) -> dict:
+        """The next trial, and the smoothed targets that keep separable classes' slope finite."""
         n_phish, n_legit = self.totals["n_phish"], self.totals["n_legit"]
         return {
             **self.totals,
@@ -51,6 +43,7 @@ class _SigmoidSearch:
         }
 
     def advance(self, sums: dict) -> None:
+        """Step on from a trial that lowered the loss, or else go halfway back."""
         negligible = _SMALLEST_GAIN * self.n_rows
         if sums["loss"] > self.loss + negligible:
             self.trial = (self.trial + self.best) / 2
@@ -75,12 +68,11 @@ def _newton_sums() -> list[Column]:
     target = n_phish * F.col("high") + n_legit * F.col("low")
     residual, curvature = n * p - target, n * p * (1 - p)
     mixed = F.sum(curvature * x)
+    hessian = F.array(F.array(F.sum(curvature * x * x), mixed), F.array(mixed, F.sum(curvature)))
     return [
         F.sum(n * softplus(log_odds) - target * log_odds).alias("loss"),
         F.array(F.sum(residual * x), F.sum(residual)).alias("gradient"),
-        F.array(F.array(F.sum(curvature * x * x), mixed), F.array(mixed, F.sum(curvature))).alias(
-            "hessian"
-        ),
+        hessian.alias("hessian"),
         F.sum(n_phish * (1 - p) ** 2 + n_legit * p**2).alias("squares"),
     ]
 
@@ -92,7 +84,7 @@ def fit_sigmoids(rows: DataFrame, group: str) -> DataFrame:
     One aggregation takes a Newton step for all groups, where MLlib would fit them one by one.
     """
     spark, key_type = rows.sparkSession, rows.schema[group].dataType.simpleString()
-    points = materialize(_by_margin(rows, group).withColumnRenamed(group, "key"))
+    points = materialize(rows.groupBy(F.col(group).alias("key"), "margin").agg(*class_counts()))
     has_spread = F.min("margin") < F.max("margin")
     totals = points.groupBy("key").agg(
         F.sum("n_phish").alias("n_phish"),
@@ -125,58 +117,3 @@ def fit_sigmoids(rows: DataFrame, group: str) -> DataFrame:
         f"key {key_type}, n_phish bigint, n_legit bigint, has_spread boolean, "
         "slope double, shift double, brier double",
     ).withColumnRenamed("key", group)
-
-
-def _pool_violators(steps: Iterable[tuple]) -> list[tuple]:
-    """Merge neighbouring (group, low, high, n_phish, n) until the phishing share only rises."""
-    pooled: list[tuple] = []
-    for key, low, high, n_phish, n in steps:
-        while pooled and pooled[-1][3] * n >= n_phish * pooled[-1][4]:
-            _, low, _, earlier_phish, earlier_n = pooled.pop()
-            n_phish, n = n_phish + earlier_phish, n + earlier_n
-        pooled.append((key, low, high, n_phish, n))
-    return pooled
-
-
-def _pool_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pooled: list[tuple] = []
-    for batch in batches:
-        steps = [*pooled, *zip(*batch.to_pydict().values())]
-        pooled = [step for _, run in groupby(steps, itemgetter(0)) for step in _pool_violators(run)]
-    if pooled:
-        yield pa.record_batch([list(column) for column in zip(*pooled)], schema=batch.schema)
-
-
-def fit_isotonic_curves(rows: DataFrame, group: str) -> DataFrame:
-    """Exact isotonic regression of `label` on `margin`: per group, its `steps` in rising order.
-
-    A step is struct<low, high, value>. Pooling may start anywhere without changing the result,
-    so each range of margins is pooled on its own and only the surviving steps meet in one task.
-    Those have distinct shares, so m rows leave about m^(2/3) of them at the very most.
-    """
-    points = _by_margin(rows, group).select(
-        group,
-        F.col("margin").alias("low"),
-        F.col("margin").alias("high"),
-        "n_phish",
-        (F.col("n_phish") + F.col("n_legit")).alias("n"),
-    )
-
-    def pool(steps: DataFrame) -> DataFrame:
-        return steps.sortWithinPartitions(group, "low").mapInArrow(_pool_partition, points.schema)
-
-    steps = pool(pool(points.repartitionByRange(group, "low")).repartition(group))
-    step = F.struct("low", "high", (F.col("n_phish") / F.col("n")).alias("value"))
-    return steps.groupBy(group).agg(F.sort_array(F.collect_list(step)).alias("steps"))
-
-
-def with_isotonic_calibration(rows: DataFrame, group: str) -> DataFrame:
-    """Add `calibrated`, the value of the group's own isotonic curve at the row's margin."""
-    rows = materialize(rows)
-    curves = fit_isotonic_curves(rows, group)
-    curves = materialize(curves.select(group, "steps.low", "steps.value"))
-    n_steps = curves.agg(F.zeroifnull(F.sum(F.size("low")))).first()[0]
-    step = count_at_most(F.col("low"), F.col("margin"), n_steps)
-    return rows.join(broadcast_if_small(curves, n_steps), group).select(
-        *rows.columns, F.element_at("value", step).alias("calibrated")
-    )

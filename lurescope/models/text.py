@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from lurescope.cluster import in_parallel, materialize
 from lurescope.functions.expressions import ColumnOrName, batch_function, sigmoid
 from lurescope.functions.terms import spaced_words
-from lurescope.models.calibration import fit_sigmoids
 from lurescope.models.logistic import ClassSizes, LinearFit, fit_logistic, require_both_classes
+from lurescope.models.sigmoid import fit_sigmoids
 from lurescope.models.vocabulary import Vocabulary, tfidf_vector
 from lurescope.operators.splits import N_FOLDS, sizes_outside, total_sizes
 from lurescope.operators.terms import learn_vocabulary, term_frequencies

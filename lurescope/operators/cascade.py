@@ -4,6 +4,7 @@ Guards settle mail that is too thin to judge, and the text model settles mail th
 harmless. Only the rest has its links and context analysed and goes to the final model.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -86,28 +87,28 @@ def _decision() -> dict[str, Column]:
     }
 
 
-def _decide(mail: DataFrame, scored: DataFrame, *extra: str) -> DataFrame:
-    kept, decision = mail.drop("content").columns, _decision()
-    return compute_once(scored, **decision).select(*kept, "exit_stage", *decision, *extra)
+def _predict(
+    mail: DataFrame, cascade: Cascade, goes_on: Column, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Run the later stages on the rows where `goes_on` holds, and decide.
 
+    The other rows pass through those stages with an empty text. That skips their work without
+    splitting the table, which would scan and screen it twice.
+    """
+    own = {name: f"_own_{name}" for name in mail.columns if name != "content"}
+    remaining = {name: F.when(goes_on, F.col(name)).otherwise("") for name in ("content", "text")}
+    screened = _screen(mail.withColumnsRenamed(own), cascade.text).withColumns(remaining)
+    final = F.when(goes_on, cascade.meta.probability(F.col("inputs")))
+    scored = _with_inputs(screened, cascade.forest, cascade.lists).withColumn("meta_score", final)
+    restored = [F.col(aside).alias(name) for name, aside in own.items()]
+    return compute_once(scored, **_decision()).select(*restored, "exit_stage", *_decision(), *extra)
 
-def score_mail(mail: DataFrame, cascade: Cascade) -> DataFrame:
-    """Replace the column `content` by the prediction for it.
 
-    Mail that exits early goes on with an empty text. That skips the later stages' work for it
-    without splitting the table, which would scan and screen it twice.
-    """
-    is_full = F.col("exit_stage") == "full"
-    remaining = {name: F.when(is_full, F.col(name)).otherwise("") for name in ("content", "text")}
-    screened = _screen(mail, cascade.text).withColumns(remaining)
-    scored = _with_inputs(screened, cascade.forest, cascade.lists).withColumn(
-        "meta_score", F.when(is_full, cascade.meta.probability(F.col("inputs")))
-    )
-    return _decide(mail, scored)
+def score_mail(mail: DataFrame, cascade: Cascade) -> DataFrame:
+    """Replace `content` by exit_stage, verdict, risk_score, stage1_score and reasons."""
+    return _predict(mail, cascade, goes_on=F.col("exit_stage") == "full")
 
 
 def score_mail_in_full(mail: DataFrame, cascade: Cascade) -> DataFrame:
     """As `score_mail`, plus the final model's `meta_score` for all mail, early exits included."""
-    inputs = with_meta_inputs(mail, cascade.text, cascade.forest, cascade.lists)
-    scored = inputs.withColumn("meta_score", cascade.meta.probability(F.col("inputs")))
-    return _decide(mail, scored, "meta_score")
+    return _predict(mail, cascade, goes_on=F.lit(True), extra=["meta_score"])

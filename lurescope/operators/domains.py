@@ -1,10 +1,13 @@
 """Which domains mail links to, and which of them imitate a brand."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.cluster import broadcast_if_small, materialize, small_frame
 from lurescope.functions import urls
+from lurescope.functions.expressions import strings
 from lurescope.functions.labels import class_counts, phishing_rate
 from lurescope.functions.similarity import (
     LOOKALIKE_PERCENT,
@@ -13,7 +16,12 @@ from lurescope.functions.similarity import (
     typosquat_score,
 )
 from lurescope.functions.sketches import approx_distinct
-from lurescope.operators.links import explode_links, once_per_link, with_host_parts
+from lurescope.operators.links import (
+    explode_links,
+    links_to_domains,
+    once_per_link,
+    with_host_parts,
+)
 from lurescope.operators.relational import compute_once
 from lurescope.word_lists import WordLists
 
@@ -26,28 +34,47 @@ def imitated_brands(labels: DataFrame, lists: WordLists) -> DataFrame:
     return labels.withColumn("closest", closest_brand(F.array("domain_label"), lists)).select(
         "domain_label",
         typosquat_score(closest).alias("score"),
-        closest["brand"].alias("best_brand")
+        closest["brand"].alias("best_brand"),
     )
 
 
+def _brand_segments(brands: list[str]) -> list[dict]:
+    """For each brand and length of name, segments of which a close name must contain one.
+
+    Each edit spoils one segment at most, so there is one segment more than edits are allowed.
+    """
+    segments = set()
+    for brand in brands:
+        for length in range(1, len(brand) * 100 // LOOKALIKE_PERCENT + 1):
+            edits = max(length, len(brand)) * (100 - LOOKALIKE_PERCENT) // 100
+            if abs(length - len(brand)) <= edits:
+                cuts = [len(brand) * piece // (edits + 1) for piece in range(edits + 2)]
+                segments |= {(brand, length, brand[start:end]) for start, end in pairwise(cuts)}
+    return [dict(zip(("brand", "length", "segment"), row)) for row in sorted(segments)]
+
+
 def near_brands(labels: DataFrame, lists: WordLists) -> DataFrame:
     """Every brand that a `domain_label`, or a piece of it, is only a few edits away from.
 
-    An edit changes the length by one at most, so a name meets only the brands of a fitting
-    length, in an equi-join that misses no pair.
+    A name is measured only against the brands with which it shares a segment. That is an
+    equi-join, and it misses no pair.
     """
-    fitting = [
-        {"brand": brand, "length": length}
-        for brand in lists.distinct("brand")
-        for length in range(1, len(brand) * 100 // LOOKALIKE_PERCENT + 1)
-        if 100 * length >= LOOKALIKE_PERCENT * len(brand)
-    ]
-    brands = small_frame(labels.sparkSession, fitting, "brand string, length int")
-    candidates = labels.select(
-        "domain_label",
-        F.explode(imitation_candidates(F.array("domain_label"), lists)).alias("name")
-    ).withColumn("length", F.length("name"))
-    pairs = candidates.join(broadcast_if_small(brands, len(fitting)), "length")
+    segments = _brand_segments(lists.distinct("brand"))
+    index = small_frame(labels.sparkSession, segments, "brand string, length int, segment string")
+    starts = F.sequence(F.lit(1), "length")
+
+    def substrings(size: int) -> Column:
+        return F.transform(starts, lambda start: F.substring("name", start, size))
+
+    sizes = sorted({len(row["segment"]) for row in segments})
+    probes = F.array_distinct(F.concat(strings([]), *map(substrings, sizes)))
+    pairs = (
+        labels.withColumn("name", F.explode(imitation_candidates(F.array("domain_label"), lists)))
+        .withColumn("length", F.length("name"))
+        .where(F.col("length").isin(list({row["length"] for row in segments})))
+        .withColumn("segment", F.explode(probes))
+        .join(broadcast_if_small(index, len(segments)), ["length", "segment"])
+    )
     distance, longer = F.col("distance"), F.greatest("length", F.length("brand"))
     return (
         compute_once(pairs, distance=F.levenshtein("name", "brand"))
@@ -61,11 +88,10 @@ def impersonation_by_brand(inbox: DataFrame, lists: WordLists) -> DataFrame:
     """Per brand, the messages that link to its real domains, to its name elsewhere, or to fakes."""
     parts = F.col("parts")
     label, genuine = parts["domain_label"], urls.has_brand_label(parts, lists)
+    imitated = closest_brand(F.array(label), lists)["brand"]
     links = with_host_parts(explode_links(inbox, "message_id"), lists).select(
         "message_id",
-        F.when(genuine, label)
-        .otherwise(closest_brand(F.array(label), lists)["brand"])
-        .alias("brand"),
+        F.when(genuine, label).otherwise(imitated).alias("brand"),
         urls.is_known_domain(parts, lists).alias("official"),
         (genuine & urls.has_risky_tld(parts, lists)).alias("risky"),
         F.when(~genuine, label).alias("imitation"),
@@ -77,11 +103,10 @@ def impersonation_by_brand(inbox: DataFrame, lists: WordLists) -> DataFrame:
         "n_imitating_labels": F.col("imitation"),
     }
     brands = [{"brand": brand} for brand in lists.distinct("brand")]
+    every_brand = small_frame(inbox.sparkSession, brands, "brand string")
     return (
         links.where(F.col("brand").isNotNull())
-        .unionByName(
-            small_frame(inbox.sparkSession, brands, "brand string"), allowMissingColumns=True
-        )
+        .unionByName(every_brand, allowMissingColumns=True)
         .groupBy("brand")
         .agg(*(F.count_distinct(value).alias(name) for name, value in measures.items()))
     )
@@ -89,10 +114,7 @@ def impersonation_by_brand(inbox: DataFrame, lists: WordLists) -> DataFrame:
 
 def phishing_rate_by_domain(mail: DataFrame, lists: WordLists) -> DataFrame:
     """Per registered domain, the labelled mails that link to it and its number of hosts."""
-    links = with_host_parts(explode_links(mail, "email_id", "label"), lists)
-    links = materialize(
-        links.where(F.col("domain").isNotNull()).select("domain", "host", "email_id", "label")
-    )
+    links = materialize(links_to_domains(mail, lists, "email_id", "label").drop("url_no"))
     mails = links.drop("host").distinct().groupBy("domain").agg(*class_counts())
     hosts = links.groupBy("domain").agg(F.count_distinct("host").alias("n_hosts"))
     parts = F.col("parts")
@@ -114,13 +136,10 @@ def phishing_rate_by_domain(mail: DataFrame, lists: WordLists) -> DataFrame:
 def frequent_domains(inbox: DataFrame, lists: WordLists) -> DataFrame:
     """The domains with at least one link in 200, and an estimate of the mailboxes each reaches.
 
-    Plain counters find those domains, of which there can be only 200. Just they get a sketch.
+    Plain counters find those domains, of which there can be only 200. Only they get a sketch.
     """
-    links = with_host_parts(explode_links(inbox, "message_id", "receiver"), lists)
-    links = links.where(F.col("domain").isNotNull()).select(
-        "message_id", "url_no", "domain", "receiver"
-    )
-    links = materialize(once_per_link(links).select("domain", "receiver"))
+    links = once_per_link(links_to_domains(inbox, lists, "message_id", "receiver"))
+    links = materialize(links.select("domain", "receiver"))
     counts = links.groupBy("domain").agg(F.count("*").alias("n_urls"))
     frequent = counts.where(F.col("n_urls") * FREQUENT_DOMAIN_ONE_IN >= links.count())
     return (

@@ -30,6 +30,12 @@ def with_host_parts(links: DataFrame, lists: WordLists) -> DataFrame:
     return split.withColumn("domain", urls.domain_of(F.col("parts")))
 
 
+def links_to_domains(mail: DataFrame, lists: WordLists, *keep: str) -> DataFrame:
+    """`url_no`, `host` and `domain` of the links that have a registered domain."""
+    links = with_host_parts(explode_links(mail, *keep), lists)
+    return links.where(F.col("domain").isNotNull()).select(*keep, "url_no", "host", "domain")
+
+
 def once_per_link(links: DataFrame) -> DataFrame:
     return once_per_message(links, "url_no")
 
@@ -99,37 +105,32 @@ def inspected_anchors(inbox: DataFrame, lists: WordLists) -> DataFrame:
     return once_per_message(inspected, "anchor_no")
 
 
-def hidden_hosts(inbox: DataFrame, lists: WordLists) -> DataFrame:
-    """Hosts that a message's anchors open but none of its visible links names, and their risks."""
-
+def _hosts_only_in_anchors(inbox: DataFrame) -> DataFrame:
     def web_host(href: Column) -> Column:
         return F.when(urls.is_web_address(href), let(urls.with_scheme(href), urls.host_of))
 
-    targets = F.transform(
-        find_anchors("content"), lambda anchor: let(anchor_href(anchor), web_host)
-    )
-    anchored = compute_once(inbox, targets=F.array_remove(F.array_compact(targets), ""))
-    visible = F.transform(
-        urls.find_urls("text"), lambda raw: let(urls.normalize_url(raw), urls.host_of)
-    )
+    targets = F.transform(F.transform(find_anchors("content"), anchor_href), web_host)
+    visible = F.transform(F.transform(urls.find_urls("text"), urls.normalize_url), urls.host_of)
     unseen = let(
         F.array_except("targets", visible),
         lambda hosts: F.filter("targets", lambda target: F.array_contains(hosts, target)),
     )
-    hidden = with_clean_text(anchored.where(F.size("targets") > 0)).select(
+    anchored = compute_once(inbox, targets=F.array_remove(F.array_compact(targets), ""))
+    return with_clean_text(anchored.where(F.size("targets") > 0)).select(
         "message_id", F.inline(occurrences(unseen)).alias("host", "n_anchors")
     )
-    parts = F.col("parts")
-    judged = with_host_parts(once_per_message(hidden, "host"), lists).select(
+
+
+def hidden_hosts(inbox: DataFrame, lists: WordLists) -> DataFrame:
+    """Hosts that a message's anchors open but none of its visible links names, and their risks."""
+    hidden = with_host_parts(once_per_message(_hosts_only_in_anchors(inbox), "host"), lists)
+    closest = closest_brand(F.array("parts.domain_label"), lists)
+    risky = F.col("is_ip") | F.col("risky_tld") | (F.col("typosquat_score") > 0)
+    return hidden.select(
         "message_id",
         "host",
         "n_anchors",
         urls.is_ip(F.col("host")).alias("is_ip"),
-        urls.has_risky_tld(parts, lists).alias("risky_tld"),
-        typosquat_score(
-            closest_brand(F.array(parts["domain_label"]), lists)
-        ).alias("typosquat_score"),
-    )
-    return judged.withColumn(
-        "risky", F.col("is_ip") | F.col("risky_tld") | (F.col("typosquat_score") > 0)
-    )
+        urls.has_risky_tld(F.col("parts"), lists).alias("risky_tld"),
+        typosquat_score(closest).alias("typosquat_score"),
+    ).withColumn("risky", risky)

@@ -149,7 +149,7 @@ def metrics_of_logits(holdout: DataFrame) -> DataFrame:
         "run_name",
         "email_id",
         "label",
-        F.when(F.col("label").isNotNull(), logit_margin()).alias("margin")
+        F.when(F.col("label").isNotNull(), logit_margin()).alias("margin"),
     )
     counts = (
         rows.dropDuplicates(["run_name", "email_id"])

@@ -48,28 +48,30 @@ def threshold_for_recall(scores: DataFrame, target_pct: int = RECALL_TARGET_PCT)
     )
 
 
-def bounded_area_under_roc(scores: DataFrame) -> DataFrame:
-    """Each run's AUC from a histogram of fixed size, with bounds that enclose the exact value.
+def _histogram(scores: DataFrame) -> DataFrame:
+    """Class counts per run in bins that `passed` and `between` put in order.
 
-    The cuts are quantiles of the phishing scores, and scores equal to a cut have a bin of their
-    own. Only pairs that share a bin between two cuts stay undecided, and such a bin holds about
-    a 500th of the phishing rows however the scores are distributed.
+    The cuts are quantiles of the run's phishing scores. Scores equal to a cut have a bin of their
+    own, so a bin between two cuts holds few phishing rows however the scores are distributed.
     """
     scores = materialize(scores.select("run_name", "label", "score"))
-    quantiles = constant([cut / _N_CUTS for cut in range(_N_CUTS + 1)], "array<double>")
-    phishing_scores = F.when(is_phishing(), F.col("score"))
-    cuts = materialize(
-        scores.groupBy("run_name").agg(
-            F.array_distinct(F.percentile_approx(phishing_scores, quantiles)).alias("cuts")
-        )
-    )
-    bins = (
+    shares = constant([cut / _N_CUTS for cut in range(_N_CUTS + 1)], "array<double>")
+    quantiles = F.percentile_approx(F.when(is_phishing(), F.col("score")), shares)
+    cuts = materialize(scores.groupBy("run_name").agg(F.array_distinct(quantiles).alias("cuts")))
+    return (
         scores.join(broadcast_if_small(cuts, cuts.count() * _N_CUTS), "run_name")
         .withColumn("passed", count_at_most(F.col("cuts"), F.col("score"), _N_CUTS + 1))
         .withColumn("between", ~F.get("cuts", F.col("passed") - 1).eqNullSafe(F.col("score")))
         .groupBy("run_name", "passed", "between")
         .agg(*class_counts())
     )
+
+
+def bounded_area_under_roc(scores: DataFrame) -> DataFrame:
+    """Each run's AUC from a histogram of fixed size, with bounds that enclose the exact value.
+
+    Only the pairs that share a bin between two cuts stay undecided, about one in 500.
+    """
     lower_bins = (
         Window.partitionBy("run_name")
         .orderBy("passed", "between")
@@ -80,7 +82,8 @@ def bounded_area_under_roc(scores: DataFrame) -> DataFrame:
     wins = F.sum(phish * (F.col("legit_below") + F.col("n_legit") / 2))
     doubt = F.sum(F.when(F.col("between"), phish * F.col("n_legit") / 2).otherwise(0))
     return (
-        bins.withColumn("legit_below", F.zeroifnull(F.sum("n_legit").over(lower_bins)))
+        _histogram(scores)
+        .withColumn("legit_below", F.zeroifnull(F.sum("n_legit").over(lower_bins)))
         .groupBy("run_name")
         .agg(
             F.sum("n_phish").alias("n_phish"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurescope.cluster import broadcast_if_small, materialize
-from lurescope.functions.expressions import or_unknown
+from lurescope.functions.expressions import or_unknown, sum_where
 from lurescope.functions.labels import class_counts, is_legitimate, is_phishing
 from lurescope.functions.text import clean_text, digest, has_text, preview
 from lurescope.functions.urls import has_url
@@ -39,10 +39,7 @@ def leaked_texts(holdout: DataFrame, corpus: DataFrame) -> DataFrame:
         held_out.groupBy("run_name")
         .agg(
             F.sum("n").alias("n_held_out"),
-            *(
-                F.sum(F.when(found, F.col("n")).otherwise(0)).alias(name)
-                for name, found in findings.items()
-            ),
+            *(sum_where(found, "n").alias(name) for name, found in findings.items()),
         )
         .withColumn("passed", (F.col("n_leaked") == 0) & (F.col("n_missing") == 0))
     )
@@ -80,20 +77,16 @@ def most_confident_errors(
 ) -> DataFrame:
     """Each run's surest false alarms and misses, with the opening of their texts."""
     score = F.col("score")
-    kind = F.when(is_legitimate() & (score >= threshold), "false_positive").when(
-        is_phishing() & (score < threshold), "false_negative"
-    )
-    errors = scores.withColumns(
-        {"kind": kind, "confidence": F.when(is_legitimate(), score).otherwise(-score)}
+    errors = (
+        scores.where((score >= threshold) != is_phishing())
+        .withColumn("kind", F.when(is_legitimate(), "false_positive").otherwise("false_negative"))
+        .withColumn("confidence", F.when(is_legitimate(), score).otherwise(-score))
     )
     order = [F.desc("confidence"), F.asc("email_id")]
-    worst = materialize(
-        top_per_group(errors.dropna(subset="kind"), ["run_name", "kind"], order, per_kind)
-    )
+    worst = materialize(top_per_group(errors, ["run_name", "kind"], order, per_kind))
     wanted = broadcast_if_small(worst.select("email_id"), worst.count())
-    previews = corpus.select("email_id", preview("text").alias("preview")).join(
-        wanted, "email_id", "left_semi"
-    )
+    openings = corpus.select("email_id", preview("text").alias("preview"))
+    previews = openings.join(wanted, "email_id", "left_semi")
     return worst.join(previews, "email_id", "left").select(
         "run_name", "kind", "rank", "email_id", "score", "preview"
     )
@@ -106,11 +99,10 @@ def agreement_of_runs(holdout: DataFrame, threshold: float = EVEN_THRESHOLD) ->
     those patterns, whose number depends on the runs and not on the amount of mail.
     """
     predicted = F.coalesce(F.col("score") >= threshold, logit_margin() > 0)
-    judged = holdout.withColumn(
-        "right", predicted.cast("int") == F.col("label")
-    ).dropna(subset="right")
     patterns = (
-        judged.groupBy("email_id")
+        holdout.withColumn("right", predicted.cast("int") == F.col("label"))
+        .dropna(subset="right")
+        .groupBy("email_id")
         .agg(F.sort_array(F.collect_set(F.struct("run_name", "right"))).alias("outcomes"))
         .groupBy("outcomes")
         .agg(F.count("*").alias("n"))
@@ -129,8 +121,5 @@ def agreement_of_runs(holdout: DataFrame, threshold: float = EVEN_THRESHOLD) ->
     runs = F.col("a.run_name").alias("run_a"), F.col("b.run_name").alias("run_b")
     return pairs.groupBy(*runs).agg(
         F.sum("n").alias("n_shared"),
-        *(
-            F.sum(F.when(holds, F.col("n")).otherwise(0)).alias(name)
-            for name, holds in cells.items()
-        ),
+        *(sum_where(holds, "n").alias(name) for name, holds in cells.items()),
     )

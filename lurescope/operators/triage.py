@@ -21,7 +21,7 @@ def verdicts_by_day(predictions: DataFrame) -> DataFrame:
         badge_of(F.col("verdict")).alias("badge"),
         "n_messages",
         share.alias("share"),
-        "mean_risk"
+        "mean_risk",
     )
 
 

@@ -44,6 +44,7 @@ def watched_labels(spark: SparkSession, lists: WordLists) -> DataFrame:
     """The distinct lookalike labels of each brand slug, with `n_swaps` and `placement`."""
     names = [{"name": name} for name in lists.distinct("target_name")]
     slugs = small_frame(spark, names, "name string").select(brand_slug(F.col("name")).alias("slug"))
+    affixes = constant(_AFFIXES, "array<struct<placement:string,prefix:string,postfix:string>>")
     spellings = F.array("slug")
     for _ in range(MAX_SWAPS):
         spellings = F.array_distinct(F.flatten(F.transform(spellings, _after_one_swap)))
@@ -54,12 +55,7 @@ def watched_labels(spark: SparkSession, lists: WordLists) -> DataFrame:
     return (
         slugs.where(F.col("slug") != "")
         .select("slug", F.explode(spellings).alias("spelling"))
-        .select(
-            "*",
-            F.inline(
-                constant(_AFFIXES, "array<struct<placement:string,prefix:string,postfix:string>>")
-            ),
-        )
+        .select("*", F.inline(affixes))
         .groupBy(F.concat("prefix", "spelling", "postfix").alias("domain_label"), "slug")
         .agg(
             F.min(digits("spelling") - digits("slug")).alias("n_swaps"),

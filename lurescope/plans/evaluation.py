@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.cluster import materialize, scratch_folder
-from lurescope.models.calibration import fit_sigmoids, with_isotonic_calibration
+from lurescope.models.isotonic import with_isotonic_calibration
+from lurescope.models.sigmoid import fit_sigmoids
 from lurescope.operators import metrics, ranking, run_audits
 from lurescope.sources import store
 from lurescope.sources.tables import read_mail, read_table, read_word_lists
@@ -18,7 +19,7 @@ def binary_metrics(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    threshold: float = metrics.SCREENING_THRESHOLD
+    threshold: float = metrics.SCREENING_THRESHOLD,
 ) -> DataFrame:
     """Give each run its confusion matrix and rates, and file them as one JSON report per run."""
     results = materialize(

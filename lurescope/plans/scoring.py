@@ -100,7 +100,7 @@ def gate_failures(spark: SparkSession, data_dir: str, model_dir: str | None = No
         "max_risk",
         "verdict",
         "reasons",
-        "preview"
+        "preview",
     )
 
 
@@ -204,7 +204,7 @@ def load_verdicts(
     cascade: Cascade,
     load_no: int,
     first: date | None,
-    last: date
+    last: date,
 ) -> None:
     """Score the mail received on the UTC days from `first` to `last` and upsert its verdicts."""
     due = inbox.where(F.col("received_at") < _start_of(last + timedelta(days=1)))
@@ -215,7 +215,7 @@ def load_verdicts(
         utc_day("received_at").alias("day"),
         F.lit(load_no).alias("load_no"),
         "verdict",
-        "risk_score"
+        "risk_score",
     )
     table.upsert(verdicts)
 

@@ -59,7 +59,7 @@ def _meta_model(folds: list[dict], folder: str) -> MetaModel:
                 fold["meta_means"],
                 fold["meta_scales"],
                 fold["meta_weights"],
-                fold["meta_intercept"]
+                fold["meta_intercept"],
             ),
             xs=[knot["x"] for knot in fold["meta_knots"]],
             ys=[knot["y"] for knot in fold["meta_knots"]],

@@ -31,6 +31,7 @@ JSON_ENDINGS = (".json",)
 TEXT_COLUMNS = ("text", "body", "email", "content", "message", "email text", "email_text")
 LABEL_COLUMNS = ("label", "labels", "class", "type", "email type", "target", "is_phishing")
 
+_DAMAGE = (ValueError, OSError, OverflowError, RecursionError, csv.Error, pa.ArrowException)
 _RECORDS_PER_BATCH = 5_000
 _PARSED = pa.schema(
     {
@@ -51,9 +52,10 @@ _Table = tuple[list[str], list[dict]]
 def _read_csv(content: bytes) -> _Table:
     csv.field_size_limit(sys.maxsize)
     lines = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True)
-    header, *rows = list(filter(None, lines)) or [None]
-    if header is None:
+    rows = [row for row in lines if row]
+    if not rows:
         raise ValueError("the file is empty")
+    header = rows.pop(0)
     if any(len(row) > len(header) for row in rows):
         raise ValueError("a record has more fields than the header")
     # Of two columns with one name the first counts, so it is assigned last.
@@ -113,14 +115,7 @@ def _parse(file_id: int, file_name: str, content: bytes | None) -> Iterator[dict
         return
     try:
         columns, records = reader(content)
-    except (
-        ValueError,
-        OSError,
-        OverflowError,
-        RecursionError,
-        csv.Error,
-        pa.ArrowException,
-    ) as error:
+    except _DAMAGE as error:
         yield file | {"status": "unreadable", "problem": _spell(error)}
         return
     chosen = {
@@ -160,14 +155,12 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 
 def _with_text_and_label(parsed: DataFrame) -> DataFrame:
-    raw = {
-        f"raw_{name}": F.try_element_at("fields", f"{name}_column") for name in ("text", "label")
-    }
-    return compute_once(
-        parsed.withColumns(raw).drop("fields"),
-        text=clean_text("raw_text"),
-        label=map_label("raw_label")
+    raw = (
+        parsed.withColumn("text", F.try_element_at("fields", "text_column"))
+        .withColumn("label", F.try_element_at("fields", "label_column"))
+        .drop("fields")
     )
+    return compute_once(raw, text=clean_text("text"), label=map_label("label"))
 
 
 def _is_usable() -> Column:

@@ -66,11 +66,16 @@ def read_json(spark: SparkSession, path: str):
         stream.close()
 
 
+def _newest_first(spark: SparkSession, root: str) -> Iterator[str]:
+    """All versions, finished or not. Hadoop sorts the listing, and only its end is fetched."""
+    files, location = _locate(spark, f"{root}/{_VERSION_GLOB}")
+    return (status.getPath().toString() for status in reversed(files.globStatus(location) or ()))
+
+
 @contextmanager
 def new_version(spark: SparkSession, root: str, **note: object) -> Iterator[str]:
     """Yield a fresh folder under `root` and, if the block ends well, note it as complete."""
-    started = matching_paths(spark, f"{root}/{_VERSION_GLOB}")
-    number = int(started[-1][-_VERSION_DIGITS:]) + 1 if started else 1
+    number = int(next(_newest_first(spark, root), "0")[-_VERSION_DIGITS:]) + 1
     folder = f"{root}/v{number:0{_VERSION_DIGITS}d}"
     yield folder
     write_json(spark, f"{folder}/_note.json", note)
@@ -84,8 +89,9 @@ def complete_versions(spark: SparkSession, root: str) -> list[str]:
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    versions = complete_versions(spark, root)
-    return versions[-1] if versions else None
+    """The newest finished folder under `root`, if any."""
+    finished = (path for path in _newest_first(spark, root) if exists(spark, f"{path}/{_MARKER}"))
+    return next(finished, None)
 
 
 def current_version(spark: SparkSession, root: str) -> str:

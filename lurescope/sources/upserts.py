@@ -26,10 +26,17 @@ class _KeyedTable:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        unchanged = older.join(newer, list(self.keys), "left_anti")
+        return unchanged.unionByName(newer).select(older.columns)
+
 
 @dataclass(frozen=True)
 class DailyTable(_KeyedTable):
-    """A table stored by its column `day`. An upsert writes its own days anew and no others."""
+    """A table stored by its column `day`. An upsert writes its own days anew and no others.
+
+    A key must always come with the same day.
+    """
 
     def _day_folders(self) -> dict[str, str]:
         """For each day, its folder in the newest complete version that holds it."""
@@ -48,7 +55,7 @@ class DailyTable(_KeyedTable):
         rows = materialize(rows)
         days = collect_bounded(rows.select("day").distinct(), MAX_DAYS_PER_LOAD, "days in one load")
         stored = self.read({day.isoformat() for day in days["day"].to_pylist()})
-        merged = stored.join(rows, list(self.keys), "left_anti").unionByName(rows)
+        merged = self._overlay(stored, rows)
         with store.new_version(self.spark, self.root) as folder:
             # Rebalancing gives each day few files, yet splits a day too large for one task.
             by_day = merged.withColumn("date", F.col("day")).hint("rebalance", "date")
@@ -74,20 +81,13 @@ class ChangeLogTable(_KeyedTable):
         note = self.note()
         return [*note["builds_on"], note["version"]] if note else []
 
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return (
-            older.join(newer, list(self.keys), "left_anti").unionByName(newer).select(older.columns)
-        )
-
     def read(self) -> DataFrame:
         folders = [f"{self.root}/{version}" for version in self._live_versions()]
         if len(folders) < 2:
             return self._scan(folders)
         changes = self._scan(folders[1:]).withColumn("_file", F.col("_metadata.file_path"))
-        newest = top_per_group(
-            changes, self.keys, [F.desc("_file")], 1, "_rank"
-        ).drop("_file", "_rank")
-        return self._overlay(self._scan(folders[:1]), newest)
+        newest = top_per_group(changes, self.keys, [F.desc("_file")], 1, "_rank")
+        return self._overlay(self._scan(folders[:1]), newest.drop("_file", "_rank"))
 
     def upsert(self, rows: DataFrame, **note: object) -> None:
         """Insert or replace rows, which must be distinct in the keys."""

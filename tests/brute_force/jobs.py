@@ -127,7 +127,7 @@ class _Corpus:
                 text=text,
                 label=label,
                 truncated=len(joined) > 20_000,
-                status=status
+                status=status,
             )
 
     def kept(self):

@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from lurescope.models.calibration import fit_sigmoids, with_isotonic_calibration
+from lurescope.models.isotonic import with_isotonic_calibration
+from lurescope.models.sigmoid import fit_sigmoids
 from lurescope.plans.evaluation import fit_sigmoid_calibration
 from tests.brute_force import fits
 from tests.brute_force.jobs import by_class, expected_for

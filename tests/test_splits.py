@@ -104,7 +104,7 @@ def test_a_stored_split_is_reused_until_the_corpus_changes(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("sizes", "size", "drawn"),
-    [((9000, 3000), 2000, [1000, 1000]), ((90, 11), 2000, [50, 11]), ((1, 0), 4, [0, 0])]
+    [((9000, 3000), 2000, [1000, 1000]), ((90, 11), 2000, [50, 11]), ((1, 0), 4, [0, 0])],
 )
 def test_a_sample_takes_half_from_each_class_or_what_it_has(spark, sizes, size, drawn):
     rows = labelled(spark, *sizes)

@@ -13,7 +13,7 @@ from tests.odd_tables import odd_tables
 
 @pytest.mark.parametrize(
     "job",
-    [streams.stream_score_inbox, streams.stream_hourly_verdicts, streams.stream_lookalike_alerts]
+    [streams.stream_score_inbox, streams.stream_hourly_verdicts, streams.stream_lookalike_alerts],
 )
 def test_a_restarted_stream_takes_up_new_and_redelivered_mail(spark, odd_dir, tmp_path, job):
     tables = odd_tables()

@@ -2,7 +2,9 @@
 
 import io
 import random
+import re
 
+from lurescope.functions.cues import markup_share
 from lurescope.functions.labels import map_label
 from lurescope.functions.terms import term_counts
 from lurescope.functions.text import clean_text, decode_message, has_text, strip_headers
@@ -39,14 +41,27 @@ def test_entities_are_decoded_once_and_only_in_html(spark):
     check(spark, clean_text, cases)
 
 
-def test_clean_text_matches_a_scanner_on_tag_soup(spark):
+def tag_soup():
     pieces = (
         "< > <a <p> </a> <!-- --> <script> </script> <STYLE x> </style > = \" ' & ; &amp; &#65; "
         "&nbsp; &lt; # x / ! ? é 🙂"
     ).split() + [" ", "\n", "\u2003"]
     dice = random.Random(1)
-    soup = ["".join(dice.choices(pieces, k=dice.randrange(14))) for _ in range(20_000)]
-    assert evaluate(spark, clean_text, soup) == list(map(mail.clean, soup))
+    return ["".join(dice.choices(pieces, k=dice.randrange(14))) for _ in range(20_000)]
+
+
+def test_clean_text_matches_a_scanner_on_tag_soup(spark):
+    assert evaluate(spark, clean_text, tag_soup()) == list(map(mail.clean, tag_soup()))
+
+
+def test_markup_share_counts_bracketed_spans_and_rounds_halves_to_even(spark):
+    halves = ["<b>".ljust(6000), "<b>".ljust(2000), "<abc>".ljust(2000), "<b>".ljust(48)]
+    assert evaluate(spark, markup_share, halves) == [0.0, 0.002, 0.002, 0.062]
+    texts = tag_soup()
+    expected = [
+        mail.rounded(len("".join(re.findall("<[^>]+>", text))), len(text)) for text in texts
+    ]
+    assert evaluate(spark, markup_share, texts) == expected
 
 
 def test_clean_text_takes_a_million_characters_whole(spark):

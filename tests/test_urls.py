@@ -1,6 +1,7 @@
 """Links and anchors. All addresses are made up for the tests."""
 
 import random
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from lurescope.functions import urls
 from lurescope.functions.similarity import closest_brand
+from lurescope.operators.domains import near_brands
 from lurescope.operators.links import inspected_anchors, linked_hosts, parsed_links
 from lurescope.word_lists import WordLists
 from tests.brute_force.jobs import Expected
+from tests.brute_force.mail import edit_distance
 from tests.helpers import assert_same_rows, evaluate, frame
 
 URL_PIECES = "http:// www. HTTPS:// [ ] [::1] @ : :80 / ? # ; . .. 1 255 256 007 a B é co xa qm , )"
@@ -63,6 +66,21 @@ def test_random_anchors_are_read_as_by_an_html_parser(spark, lists, brute_force)
     assert_same_rows(inspected_anchors(inbox, lists), brute_force(rows).anchor_mismatches())
 
 
+def test_the_segment_join_misses_no_close_brand(spark):
+    dice = random.Random(5)
+    names = sorted({"".join(dice.choices("ab🙂", k=dice.randrange(1, 16))) for _ in range(900)})
+    brands, labels = names[::20], set(names) - set(names[::20])
+    expected = [
+        (label, brand, distance)
+        for label, brand in product(labels, brands)
+        if 100 * (distance := edit_distance(label, brand)) <= 28 * max(len(label), len(brand))
+    ]
+    found = near_brands(
+        frame(spark, zip(labels), "domain_label string"), WordLists({"brand": brands})
+    )
+    assert_same_rows(found.drop("similarity"), expected)
+
+
 def test_pieces_of_a_link(spark):
     def pieces(url):
         return F.array(urls.host_of(url), urls.path_of(url), urls.query_of(url))
