@@ -4,6 +4,8 @@ Spark's `parse_url` is not used: it rejects underscores and non-ASCII letters in
 is just how lookalike domains are spelled.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,14 +49,19 @@ def with_scheme(address: ColumnOrName) -> Column:
     return F.regexp_replace(address, rf"\A(?!{_SCHEME})", "http://")
 
 
+def _without_trailing(text: ColumnOrName, letters: str) -> Column:
+    any_of = f"[{re.escape(letters)}]"
+    return F.regexp_replace(text, rf"{any_of}(?<!{any_of}.){any_of}*+\z", "")
+
+
 def normalize_url(raw_url: ColumnOrName) -> Column:
     """The form in which a found link is analysed."""
-    return with_scheme(F.rtrim(raw_url, F.lit(TRAILING_PUNCTUATION)))
+    return with_scheme(_without_trailing(raw_url, TRAILING_PUNCTUATION))
 
 
 def host_of(url: Column) -> Column:
     """The lower-cased host without user and port; null if stray brackets make it malformed."""
-    host = F.trim(F.regexp_extract(url, _AUTHORITY, 1), F.lit("[]"))
+    host = F.btrim(F.regexp_extract(url, _AUTHORITY, 1), F.lit("[]"))
     return F.when(url.rlike(_AUTHORITY), F.lower(host))
 
 
@@ -109,7 +116,7 @@ def split_host(host: Column, lists: WordLists) -> Column:
         return parts(_before(owned, label), label, suffix)
 
     named = let(
-        F.rtrim(or_empty(host), F.lit(".")),
+        _without_trailing(or_empty(host), "."),
         lambda name: let(_public_suffix(name, lists), lambda suffix: around(name, suffix)),
     )
     return F.when(is_ip(host), parts(F.lit(""), host, F.lit(""))).otherwise(named)

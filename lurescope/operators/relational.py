@@ -1,11 +1,13 @@
 """Relational patterns that stay spread out when one key holds a large part of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lurescope.cluster import materialize
+from lurescope.cluster import broadcast_if_small, materialize
 from lurescope.functions.expressions import ColumnOrName
 
 SALTS = 1024
@@ -18,12 +20,24 @@ def salt_of(*columns: ColumnOrName, salts: int = SALTS) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(salts))
 
 
+def _distinct_per_batch(rows: DataFrame, keys: list[str]) -> DataFrame:
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_rows, rows.schema)
+
+
 def once_per_message(rows: DataFrame, *within: str) -> DataFrame:
     """Drop the rows that repeated deliveries produced.
 
-    Copies give equal results, so this runs on the results and no mail text is shuffled.
+    Copies give equal results, so this runs on the results and no mail text is shuffled. Spark
+    thins copies out ahead of the shuffle only in batch jobs, so a stream gets a step for that.
     """
-    return rows.dropDuplicates(["message_id", *within])
+    keys = ["message_id", *within]
+    return (_distinct_per_batch(rows, keys) if rows.isStreaming else rows).dropDuplicates(keys)
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -65,21 +79,32 @@ def running_totals(
     the ranges before it, so no task sees a whole group.
     """
     ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged)
-    keys = [*group, "_range"]
-    earlier = (
-        Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = F.struct(*(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in amounts))
-    whole = [F.sum(name).over(Window.partitionBy(*group)).alias(f"all_{name}") for name in amounts]
-    offsets = (
+    ranged, keys = materialize(ranged), [*group, "_range"]
+    n_ranges = ranged.rdd.getNumPartitions()
+
+    def sums(values: Mapping[str, ColumnOrName], window: WindowSpec) -> Column:
+        return F.struct(*(F.sum(value).over(window).alias(name) for name, value in values.items()))
+
+    totals = {name: name for name in amounts}
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first and the last group of a range can reach beyond it.
+    carried = (
         ranged.groupBy(*keys)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(*keys, carried.alias("_carried"), *whole)
+        .withColumns({"_earlier": sums(totals, earlier), "_whole": sums(totals, whole)})
+        .withColumn("_spans", F.count("*").over(whole) > 1)
+        .where("_spans")
+        .select(*keys, "_earlier", "_whole")
+    )
+
+    own = Window.partitionBy(*keys)
+    so_far = own.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Hashing would put several ranges in one task and leave others idle.
+    placed = ranged.repartitionById(n_ranges + 1, "_range")
+    summed = placed.withColumns({"_so_far": sums(amounts, so_far), "_own": sums(amounts, own)})
+    return summed.join(broadcast_if_small(carried, 2 * n_ranges), keys, "left").select(
+        *rows.columns,
+        *((F.col("_so_far")[n] + F.zeroifnull(f"_earlier.{n}")).alias(n) for n in amounts),
+        *(F.coalesce(f"_whole.{n}", f"_own.{n}").alias(f"all_{n}") for n in amounts),
     )
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        name: F.col("_carried")[name] + F.sum(amount).over(so_far)
-        for name, amount in amounts.items()
-    }
-    return ranged.join(offsets, keys).withColumns(totals).drop("_range", "_carried")

@@ -38,14 +38,15 @@ def pooled_frequencies(frequencies: DataFrame) -> DataFrame:
 
 
 def _frequency_floor(candidates: DataFrame, size: int) -> int:
-    """The highest power of two that the `total_tf` of at least `size` terms reaches, or else 0."""
+    """A `total_tf` that `size` terms reach but few more, from a histogram with steps of 5%."""
+    histogram = candidates.groupBy(F.floor(F.log(1.05, "total_tf"))).agg(
+        F.min("total_tf"), F.count("*")
+    )
     reaching = 0
-    for bits, n_terms in sorted(
-        candidates.groupBy(F.length(F.bin("total_tf"))).count().collect(), reverse=True
-    ):
+    for _, least, n_terms in sorted(histogram.collect(), reverse=True):
         reaching += n_terms
         if reaching >= size:
-            return 1 << (bits - 1)
+            return least
     return 0
 
 
@@ -69,8 +70,9 @@ def select_vocabulary(frequencies: DataFrame, n_mails: int, size: int = MAX_TERM
 
 
 def learn_vocabulary(frequencies: DataFrame, n_mails: int, lists: WordLists) -> Vocabulary:
-    chosen = collect_bounded(select_vocabulary(frequencies, n_mails), MAX_TERMS, "terms")
-    return Vocabulary.from_table(chosen.sort_by("rank"), lists.stop_words)
+    chosen = select_vocabulary(frequencies, n_mails).select("term", "idf")
+    terms = collect_bounded(chosen, MAX_TERMS, "terms").sort_by("term")
+    return Vocabulary.from_table(terms, lists.stop_words)
 
 
 def tfidf_table(rows: DataFrame, vocabulary: Vocabulary, *keep: str) -> DataFrame:

@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.cluster import collect_bounded, in_parallel, materialize
-from lurescope.errors import MissingInput
 from lurescope.operators.corpus import SUPPLEMENT_QUOTAS, usable_supplements, within_quota
 from lurescope.operators.notices import make_notices
 from lurescope.operators.splits import SEED
-from lurescope.sources.tables import read_table, read_word_lists
+from lurescope.sources.tables import find_table, read_table, read_word_lists
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +71,7 @@ class Supplements(NamedTuple):
 def _attempt[T](read: Callable[[Column], T], which: Column) -> T | None:
     try:
         return read(which)
-    except (MissingInput, PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError) as error:
         log.warning("Reading supplements failed: %s", error)
         return None
 
@@ -90,6 +89,9 @@ def read_supplements(
         names = read_table(spark, data_dir, "extra_emails").where(which).select("branch").distinct()
         return sorted(collect_bounded(names, MAX_BRANCHES, "branches")["branch"].to_pylist())
 
+    if not find_table(spark, data_dir, "extra_emails"):
+        log.info("There are no supplements in %s.", data_dir)
+        return Supplements([], [])
     wanted = ~F.col("branch").isin(list(switched_off))
     if (everything := _attempt(rows, wanted)) is not None:
         return Supplements([everything], [])

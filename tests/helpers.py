@@ -6,11 +6,13 @@ import math
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lurescope.plans.sql import statement
 from lurescope.sources.tables import SCHEMAS, table_path
 
 
@@ -76,6 +78,14 @@ def assert_same_rows(result, expected):
     assert len(actual) == len(wanted)
 
 
+def run_statement(name, data_dir):
+    """The rows of a job's SQL statement in DuckDB."""
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.read_parquet(table_path(data_dir, table)).create_view(table)
+        return database.sql(statement(name)).fetchall()
+
+
 def json_lines(folder):
     """The records of all JSON files that Spark wrote below a folder."""
     parts = Path(folder).rglob("part-*.json")

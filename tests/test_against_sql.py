@@ -1,12 +1,9 @@
 """Jobs whose result a plain SQL statement can state."""
 
-import duckdb
 import pytest
 
 from lurescope.plans import corpora, evaluation, ingest, quality, splitting, supplements, wording
-from lurescope.plans.sql import statement
-from lurescope.sources.tables import SCHEMAS, table_path
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, run_statement
 
 JOBS = [
     ingest.map_labels,
@@ -36,13 +33,6 @@ JOBS = [
 ]
 
 
-def run_statement(name, data_dir):
-    with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.read_parquet(table_path(data_dir, table)).create_view(table)
-        return database.sql(statement(name)).fetchall()
-
-
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_its_statement(spark, data_dir, job):
     expected = run_statement(job.__name__, data_dir)

@@ -11,7 +11,7 @@ from lurescope.errors import JobError, UnusableData
 from lurescope.operators.relational import running_totals, top_per_group
 from lurescope.plans import evaluation, ingest, links, quality, scoring, wording
 from lurescope.sources import tables
-from tests.helpers import assert_same_rows, physical_plan, settings
+from tests.helpers import assert_same_rows, physical_plan, run_statement, settings
 
 
 @pytest.fixture
@@ -90,6 +90,14 @@ def test_a_hot_group_is_thinned_before_it_is_ranked(spark, k, thinned_by):
     )
 
 
+@pytest.mark.parametrize("size", [1, 7, 40])
+def test_a_small_vocabulary_is_the_head_of_the_whole_one(spark, odd_dir, size):
+    whole = run_statement("build_vocabulary", odd_dir)
+    assert_same_rows(
+        wording.build_vocabulary(spark, odd_dir, size), [row for row in whole if row[1] <= size]
+    )
+
+
 def test_sizes_are_checked_before_collecting_or_broadcasting(spark):
     rows = spark.range(5)
     assert len(cluster.collect_bounded(rows, 5, "numbers")) == 5
