@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lurescope.cluster import build_session, scratch_folder, small_frame
 from lurescope.errors import JobError
 from lurescope.operators.cascade import score_mail
+from lurescope.operators.corpus import ReadingRules
 from lurescope.plans import scoring, supplements
 from lurescope.plans.catalog import JOBS
 from lurescope.plans.retraining import STAGES, Retraining
@@ -39,6 +40,10 @@ OPTIONS = {
     "bank_share": {"type": float, "help": "chance that an English notice is a bank's"},
     "quotas": {"type": json.loads, "help": "JSON object of branch and quota"},
     "switched_off": {"nargs": "*", "metavar": "BRANCH", "help": "supplement branches to leave out"},
+    "rules": {
+        "type": lambda text: ReadingRules(**json.loads(text)),
+        "help": "JSON object with any of max_length, without_headers and own_labels",
+    },
     "stages": {"nargs": "+", "choices": STAGES},
     "paths": {"nargs": "+", "help": "CSV files or folders, the most trusted first"},
     "folder": {"help": "folder of files"},
@@ -51,6 +56,12 @@ def init_word_lists(spark: SparkSession, data_dir: str) -> None:
     create_table(starter_word_lists(spark), data_dir, "word_lists")
 
 
+def init_supplements(spark: SparkSession, data_dir: str) -> None:
+    """Create the extra_emails table from the notice templates."""
+    notices = supplements.fill_notice_templates(spark, data_dir)
+    create_table(supplements.as_extra_emails(notices), data_dir, "extra_emails")
+
+
 def import_collections(spark: SparkSession, data_dir: str, paths: Sequence[str]) -> None:
     """Create the raw_emails table from labelled CSV collections."""
     create_table(read_collections(spark, paths), data_dir, "raw_emails")
@@ -89,6 +100,7 @@ def release_gate(
 
 COMMANDS = (
     init_word_lists,
+    init_supplements,
     import_collections,
     import_folder,
     run_stages,

@@ -29,10 +29,11 @@ def find_cues(content: ColumnOrName, lists: WordLists) -> Column:
 
     @batch_function("array<string>")
     def cues_in(texts: pa.Array) -> pa.Array:
-        found = [sorted({hit for _, hit in automaton.iter(text)}) for text in texts.to_pylist()]
+        lowered = map(str.lower, texts.to_pylist())
+        found = [sorted({phrase for _, phrase in automaton.iter(text)}) for text in lowered]
         return pa.array(found, pa.list_(pa.string()))
 
-    return cues_in(F.lower(or_empty(content)))
+    return cues_in(or_empty(content))
 
 
 def hits_in_list(cues: Column, entries: Column) -> Column:

@@ -12,9 +12,11 @@ from lurescope.functions.expressions import ColumnOrName, constant, let
 
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
 _TAG_END = rf"""(?:[^>=]++|=\s*+(?:{_QUOTED}|(?!["'])))*+>"""
-_COMMENT = r"!--.*?-->"
-_SCRIPT = rf"script(?=[\s/>]){_TAG_END}.*?</script\s*+>"
-_STYLE = rf"style(?=[\s/>]){_TAG_END}.*?</style\s*+>"
+_COMMENT = r"!--(?:[^-]++|-(?!->))*+-->"
+_SCRIPT, _STYLE = (
+    rf"{name}(?=[\s/>]){_TAG_END}(?:[^<]++|<(?!/{name}\s*+>))*+</{name}\s*+>"
+    for name in ("script", "style")
+)
 # Once no '>' is left, the rest is captured in one step instead of being searched from every '<'.
 # The test comes before the capture, because Java keeps what a failed branch has looked behind at.
 _UNCLOSED_REST = r"(?=[a-z/!?][^>]*+\z)(?<=(<))(.*+)"
@@ -53,7 +55,7 @@ def _entity_text(name: Column) -> Column:
     hexadecimal = F.conv(F.regexp_extract(name, r"^#[xX]0*(\w{1,6})$", 1), 16, 10)
     code = F.coalesce(hexadecimal, decimal).try_cast("int")
     named = F.try_element_at(constant(_NAMED_ENTITIES, "map<string,string>"), name)
-    return F.when(name.startswith("#"), let(code, _character)).otherwise(named)
+    return F.when(name.startswith("#"), let(code, _character)).when(name != "", named)
 
 
 def decode_entities(text: ColumnOrName) -> Column:

@@ -1,7 +1,8 @@
 """The final stage: it weighs the text score, the URL score and the context of a mail."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,7 @@ META_INPUTS = ("stage1_score", "url_score", *CONTEXT_INPUTS)
 LOSS_WEIGHT = 1.0
 MAX_CURVE_STEPS = 200_000
 
-_REGRESSION = (
-    "struct<means:array<double>,scales:array<double>,weights:array<double>,intercept:double>"
-)
+_LINE_FIELDS = "slopes:array<double>,offset:double"
 
 
 def meta_inputs(stage1_score: Column, url_score: Column, context: Column) -> Column:
@@ -38,6 +37,11 @@ class Regression:
     weights: Sequence[float]
     intercept: float
 
+    def line(self) -> dict:
+        """The same margin as `slopes` and an `offset` on the inputs as they come."""
+        slopes = [weight / scale for weight, scale in zip(self.weights, self.scales)]
+        return {"slopes": slopes, "offset": self.intercept - math.sumprod(slopes, self.means)}
+
 
 @dataclass(frozen=True)
 class Member:
@@ -48,15 +52,9 @@ class Member:
     ys: Sequence[float]
 
 
-def _margin(regression: Column, inputs: Column) -> Column:
-    def contribution(value: Column, at: Column) -> Column:
-        weight, mean, scale = (
-            F.get(regression[name], at) for name in ("weights", "means", "scales")
-        )
-        return weight * (value - mean) / scale
-
-    parts = F.transform(inputs, contribution)
-    return regression["intercept"] + F.aggregate(parts, F.lit(0.0), lambda total, x: total + x)
+def _margin(line: Column, inputs: Column) -> Column:
+    parts = F.zip_with(line["slopes"], inputs, lambda slope, value: slope * value)
+    return F.aggregate(parts, line["offset"], lambda total, part: total + part)
 
 
 def _interpolate(x: Column, xs: Column, ys: Column, max_knots: int) -> Column:
@@ -77,16 +75,15 @@ class MetaModel:
     def probability(self, inputs: Column) -> Column:
         """The mean calibrated probability of the members for an array of `meta_inputs`."""
         members = constant(
-            [asdict(member) for member in self.members],
-            f"array<struct<regression:{_REGRESSION},xs:array<double>,ys:array<double>>>",
+            [{**own.regression.line(), "xs": own.xs, "ys": own.ys} for own in self.members],
+            f"array<struct<{_LINE_FIELDS},xs:array<double>,ys:array<double>>>",
         )
         max_knots = max(len(member.xs) for member in self.members)
 
         def add_vote(total: Column, member: Column) -> Column:
-            margin = _margin(member["regression"], inputs)
-            return total + let(
-                margin, lambda x: _interpolate(x, member["xs"], member["ys"], max_knots)
-            )
+            xs, ys = member["xs"], member["ys"]
+            vote = let(_margin(member, inputs), lambda x: _interpolate(x, xs, ys, max_knots))
+            return total + vote
 
         return F.aggregate(members, F.lit(0.0), add_vote) / len(self.members)
 
@@ -95,14 +92,13 @@ def fit_regression(rows: DataFrame, sizes: ClassSizes) -> Regression:
     """Standardise the array `inputs` and fit a class-balanced regression of `label` on it."""
     require_both_classes(sizes, "the final model")
 
-    def spread_of(value: Column) -> Column:
-        varies = F.min(value) < F.max(value)
-        return F.when(varies, F.array(F.avg(value), F.stddev_pop(value))).otherwise(
-            F.array(F.min(value), F.lit(1.0))
-        )
+    def mean_and_scale(value: Column) -> Column:
+        measured = F.array(F.avg(value), F.stddev_pop(value))
+        fixed = F.array(F.min(value), F.lit(1.0))
+        return F.when(F.min(value) < F.max(value), measured).otherwise(fixed)
 
     values = [F.get("inputs", at) for at in range(len(META_INPUTS))]
-    means, scales = zip(*rows.agg(*map(spread_of, values)).first())
+    means, scales = zip(*rows.agg(*map(mean_and_scale, values)).first())
     standardised = [(value - mean) / scale for value, mean, scale in zip(values, means, scales)]
     examples = rows.select("label", array_to_vector(F.array(*standardised)).alias("features"))
     fit = fit_logistic(examples, sizes, LOSS_WEIGHT)
@@ -125,7 +121,8 @@ def fit_meta_model(
     plain, *regressions = in_parallel(
         rows.sparkSession, lambda task: fit_regression(*task), [(rows, sizes), *tasks]
     )
-    own = F.get(constant([asdict(fit) for fit in regressions], f"array<{_REGRESSION}>"), "fold")
+    lines = constant([fit.line() for fit in regressions], f"array<struct<{_LINE_FIELDS}>>")
+    own = F.get(lines, "fold")
     unseen = rows.select("fold", "label", _margin(own, F.col("inputs")).alias("margin"))
     steps = fit_isotonic_curves(unseen, "fold").select("fold", F.inline("steps"))
     steps = collect_bounded(steps, MAX_CURVE_STEPS, "calibration steps").to_pylist()

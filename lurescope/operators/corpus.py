@@ -5,6 +5,7 @@ third of the table costs no more than any other.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +23,6 @@ from lurescope.functions.labels import (
 from lurescope.functions.text import clean_text, digest, has_text, strip_headers
 from lurescope.operators.relational import compute_once, salt_of, top_per_group
 
-# Raw mail is cut here before cleaning, so that a few huge bodies do not dominate training.
-MAX_RAW_LENGTH = 20_000
 # How many mails each supplement branch may add.
 SUPPLEMENT_QUOTAS = {
     "legit_notices": 2800,
@@ -41,27 +40,43 @@ def label_spellings(raw: DataFrame) -> DataFrame:
     return counts.select("source", "raw_label", map_label("raw_label").alias("label"), "n_rows")
 
 
-def normalize(
-    raw: DataFrame, max_length: int | None = MAX_RAW_LENGTH, without_headers: bool = False
-) -> DataFrame:
+@dataclass(frozen=True)
+class ReadingRules:
+    """How raw rows are read.
+
+    `max_length` cuts a mail before it is cleaned, so that a few huge bodies do not dominate
+    training; None keeps it whole. `own_labels` maps exact spellings per collection, for one that
+    codes its classes in a way of its own: {"helpdesk": {"1": 0, "2": 1}}.
+    """
+
+    max_length: int | None = 20_000
+    without_headers: bool = False
+    own_labels: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+
+
+DEFAULT_RULES = ReadingRules()
+
+
+def _label(rules: ReadingRules) -> Column:
+    by_source = constant(rules.own_labels, "map<string,map<string,int>>")
+    own = F.try_element_at(F.try_element_at(by_source, "source"), "label")
+    return F.coalesce(own, map_label("label"))
+
+
+def normalize(raw: DataFrame, rules: ReadingRules = DEFAULT_RULES) -> DataFrame:
     """Give each raw row its cleaned text, its label and a `status` that says if it is kept."""
-    body = strip_headers("body") if without_headers else "body"
-    joined = F.concat_ws(" ", or_empty("subject"), or_empty(body))
+    body = strip_headers("body") if rules.without_headers else "body"
+    joined = raw.withColumn("content", F.concat_ws(" ", or_empty("subject"), or_empty(body)))
     content = F.col("content")
-    cut = content if max_length is None else F.substring(content, 1, max_length)
-    mail = raw.withColumn("content", joined).select(
-        "raw_id",
-        "source",
-        "label",
-        cut.alias("content"),
-        (F.octet_length(cut) < F.octet_length(content)).alias("truncated"),
-    )
+    cut = content if rules.max_length is None else F.substring(content, 1, rules.max_length)
+    truncated = F.octet_length(cut) < F.octet_length(content)
+    mail = joined.withColumns({"content": cut, "truncated": truncated})
     status = (
         F.when(F.col("label").isNull(), "bad_label")
         .when(F.col("text") == "", "empty_text")
         .otherwise("kept")
     )
-    return compute_once(mail, text=clean_text(content), label=map_label("label")).select(
+    return compute_once(mail, text=clean_text(content), label=_label(rules)).select(
         "raw_id", "source", "text", "label", "truncated", status.alias("status")
     )
 
@@ -70,9 +85,9 @@ def is_kept() -> Column:
     return F.col("status") == "kept"
 
 
-def kept_rows(raw: DataFrame) -> DataFrame:
+def kept_rows(raw: DataFrame, rules: ReadingRules = DEFAULT_RULES) -> DataFrame:
     """The normalised rows that have both a text and a label."""
-    return normalize(raw).where(is_kept()).select("raw_id", "source", "text", "label")
+    return normalize(raw, rules).where(is_kept()).select("raw_id", "source", "text", "label")
 
 
 def usable_supplements(extra: DataFrame) -> DataFrame:

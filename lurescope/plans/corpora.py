@@ -10,7 +10,7 @@ from lurescope.cluster import scratch_folder
 from lurescope.errors import MissingInput
 from lurescope.functions.labels import class_counts
 from lurescope.operators import merging
-from lurescope.operators.corpus import kept_rows
+from lurescope.operators.corpus import DEFAULT_RULES, ReadingRules, kept_rows
 from lurescope.plans.ingest import parse_landed
 from lurescope.plans.supplements import read_supplements
 from lurescope.sources import datasets, store
@@ -28,10 +28,10 @@ MERGED_CORPUS_SCHEMA = (
 _FILE_ORIGINS = {"files": datasets.TABLE_ENDINGS, "json": datasets.JSON_ENDINGS}
 
 
-def _base_rows(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+def _base_rows(spark: SparkSession, data_dir: str, rules: ReadingRules) -> tuple[str, DataFrame]:
     """The first origin that yields a row: the collections, landed tables, or landed JSON."""
     if find_table(spark, data_dir, "raw_emails"):
-        rows = kept_rows(read_mail(spark, data_dir, "raw_emails"))
+        rows = kept_rows(read_mail(spark, data_dir, "raw_emails"), rules)
         if not rows.isEmpty():
             return "raw", rows
     log.warning("The collections yield no row; falling back to the landed files.")
@@ -44,10 +44,14 @@ def _base_rows(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
 
 
 def write_corpus(
-    spark: SparkSession, data_dir: str, folder: str, switched_off: Collection[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    switched_off: Collection[str] = (),
+    rules: ReadingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Build the corpus into a new folder: corpus.parquet, emails.csv and report.json."""
-    origin, base = _base_rows(spark, data_dir)
+    origin, base = _base_rows(spark, data_dir, rules)
     supplements = read_supplements(spark, data_dir, switched_off)
     built = merging.assemble_corpus(origin, base, supplements.parts)
     stored = store.write_and_reload(built, table_path(folder, "corpus"))
@@ -68,10 +72,11 @@ def build_corpus(
     data_dir: str,
     output: str | None = None,
     switched_off: Collection[str] = (),
+    rules: ReadingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Build the training corpus from the best source and the supplements, each text once."""
     with store.new_version(spark, output or scratch_folder(spark, "corpus")) as folder:
-        stored = write_corpus(spark, data_dir, folder, switched_off)
+        stored = write_corpus(spark, data_dir, folder, switched_off, rules)
     return stored.select("origin", "origin_id", "record_no", "text", "label")
 
 

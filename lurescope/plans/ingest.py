@@ -18,9 +18,11 @@ def map_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.label_spellings(read_table(spark, data_dir, "raw_emails"))
 
 
-def normalize_raw_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_raw_emails(
+    spark: SparkSession, data_dir: str, rules: corpus.ReadingRules = corpus.DEFAULT_RULES
+) -> DataFrame:
     """Give every collection row a cleaned text and a binary label, or a reason to reject it."""
-    return corpus.normalize(read_mail(spark, data_dir, "raw_emails"))
+    return corpus.normalize(read_mail(spark, data_dir, "raw_emails"), rules)
 
 
 def source_class_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

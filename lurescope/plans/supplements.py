@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lurescope.cluster import collect_bounded, in_parallel, materialize
 from lurescope.operators.corpus import SUPPLEMENT_QUOTAS, usable_supplements, within_quota
 from lurescope.operators.notices import make_notices
+from lurescope.operators.relational import running_totals
 from lurescope.operators.splits import SEED
 from lurescope.sources.tables import find_table, read_table, read_word_lists
 
@@ -61,6 +62,12 @@ def preview_notices(
     return notices.orderBy("branch", "seq")
 
 
+def as_extra_emails(notices: DataFrame) -> DataFrame:
+    """Notices in the shape of the table from which the corpus takes its supplements."""
+    numbered = running_totals(notices, [], ["branch", "seq"], {"extra_id": F.lit(1)})
+    return numbered.select("extra_id", "branch", "text", "label")
+
+
 class Supplements(NamedTuple):
     """The usable supplement rows, and the branches that could not be read; '*' stands for all."""
 

@@ -14,7 +14,7 @@ from tests.odd_tables import WORD_LISTS, odd_tables
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",

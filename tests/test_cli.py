@@ -50,5 +50,15 @@ def test_from_a_csv_file_to_a_graded_corpus(spark, tmp_path):
     assert store.read_published(spark, grades).first()[:3] == (2, 1, 1)
 
 
+def test_made_notices_reach_the_corpus(spark, tmp_path):
+    tables = {name: rows for name, rows in odd_tables().items() if name != "extra_emails"}
+    data_dir, rows = write_tables(tmp_path / "tables", **tables), str(tmp_path / "rows")
+    assert main(["init-supplements", "--data-dir", data_dir]) == 0
+    assert main(
+        ["build-corpus", "--data-dir", data_dir, "--rules", '{"max_length": 5}', "--save", rows]
+    ) == 0
+    assert store.read_published(spark, rows).where("length(text) > 5").count() == 10
+
+
 def test_an_input_table_is_never_overwritten(tmp_path):
     assert [main(["init-word-lists", "--data-dir", str(tmp_path)]) for _ in range(2)] == [0, 1]

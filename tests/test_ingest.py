@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lurescope.errors import MissingInput
-from lurescope.operators import corpus
+from lurescope.operators.corpus import ReadingRules
 from lurescope.plans import corpora, ingest, supplements
 from lurescope.sources import store
 from lurescope.sources.folders import read_collections, read_folder
-from tests.helpers import assert_same_rows, frame, json_lines, rows_of, write_tables
+from tests.helpers import assert_same_rows, json_lines, rows_of, write_tables
 
 RAW = [(5, "a", None, None, "Hi", "there", "ham"), (6, "a", None, None, "No", "label", "?")]
 FILES = [
@@ -80,20 +80,20 @@ def test_a_failing_branch_is_skipped_and_reported(spark, tmp_path, monkeypatch):
     )["failed_branches"] == ["two"]
 
 
-def test_raw_mail_is_cut_before_it_is_cleaned_unless_told_otherwise(spark):
-    raw = frame(
-        spark,
-        [(1, "a", "é", "To: x\n<b>bold</b>", "1")],
-        "raw_id int, source string, subject string, body string, label string",
+@pytest.mark.parametrize(
+    ("rules", "expected"),
+    [
+        (ReadingRules(max_length=10), ("é To: x <b", 1, True)),
+        (ReadingRules(max_length=None, without_headers=True), ("é bold", 1, False)),
+        (ReadingRules(own_labels={"a": {"1": 0, "2": 1}}), ("é To: x bold", 0, False)),
+        (ReadingRules(own_labels={"b": {"1": 0, "2": 1}}), ("é To: x bold", 1, False)),
+    ],
+)
+def test_reading_rules(spark, tmp_path, rules, expected):
+    data_dir = write_tables(
+        tmp_path, raw_emails=[(1, "a", None, None, "é", "To: x\n<b>bold</b>", "1")]
     )
-    results = [
-        corpus.normalize(raw, 10).first(),
-        corpus.normalize(raw, None, without_headers=True).first(),
-    ]
-    assert [(row.text, row.truncated) for row in results] == [
-        ("é To: x <b", True),
-        ("é bold", False),
-    ]
+    assert ingest.normalize_raw_emails(spark, data_dir, rules).first()[2:5] == expected
 
 
 def test_an_import_keeps_the_raw_records_and_lists_the_skipped_files(spark, odd_dir, tmp_path):
