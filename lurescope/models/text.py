@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from lurescope.functions.expressions import ColumnOrName, batch_function, sigmoi
 from lurescope.functions.terms import spaced_words
 from lurescope.models.logistic import ClassSizes, LinearFit, fit_logistic, require_both_classes
 from lurescope.models.sigmoid import fit_sigmoids
-from lurescope.models.vocabulary import Vocabulary, tfidf_vector
+from lurescope.models.vocabulary import Cells, Vocabulary, tfidf_vector
 from lurescope.operators.splits import N_FOLDS, sizes_outside, total_sizes
 from lurescope.operators.terms import learn_vocabulary, term_frequencies
 from lurescope.word_lists import WordLists
@@ -37,25 +38,37 @@ class TextModel:
         intercepts = [fit.intercept for fit in fits]
         return cls(vocabulary, weights, intercepts, [1.0] * len(fits), [0.0] * len(fits))
 
-    def assess(self, text: ColumnOrName) -> Column:
-        """struct<n_known, margins>: the distinct known terms, and each member's log-odds."""
+    def _margins(self, cells: Cells, n_rows: int) -> pa.Array:
+        products = (member[cells.features] * cells.values for member in self.weights)
+        sums = np.column_stack([np.bincount(cells.rows, own, n_rows) for own in products])
+        offsets = np.arange(n_rows + 1, dtype=np.int32) * len(self.weights)
+        return pa.ListArray.from_arrays(offsets, (sums + self.intercepts).ravel())
 
+    def margins_of(self, vector: ColumnOrName) -> Column:
+        """Each member's log-odds for a vector that `tfidf_vector` has made."""
+
+        @batch_function("array<double>")
+        def vector_margins(indices: pa.Array, values: pa.Array) -> pa.Array:
+            parts = pc.list_parent_indices(indices), indices.flatten(), values.flatten()
+            return self._margins(Cells(*(part.to_numpy() for part in parts)), len(indices))
+
+        fields = F.unwrap_udt(vector)
+        return vector_margins(fields["indices"], fields["values"])
+
+    def _assess(self, text: ColumnOrName) -> Column:
         @batch_function("struct<n_known:int,margins:array<double>>")
         def text_margins(texts: pa.Array) -> pa.Array:
-            cells, size = self.vocabulary.weigh(texts), len(texts)
-            products = (member[cells.features] * cells.values for member in self.weights)
-            sums = np.column_stack([np.bincount(cells.rows, member, size) for member in products])
-            offsets = np.arange(size + 1, dtype=np.int32) * len(self.weights)
+            cells = self.vocabulary.weigh(texts)
             fields = {
-                "n_known": np.bincount(cells.rows, minlength=size).astype(np.int32),
-                "margins": pa.ListArray.from_arrays(offsets, (sums + self.intercepts).ravel()),
+                "n_known": np.bincount(cells.rows, minlength=len(texts)).astype(np.int32),
+                "margins": self._margins(cells, len(texts)),
             }
             return pa.record_batch(fields).to_struct_array()
 
         return text_margins(spaced_words(text))
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
-        """Add the members' mean phishing probability for `text` as `name`, and `n_known`."""
+        """Add the mean phishing probability of `text` as `name`; `n_known` counts its terms."""
         assessment = F.col("_assessment")
         members = [
             sigmoid(assessment["margins"][member] * slope + shift)
@@ -63,7 +76,7 @@ class TextModel:
         ]
         mean = sum(members[1:], members[0]) / len(members)
         return (
-            rows.withColumn("_assessment", self.assess("text"))
+            rows.withColumn("_assessment", self._assess("text"))
             .withColumns({"n_known": assessment["n_known"], name: mean})
             .drop("_assessment")
         )
@@ -113,8 +126,8 @@ def fit_calibrated_model(
         [(vectors, sizes), *tasks],
     )
     ensemble = TextModel.uncalibrated(vocabulary, members)
-    unseen_margin = F.get(ensemble.assess("text")["margins"], "fold").alias("margin")
-    curves = sorted(fit_sigmoids(rows.select("fold", "label", unseen_margin), "fold").collect())
+    unseen = vectors.withColumn("margin", F.get(ensemble.margins_of("features"), "fold"))
+    curves = sorted(fit_sigmoids(unseen, "fold").collect())
     calibrated = replace(
         ensemble,
         slopes=[curve["slope"] for curve in curves],
