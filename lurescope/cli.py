@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.cluster import build_session, scratch_folder, small_frame
 from lurescope.errors import JobError
-from lurescope.operators.cascade import score_mail
+from lurescope.operators.cascade import score_mail, with_explanations
 from lurescope.operators.corpus import ReadingRules
-from lurescope.plans import scoring, supplements
+from lurescope.plans import releases, supplements
 from lurescope.plans.catalog import JOBS
 from lurescope.plans.retraining import STAGES, Retraining
 from lurescope.plans.stages.workspace import Workspace
@@ -80,9 +80,7 @@ def run_stages(spark: SparkSession, data_dir: str, output: str, stages: Sequence
 def score_text(spark: SparkSession, data_dir: str, text: str, model_dir: str | None = None) -> None:
     """Print the prediction for one mail as JSON."""
     mail = small_frame(spark, [{"content": text}], "content string")
-    prediction = scoring.with_explanations(
-        score_mail(mail, load_cascade(spark, data_dir, model_dir))
-    )
+    prediction = with_explanations(score_mail(mail, load_cascade(spark, data_dir, model_dir)))
     print(json.dumps(prediction.first().asDict(), indent=2, ensure_ascii=False))
 
 
@@ -91,7 +89,7 @@ def release_gate(
 ) -> None:
     """Judge all regression cases, list those that fail, and end with status 1 if any does."""
     output = output or scratch_folder(spark, "gate-failures")
-    failures = store.publish(scoring.gate_failures(spark, data_dir, model_dir), output)
+    failures = store.publish(releases.gate_failures(spark, data_dir, model_dir), output)
     if n_failures := failures.count():
         failures.orderBy("case_id").show(SHOWN_ROWS, truncate=False)
         raise JobError(f"{n_failures} regression case(s) failed; all are listed under {output}.")

@@ -17,7 +17,7 @@ from lurescope.models.forest import Forest
 from lurescope.models.meta import MetaModel, meta_inputs
 from lurescope.models.text import TextModel
 from lurescope.operators.features import with_all_features, with_clean_text, with_url_features
-from lurescope.operators.relational import compute_once
+from lurescope.operators.relational import compute_once, once_per_message
 from lurescope.word_lists import WordLists
 
 GUARD_STAGES = ("empty", "too_short")
@@ -112,3 +112,15 @@ def score_mail(mail: DataFrame, cascade: Cascade) -> DataFrame:
 def score_mail_in_full(mail: DataFrame, cascade: Cascade) -> DataFrame:
     """As `score_mail`, plus the final model's `meta_score` for all mail, early exits included."""
     return _predict(mail, cascade, goes_on=F.lit(True), extra=["meta_score"])
+
+
+def predict_messages(inbox: DataFrame, cascade: Cascade, *keep: str) -> DataFrame:
+    """One prediction per message, with any other inbox columns named in `keep`."""
+    return once_per_message(score_mail(inbox.select("message_id", *keep, "content"), cascade))
+
+
+def with_explanations(predictions: DataFrame) -> DataFrame:
+    """Add what a reader of a stored prediction needs: the model's name and the reasons in words."""
+    return predictions.withColumns(
+        {"model": F.lit(verdicts.MODEL_NAME), "explanations": verdicts.sentences_of("reasons")}
+    )

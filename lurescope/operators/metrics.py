@@ -59,6 +59,7 @@ def recall_at(probability: Column, threshold: float) -> Column:
 
 
 def metrics_at_threshold(scores: DataFrame, threshold: float = SCREENING_THRESHOLD) -> DataFrame:
+    """Each run's number of rows, confusion matrix and rates."""
     counts = scores.groupBy("run_name").agg(
         F.count("*").alias("n"), *confusion(F.col("score") >= threshold)
     )
@@ -67,15 +68,14 @@ def metrics_at_threshold(scores: DataFrame, threshold: float = SCREENING_THRESHO
 
 def metrics_documents(metrics: DataFrame, threshold: float) -> DataFrame:
     """The rows of `metrics_at_threshold` nested and rounded, as they are filed in JSON."""
+    labels = F.lit(list(CLASS_NAMES))
     matrix = F.array(F.array("tn", "fp"), F.array("fn", "tp"))
     return metrics.select(
         "run_name",
         "n",
         F.lit(threshold).alias("threshold"),
         F.struct(*(F.bround(rate, 4).alias(rate) for rate in RATES)).alias("metrics"),
-        F.struct(
-            F.lit(list(CLASS_NAMES)).alias("labels"), matrix.alias("matrix")
-        ).alias("confusion_matrix"),
+        F.struct(labels.alias("labels"), matrix.alias("matrix")).alias("confusion_matrix"),
     )
 
 

@@ -97,6 +97,7 @@ def outcomes_by_exit(mail: DataFrame, cascade: Cascade) -> DataFrame:
             F.count_if(F.col("meta_score") > PHISHING_ABOVE).alias("n_meta_phishing"),
         )
     )
+    # There are six combinations of stage and verdict at most.
     share = F.col("n") / F.sum("n").over(Window.partitionBy())
     return counts.select(
         "exit_stage", "verdict", "n_phish", "n_legit", share.alias("share"), "n_meta_phishing"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurescope.cluster import collect_bounded, materialize
+from lurescope.cluster import broadcast_if_small, collect_bounded, materialize
 from lurescope.functions.expressions import or_unknown
 from lurescope.functions.labels import LEGITIMATE, PHISHING, class_counts, is_phishing
 from lurescope.functions.terms import term_counts
@@ -39,9 +39,8 @@ def pooled_frequencies(frequencies: DataFrame) -> DataFrame:
 
 def _frequency_floor(candidates: DataFrame, size: int) -> int:
     """A `total_tf` that `size` terms reach but few more, from a histogram with steps of 5%."""
-    histogram = candidates.groupBy(F.floor(F.log(1.05, "total_tf"))).agg(
-        F.min("total_tf"), F.count("*")
-    )
+    step = F.floor(F.log(1.05, "total_tf"))
+    histogram = candidates.groupBy(step).agg(F.min("total_tf"), F.count("*"))
     reaching = 0
     for _, least, n_terms in sorted(histogram.collect(), reverse=True):
         reaching += n_terms
@@ -70,6 +69,7 @@ def select_vocabulary(frequencies: DataFrame, n_mails: int, size: int = MAX_TERM
 
 
 def learn_vocabulary(frequencies: DataFrame, n_mails: int, lists: WordLists) -> Vocabulary:
+    """Select a vocabulary and fetch it, to be applied to texts."""
     chosen = select_vocabulary(frequencies, n_mails).select("term", "idf")
     terms = collect_bounded(chosen, MAX_TERMS, "terms").sort_by("term")
     return Vocabulary.from_table(terms, lists.stop_words)
@@ -82,7 +82,7 @@ def tfidf_table(rows: DataFrame, vocabulary: Vocabulary, *keep: str) -> DataFram
     cells = F.inline(F.arrays_zip("vector.indices", "vector.values")).alias("index", "weight")
     return (
         vectors.select(*keep, cells)
-        .join(F.broadcast(names), "index")
+        .join(broadcast_if_small(names, vocabulary.width), "index")
         .select(*keep, "term", "weight")
     )
 

@@ -6,7 +6,9 @@ from lurescope.plans import (
     experiments,
     ingest,
     links,
+    monitoring,
     quality,
+    releases,
     retraining,
     scoring,
     splitting,
@@ -76,19 +78,19 @@ JOBS = (
     retraining.retrain_cascade,
     scoring.score_inbox,
     scoring.score_message_files,
-    scoring.cascade_regression_gate,
-    scoring.gate_failures,
-    scoring.url_model_probes,
+    releases.cascade_regression_gate,
+    releases.gate_failures,
+    releases.url_model_probes,
     scoring.stage1_scores,
     scoring.url_scores,
     scoring.meta_feature_matrix,
     scoring.meta_scores,
     scoring.explanation_rules,
-    scoring.explanation_rule_precision,
-    scoring.cascade_exit_audit,
-    scoring.verdict_distribution,
-    scoring.riskiest_per_receiver,
-    scoring.upsert_daily_verdicts,
+    releases.explanation_rule_precision,
+    releases.cascade_exit_audit,
+    monitoring.verdict_distribution,
+    monitoring.riskiest_per_receiver,
+    monitoring.upsert_daily_verdicts,
     evaluation.binary_metrics,
     evaluation.threshold_sweep,
     evaluation.classification_report,

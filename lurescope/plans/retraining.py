@@ -7,10 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.operators.cascade import GUARD_STAGES
+from lurescope.operators.cascade import GUARD_STAGES, predict_messages, with_explanations
 from lurescope.operators.quality import grade_corpus
 from lurescope.plans.corpora import write_corpus
-from lurescope.plans.scoring import predict_messages, with_explanations
 from lurescope.plans.stages import meta_stage, text_stage, url_stage
 from lurescope.plans.stages.split_stage import TrainingSet, shared_split
 from lurescope.plans.stages.workspace import Inputs, Workspace

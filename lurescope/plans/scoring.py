@@ -1,117 +1,54 @@
 """Jobs that apply a stored model bundle. It lies in `model_dir`, or else beside the tables."""
 
-from datetime import UTC, date, datetime, time, timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.cluster import materialize, scratch_folder
-from lurescope.functions.expressions import utc_day
 from lurescope.functions.text import decode_message
-from lurescope.functions.verdicts import MODEL_NAME, sentences_of
 from lurescope.models.meta import META_INPUTS
-from lurescope.operators import gate, signal_audits, triage
-from lurescope.operators.cascade import Cascade, score_mail, with_meta_inputs, with_url_score
-from lurescope.operators.features import as_content, with_clean_text, with_rule_codes
+from lurescope.operators.cascade import (
+    Cascade,
+    predict_messages,
+    score_mail,
+    with_explanations,
+    with_meta_inputs,
+    with_url_score,
+)
+from lurescope.operators.features import with_clean_text, with_rule_codes
 from lurescope.operators.relational import once_per_message
 from lurescope.sources import store
 from lurescope.sources.bundle import load_cascade, load_forest, load_text_model
 from lurescope.sources.datasets import is_named
-from lurescope.sources.tables import read_mail, read_table, read_word_lists
-from lurescope.sources.upserts import DailyTable
-
-VERDICT_TABLE_SCHEMA = "message_id bigint, day date, load_no int, verdict string, risk_score double"
-
-
-def predict_messages(inbox: DataFrame, cascade: Cascade, *keep: str) -> DataFrame:
-    """One prediction per message, with any other inbox columns named in `keep`."""
-    return once_per_message(score_mail(inbox.select("message_id", *keep, "content"), cascade))
-
-
-def with_explanations(predictions: DataFrame) -> DataFrame:
-    """Add what a reader of a stored prediction needs: the model's name and the reasons in words."""
-    return predictions.withColumns(
-        {"model": F.lit(MODEL_NAME), "explanations": sentences_of("reasons")}
-    )
-
-
-def _predict_inbox(
-    spark: SparkSession, data_dir: str, model_dir: str | None, *keep: str
-) -> DataFrame:
-    cascade = load_cascade(spark, data_dir, model_dir)
-    return predict_messages(read_mail(spark, data_dir, "inbox"), cascade, *keep)
+from lurescope.sources.tables import read_mail, read_word_lists
 
 
 def score_inbox(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Give every message a verdict, a risk from 0 to 100 and reasons, and write them as a table."""
-    predictions = with_explanations(_predict_inbox(spark, data_dir, model_dir))
-    return store.publish(
-        predictions, output or scratch_folder(spark, "predictions")
-    ).drop("explanations")
+    cascade = load_cascade(spark, data_dir, model_dir)
+    predictions = with_explanations(predict_messages(read_mail(spark, data_dir, "inbox"), cascade))
+    stored = store.publish(predictions, output or scratch_folder(spark, "predictions"))
+    return stored.drop("explanations")
 
 
-def score_files(files: DataFrame, cascade: Cascade, output: str) -> DataFrame:
-    """Score each .txt file as one mail and write a JSON record for it."""
+def score_message_files(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Score each landed .txt file as one mail, whatever its bytes, and write a JSON record."""
+    cascade = load_cascade(spark, data_dir, model_dir)
     mail = (
-        files.where(is_named(".txt"))
+        read_mail(spark, data_dir, "landed_files")
+        .where(is_named(".txt"))
         .withColumn("content", decode_message(F.col("content")))
         .withColumn("n_chars", F.length("content"))
     )
     predictions = materialize(score_mail(mail, cascade).drop("exit_stage"))
-    with store.new_version(files.sparkSession, output) as folder:
+    with store.new_version(spark, output or scratch_folder(spark, "file-predictions")) as folder:
         with_explanations(predictions).write.json(folder)
     return predictions
 
 
-def score_message_files(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, output: str | None = None
-) -> DataFrame:
-    """Score the landed message files, whatever their bytes, and write the predictions as JSON."""
-    cascade = load_cascade(spark, data_dir, model_dir)
-    files = read_mail(spark, data_dir, "landed_files")
-    return score_files(files, cascade, output or scratch_folder(spark, "file-predictions"))
-
-
-def _judged_cases(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
-    cascade = load_cascade(spark, data_dir, model_dir)
-    return gate.judge_cases(read_mail(spark, data_dir, "gate_cases"), cascade)
-
-
-def cascade_regression_gate(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
-) -> DataFrame:
-    """Hold a bundle against all regression cases before it is released."""
-    return _judged_cases(spark, data_dir, model_dir).select(
-        "case_id", "case_group", "verdict", "risk_score", "reasons", "too_high", "too_low",
-        "forbidden_reason", "passed",
-    )
-
-
-def gate_failures(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """List the regression cases that a bundle fails, with what it said and how the mail begins."""
-    failed = _judged_cases(spark, data_dir, model_dir).where(~F.col("passed"))
-    return failed.select(
-        "case_id",
-        "case_group",
-        "risk_score",
-        "min_risk",
-        "max_risk",
-        "verdict",
-        "reasons",
-        "preview",
-    )
-
-
-def url_model_probes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Hold the URL model against bare links that must come out low or high."""
-    forest = load_forest(spark, model_dir or data_dir)
-    return gate.judge_probes(
-        read_mail(spark, data_dir, "gate_cases"), forest, read_word_lists(spark, data_dir)
-    )
-
-
 def stage1_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give every message the text model's probability and its number of known terms."""
     model = load_text_model(spark, model_dir or data_dir, read_word_lists(spark, data_dir))
@@ -121,118 +58,34 @@ def stage1_scores(spark: SparkSession, data_dir: str, model_dir: str | None = No
 
 def url_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give every message the URL model's probability, which is 0 without links."""
-    forest = load_forest(spark, model_dir or data_dir)
-    scored = with_url_score(
-        read_mail(spark, data_dir, "inbox"), forest, read_word_lists(spark, data_dir)
-    )
+    forest, lists = load_forest(spark, model_dir or data_dir), read_word_lists(spark, data_dir)
+    scored = with_url_score(read_mail(spark, data_dir, "inbox"), forest, lists)
     return once_per_message(scored.select("message_id", "has_url", "url_score"))
 
 
 def _inbox_inputs(spark: SparkSession, data_dir: str, cascade: Cascade) -> DataFrame:
-    return with_meta_inputs(
-        read_mail(spark, data_dir, "inbox"), cascade.text, cascade.forest, cascade.lists
-    )
+    inbox = read_mail(spark, data_dir, "inbox")
+    return with_meta_inputs(inbox, cascade.text, cascade.forest, cascade.lists)
 
 
 def meta_feature_matrix(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Show the twelve numbers that the final model gets for every message."""
-    inputs = _inbox_inputs(spark, data_dir, load_cascade(spark, data_dir, model_dir))
+    rows = _inbox_inputs(spark, data_dir, load_cascade(spark, data_dir, model_dir))
     columns = [F.get("inputs", at).alias(name) for at, name in enumerate(META_INPUTS)]
-    return once_per_message(inputs.select("message_id", *columns))
+    return once_per_message(rows.select("message_id", *columns))
 
 
 def meta_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give every message the final model's probability, as if nothing left the cascade early."""
     cascade = load_cascade(spark, data_dir, model_dir)
-    probability = cascade.meta.probability(F.col("inputs")).alias("probability")
-    return once_per_message(
-        _inbox_inputs(spark, data_dir, cascade).select("message_id", probability)
-    )
+    rows = _inbox_inputs(spark, data_dir, cascade)
+    probability = cascade.meta.probability(F.col("inputs"))
+    return once_per_message(rows.select("message_id", probability.alias("probability")))
 
 
 def explanation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the explanation rules that fire on every message; they need no model."""
-    explained = with_rule_codes(
-        read_mail(spark, data_dir, "inbox"), read_word_lists(spark, data_dir)
-    )
-    return once_per_message(explained.select("message_id", "codes"))
-
-
-def explanation_rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check on the corpus how often each explanation rule fires and how often it is right."""
-    mail = as_content(read_mail(spark, data_dir, "corpus"))
-    return signal_audits.precision_by_rule(mail, read_word_lists(spark, data_dir))
-
-
-def cascade_exit_audit(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
-) -> DataFrame:
-    """Weigh on the corpus the work that early exits save against the phishing they let pass."""
-    cascade = load_cascade(spark, data_dir, model_dir)
-    return signal_audits.outcomes_by_exit(as_content(read_mail(spark, data_dir, "corpus")), cascade)
-
-
-def verdict_distribution(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
-) -> DataFrame:
-    """Sum up each day's mail by verdict, for a dashboard."""
-    return triage.verdicts_by_day(_predict_inbox(spark, data_dir, model_dir, "received_at"))
-
-
-def riskiest_per_receiver(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
-) -> DataFrame:
-    """Give every mailbox a queue of its five riskiest flagged messages."""
-    return triage.queue_per_receiver(
-        _predict_inbox(spark, data_dir, model_dir, "receiver", "received_at")
-    )
-
-
-def verdict_table(spark: SparkSession, root: str) -> DailyTable:
-    return DailyTable(spark, root, VERDICT_TABLE_SCHEMA, ["message_id"])
-
-
-def _start_of(day: date) -> Column:
-    return F.lit(datetime.combine(day, time.min, UTC))
-
-
-def load_verdicts(
-    table: DailyTable,
-    inbox: DataFrame,
-    cascade: Cascade,
-    load_no: int,
-    first: date | None,
-    last: date,
-) -> None:
-    """Score the mail received on the UTC days from `first` to `last` and upsert its verdicts."""
-    due = inbox.where(F.col("received_at") < _start_of(last + timedelta(days=1)))
-    if first:
-        due = due.where(F.col("received_at") >= _start_of(first))
-    verdicts = predict_messages(due, cascade, "received_at").select(
-        "message_id",
-        utc_day("received_at").alias("day"),
-        F.lit(load_no).alias("load_no"),
-        "verdict",
-        "risk_score",
-    )
-    table.upsert(verdicts)
-
-
-def upsert_daily_verdicts(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, output: str | None = None
-) -> DataFrame:
-    """Keep a verdict table by day: a backfill if it is new, then a load of the last two days.
-
-    The daily load reaches back one day to pick up mail that was logged late.
-    """
-    cascade, inbox = load_cascade(spark, data_dir, model_dir), read_mail(spark, data_dir, "inbox")
-    table = verdict_table(spark, output or scratch_folder(spark, "verdicts"))
-    today = read_table(spark, data_dir, "inbox").agg(utc_day(F.max("received_at"))).first()[0]
-    if today:
-        yesterday = today - timedelta(days=1)
-        if store.latest_version(spark, table.root) is None:
-            load_verdicts(table, inbox, cascade, 1, None, yesterday)
-        load_verdicts(table, inbox, cascade, 2, yesterday, today)
-    return table.read()
+    inbox, lists = read_mail(spark, data_dir, "inbox"), read_word_lists(spark, data_dir)
+    return once_per_message(with_rule_codes(inbox, lists).select("message_id", "codes"))

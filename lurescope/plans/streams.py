@@ -7,9 +7,9 @@ It returns once it has caught up, unless `every` names an interval at which to k
 from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.cluster import materialize, scratch_folder
+from lurescope.operators.cascade import predict_messages
 from lurescope.operators.corpus import normalize
 from lurescope.operators.watchlist import watch_hits, watched_labels
-from lurescope.plans.scoring import predict_messages
 from lurescope.sources.bundle import load_cascade
 from lurescope.sources.tables import read_word_lists
 from lurescope.streaming.feeds import run_stream, stream_table
@@ -24,13 +24,10 @@ def stream_score_inbox(
     every: str | None = None,
 ) -> DataFrame:
     """Score mail as it arrives, writing one prediction per message however often it comes."""
-    cascade, job_dir = (
-        load_cascade(spark, data_dir, model_dir),
-        output or scratch_folder(spark, "stream"),
-    )
-    predictions = predict_messages(
-        stream_table(spark, data_dir, "inbox", job_dir), cascade, "received_at"
-    )
+    cascade = load_cascade(spark, data_dir, model_dir)
+    job_dir = output or scratch_folder(spark, "stream")
+    inbox = stream_table(spark, data_dir, "inbox", job_dir)
+    predictions = predict_messages(inbox, cascade, "received_at")
     sink = AppendSink(spark, f"{job_dir}/predictions")
     run_stream(spark, sink.writer(predictions), job_dir, every)
     return sink.read(predictions)
@@ -44,18 +41,12 @@ def stream_hourly_verdicts(
     every: str | None = None,
 ) -> DataFrame:
     """Keep verdict counts per hour of sending current, correcting old hours for late mail."""
-    cascade, job_dir = (
-        load_cascade(spark, data_dir, model_dir),
-        output or scratch_folder(spark, "stream"),
-    )
+    cascade = load_cascade(spark, data_dir, model_dir)
+    job_dir = output or scratch_folder(spark, "stream")
     inbox = stream_table(spark, data_dir, "inbox", job_dir)
+    predictions = predict_messages(inbox, cascade, "sent_at", "received_at")
     sink = HourlyVerdictSink(spark, job_dir)
-    run_stream(
-        spark,
-        sink.writer(predict_messages(inbox, cascade, "sent_at", "received_at")),
-        job_dir,
-        every,
-    )
+    run_stream(spark, sink.writer(predictions), job_dir, every)
     return sink.table.read()
 
 
@@ -76,11 +67,7 @@ def stream_corpus_ingest(
 ) -> DataFrame:
     """Keep a corpus free of copies while labelled mail streams in, and set rejected rows aside."""
     job_dir = output or scratch_folder(spark, "stream")
+    normalized = normalize(stream_table(spark, data_dir, "raw_emails", job_dir))
     sink = CorpusSink(spark, job_dir)
-    run_stream(
-        spark,
-        sink.writer(normalize(stream_table(spark, data_dir, "raw_emails", job_dir))),
-        job_dir,
-        every,
-    )
+    run_stream(spark, sink.writer(normalized), job_dir, every)
     return sink.corpus.read().drop("digest")

@@ -4,6 +4,8 @@ Models do not grow with the mail. Their size is checked when they are loaded, an
 broadcasts them with the expressions that apply them.
 """
 
+from posixpath import dirname
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,11 @@ from lurescope.word_lists import WordLists
 MAX_ROWS = {"model_terms": 2_000_000, "model_folds": 100, "model_trees": 10_000_000}
 
 
+def _pin(spark: SparkSession, folder: str, *names: str) -> str:
+    """The one version to read all the tables from, even if a newer one appears meanwhile."""
+    return dirname(require_tables(spark, folder, *names)[0])
+
+
 def _fetch(spark: SparkSession, folder: str, name: str, *columns: str) -> pa.Table:
     rows = read_table(spark, folder, name).select(*columns or ["*"])
     return collect_bounded(rows, MAX_ROWS[name], f"rows in {name}")
@@ -75,7 +82,7 @@ def load_vocabulary(spark: SparkSession, folder: str, lists: WordLists) -> Vocab
 
 
 def load_text_model(spark: SparkSession, folder: str, lists: WordLists) -> TextModel:
-    require_tables(spark, folder, "model_terms", "model_folds")
+    folder = _pin(spark, folder, "model_terms", "model_folds")
     return _text_model(_fetch(spark, folder, "model_terms"), _load_folds(spark, folder), lists)
 
 
@@ -88,8 +95,7 @@ def load_forest(spark: SparkSession, folder: str) -> Forest:
 
 def load_cascade(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Cascade:
     """The word lists of `data_dir` and the bundle in `model_dir`, by default the same folder."""
-    folder = model_dir or data_dir
-    require_tables(spark, folder, *MAX_ROWS)
+    folder = _pin(spark, model_dir or data_dir, *MAX_ROWS)
     loaders = [
         lambda: read_word_lists(spark, data_dir),
         lambda: _fetch(spark, folder, "model_terms"),

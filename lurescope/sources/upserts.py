@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,23 +39,27 @@ class DailyTable(_KeyedTable):
     A key must always come with the same day.
     """
 
-    def _day_folders(self) -> dict[str, str]:
+    def _day_folders(self) -> dict[date, str]:
         """For each day, its folder in the newest complete version that holds it."""
         complete = set(store.complete_versions(self.spark, self.root))
-        folders = store.matching_paths(self.spark, f"{self.root}/*/date=*")
-        return {basename(f).removeprefix("date="): f for f in folders if dirname(f) in complete}
+        return {
+            date.fromisoformat(basename(folder).removeprefix("date=")): folder
+            for folder in store.matching_paths(self.spark, f"{self.root}/*/date=*")
+            if dirname(folder) in complete
+        }
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or only some days given as ISO dates."""
+    def days(self) -> list[date]:
+        return sorted(self._day_folders())
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The whole table, or only some days of it."""
         folders = self._day_folders()
-        return self._scan(
-            [folder for day, folder in folders.items() if days is None or day in days]
-        )
+        return self._scan([path for day, path in folders.items() if days is None or day in days])
 
     def upsert(self, rows: DataFrame) -> None:
         rows = materialize(rows)
         days = collect_bounded(rows.select("day").distinct(), MAX_DAYS_PER_LOAD, "days in one load")
-        stored = self.read({day.isoformat() for day in days["day"].to_pylist()})
+        stored = self.read(set(days["day"].to_pylist()))
         merged = self._overlay(stored, rows)
         with store.new_version(self.spark, self.root) as folder:
             # Rebalancing gives each day few files, yet splits a day too large for one task.

@@ -37,9 +37,8 @@ def add_file(folder, name, rows):
     """Add one more file to an input table that is a folder, as a feed would."""
     table = Path(table_path(folder, name))
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(
-        arrow_table(rows, SCHEMAS[name]), table / f"{len(list(table.iterdir()))}.parquet"
-    )
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), table / "_landing")
+    (table / "_landing").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def rows_of(result):

@@ -2,7 +2,17 @@
 
 import pytest
 
-from lurescope.plans import corpora, evaluation, ingest, links, scoring, streams, wording
+from lurescope.plans import (
+    corpora,
+    evaluation,
+    ingest,
+    links,
+    monitoring,
+    releases,
+    scoring,
+    streams,
+    wording,
+)
 from tests.brute_force.jobs import expected_for
 from tests.helpers import assert_same_rows
 
@@ -40,14 +50,14 @@ JOBS = [
     scoring.explanation_rules,
     scoring.score_inbox,
     scoring.score_message_files,
-    scoring.cascade_regression_gate,
-    scoring.gate_failures,
-    scoring.url_model_probes,
-    scoring.explanation_rule_precision,
-    scoring.cascade_exit_audit,
-    scoring.verdict_distribution,
-    scoring.riskiest_per_receiver,
-    scoring.upsert_daily_verdicts,
+    releases.cascade_regression_gate,
+    releases.gate_failures,
+    releases.url_model_probes,
+    releases.explanation_rule_precision,
+    releases.cascade_exit_audit,
+    monitoring.verdict_distribution,
+    monitoring.riskiest_per_receiver,
+    monitoring.upsert_daily_verdicts,
     evaluation.error_rates_by_slice,
     evaluation.fit_isotonic_calibration,
     streams.stream_score_inbox,

@@ -6,8 +6,9 @@ from lurescope.plans import (
     evaluation,
     ingest,
     links,
+    monitoring,
     quality,
-    scoring,
+    releases,
     splitting,
     streams,
     supplements,
@@ -31,12 +32,12 @@ def empty_dir(spark, tmp_path_factory):
         (ingest.source_class_rollup, 1),
         (quality.analyze_corpus_quality, 1),
         (wording.train_serve_feature_skew, 10),
-        (scoring.explanation_rule_precision, 11),
+        (releases.explanation_rule_precision, 11),
         (links.brand_impersonation_report, len(set(WORD_LISTS["brand"]))),
         (wording.tfidf_weights, 0),
         (supplements.fill_notice_templates, 0),
         (splitting.stratified_split, 0),
-        (scoring.upsert_daily_verdicts, 0),
+        (monitoring.upsert_daily_verdicts, 0),
         (evaluation.fit_sigmoid_calibration, 0),
         (evaluation.fit_isotonic_calibration, 0),
         (streams.stream_score_inbox, 0),

@@ -3,10 +3,11 @@
 import json
 
 from lurescope.functions.verdicts import FALLBACK_SENTENCES, RULE_SENTENCES
-from lurescope.plans import evaluation, links, scoring
+from lurescope.plans import evaluation, links, monitoring, scoring
 from lurescope.sources import store
 from tests.brute_force.jobs import expected_for
-from tests.helpers import assert_same_rows, json_lines, rows_of
+from tests.helpers import assert_same_rows, json_lines, rows_of, write_tables
+from tests.odd_tables import START, odd_tables
 
 
 def test_a_rerun_replaces_the_predictions_and_each_reason_has_its_sentence(
@@ -32,14 +33,23 @@ def test_message_files_get_one_json_record_each(spark, odd_dir, tmp_path):
 
 
 def test_the_daily_load_can_run_again_and_rewrites_two_days(spark, odd_dir, tmp_path):
-    first = rows_of(scoring.upsert_daily_verdicts(spark, odd_dir, output=str(tmp_path)))
-    assert_same_rows(scoring.upsert_daily_verdicts(spark, odd_dir, output=str(tmp_path)), first)
+    first = rows_of(monitoring.upsert_daily_verdicts(spark, odd_dir, output=str(tmp_path)))
+    assert_same_rows(monitoring.upsert_daily_verdicts(spark, odd_dir, output=str(tmp_path)), first)
     assert sorted(day.name for day in tmp_path.glob("v00000003/date=*")) == [
         "date=2026-03-03",
         "date=2026-03-04",
     ]
 
 
+def test_the_daily_load_catches_up_on_missed_days(spark, odd_dir, tmp_path):
+    tables, output = odd_tables(), str(tmp_path / "verdicts")
+    first_day = [mail for mail in tables["inbox"] if mail[1].date() == START.date()]
+    earlier = write_tables(tmp_path / "earlier", **tables | {"inbox": first_day})
+    monitoring.upsert_daily_verdicts(spark, earlier, output=output)
+    verdicts = monitoring.upsert_daily_verdicts(spark, odd_dir, output=output)
+    assert_same_rows(verdicts.select("message_id"), {mail[:1] for mail in tables["inbox"]})
+
+
 def test_each_run_gets_a_nested_report(spark, odd_dir, tmp_path):
     results = {
         row.run_name: row

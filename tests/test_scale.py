@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from lurescope import cluster
 from lurescope.errors import JobError, UnusableData
 from lurescope.operators.relational import running_totals, top_per_group
-from lurescope.plans import evaluation, ingest, links, quality, scoring, wording
+from lurescope.plans import (
+    evaluation,
+    ingest,
+    links,
+    monitoring,
+    quality,
+    releases,
+    scoring,
+    wording,
+)
 from lurescope.sources import tables
 from tests.helpers import assert_same_rows, physical_plan, run_statement, settings
 
@@ -43,10 +52,10 @@ def shuffled_columns(plan):
         (ingest.normalize_raw_emails, 0, 0),
         (ingest.label_conflicts, 1, 0),
         (quality.quality_by_source, 2, 0),
-        (scoring.cascade_regression_gate, 0, 3),
-        (scoring.gate_failures, 0, 3),
+        (releases.cascade_regression_gate, 0, 3),
+        (releases.gate_failures, 0, 3),
         (scoring.meta_scores, 1, 3),
-        (scoring.verdict_distribution, 3, 3),
+        (monitoring.verdict_distribution, 3, 3),
     ],
 )
 def test_mail_is_scanned_and_cleaned_once_and_never_shuffled(

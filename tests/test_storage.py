@@ -58,9 +58,9 @@ def test_an_upsert_that_stops_after_its_rows_are_written_does_not_show(spark, ta
 def test_days_outside_an_upsert_keep_their_files(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(frame(spark, [(1, MONDAY, "a"), (2, TUESDAY, "a")], SCHEMA))
-    before = table.read(["2026-03-02"]).inputFiles()
+    before = table.read([MONDAY]).inputFiles()
     table.upsert(frame(spark, [(2, TUESDAY, "b")], SCHEMA))
-    assert table.read(["2026-03-02"]).inputFiles() == before != []
+    assert table.read([MONDAY]).inputFiles() == before != []
 
 
 def test_a_long_change_log_is_folded(spark, tmp_path):

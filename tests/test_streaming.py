@@ -1,5 +1,8 @@
 """Streams over feeds that grow, deliver twice and are stopped. The mail is made up."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -60,6 +63,25 @@ def test_an_earlier_row_that_arrives_late_takes_over(spark, tmp_path):
     )
 
 
+def test_a_polling_stream_picks_up_a_file_that_lands_while_it_runs(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    add_file(feed, "raw_emails", [(1, "a", None, None, None, "first", "1")])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_corpus_ingest, spark, feed, every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                add_file(feed, "raw_emails", [(2, "a", None, None, None, "second", "0")])
+                # The first wait may end with a poll that had listed the folder just before.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_same_rows(job.result().select("text"), [("first",), ("second",)])
+
+
 def test_missing_models_are_named_before_the_stream_starts(spark, odd_dir, tmp_path):
     model_dir = write_tables(tmp_path / "models", model_folds=odd_tables()["model_folds"])
     with pytest.raises(MissingInput, match="model_terms, model_trees"):
