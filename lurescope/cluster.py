@@ -84,6 +84,22 @@ def small_frame(spark: SparkSession, records: Sequence[Mapping], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
+    """A getter for tasks that builds an object once per Python worker, so that its caches last.
+
+    The arguments are broadcast and must be plain data of bounded size.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def get() -> T:
+        slot = shared.value
+        if "built" not in slot:
+            slot["built"] = build(*slot["arguments"])
+        return slot["built"]
+
+    return get
+
+
 def in_parallel[T, R](spark: SparkSession, task: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit independent Spark jobs side by side, so that one's idle cores serve the others."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
