@@ -1,29 +1,127 @@
 """Each corpus operator applied to its table, as a function of a session and a folder of tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.cluster import scratch_folder
-from lurescope.llm import token_files
+from lurescope.cluster import scratch_folder, small_frame
+from lurescope.functions.text import visible_text
+from lurescope.llm import language, token_files, toxicity, url_filter, warc
+from lurescope.llm.addresses import url_host
 from lurescope.llm.bpe import BytePairCodec, read_ranks
+from lurescope.llm.decontamination import find_contamination
+from lurescope.llm.embedding_dedup import embedding_groups
+from lurescope.llm.pii import pseudonymize
+from lurescope.llm.simhash import simhash_groups
 from lurescope.llm.tables import read_table, read_texts, tokenizer_file
+from lurescope.llm.url_filter import ALLOW, BLOCK, Rule
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# Spark hides the values of settings that have "secret" in their name.
+SURROGATE_KEY_SETTING = "spark.lurescope.surrogate.secret"
+URL_RULES = (
+    Rule("net", "/", BLOCK),
+    Rule("example.net", "/en/", ALLOW),
+    Rule("example.com", "/de/", BLOCK),
+    Rule("org", "/fr/", ALLOW),
+)
+
+log = logging.getLogger(__name__)
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so anyone can test guesses against surrogates.", SURROGATE_KEY_SETTING)
+    return (key or "public trial key").encode()
+
+
+def default_codec(spark: SparkSession) -> BytePairCodec:
+    return BytePairCodec(spark, read_ranks(tokenizer_file(RANK_FILE)))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    codec = BytePairCodec(spark, read_ranks(tokenizer_file(RANK_FILE)))
     docs = read_texts(spark, data_dir, "documents")
-    return docs.select("doc_id", codec.round_trip("text").alias("coded")).select(
+    spelled_ids = F.array_join(F.col("coded.ids").cast("array<string>"), " ")
+    return docs.select("doc_id", default_codec(spark).round_trip("text").alias("coded")).select(
         "doc_id",
         F.size("coded.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelled_ids, 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages, with revisits for repeated payloads, and describe them as read back."""
+    folder = output or scratch_folder(spark, "archives")
+    warc.write_warc(read_texts(spark, data_dir, "pages"), folder)
+    return warc.read_warc(spark, folder).select(
+        "page_id",
+        F.coalesce(F.length("payload"), "declared_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), "declared_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item and the share of it that is there."""
+    docs = read_texts(spark, data_dir, "documents")
+    return find_contamination(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has not seen the labels of a held-out third."""
+    docs = read_texts(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.fit_toxicity(toxicity.labelled_examples(docs, labels))
+    scores = docs.select("doc_id", held_out.alias("held_out"), model.score(spark, "text").alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that point nearly the same way, and keep one of each group."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def simhash_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its group of near copies."""
+    groups = simhash_groups(read_texts(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its address.
+
+    Words are learned from the text of the pages. No table labels addresses, so the classifier
+    starts from those whose host spells a word of `url_filter.BLOCKED_WORDS`.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    words = url_filter.fit_word_model(read_texts(spark, data_dir, "pages"), visible_text("html"))
+    tokens = url_filter.address_tokens(pages, words)
+    model = url_filter.fit_url_model(tokens, url_filter.label_by_keywords(tokens))
+    records = [rule._asdict() for rule in URL_RULES]
+    rules = small_frame(spark, records, "host string, path string, verdict string")
+    return url_filter.judge_urls(pages, rules, model, tokens)
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page, by its text, markup and address. Documents teach the texts."""
+    model = language.fit_text_model(read_texts(spark, data_dir, "documents"), "text", "lang")
+    return language.identify_languages(
+        read_texts(spark, data_dir, "pages"),
+        model,
+        key="page_id",
+        text=visible_text("html"),
+        declared=language.declared_language("html"),
+        host=url_host("url"),
+    ).withColumnRenamed("key", "page_id")
+
+
 def token_file_round_trip(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -37,3 +135,9 @@ def token_file_round_trip(
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with made-up values in place of its personal data and secrets."""
+    docs = read_texts(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonymize(docs, surrogate_key(spark)).withColumn("n_replaced", F.size("replacements"))
