@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lurescope.cluster import small_frame
 from lurescope.functions.expressions import ColumnOrName
 from lurescope.llm import arrays
 from lurescope.llm.arrays import limit_batches, split_words, text_function, whole_text
@@ -190,6 +191,12 @@ def _training_rows(
     return labelled.union(both_ways).groupBy("x", "toxic").agg(F.sum("weight").alias("weight"))
 
 
+def _blank_row(spark: SparkSession, weight: float) -> DataFrame:
+    """A row of zeros. Its loss is fixed, but MLlib would ignore an intercept that never varies."""
+    row = {"x": {"indices": [], "values": []}, "toxic": 0, "weight": weight}
+    return small_frame(spark, [row], f"x struct<{_SPARSE}>, toxic int, weight double")
+
+
 def _as_vector(sparse: Column, width: int) -> Column:
     """MLlib's vector type, which SQL can only build by reading it from JSON."""
     fields = sparse.withField("type", F.lit(0)).withField("size", F.lit(width))
@@ -216,6 +223,7 @@ def fit_toxicity(
     features = _telling_features(examples, n_toxic / n, max_features)
     pairs = counterfactual_pairs(examples, identity_terms)
     rows = staged(_training_rows(examples, pairs, features, counterfactual_weight), "patterns")
+    rows = rows.union(_blank_row(examples.sparkSession, n / 100))
     n_rows, total_weight = rows.agg(F.count("*"), F.sum("weight")).first()
     vectors = rows.withColumn("features", _as_vector(F.col("x"), len(features) + 2))
     # The intercept is a feature, which cancels in a difference. MLlib averages its loss.
