@@ -1,14 +1,14 @@
 """Language identification that fuses a text with what is known about where it came from.
 
-    P(language | all) ~ P(text | l) P(declared | l) P(suffix | l) P(l | host)
+    P(language | all) ~ P(text | language) P(declared | language) P(language | host)
 
-P(text | l) is a multinomial over the byte trigrams of words. The other three are learned from the
+The first factor is a multinomial over the byte trigrams of words. The others are learned from the
 corpus itself, by summing what the texts alone say over each declared language, address suffix,
-domain and host. A host's prior is smoothed towards its domain's, and that towards the corpus's. No
-row is part of the sums that judge it. Long texts decide for themselves; short ones lean on the rest.
+domain and host. A host's prior is smoothed towards its domain's, that towards its suffix's, and
+that towards the corpus's, so a suffix counts for less the more is known of a host. No row is part
+of the sums that judge it. Long texts decide alone, and short ones lean on the rest.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -77,8 +77,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             weights = np.repeat(np.bincount(words.codes), np.diff(bounds))
             totals[language] = totals.get(language, 0) + np.bincount(buckets, weights, _BUCKETS)
     for language, counts in totals.items():
-        seen = np.flatnonzero(counts)
-        columns = [pa.repeat(language, len(seen)), seen.astype(np.int32), counts[seen].astype(float)]
+        seen = np.flatnonzero(counts).astype(np.int32)
+        columns = [pa.repeat(language, len(seen)), seen, counts[seen].astype(float)]
         yield pa.record_batch(columns, ["language", "bucket", "n"])
 
 
@@ -101,7 +101,7 @@ class TextModel(NamedTuple):
             words = split_words(texts)
             buckets, bounds = _trigrams(words.distinct)
             by_word = (arrays.run_sums(ratios[buckets], bounds) for ratios in shared.value)
-            sums = np.stack([arrays.run_sums(w[words.codes], words.bounds) for w in by_word], axis=1)
+            sums = np.column_stack([arrays.run_sums(w[words.codes], words.bounds) for w in by_word])
             # Trigrams overlap, so each byte has been counted three times.
             evidence = ((sums - sums.max(axis=1, keepdims=True)) / 3).astype(np.float32)
             wordless = arrays.run_sums(np.diff(bounds)[words.codes], words.bounds) == 0
@@ -114,7 +114,7 @@ class TextModel(NamedTuple):
 def fit_text_model(rows: DataFrame, text: ColumnOrName, language: ColumnOrName) -> TextModel:
     """Count the trigrams of all texts by language. Rows without a language code are left out."""
     limit_batches(rows.sparkSession)
-    labelled = rows.select(language_code(language).alias("language"), whole_text(text).alias("text"))
+    labelled = rows.select(language_code(language), whole_text(text)).toDF("language", "text")
     labelled = labelled.where(~F.col("language").isin("", UNDETERMINED))
     counts = labelled.mapInArrow(_count_trigrams, "language string, bucket int, n double")
     counts = counts.groupBy("language", "bucket").agg(F.sum("n").cast("float").alias("n"))
@@ -134,7 +134,10 @@ def _total(values: Column) -> Column:
 
 
 def _normalised(weights: Column) -> Column:
-    return let(weights, lambda all_: let(_total(all_), lambda n: F.transform(all_, lambda x: x / n)))
+    def as_shares(values: Column) -> Column:
+        return let(_total(values), lambda total: F.transform(values, lambda value: value / total))
+
+    return let(weights, as_shares)
 
 
 def _smoothed(votes: ColumnOrName, own: ColumnOrName, parent: Column) -> Column:
@@ -162,22 +165,28 @@ class _Fusion:
             contexts = contexts.join(lookup_table(sums, level, len(languages)), level)
         self.contexts = lookup_table(contexts, "contexts", 4 * len(languages))
 
-    def _cue(self, level: str, names: Column) -> Column:
-        """P(cue | language) up to a factor, for a cue that points to the language it `names`."""
-        pointed = F.transform(strings(self._languages), lambda x: x.eqNullSafe(names).cast("int"))
-        expected = F.zip_with(pointed, self._overall, lambda a, b: _CUE_TRUST * (a - b) + b)
-        shares = _smoothed(f"{level}_votes", "votes", _normalised(expected))
-        ratios = F.zip_with(shares, self._overall, lambda a, b: a / b + _LEAST_SHARE)
-        neutral = F.array_repeat(F.lit(1.0), len(self._languages))
-        return F.when(F.col(level) != "", ratios).otherwise(neutral)
+    def _expected(self, language: Column) -> Column:
+        """The shares to expect behind a cue that points to a language, which may be unknown."""
+        pointed = F.transform(strings(self._languages), lambda x: x.eqNullSafe(language))
+        return _normalised(
+            F.zip_with(pointed, self._overall, lambda a, b: _CUE_TRUST * (a.cast("int") - b) + b)
+        )
 
-    def posterior(self) -> Column:
-        domain_prior = _smoothed("domain_votes", "host_votes", self._overall)
-        host_prior = _smoothed("host_votes", "votes", domain_prior)
-        weights = F.zip_with("votes", host_prior, lambda a, b: a * (b + _LEAST_SHARE))
+    def _host_prior(self) -> Column:
         usual = F.try_element_at(constant(SUFFIX_LANGUAGES, "map<string,string>"), "suffix")
-        for cue in (self._cue("declared", F.col("declared")), self._cue("suffix", usual)):
-            weights = F.zip_with(weights, cue, lambda a, b: a * b)
+        of_suffix = _smoothed("suffix_votes", "domain_votes", self._expected(usual))
+        of_domain = _smoothed("domain_votes", "host_votes", of_suffix)
+        return _smoothed("host_votes", "votes", of_domain)
+
+    def _declared_likelihood(self) -> Column:
+        shares = _smoothed("declared_votes", "votes", self._expected(F.col("declared")))
+        shares = F.when(F.col("declared") != "", shares).otherwise(self._overall)
+        return F.zip_with(shares, self._overall, lambda share, overall: share / overall)
+
+    def posterior(self) -> Column:
+        weights = F.col("votes")
+        for factor in (self._host_prior(), self._declared_likelihood()):
+            weights = F.zip_with(weights, factor, lambda a, b: a * (b + _LEAST_SHARE))
         return _normalised(weights)
 
 
@@ -193,9 +202,9 @@ def identify_languages(
     """Per row its `key`, `language`, `confidence`, `accepted`, and the `text_language` by itself.
 
     A row is accepted if its language is a known one and at least `min_confidence` sure. A null or
-    wordless text is `und` at confidence 0. A null declaration or an address without suffix is no
-    evidence, and null hosts count as one host. A tie goes to the first language in the alphabet.
-    Repeated rows each keep their row and their vote. Other columns are ignored. No text is shuffled.
+    wordless text is `und` at confidence 0. A null declaration is no evidence, and null hosts count
+    as one host. A tie goes to the first language in the alphabet. Repeated rows each keep their row
+    and their vote. Other columns are ignored, and no rows give no rows.
     """
     name = F.regexp_extract(F.lower(or_empty(host)), r"^(?:[^@]*+@)?+([^:]*+)", 1)
     evidence = rows.select(
