@@ -38,7 +38,9 @@ def batch_encoder(ranks: Mapping[bytes, int], pattern: str) -> Callable[[pa.Arra
         return ids
 
     encode_all = partial(map, encode)
-    return ChunkEncoder(encode_all) if pattern == SPLIT_PATTERN else partial(encode_each, encode_all)
+    if pattern == SPLIT_PATTERN:
+        return ChunkEncoder(encode_all)
+    return partial(encode_each, encode_all)
 
 
 class BatchDecoder:

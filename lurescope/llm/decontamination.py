@@ -92,7 +92,7 @@ def _may_lack(n_shingles: int, min_containment: float) -> int:
 class ContainmentIndex:
     """One block of benchmark items, ready to be searched for in batches of texts."""
 
-    def __init__(self, item_ids: list, texts: list[str], shingle_words: int, min_containment: float):
+    def __init__(self, item_ids: list, texts: list, shingle_words: int, min_containment: float):
         self._item_ids, self._min_containment = pa.array(item_ids, pa.int64()), min_containment
         self._vocabulary, codes, bounds = split_words(pa.array(texts, pa.string()))
         widths = np.minimum(np.diff(bounds), shingle_words).tolist()
@@ -130,7 +130,8 @@ class ContainmentIndex:
             present = docs.words_of(text, np.isin(docs.hashes_of(text), sought))
             for item in items:
                 shingles = known.words_of(item)
-                if (containment := len(shingles & present) / len(shingles)) >= self._min_containment:
+                containment = len(shingles & present) / len(shingles)
+                if containment >= self._min_containment:
                     yield text, item, containment
 
     def search(self, texts: pa.Array) -> pa.ListArray:

@@ -116,7 +116,8 @@ class _PigeonholeJoin:
             rows, rotation = np.flatnonzero(lengths == length), self._rotations[length]
             matrix = _rescaled(values[bounds[rows, None] + np.arange(length)].astype(np.float64))
             matrix *= _SCALE / np.linalg.norm(matrix, axis=1, keepdims=True)
-            rotated[new_bounds[rows, None] + np.arange(rotation.shape[1])] = np.rint(matrix @ rotation)
+            places = new_bounds[rows, None] + np.arange(rotation.shape[1])
+            rotated[places] = np.rint(matrix @ rotation)
         return list_array(rotated, new_bounds)
 
     def _place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +175,8 @@ class _PigeonholeJoin:
             n_links[columns] += copies[rows] @ linked
             one, other = np.nonzero(linked)
             roots = merge_roots(roots, rows[one], columns[other])
-        return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(n_links > 0)
+        outcome = pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links})
+        return outcome.filter(n_links > 0)
 
     def links(self, points: DataFrame) -> DataFrame:
         """Rows of `node`, a `root` that it is connected to, and a part of its `n_links`."""

@@ -149,5 +149,6 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
         rewrite(edited_text, edits["edits"]).alias("new"),
     )
     columns = {name: F.col("old")[name] for name in kept}
-    columns |= {"text": F.coalesce("new.text", "old.text"), "replacements": F.col("new.replacements")}
+    columns["text"] = F.coalesce("new.text", "old.text")
+    columns["replacements"] = F.col("new.replacements")
     return rewritten.select(*(column.alias(name) for name, column in columns.items()))

@@ -1,6 +1,7 @@
 """Finding personal data and secrets in a text, and describing each find without its content."""
 
 import ipaddress
+import string
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -50,7 +51,7 @@ def _compact(value: str) -> str:
 
 
 def _secret(value: str) -> tuple[str, Form]:
-    return value, Form.of("secret", value, hexadecimal=bool(regex.fullmatch("(?i)[0-9a-f]+", value)))
+    return value, Form.of("secret", value, hexadecimal=set(value) <= set(string.hexdigits))
 
 
 def _email(value: str) -> tuple[str, Form]:
@@ -102,7 +103,9 @@ DETECTORS = (
     Detector(
         r"[A-Z]{2}\d\d", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b", _iban
     ),
-    Detector(r"\d\.\d+\.\d", rf"{_NOT_IN_NUMBER}(?:{_OCTET}\.){{3}}{_OCTET}{_END_OF_NUMBER}", _ipv4),
+    Detector(
+        r"\d\.\d+\.\d", rf"{_NOT_IN_NUMBER}(?:{_OCTET}\.){{3}}{_OCTET}{_END_OF_NUMBER}", _ipv4
+    ),
     Detector(
         r"[[:xdigit:]]:[[:xdigit:]]*:",
         r"(?i)(?<![\w:])[0-9a-f]{4}(?:::?[0-9a-f]{1,4}){1,7}(?![\w:])",

@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 def surrogate_key(spark: SparkSession) -> bytes:
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if not key:
-        log.warning("%s is not set, so anyone can test guesses against surrogates.", SURROGATE_KEY_SETTING)
+        log.warning("Without %s, anyone can test guesses against surrogates.", SURROGATE_KEY_SETTING)
     return (key or "public trial key").encode()
 
 
@@ -68,7 +68,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document that holds a benchmark item, with the item and the share of it that is there."""
+    """Each document that holds a benchmark item, with the item and how much of it is there."""
     docs = read_texts(spark, data_dir, "documents")
     return find_contamination(docs, read_table(spark, data_dir, "benchmark"))
 
@@ -79,12 +79,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     model = toxicity.fit_toxicity(toxicity.labelled_examples(docs, labels))
-    scores = docs.select("doc_id", held_out.alias("held_out"), model.score(spark, "text").alias("score"))
+    score = model.score(spark, "text")
+    scores = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
 def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the vectors of each label that point nearly the same way, and keep one of each group."""
+    """Group the vectors of each label that point nearly the same way, and keep one per group."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"))
 
 

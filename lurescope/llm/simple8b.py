@@ -45,7 +45,8 @@ def _densest_selectors(bits: np.ndarray) -> np.ndarray:
     widest, covered = bits, 1
     for slots, width in zip(reversed(SLOTS), reversed(BITS)):
         if slots > covered:
-            widest, covered = np.maximum(widest[: covered - slots], widest[slots - covered :]), slots
+            further = slots - covered
+            widest, covered = np.maximum(widest[:-further], widest[further:]), slots
         selectors[: len(widest)] -= widest <= width
     return selectors
 

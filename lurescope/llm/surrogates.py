@@ -116,7 +116,7 @@ def _made_up_name(form: Form, random: Random, crowding: int) -> str:
         return random.choice(GIVEN_NAMES[script, gender]).lower()
     consonants, vowels, endings, _ = _SPELLINGS[script]
     stem = "".join(map(random.choice, [consonants, vowels] * (1 + (not gender) + crowding)))
-    return stem + (random.choice(consonants) + form.tail if form.tail else random.choice(endings[gender]))
+    return stem + random.choice(consonants if form.tail else endings[gender]) + form.tail
 
 
 def make_up(form: Form, random: Random, crowding: int = 0) -> str:
@@ -131,7 +131,7 @@ def make_up(form: Form, random: Random, crowding: int = 0) -> str:
         return ".".join(str(random.choice(octets)) for octets in ranges)
 
     mask = form.mask + "0" * crowding
-    signs = (_HEXADECIMAL.get(sign) or (_alphabet(sign) if sign.isalnum() else sign) for sign in mask)
+    signs = (_HEXADECIMAL.get(s) or (_alphabet(s) if s.isalnum() else s) for s in mask)
     value = form.head + "".join(map(random.choice, signs)) + form.tail
     match form.kind:
         case "card":

@@ -139,7 +139,7 @@ def read_token_files(
         if not between:
             return 0, len(doc_ids)
         known = doc_ids.drop_null().to_numpy()
-        first, after = np.searchsorted(known, between[0]), np.searchsorted(known, between[1], "right")
+        first, after = known.searchsorted(between[0]), known.searchsorted(between[1], "right")
         return doc_ids.null_count + first, doc_ids.null_count + after
 
     def documents(path: str, n_bytes: int, start: int) -> Iterator[pa.RecordBatch]:
@@ -162,7 +162,7 @@ def read_token_files(
                 yield from documents(**file)
 
     total_bytes = manifest.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0]
-    work = files.deal_out(manifest.select("path", "n_bytes", "start"), total_bytes, files.FILE_BYTES)
-    return work.mapInArrow(
+    work = manifest.select("path", "n_bytes", "start")
+    return files.deal_out(work, total_bytes, files.FILE_BYTES).mapInArrow(
         read, f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}"
     )

@@ -77,8 +77,8 @@ class WordModel(NamedTuple):
 
     def segment(self, names: DataFrame) -> DataFrame:
         """Each distinct `name` with its `words`. A task sees only the words inside its names."""
-        distinct = names.select("name").distinct()
-        starts = distinct.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("at"))
+        every_letter = F.explode(F.sequence(F.lit(1), F.length("name")))
+        starts = names.select("name").distinct().withColumn("at", every_letter)
         longest = F.least(F.length("name") - F.col("at") + 1, F.lit(MAX_WORD_LETTERS))
         pieces = starts.select("name", "at", F.explode(F.sequence(F.lit(1), longest)).alias("size"))
         pieces = pieces.select("name", F.substr("name", "at", "size").alias("word"))
@@ -123,7 +123,8 @@ def address_tokens(rows: DataFrame, words: WordModel) -> DataFrame:
     addresses = rows.select(url_host("url").alias("host"), url_path("url").alias("path")).distinct()
     named = staged(addresses.select("*", F.inline(F.concat(names("host"), names("path")))), "names")
     segmented = named.join(lookup_table(words.segment(named), "segments", row_weight=4), "name")
-    return staged(segmented.select("host", "path", "in_host", F.explode("words").alias("token")), "tokens")
+    tokens = segmented.select("host", "path", "in_host", F.explode("words").alias("token"))
+    return staged(tokens, "tokens")
 
 
 def label_by_keywords(tokens: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
@@ -146,7 +147,7 @@ class UrlModel(NamedTuple):
 def fit_url_model(tokens: DataFrame, labels: DataFrame) -> UrlModel:
     """Count `address_tokens` by the label (`blocked`) of their `host` and `path`.
 
-    Null labels are left out. With only one class, or none, tokens say nothing and the prior decides.
+    Null labels are left out. Without both classes, tokens say nothing and the prior decides.
     """
     blocked = F.col("blocked")
     labels = staged(labels.select("host", "path", "blocked").distinct(), "labels")

@@ -39,7 +39,8 @@ def format_record(page: Capture, payload: bytes, original: Capture | None, date:
     """A response record, or a revisit of `original`, which has the HTTP header but no payload."""
     digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-    block = f"{http}Content-Length: {len(payload)}\r\n\r\n".encode() + (b"" if original else payload)
+    http += f"Content-Length: {len(payload)}\r\n\r\n"
+    block = http.encode() + (b"" if original else payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": page.record_id(digest),
