@@ -1,9 +1,13 @@
 """HTML as mail uses it: removing markup, decoding entities and finding anchors.
 
-Repeated groups are possessive, so that a tag of any length matches without recursion.
+Repeated groups are possessive, so that a tag of any length matches without recursion. A pattern
+would search the whole rest of a mail for each piece of markup that never closes, so such openings
+are found beforehand, from the end, and spelled with entities. They then read the same and open
+nothing.
 """
 
 from html.entities import html5, name2codepoint
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,22 +16,28 @@ from lurescope.functions.expressions import ColumnOrName, constant, let
 
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
 _TAG_END = rf"""(?:[^>=]++|=\s*+(?:{_QUOTED}|(?!["'])))*+>"""
+_TAG = rf"[a-z/!?]{_TAG_END}"
 _COMMENT = r"!--(?:[^-]++|-(?!->))*+-->"
 _SCRIPT, _STYLE = (
     rf"{name}(?=[\s/>]){_TAG_END}(?:[^<]++|<(?!/{name}\s*+>))*+</{name}\s*+>"
     for name in ("script", "style")
 )
-# Once no '>' is left, the rest is captured in one step instead of being searched from every '<'.
-# The test comes before the capture, because Java keeps what a failed branch has looked behind at.
-_UNCLOSED_REST = r"(?=[a-z/!?][^>]*+\z)(?<=(<))(.*+)"
-_MARKUP = rf"<(?:{_COMMENT}|{_SCRIPT}|{_STYLE}|[a-z/!?]{_TAG_END}|{_UNCLOSED_REST})"
+_MARKUP = rf"<(?:{_COMMENT}|{_SCRIPT}|{_STYLE}|{_TAG})"
+_PLAIN_TAG = rf"(?!!--|(?:script|style)[\s/>]){_TAG}"
+_ALL_CLOSED = rf"\A(?:[^<]++|<(?:{_PLAIN_TAG}|{_COMMENT}|{_SCRIPT}|{_STYLE}|(?![a-z/!?])))*+\z"
 
 _HREF = r"href(?=[\s/>=])"
-_OTHER_ATTRIBUTE = rf"(?!{_HREF})[^\s/>=]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
+_VALUE = rf"{_QUOTED}|(?:[^\s>=]++|=(?:\s*+(?:{_QUOTED}))?+)*+"
+_OTHER_ATTRIBUTE = rf"(?!{_HREF})[^\s/>=]++(?:\s*+=\s*+(?:{_VALUE}))?+"
 _UP_TO_HREF = rf"<a(?=[\s/])(?:[\s/]++|{_OTHER_ATTRIBUTE})*+{_HREF}"
-_ANCHOR = rf"{_UP_TO_HREF}{_TAG_END}(?:[^<]++|(?!</a(?=[\s/>]){_TAG_END})(?:{_MARKUP}|<))*+"
+_ANCHOR_END = r"</a(?=[\s/>])"
+_ANCHOR = rf"{_UP_TO_HREF}{_TAG_END}(?:[^<]++|(?!{_ANCHOR_END}|{_UP_TO_HREF})(?:{_MARKUP}|<))*+"
 _HREF_VALUE = rf"""^{_UP_TO_HREF}\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 
+# What ends a comment, a script and a style, and the third characters of what opens them.
+_CLOSERS = {"-->": "-", r"</script\s*+>": "cC", r"</style\s*+>": "tT"}
+_SIGNS_PER_BLOCK = 1024
+
 # A map literal is searched from the front, so the everyday names of HTML 4 stand first.
 _NAMED_ENTITIES = {
     name: html5[f"{name};"]
@@ -38,9 +48,72 @@ _C1_CONTROLS = "".join(map(chr, range(0x80, 0xA0)))
 _WINDOWS_1252 = "".join(c.encode("latin-1").decode("cp1252", "ignore") or c for c in _C1_CONTROLS)
 
 
+def _prospects_before() -> dict[str, str]:
+    """How a `>` or a quote changes the prospects of a tag, reading from right to left.
+
+    The prospects are a digit whose three bits say whether a tag will close from here on if it is
+    outside quotes, inside double quotes and inside single quotes. Only a quote after `=` opens.
+    """
+    steps = {}
+    for digit, (outside, double, single) in enumerate(product((0, 1), repeat=3)):
+        before = {
+            ">": (1, double, single),
+            '"': (outside, outside, single),
+            "'": (outside, double, outside),
+            '"=': (double, outside, single),
+            "'=": (single, double, outside),
+        }
+        steps |= {f"{digit}{sign}": str(4 * a + 2 * b + c) for sign, (a, b, c) in before.items()}
+    return steps
+
+
+def _escape_endless_tags(html: Column) -> Column:
+    steps = constant(_prospects_before(), "map<string,string>")
+
+    def one_sign(later: Column, sign: Column) -> Column:
+        return F.concat(F.element_at(steps, F.concat(later.substr(1, 1), sign)), later)
+
+    # A fold copies what it has gathered at every step, so it gathers short blocks first.
+    def one_block(later: Column, block: Column) -> Column:
+        signs = F.regexp_extract_all(block, F.lit(".=?"), 0)
+        own = F.aggregate(signs, later.substr(1, 1), one_sign)
+        return F.concat(own, F.substr(later, F.lit(2)))
+
+    def escape(stretch: Column, prospects: Column) -> Column:
+        escaped = F.regexp_replace(stretch, "<(?!!--)", "&lt;")
+        return F.when(prospects < "4", escaped).otherwise(stretch)
+
+    backwards = F.reverse(F.regexp_replace(html, r"""(=)\s*+(?=["'])|=|[^>"'=]++""", "$1"))
+    blocks = F.regexp_extract_all(backwards, F.lit(f"(?:.=?+){{1,{_SIGNS_PER_BLOCK}}}+"), 0)
+    all_prospects = F.split(F.aggregate(blocks, F.lit("0"), one_block), "")
+    return F.array_join(F.zip_with(F.split(html, """(?<=[>"'])"""), all_prospects, escape), "")
+
+
+def _escape_after_last(html: Column, closer: str) -> Column:
+    """Turn what `closer` would end into a plain tag wherever no closer is left."""
+
+    def escape(text: Column) -> Column:
+        up_to_last = rf"(?is)\A.*{closer}"
+        rest = F.regexp_replace(text, up_to_last, "")
+        for character in _CLOSERS[closer]:
+            rest = F.regexp_replace(rest, f"(<[!sS]){character}", f"$1&#{ord(character)};")
+        return F.concat(F.regexp_extract(text, up_to_last, 0), rest)
+
+    return let(html, escape)
+
+
+def _defused(html: ColumnOrName) -> Column:
+    """HTML that reads the same once entities are decoded, and in which all markup closes."""
+    html = escaped = F.col(html) if isinstance(html, str) else html
+    for closer in _CLOSERS:
+        escaped = _escape_after_last(escaped, closer)
+    all_closed = html.rlike(f"(?is){_ALL_CLOSED}")
+    return F.when(all_closed, html).otherwise(let(escaped, _escape_endless_tags))
+
+
 def strip_markup(html: ColumnOrName) -> Column:
-    """Put one space for each closed comment, script, style element and tag."""
-    return F.regexp_replace(html, f"(?is){_MARKUP}", "$1$2 ")
+    """Put one space for each closed comment, script, style element and tag. Entities remain."""
+    return F.regexp_replace(_defused(html), f"(?is){_MARKUP}", " ")
 
 
 def _character(code: Column) -> Column:
@@ -73,15 +146,27 @@ def decode_entities(text: ColumnOrName) -> Column:
     return F.array_join(pieces, "")
 
 
-def find_anchors(html: ColumnOrName) -> Column:
-    """The source of each `a` element with an href, from its start tag up to its closing tag.
+def anchor_pieces(html: ColumnOrName) -> Column:
+    """A mail's anchors cut into pieces that do not overlap, in order.
 
-    All markup is consumed on the way, which keeps anchors inside comments and scripts out.
+    A piece is the mark of a closing tag, or else the source from an `a` tag with an href up to the
+    next piece. All markup is consumed on the way, which keeps anchors in comments and scripts out.
     """
-    found = F.regexp_extract_all(html, F.lit(f"(?is)(?=<)(?=({_ANCHOR})?){_MARKUP}"), 1)
-    return F.array_remove(found, "")
+    pattern = F.lit(f"(?is)(?=<)(?=({_ANCHOR}|{_ANCHOR_END})?){_MARKUP}")
+    found = F.array_remove(F.regexp_extract_all(_defused(html), pattern, 1), "")
+    return F.when(F.contains(html, F.lit("<")), found).otherwise(F.array())
+
+
+def ends_anchors(piece: Column) -> Column:
+    """Whether one of `anchor_pieces` is a closing tag, which ends all anchors still open."""
+    return piece.startswith("</")
+
+
+def anchor_href(piece: ColumnOrName) -> Column:
+    """The decoded target of one of `anchor_pieces`; empty for a closing tag."""
+    return decode_entities(F.regexp_extract(piece, f"(?is){_HREF_VALUE}", 1))
 
 
-def anchor_href(anchor: ColumnOrName) -> Column:
-    """The decoded target of one result of `find_anchors`."""
-    return decode_entities(F.regexp_extract(anchor, f"(?is){_HREF_VALUE}", 1))
+def anchor_text(piece: ColumnOrName) -> Column:
+    """What a reader sees of one of `anchor_pieces`."""
+    return decode_entities(F.regexp_replace(piece, f"(?is){_MARKUP}", " "))

@@ -9,9 +9,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lurescope.functions.expressions import ColumnOrName, let, or_empty
-from lurescope.functions.markup import anchor_href
-from lurescope.functions.text import squeeze_spaces, visible_text
+from lurescope.functions.expressions import ColumnOrName, count_at_most, let, or_empty
+from lurescope.functions.markup import anchor_href, anchor_pieces, anchor_text, ends_anchors
+from lurescope.functions.text import squeeze_spaces
 from lurescope.word_lists import WordLists
 
 # Substrings of path and query that mark a redirect, and a login page.
@@ -29,6 +29,8 @@ _SCHEME = r"\A[A-Za-z]++://"
 _IPV6 = r"\[\p{XDigit}*+:[\p{XDigit}:.]*+(?:%[\w.~-]++)?\]"
 _AUTHORITY = rf"{_SCHEME}(?:[^/?#\[\]]*@)?({_IPV6}|[^/?#\[\]@:]*+)(?::[^/?#\[\]@]*+)?(?![^/?#])"
 _OCTET = r"0*(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+# More words than a row of 2 GB can hold.
+_MAX_ARRAY_SIZE = 2**28
 
 
 def find_urls(text: ColumnOrName) -> Column:
@@ -88,15 +90,40 @@ def _before(name: Column, ending: Column) -> Column:
     return F.left(name, F.length(name) - F.length(ending) - 1)
 
 
+def _by_winning_rule(name: Column, lists: WordLists, as_rule: bool) -> Column:
+    """The suffix of a host name, or the rule that gives it; null if no rule does.
+
+    Rules are those of the Public Suffix List: `*` stands for any one piece, and `!` marks an
+    exception, whose first piece is no part of the suffix. Exceptions win, then longer rules, then
+    those with fewer wildcards. All rules of one shape are one set lookup.
+    """
+    by_shape: dict[tuple, list[str]] = {}
+    for rule in lists.distinct("public_suffix"):
+        wild = tuple(piece == "*" for piece in rule.removeprefix("!").split("."))
+        by_shape.setdefault((rule.startswith("!"), len(wild), -sum(wild), wild), []).append(rule)
+
+    def attempt(is_exception: bool, wild: tuple[bool, ...], rules: list[str]) -> Column:
+        spelled = _last_pieces(name, len(wild))
+        if is_exception or any(wild):
+            pieces = r"\.".join(["([^.]*+)"] * len(wild))
+            rule = ".".join("*" if star else f"${at}" for at, star in enumerate(wild, 1))
+            spelled = F.regexp_replace(spelled, rf"\A{pieces}\z", "!" * is_exception + rule)
+        outcome = spelled if as_rule else _last_pieces(name, len(wild) - is_exception)
+        return F.when(spelled.isin(rules), outcome)
+
+    best_first = sorted(by_shape.items(), reverse=True)
+    attempts = (attempt(shape[0], shape[-1], rules) for shape, rules in best_first)
+    return F.coalesce(*attempts, F.lit(None).cast("string"))
+
+
 def _public_suffix(name: Column, lists: WordLists) -> Column:
-    by_length: dict[int, list[str]] = {}
-    for suffix in lists.distinct("public_suffix"):
-        by_length.setdefault(suffix.count(".") + 1, []).append(suffix)
-    longest_first = [
-        F.when(_last_pieces(name, length).isin(by_length[length]), _last_pieces(name, length))
-        for length in sorted(by_length, reverse=True)
-    ]
-    return F.coalesce(*longest_first, F.lit(""))
+    return or_empty(_by_winning_rule(name, lists, as_rule=False))
+
+
+def suffix_rule(host: Column, lists: WordLists) -> Column:
+    """The entry of list public_suffix that decides a host; null if none does or it is numeric."""
+    rule = let(_without_trailing(host, "."), lambda name: _by_winning_rule(name, lists, True))
+    return F.when(~is_ip(host), rule)
 
 
 def split_host(host: Column, lists: WordLists) -> Column:
@@ -179,14 +206,64 @@ def registered_domain(address: Column, lists: WordLists) -> Column:
     return let(let(host, lambda name: split_host(name, lists)), domain_of)
 
 
-def inspect_anchor(anchor: Column, lists: WordLists) -> Column:
-    """struct<href_domain, shown_domain>: where an anchor leads, and another domain it shows."""
-    words = F.split(squeeze_spaces(visible_text(anchor)), "[ /]")
-    addresses = F.concat(F.array(anchor_href(anchor)), F.filter(words, lambda w: w.contains(".")))
+def _read_piece(piece: Column, at: Column, lists: WordLists) -> Column:
+    """One of `anchor_pieces` with the `domains` of its href and then of its words.
+
+    A closing tag has no href and shows an empty domain, at which any search for one stops.
+    """
+
+    def describe(addresses: Column) -> Column:
+        domains = F.transform(addresses, lambda address: registered_domain(address, lists))
+        return F.struct(at.alias("at"), addresses[0].alias("href"), domains.alias("domains"))
+
+    words = F.split(squeeze_spaces(anchor_text(piece)), "[ /]")
+    dotted = F.filter(words, lambda word: word.contains("."))
+    stop = F.lit([None, ""])
+    closing = F.struct(at.alias("at"), F.lit(None).alias("href"), stop.alias("domains"))
+    opening = let(F.concat(F.array(anchor_href(piece)), dotted), describe)
+    return F.when(ends_anchors(piece), closing).otherwise(opening)
+
+
+def _changes_of_domain(pieces: Column) -> Column:
+    """The shown domains in order as struct<at, domain>, keeping the last of equal neighbours."""
+
+    def shown_by(piece: Column) -> Column:
+        shown = F.filter(piece["domains"], lambda domain, place: (place > 0) & domain.isNotNull())
+        at = piece["at"].alias("at")
+        return F.transform(shown, lambda domain: F.struct(at, domain.alias("domain")))
+
+    def last_of_runs(shown: Column) -> Column:
+        return F.filter(
+            shown, lambda one, place: ~one["domain"].eqNullSafe(F.get(shown, place + 1)["domain"])
+        )
+
+    return let(F.flatten(F.transform(pieces, shown_by)), last_of_runs)
+
+
+def inspect_anchors(html: ColumnOrName, lists: WordLists) -> Column:
+    """For each anchor struct<href, href_domain, shown_domain>: another domain that its text shows.
+
+    Unclosed anchors share the text up to the next closing tag. That text is read once, and each
+    anchor looks up the first two different domains after its start; one of them is its answer.
+    """
+
+    def resolve(pieces: Column, changes: Column) -> Column:
+        def inspect(anchor: Column) -> Column:
+            target = F.get(anchor["domains"], 0)
+            first = count_at_most(changes["at"], anchor["at"] - 1, _MAX_ARRAY_SIZE) + 1
+            others = F.filter(F.slice(changes["domain"], first, 2), lambda name: name != target)
+            shown = F.get(F.array_remove(F.slice(others, 1, 1), ""), 0)
+            href = anchor["href"].alias("href")
+            return F.struct(href, target.alias("href_domain"), shown.alias("shown_domain"))
+
+        return F.transform(F.filter(pieces, lambda piece: piece["href"].isNotNull()), inspect)
+
+    def as_two_arrays(changes: Column) -> Column:
+        return F.struct(changes["at"].alias("at"), changes["domain"].alias("domain"))
 
-    def compare(domains: Column) -> Column:
-        target = F.get(domains, 0)
-        shown = F.get(F.filter(domains, lambda domain: domain != target), 0)
-        return F.struct(target.alias("href_domain"), shown.alias("shown_domain"))
+    def with_changes(pieces: Column) -> Column:
+        changes = let(_changes_of_domain(pieces), as_two_arrays)
+        return let(changes, lambda found: resolve(pieces, found))
 
-    return let(F.transform(addresses, lambda address: registered_domain(address, lists)), compare)
+    read = F.transform(anchor_pieces(html), lambda piece, at: _read_piece(piece, at, lists))
+    return let(read, with_changes)

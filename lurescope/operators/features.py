@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lurescope.functions import urls
 from lurescope.functions.cues import context_features, context_inputs, find_cues, hits_in_list
 from lurescope.functions.expressions import constant, ratio, reusable
-from lurescope.functions.markup import find_anchors
 from lurescope.functions.similarity import closest_brand, typosquat_score
 from lurescope.functions.text import clean_text
 from lurescope.functions.verdicts import rule_codes
@@ -41,10 +40,8 @@ def _signals_per_link(lists: WordLists) -> Column:
 @reusable
 def _rolled_up_links(lists: WordLists) -> Column:
     signals, closest = F.col("_signals"), F.col("_closest")
-    misleading = F.exists(
-        find_anchors("content"),
-        lambda anchor: urls.inspect_anchor(anchor, lists)["shown_domain"].isNotNull(),
-    )
+    anchors = urls.inspect_anchors("content", lists)
+    misleading = F.exists(anchors, lambda anchor: anchor["shown_domain"].isNotNull())
 
     def any_link(flag: str) -> Column:
         return F.array_contains(signals[flag], True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lurescope.functions import urls
 from lurescope.functions.expressions import let, occurrences
-from lurescope.functions.markup import anchor_href, find_anchors
+from lurescope.functions.markup import anchor_href, anchor_pieces
 from lurescope.functions.similarity import closest_brand, typosquat_score
 from lurescope.operators.features import with_clean_text
 from lurescope.operators.relational import compute_once, once_per_message
@@ -92,15 +92,12 @@ def flagged_links(inbox: DataFrame, lists: WordLists) -> DataFrame:
 
 def inspected_anchors(inbox: DataFrame, lists: WordLists) -> DataFrame:
     """Every HTML anchor, with the domain it opens and a different one that its text shows."""
-    anchors = inbox.select(
-        "message_id", F.posexplode(find_anchors("content")).alias("at", "anchor")
-    )
-    inspected = anchors.withColumn("domains", urls.inspect_anchor(F.col("anchor"), lists)).select(
+    anchors = F.posexplode(urls.inspect_anchors("content", lists)).alias("at", "anchor")
+    inspected = inbox.select("message_id", anchors).select(
         "message_id",
         (F.col("at") + 1).alias("anchor_no"),
-        anchor_href("anchor").alias("href"),
-        "domains.*",
-        F.col("domains.shown_domain").isNotNull().alias("mismatch"),
+        "anchor.*",
+        F.col("anchor.shown_domain").isNotNull().alias("mismatch"),
     )
     return once_per_message(inspected, "anchor_no")
 
@@ -109,15 +106,16 @@ def _hosts_only_in_anchors(inbox: DataFrame) -> DataFrame:
     def web_host(href: Column) -> Column:
         return F.when(urls.is_web_address(href), let(urls.with_scheme(href), urls.host_of))
 
-    targets = F.transform(F.transform(find_anchors("content"), anchor_href), web_host)
+    def unless_seen(own: Column, with_visible: Column) -> Column:
+        return F.when(own["n"] == with_visible["n"], own)
+
+    targets = F.transform(F.transform(anchor_pieces("content"), anchor_href), web_host)
     visible = F.transform(F.transform(urls.find_urls("text"), urls.normalize_url), urls.host_of)
-    unseen = let(
-        F.array_except("targets", visible),
-        lambda hosts: F.filter("targets", lambda target: F.array_contains(hosts, target)),
-    )
+    recounted = occurrences(F.concat("targets", F.array_intersect("targets", visible)))
+    unseen = F.array_compact(F.zip_with(occurrences(F.col("targets")), recounted, unless_seen))
     anchored = compute_once(inbox, targets=F.array_remove(F.array_compact(targets), ""))
     return with_clean_text(anchored.where(F.size("targets") > 0)).select(
-        "message_id", F.inline(occurrences(unseen)).alias("host", "n_anchors")
+        "message_id", F.inline(unseen).alias("host", "n_anchors")
     )
 
 

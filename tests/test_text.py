@@ -3,6 +3,9 @@
 import io
 import random
 import re
+import time
+
+import pytest
 
 from lurescope.functions.cues import markup_share
 from lurescope.functions.labels import map_label
@@ -73,6 +76,34 @@ def test_a_million_characters_of_unclosed_tags_take_one_pass(spark):
     assert evaluate(spark, clean_text, ["<p>" + "<a" * 500_000]) == ["<a" * 500_000]
 
 
+@pytest.mark.parametrize(
+    ("unit", "ending", "seen"),
+    [
+        ("<!-- >", "", ""),
+        ("<script>", "", ""),
+        ("<STYLE>x", "", "x "),
+        ("<a ", 'x=">', "<a "),
+        ("<a ", "x='>'", "<a "),
+        ('<a b=">" ', "", '<a b=">" '),
+        ("<a b=\"<a c='>' \" ", "", "<a b=\"<a c='>' \" "),
+    ],
+)
+def test_a_million_characters_of_markup_that_never_closes_take_seconds(spark, unit, ending, seen):
+    repeats, started = 1_000_000 // len(unit), time.monotonic()
+    (text,) = evaluate(spark, clean_text, [unit * repeats + ending])
+    assert time.monotonic() - started < 30
+    assert text == (seen * repeats + ending).strip()
+    assert mail.clean(unit * 9 + ending) == (seen * 9 + ending).strip()
+
+
+def test_clean_text_matches_a_scanner_on_tangled_quotes(spark):
+    pieces = ["<a ", "<!--", "<sCript ", '="', "= '", '"', "'", "-->", "</script>", ">"]
+    dice = random.Random(7)
+    sizes = [dice.randrange(30) for _ in range(10_000)] + [4000] * 20
+    texts = ["".join(dice.choices(pieces, [9, 2, 2, 9, 9, 3, 3, 1, 1, 2], k=k)) for k in sizes]
+    assert evaluate(spark, clean_text, texts) == list(map(mail.clean, texts))
+
+
 def test_decode_message_drops_exactly_the_invalid_bytes(spark):
     pieces = [
         bytes([byte]) for byte in b"\x00\x01ab\r\n\x80\xa0\xbd\xbf\xc0\xc3\xe0\xed\xef\xf0\xf4\xff"

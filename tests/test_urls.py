@@ -1,6 +1,7 @@
 """Links and anchors. All addresses are made up for the tests."""
 
 import random
+import time
 from itertools import product
 from types import SimpleNamespace
 
@@ -11,10 +12,12 @@ from lurescope.functions import urls
 from lurescope.functions.similarity import closest_brand
 from lurescope.operators.domains import near_brands
 from lurescope.operators.links import inspected_anchors, linked_hosts, parsed_links
+from lurescope.plans import links, scoring
 from lurescope.word_lists import WordLists
 from tests.brute_force.jobs import Expected
 from tests.brute_force.mail import edit_distance
-from tests.helpers import assert_same_rows, evaluate, frame
+from tests.helpers import assert_same_rows, evaluate, frame, rows_of, write_tables
+from tests.odd_tables import START, odd_tables
 
 URL_PIECES = "http:// www. HTTPS:// [ ] [::1] @ : :80 / ? # ; . .. 1 255 256 007 a B é co xa qm , )"
 
@@ -66,6 +69,40 @@ def test_random_anchors_are_read_as_by_an_html_parser(spark, lists, brute_force)
     assert_same_rows(inspected_anchors(inbox, lists), brute_force(rows).anchor_mismatches())
 
 
+def test_a_million_characters_of_unclosed_anchors_take_seconds(spark, tmp_path):
+    contents = [
+        "<a href=x>" * 100_000 + "verify your password at www.b.qm",
+        "".join(f"<a href=www.h{at}.xa>h0.xa " for at in range(35_000)) + "b.qm",
+        '<a x=b=" y=">' * 80_000,
+    ]
+    inbox = [(at, START, None, None, None, content) for at, content in enumerate(contents)]
+    data_dir, started = write_tables(tmp_path, **odd_tables() | {"inbox": inbox}), time.monotonic()
+    shown = links.anchor_mismatches(spark, data_dir).groupBy("message_id", "shown_domain").count()
+    assert_same_rows(shown, [(0, None, 100_000), (1, "b.qm", 1), (1, "h0.xa", 34_999)])
+    assert len(rows_of(links.hidden_link_risks(spark, data_dir))) == 35_000
+    assert len(rows_of(scoring.score_inbox(spark, data_dir))) == 3
+    assert time.monotonic() - started < 120
+
+
+def test_wildcard_and_exception_rules(spark):
+    rules = ["ck", "*.ck", "!www.ck", "co.ck", "a.*.jp", "jp"]
+    lists = WordLists({"public_suffix": rules})
+    cases = {
+        "x.shop.any.ck": ["shop.any.ck", "*.ck"],
+        "x.www.ck.": ["www.ck", "!www.ck"],
+        "shop.co.ck": ["shop.co.ck", "co.ck"],
+        "ck": [None, "ck"],
+        "x.a.b.jp": ["x.a.b.jp", "a.*.jp"],
+        "x.c.b.jp": ["b.jp", "jp"],
+        "x.none": [None, None],
+    }
+
+    def resolve(host):
+        return F.array(urls.registered_domain(host, lists), urls.suffix_rule(host, lists))
+
+    assert evaluate(spark, resolve, cases) == list(cases.values())
+
+
 def test_the_segment_join_misses_no_close_brand(spark):
     dice = random.Random(5)
     names = sorted({"".join(dice.choices("ab🙂", k=dice.randrange(1, 16))) for _ in range(900)})
