@@ -1,57 +1,40 @@
-"""Exact isotonic regression from margins to probabilities, for many groups at once."""
+"""Exact isotonic regression from margins to probabilities, one MLlib fit for each group."""
 
-from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurescope.cluster import broadcast_if_small, materialize
-from lurescope.functions.expressions import count_at_most
+from lurescope.cluster import collect_bounded, in_parallel, materialize
 from lurescope.functions.labels import is_phishing
 
+MAX_GROUPS = 1000
 
-def _pool_violators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge sorted neighbours of one group until their phishing share only rises."""
-    steps: list[tuple] = []
-    for batch in batches:
-        for group, low, high, n_phish, n in zip(*batch.to_pydict().values()):
-            while steps:
-                last_group, last_low, _, last_phish, last_n = steps[-1]
-                if last_group != group or last_phish * n < n_phish * last_n:
-                    break
-                low, n_phish, n = last_low, n_phish + last_phish, n + last_n
-                steps.pop()
-            steps.append((group, low, high, n_phish, n))
-    if steps:
-        yield pa.record_batch([list(column) for column in zip(*steps)], schema=batch.schema)
-
-
-def fit_isotonic_curves(rows: DataFrame, group: str) -> DataFrame:
-    """Regress `label` on `margin`: per group its `steps`, struct<low, high, value>, in order.
-
-    Pooling may start anywhere without changing the result, so each range of margins is pooled on
-    its own and only the surviving steps meet in one task. Those have distinct shares, so a range
-    of m rows leaves about m^(2/3) of them at the very most.
+
+def fit_isotonic_curves(rows: DataFrame, group: str) -> dict[object, IsotonicRegressionModel]:
+    """Regress `label` on `margin` within each group.
+
+    Equal margins are first folded into one weighted point, so a frequent one burdens no task.
     """
-    ends = F.col("margin").alias("low"), F.col("margin").alias("high")
-    points = rows.groupBy(group, *ends).agg(
-        F.count_if(is_phishing()).alias("n_phish"), F.count("*").alias("n")
-    )
+    share, weight = F.avg(is_phishing().cast("double")), F.count("*")
+    points = materialize(rows.groupBy(group, "margin").agg(share.alias("share"), weight.alias("n")))
+    names = collect_bounded(points.select(group).distinct(), MAX_GROUPS, "curves")[0].to_pylist()
 
-    def pool(steps: DataFrame) -> DataFrame:
-        return steps.sortWithinPartitions(group, "low").mapInArrow(_pool_violators, points.schema)
+    def fit(name: object) -> IsotonicRegressionModel:
+        regression = IsotonicRegression(
+            featuresCol="margin", labelCol="share", weightCol="n", predictionCol="calibrated"
+        )
+        return regression.fit(points.where(F.col(group).eqNullSafe(name)))
 
-    steps = pool(pool(points.repartitionByRange(group, "low")).repartition(group))
-    step = F.struct("low", "high", (F.col("n_phish") / F.col("n")).alias("value"))
-    return steps.groupBy(group).agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    return dict(zip(names, in_parallel(rows.sparkSession, fit, names)))
 
 
 def with_isotonic_calibration(rows: DataFrame, group: str) -> DataFrame:
     """Add `calibrated`, the value of the group's own isotonic curve at the row's margin."""
     rows = materialize(rows)
-    curves = materialize(fit_isotonic_curves(rows, group).select(group, "steps.low", "steps.value"))
-    n_steps = curves.agg(F.zeroifnull(F.sum(F.size("low")))).first()[0]
-    calibrated = F.element_at("value", count_at_most(F.col("low"), F.col("margin"), n_steps))
-    with_curve = rows.join(broadcast_if_small(curves, n_steps), group)
-    return with_curve.select(*rows.columns, calibrated.alias("calibrated"))
+    calibrated = (
+        curve.transform(rows.where(F.col(group).eqNullSafe(name)))
+        for name, curve in fit_isotonic_curves(rows, group).items()
+    )
+    return reduce(DataFrame.union, calibrated, rows.limit(0).withColumn("calibrated", F.lit(0.0)))

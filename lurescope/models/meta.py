@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurescope.cluster import collect_bounded, in_parallel
+from lurescope.cluster import in_parallel
 from lurescope.functions.cues import CONTEXT_INPUTS, context_inputs
 from lurescope.functions.expressions import constant, count_at_most, let
 from lurescope.models.isotonic import fit_isotonic_curves
@@ -18,7 +19,6 @@ from lurescope.operators.splits import N_FOLDS, sizes_outside, total_sizes
 # The model's inputs in order. The number of links reaches it only through `url_score`.
 META_INPUTS = ("stage1_score", "url_score", *CONTEXT_INPUTS)
 LOSS_WEIGHT = 1.0
-MAX_CURVE_STEPS = 200_000
 
 _LINE_FIELDS = "slopes:array<double>,offset:double"
 
@@ -124,17 +124,12 @@ def fit_meta_model(
     lines = constant([fit.line() for fit in regressions], f"array<struct<{_LINE_FIELDS}>>")
     own = F.get(lines, "fold")
     unseen = rows.select("fold", "label", _margin(own, F.col("inputs")).alias("margin"))
-    steps = fit_isotonic_curves(unseen, "fold").select("fold", F.inline("steps"))
-    steps = collect_bounded(steps, MAX_CURVE_STEPS, "calibration steps").to_pylist()
-    members = [
-        _member(regression, [step for step in steps if step["fold"] == fold])
-        for fold, regression in enumerate(regressions)
-    ]
-    return MetaModel(members), plain
+    curves = fit_isotonic_curves(unseen, "fold")
+    return MetaModel([_member(fit, curves[fold]) for fold, fit in enumerate(regressions)]), plain
 
 
-def _member(regression: Regression, steps: Sequence[dict]) -> Member:
-    knots = sorted({(step[end], step["value"]) for step in steps for end in ("low", "high")})
+def _member(regression: Regression, curve: IsotonicRegressionModel) -> Member:
+    knots = list(zip(curve.boundaries.toArray().tolist(), curve.predictions.toArray().tolist()))
     if len(knots) == 1:
         knots.append((knots[0][0] + 1, knots[0][1]))
     return Member(regression, *zip(*knots))
