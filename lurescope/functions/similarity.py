@@ -1,19 +1,21 @@
 """How closely a domain label imitates a brand."""
 
 from difflib import SequenceMatcher
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from lurescope.cluster import per_worker
 from lurescope.functions.expressions import ColumnOrName, batch_function
 from lurescope.word_lists import WordLists
 
 # Below this similarity, in percent, a resemblance is taken for chance.
 LOOKALIKE_PERCENT = 72
 LOOKALIKE_SIMILARITY = LOOKALIKE_PERCENT / 100
+REMEMBERED_LABELS = 100_000
 
 
 def imitation_candidates(labels: ColumnOrName, lists: WordLists) -> Column:
@@ -37,11 +39,12 @@ class _BrandMatcher:
         self.alphabet = sorted(set("".join(brands)))
         self.lengths = np.array([len(brand) for brand in brands])
         self.letters = np.array([self._letters(brand) for brand in brands], ndmin=2)
+        self.matches = lru_cache(REMEMBERED_LABELS)(self._matches)
 
     def _letters(self, name: str) -> list[int]:
         return [name.count(letter) for letter in self.alphabet]
 
-    def matches(self, candidate: str) -> list[tuple[float, str]]:
+    def _matches(self, candidate: str) -> list[tuple[float, str]]:
         """Similarity and name of each brand that the candidate imitates."""
         # Two names cannot match in more letters than they share, which rules most brands out.
         shared = np.minimum(self.letters, self._letters(candidate)).sum(axis=1)
@@ -56,11 +59,11 @@ def closest_brand(labels: ColumnOrName, lists: WordLists) -> Column:
 
     Ties go to the brand that sorts first. Without an imitation it is 0 and null.
     """
-    matcher = _BrandMatcher(lists.distinct("brand"))
+    matcher = per_worker(SparkSession.active(), _BrandMatcher, lists.distinct("brand"))
 
     @batch_function("struct<similarity:double,brand:string>")
     def best_match(candidates: pa.Array) -> pa.Array:
-        matches = cache(matcher.matches)
+        matches = matcher().matches
         best = [
             min(
                 (match for name in names for match in matches(name)),
