@@ -1,5 +1,6 @@
 """The URL model: a random forest over the structure of a mail's links."""
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from lurescope.errors import UnusableData
 from lurescope.functions.expressions import batch_function
 from lurescope.models.logistic import balanced_weight, require_both_classes
 
+log = logging.getLogger(__name__)
+
 # The model's inputs in order. `has_url` is none of them: a link as such is no sign of phishing.
 URL_INPUTS = (
     "url_count", "max_tld_risk_score", "has_ip_url", "max_subdomain_depth", "has_redirect_keyword",
@@ -24,8 +27,11 @@ URL_INPUTS = (
 )
 N_TREES = 100
 MAX_DEPTH = 30
+# Enough to try every threshold of the ratios and scores, which take some dozens of values.
+MAX_BINS = 128
+ROWS_PER_TASK = 100_000
 
-_MAX_COPIES = 64
+_EXAMPLES_PER_LOT = 1024
 _TOTAL_WEIGHT = 2.0**48
 
 
@@ -49,8 +55,8 @@ def _depth(roots: np.ndarray, left: np.ndarray, right: np.ndarray, is_leaf: np.n
 class Forest:
     """All nodes in parallel arrays. A leaf is its own left and right child.
 
-    A damaged table still scores. A node without a threshold sends everything right, and a missing
-    child leads to a last node without a probability, where the tree abstains.
+    A damaged table is reported and still scores. A node without a threshold sends everything
+    right, and a missing child leads to a last node without a probability, where the tree abstains.
     """
 
     roots: np.ndarray
@@ -76,6 +82,9 @@ class Forest:
 
         roots = np.flatnonzero(nodes["is_root"].to_numpy())
         left, right = children("left_id"), children("right_id")
+        no_value = np.where(is_leaf, nodes["probability"].is_null(), nodes["threshold"].is_null())
+        if n_damaged := (no_value | (left == len(table)) | (right == len(table)))[:-1].sum():
+            log.warning("The URL model has %d damaged node(s); its scores may be off.", n_damaged)
         return cls(
             roots=roots,
             feature=pc.index_in(nodes["feature"], pa.array(URL_INPUTS)).fill_null(0).to_numpy(),
@@ -107,43 +116,51 @@ class Forest:
         return F.when(links["has_url"], forest_vote(url_inputs(links))).otherwise(0.0)
 
 
-def _weighted_examples(rows: DataFrame) -> DataFrame:
-    """Stand-ins for the rows, which carry all of their class-balanced weight.
-
-    The inputs are flags and small counts, so any amount of mail shows few distinct patterns. A
-    rare pattern keeps one example per row. A frequent one shares its weight among enough examples
-    for every bootstrap sample to hold about its due.
-    """
+def weighted_examples(rows: DataFrame, max_per_pattern: int | None) -> DataFrame:
+    """The rows as class-balanced examples, in a layout that depends on their values alone."""
     patterns = rows.groupBy("label", url_inputs(F.col("links")).alias("inputs")).count()
-    patterns = materialize(patterns.withColumn("copies", F.least("count", F.lit(_MAX_COPIES))))
+    patterns = materialize(patterns.withColumn("copies", F.least("count", F.lit(max_per_pattern))))
     totals = patterns.groupBy("label").agg(F.sum("count"), F.sum("copies")).collect()
     sizes = {label: n_rows for label, n_rows, _ in totals}
     require_both_classes(sizes, "the URL model")
     share = balanced_weight(sizes) * F.col("count") / F.col("copies") / sum(sizes.values())
-    # Every task reports on every node, so their number grows more slowly than the examples do.
-    n_tasks = math.ceil(math.sqrt(sum(n_copies for *_, n_copies in totals)) / 16)
+    n_tasks = math.ceil(sum(n_copies for *_, n_copies in totals) / ROWS_PER_TASK)
+    # A frequent pattern is dealt out in lots, and only these are unfolded into single examples.
+    lots = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_EXAMPLES_PER_LOT))
+    lot_size = F.least(F.col("copies") - F.col("lot"), F.lit(_EXAMPLES_PER_LOT)).cast("int")
     return (
-        patterns.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .repartition(n_tasks, "inputs", "label", "copy")
-        .sortWithinPartitions("inputs", "label", "copy")
+        patterns.withColumn("lot", F.explode(lots))
+        .repartition(n_tasks, "inputs", "label", "lot")
+        .sortWithinPartitions("inputs", "label", "lot")
         .select(
             "label",
             array_to_vector(F.col("inputs")).alias("features"),
-            F.rint(share * _TOTAL_WEIGHT).alias("weight"),
+            F.explode(F.array_repeat(F.rint(share * _TOTAL_WEIGHT), lot_size)).alias("weight"),
         )
     )
 
 
-def fit_forest(rows: DataFrame, seed: int) -> RandomForestClassificationModel:
-    """Fit the class-balanced forest on rows with `label` and `links`.
+def fit_forest(
+    rows: DataFrame, seed: int, max_per_pattern: int | None = None
+) -> RandomForestClassificationModel:
+    """Fit the class-balanced forest on all rows with `label` and `links`.
+
+    The inputs are flags and small counts, so much mail shows few distinct patterns. To save time,
+    `max_per_pattern` lets that many examples carry the weight of all rows that share one. The
+    bootstrap then varies a frequent pattern's weight more than it would with every row.
 
     MLlib draws its bootstrap samples by position. The examples are laid out by their values alone
     and have whole weights that add up exactly, so a rerun grows the same trees on any cluster.
     """
     forest = RandomForestClassifier(
-        numTrees=N_TREES, maxDepth=MAX_DEPTH, weightCol="weight", seed=seed, cacheNodeIds=True
+        numTrees=N_TREES,
+        maxDepth=MAX_DEPTH,
+        maxBins=MAX_BINS,
+        weightCol="weight",
+        seed=seed,
+        cacheNodeIds=True,
     )
-    return forest.fit(_weighted_examples(rows))
+    return forest.fit(weighted_examples(rows, max_per_pattern))
 
 
 def importances_of(model: RandomForestClassificationModel) -> dict[str, float]:

@@ -1,5 +1,6 @@
 """Class-balanced, L2-penalised logistic regression on MLlib."""
 
+import logging
 import math
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from lurescope.errors import UnusableData
 from lurescope.functions.labels import CLASS_NAMES, LEGITIMATE, PHISHING, is_phishing
 
+log = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 1000
 # A fit stops when the mean loss has settled to the first figure, a precise one when the summed loss
 # has settled to the second. The mean hides the few rows that hang on a rare feature.
@@ -87,4 +90,6 @@ def fit_logistic(
         maxIter=MAX_ITERATIONS,
         tol=min(MEAN_LOSS_TOLERANCE, SUMMED_LOSS_TOLERANCE / n_rows if precise else 1),
     ).fit(weighted.coalesce(math.ceil(n_rows / ROWS_PER_TASK)))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("A regression had not settled after %d iterations.", MAX_ITERATIONS)
     return LinearFit(model.coefficients.toArray(), model.intercept)

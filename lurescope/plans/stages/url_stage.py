@@ -63,11 +63,13 @@ def _report(result: dict, importances: dict[str, float], probes: dict | None) ->
     }
 
 
-def run(data: TrainingSet, cases: DataFrame | None = None) -> DataFrame:
+def run(
+    data: TrainingSet, cases: DataFrame | None = None, max_per_pattern: int | None = None
+) -> DataFrame:
     """Fit and save the model, and judge it on the test rows and on any probes in `cases`."""
     workspace, spark = data.workspace, data.workspace.spark
     linked = materialize(linked_rows(data.rows, data.lists))
-    fitted = fit_forest(linked.where(F.col("split") == "train"), data.split.seed)
+    fitted = fit_forest(linked.where(F.col("split") == "train"), data.split.seed, max_per_pattern)
     with workspace.publish("url_model", workspace.require("split")) as folder:
         bundle.save_trees(export_nodes(spark, fitted, f"{folder}/mllib"), folder)
         forest = bundle.load_forest(spark, folder)

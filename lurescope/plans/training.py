@@ -30,12 +30,19 @@ def train_text_model(
 
 
 def train_url_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, corpus_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    corpus_dir: str | None = None,
+    max_per_pattern: int | None = None,
 ) -> DataFrame:
-    """Train the forest that judges mail by its links, and try it on the probes if there are any."""
+    """Train the forest that judges mail by its links, and try it on the probes if there are any.
+
+    It learns from every training row, unless `max_per_pattern` bounds those with equal features.
+    """
     has_cases = find_table(spark, data_dir, "gate_cases")
     cases = read_table(spark, data_dir, "gate_cases") if has_cases else None
-    return url_stage.run(_training_set(spark, data_dir, output, corpus_dir), cases)
+    return url_stage.run(_training_set(spark, data_dir, output, corpus_dir), cases, max_per_pattern)
 
 
 def train_meta_model(

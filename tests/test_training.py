@@ -10,7 +10,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from lurescope.errors import MissingInput, UnusableData
-from lurescope.models.forest import URL_INPUTS, Forest, export_nodes, fit_forest, url_inputs
+from lurescope.models.forest import (
+    URL_INPUTS,
+    Forest,
+    export_nodes,
+    fit_forest,
+    url_inputs,
+    weighted_examples,
+)
 from lurescope.models.meta import META_INPUTS, fit_regression
 from lurescope.plans import splitting, training
 from lurescope.plans.stages.workspace import Workspace
@@ -151,6 +158,32 @@ def test_trees_that_cannot_be_walked_are_refused(spark, node, complaint):
         Forest.from_table(arrow_table([node], SCHEMAS["model_trees"]))
 
 
+def test_damaged_trees_are_reported(spark, caplog):
+    sound = [(1, 1, True, "url_count", 0.5, 2, 2, 0.5), (2, 1, False, None, None, None, None, 0.5)]
+    broken = [(3, 2, True, "url_count", None, 2, 2, 0.5), (4, 3, True, "url_count", 1.0, 2, 9, 0.5)]
+    Forest.from_table(arrow_table(sound, SCHEMAS["model_trees"]))
+    assert "damaged" not in caplog.text
+    Forest.from_table(arrow_table(sound + broken, SCHEMAS["model_trees"]))
+    assert "2 damaged node(s)" in caplog.text
+
+
+def test_the_forest_gets_every_row_unless_it_is_told_otherwise(spark):
+    links = F.struct(*((F.col("id") < 10).alias(name) for name in URL_INPUTS))
+    rows = spark.range(5000).select((F.col("id") < 10).cast("int"), links).toDF("label", "links")
+    whole, bounded = (
+        weighted_examples(rows, bound).agg(F.count("*"), F.sum("weight")).first()
+        for bound in (None, 64)
+    )
+    assert (whole[0], bounded[0]) == (5000, 74)
+    assert whole[1] == pytest.approx(bounded[1])
+
+
+def test_a_bounded_forest_ranks_about_as_well_as_the_whole_one(spark, sample_dir, trained):
+    bounded = training.train_url_model(spark, sample_dir, max_per_pattern=8).first()
+    assert bounded.auc != trained.url.auc
+    assert bounded.auc == pytest.approx(trained.url.auc, abs=0.02)
+
+
 def test_the_final_model_uses_exactly_the_held_out_rows(trained):
     assert [line.threshold_pct for line in trained.meta] == [50, 60]
     for line in trained.meta:
