@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lurescope.cluster import build_session, scratch_folder, small_frame
 from lurescope.errors import JobError
 from lurescope.operators.cascade import score_mail, with_explanations
-from lurescope.operators.corpus import ReadingRules
-from lurescope.plans import releases, supplements
+from lurescope.operators.corpus import DEFAULT_RULES, ReadingRules
+from lurescope.plans import installs, links, releases, rollout, scoring, streams, supplements
 from lurescope.plans.catalog import JOBS
 from lurescope.plans.retraining import STAGES, Retraining
 from lurescope.plans.stages.workspace import Workspace
@@ -32,6 +32,12 @@ OPTIONS = {
     "corpus_dir": {"help": "output of build-corpus; by default the corpus among the tables"},
     "output": {"help": "where the job writes; by default a new folder in spark.checkpoint.dir"},
     "every": {"help": "keep polling at this interval, such as '1 minute'"},
+    "files_per_batch": {"type": int, "help": "most files that one batch of a stream takes"},
+    "suffix_dir": {"help": "folder into which suffix rules were imported"},
+    "source": {"help": "file or folder to import"},
+    "lists_source": {"help": "file or folder of word lists to import"},
+    "watch_words": {"nargs": "+", "metavar": "WORD", "help": "words that decorate a brand"},
+    "max_per_pattern": {"type": int, "help": "examples for rows of equal features; default all"},
     "seed": {"type": int},
     "size": {"type": int},
     "threshold": {"type": float, "help": "least probability that counts as phishing"},
@@ -72,9 +78,25 @@ def import_folder(spark: SparkSession, data_dir: str, folder: str) -> None:
     create_table(read_folder(spark, folder), data_dir, "landed_files")
 
 
-def run_stages(spark: SparkSession, data_dir: str, output: str, stages: Sequence[str]) -> None:
+def run_stages(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    stages: Sequence[str],
+    rules: ReadingRules = DEFAULT_RULES,
+) -> None:
     """Run single stages of retrain-cascade in its workspace, even if they have run before."""
-    Retraining(Workspace(spark, output), data_dir).run(stages)
+    Retraining(Workspace(spark, output), data_dir, rules).run(stages)
+
+
+def release_cascade(
+    spark: SparkSession, data_dir: str, output: str, rules: ReadingRules = DEFAULT_RULES
+) -> None:
+    """Retrain and put the result into service; end with status 1 if it fails any case."""
+    outcome = rollout.roll_out(Workspace(spark, output), data_dir, rules)
+    if not outcome.released:
+        raise JobError(f"The new cascade was not released; see {outcome.report_path}.")
+    print(f"The new cascade is in service at {output}/service.")
 
 
 def score_text(spark: SparkSession, data_dir: str, text: str, model_dir: str | None = None) -> None:
@@ -101,7 +123,15 @@ COMMANDS = (
     init_supplements,
     import_collections,
     import_folder,
+    installs.import_gate_cases,
+    installs.import_word_lists,
+    installs.import_notice_templates,
+    installs.import_suffix_rules,
+    links.compare_suffix_rules,
+    scoring.sync_folder_verdicts,
+    streams.compact_stream_output,
     run_stages,
+    release_cascade,
     score_text,
     release_gate,
     supplements.preview_notices,
@@ -130,7 +160,8 @@ def _add_command(commands, function: Callable) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lurescope", description="Phishing analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for function in (*COMMANDS, *JOBS):
+    taken = {command.__name__ for command in COMMANDS}
+    for function in (*COMMANDS, *(job for job in JOBS if job.__name__ not in taken)):
         _add_command(commands, function)
     return parser
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lurescope.cluster import in_parallel, materialize
 from lurescope.functions.expressions import ColumnOrName, batch_function, sigmoid
-from lurescope.functions.terms import spaced_words
+from lurescope.functions.labels import CLASS_NAMES
+from lurescope.functions.terms import per_row, spaced_words
 from lurescope.models.logistic import ClassSizes, LinearFit, fit_logistic, require_both_classes
 from lurescope.models.sigmoid import fit_sigmoids
 from lurescope.models.vocabulary import Cells, Vocabulary, tfidf_vector
@@ -67,6 +68,33 @@ class TextModel:
 
         return text_margins(spaced_words(text))
 
+    def evidence(self, text: ColumnOrName, n_terms: int) -> Column:
+        """The terms that push a text most towards each class, by their mean calibrated weight."""
+        pulls = (np.array(self.slopes)[:, None] * self.weights).mean(axis=0)
+        alphabetical = pc.rank(self.vocabulary.terms).to_numpy()
+        fields = "direction:string,rank:int,term:string,tf:int,contribution:double,share:double"
+
+        @batch_function(f"array<struct<{fields}>>")
+        def strongest_terms(texts: pa.Array) -> pa.Array:
+            cells = self.vocabulary.weigh(texts)
+            pushes = cells.values * pulls[cells.features]
+            sides = 2 * cells.rows + (pushes > 0)
+            order = np.lexsort((alphabetical[cells.features], -np.abs(pushes), sides))
+            ranks = np.arange(len(order)) - np.searchsorted(sides[order], sides[order]) + 1
+            listed = (ranks <= n_terms) & (pushes[order] != 0)
+            top = order[listed]
+            columns = {
+                "direction": pa.array(CLASS_NAMES).take(sides[top] % 2),
+                "rank": ranks[listed].astype(np.int32),
+                "term": self.vocabulary.terms.take(cells.features[top]),
+                "tf": cells.tf[top].astype(np.int32),
+                "contribution": pushes[top],
+                "share": pushes[top] / np.bincount(sides, pushes)[sides[top]],
+            }
+            return per_row(cells.rows[top], pa.record_batch(columns).to_struct_array(), len(texts))
+
+        return strongest_terms(spaced_words(text))
+
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the mean phishing probability of `text` as `name`; `n_known` counts its terms."""
         assessment = F.col("_assessment")

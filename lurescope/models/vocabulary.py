@@ -22,6 +22,7 @@ class Cells(NamedTuple):
     rows: np.ndarray
     features: np.ndarray
     values: np.ndarray
+    tf: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
@@ -55,9 +56,9 @@ class Vocabulary:
         known = np.flatnonzero(features >= 0)
         # In feature order a text's sums come out the same whichever batch it is in.
         known = known[np.argsort(counts.rows[known] * self.width + features[known])]
-        rows, features = counts.rows[known], features[known]
-        values = (1 + np.log(counts.tf[known])) * self.idf[features]
-        return Cells(rows, features, values / np.sqrt(np.bincount(rows, values**2))[rows])
+        rows, features, tf = counts.rows[known], features[known], counts.tf[known]
+        values = (1 + np.log(tf)) * self.idf[features]
+        return Cells(rows, features, values / np.sqrt(np.bincount(rows, values**2))[rows], tf)
 
 
 def tfidf_vector(text: ColumnOrName, vocabulary: Vocabulary) -> Column:

@@ -33,7 +33,7 @@ class Cascade:
     meta: MetaModel
 
 
-def _guard(text: Column) -> Column:
+def guard(text: Column) -> Column:
     """'empty' or 'too_short' for a cleaned text that cannot be judged, else null."""
     enough_words = text.rlike(rf"\A(?:[^ ]++ ){{{verdicts.MIN_WORDS - 1}}}")
     return F.when(text == "", "empty").when(~(enough_words | has_url(text)), "too_short")
@@ -43,7 +43,7 @@ def _screen(mail: DataFrame, model: TextModel) -> DataFrame:
     """Add the cleaned `text`, its probability `stage1`, and the `exit_stage` that follows."""
     scored = model.score(with_clean_text(mail), "stage1").drop("n_known")
     by_score = F.when(F.col("stage1") < verdicts.SHORTCUT_BELOW, "shortcut").otherwise("full")
-    return scored.withColumn("exit_stage", F.coalesce(_guard(F.col("text")), by_score))
+    return scored.withColumn("exit_stage", F.coalesce(guard(F.col("text")), by_score))
 
 
 def with_url_score(mail: DataFrame, forest: Forest, lists: WordLists) -> DataFrame:

@@ -4,13 +4,14 @@ Texts are compared by their digest. Copies are folded on the map side, so a text
 third of the table costs no more than any other.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurescope.cluster import materialize
+from lurescope.cluster import broadcast_if_small, materialize
 from lurescope.functions.expressions import constant, or_empty
 from lurescope.functions.labels import (
     LEGITIMATE,
@@ -23,6 +24,8 @@ from lurescope.functions.labels import (
 from lurescope.functions.text import clean_text, digest, has_text, strip_headers
 from lurescope.operators.relational import compute_once, salt_of, top_per_group
 
+log = logging.getLogger(__name__)
+
 # How many mails each supplement branch may add.
 SUPPLEMENT_QUOTAS = {
     "legit_notices": 2800,
@@ -44,12 +47,12 @@ def label_spellings(raw: DataFrame) -> DataFrame:
 class ReadingRules:
     """How raw rows are read.
 
-    `max_length` cuts a mail before it is cleaned, so that a few huge bodies do not dominate
-    training; None keeps it whole. `own_labels` maps exact spellings per collection, for one that
-    codes its classes in a way of its own: {"helpdesk": {"1": 0, "2": 1}}.
+    Mail is read whole, unless `max_length` cuts it before it is cleaned so that a few huge bodies
+    do not dominate training. `own_labels` maps exact spellings per collection, for one that codes
+    its classes in a way of its own: {"helpdesk": {"1": 0, "2": 1}}.
     """
 
-    max_length: int | None = 20_000
+    max_length: int | None = None
     without_headers: bool = False
     own_labels: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
 
@@ -63,20 +66,32 @@ def _label(rules: ReadingRules) -> Column:
     return F.coalesce(own, map_label("label"))
 
 
-def normalize(raw: DataFrame, rules: ReadingRules = DEFAULT_RULES) -> DataFrame:
-    """Give each raw row its cleaned text, its label and a `status` that says if it is kept."""
+def _with_content(raw: DataFrame, rules: ReadingRules) -> DataFrame:
     body = strip_headers("body") if rules.without_headers else "body"
     joined = raw.withColumn("content", F.concat_ws(" ", or_empty("subject"), or_empty(body)))
     content = F.col("content")
     cut = content if rules.max_length is None else F.substring(content, 1, rules.max_length)
     truncated = F.octet_length(cut) < F.octet_length(content)
-    mail = joined.withColumns({"content": cut, "truncated": truncated})
+    return joined.withColumns({"content": cut, "truncated": truncated})
+
+
+def report_cuts(raw: DataFrame, rules: ReadingRules) -> None:
+    """Log how many rows the rules do not read to their end."""
+    if rules.max_length is not None:
+        n_cut = _with_content(raw, rules).where("truncated").count()
+        level = logging.WARNING if n_cut else logging.INFO
+        log.log(level, "%d mail(s) are cut at %d characters.", n_cut, rules.max_length)
+
+
+def normalize(raw: DataFrame, rules: ReadingRules = DEFAULT_RULES) -> DataFrame:
+    """Give each raw row its cleaned text, its label and a `status` that says if it is kept."""
+    mail = _with_content(raw, rules)
     status = (
         F.when(F.col("label").isNull(), "bad_label")
         .when(F.col("text") == "", "empty_text")
         .otherwise("kept")
     )
-    return compute_once(mail, text=clean_text(content), label=_label(rules)).select(
+    return compute_once(mail, text=clean_text("content"), label=_label(rules)).select(
         "raw_id", "source", "text", "label", "truncated", status.alias("status")
     )
 
@@ -177,16 +192,16 @@ def yield_by_source(normalized: DataFrame) -> DataFrame:
 
 
 def within_quota(extra: DataFrame, quotas: Mapping[str, int] = SUPPLEMENT_QUOTAS) -> DataFrame:
-    """Each branch's earliest distinct mails, up to its quota and numbered by `seq`."""
-    open_branches = [branch for branch, quota in quotas.items() if quota > 0]
-    distinct = (
-        usable_supplements(extra)
-        .where(F.col("branch").isin(open_branches))
-        .groupBy("branch", "text")
-        .agg(F.min("extra_id").alias("extra_id"), F.min_by("label", "extra_id").alias("label"))
-    )
-    ranked = top_per_group(
-        distinct, ["branch"], ["extra_id"], max(quotas.values(), default=0), "seq"
-    )
-    quota = F.try_element_at(constant(dict(quotas), "map<string,int>"), "branch")
-    return ranked.where(F.col("seq") <= quota).select("extra_id", "branch", "seq", "text", "label")
+    """Each branch's earliest distinct mails, up to its quota and numbered by `seq`.
+
+    Only digests and ids are ranked. The winners, at most all quotas together, fetch their texts.
+    """
+    open_quotas = {branch: quota for branch, quota in quotas.items() if quota > 0}
+    offered = extra.where(F.col("branch").isin(list(open_quotas)))
+    firsts = usable_supplements(offered).groupBy("branch", digest("text").alias("digest"))
+    firsts = firsts.agg(F.min("extra_id").alias("extra_id")).drop("digest")
+    ranked = top_per_group(firsts, ["branch"], ["extra_id"], max(quotas.values(), default=0), "seq")
+    quota = F.try_element_at(constant(open_quotas, "map<string,int>"), "branch")
+    winners = broadcast_if_small(ranked.where(F.col("seq") <= quota), sum(open_quotas.values()))
+    fetched = offered.join(winners, ["extra_id", "branch"])
+    return fetched.select("extra_id", "branch", "seq", "text", "label")

@@ -3,12 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurescope.functions.text import preview
+from lurescope.functions.expressions import constant, let
+from lurescope.functions.text import clean_text, preview
+from lurescope.functions.urls import has_url
 from lurescope.models.forest import Forest
-from lurescope.operators.cascade import Cascade, score_mail, with_url_score
+from lurescope.operators.cascade import Cascade, guard, score_mail, with_url_score
 from lurescope.operators.features import as_content
 from lurescope.word_lists import WordLists
 
+MAX_CASE_GROUPS = 10_000
+# The bounds that a case without any takes from its group.
+GROUP_MAX_RISK = {
+    "must_be_legitimate": 45,
+    "french_legitimate": 45,
+    "legitimate_with_links": 40,
+    "url_probe_legitimate": 15,
+}
+GROUP_MIN_RISK = {"must_be_phishing": 70, "french_phishing": 70, "url_probe_phishing": 85}
+
 
 def is_probe() -> Column:
     """Whether a case is a bare link for the URL model rather than a whole mail."""
@@ -43,3 +55,27 @@ def judge_probes(cases: DataFrame, forest: Forest, lists: WordLists) -> DataFram
     return with_url_score(as_content(cases.where(is_probe())), forest, lists).select(
         "case_id", "case_group", "has_url", "url_score", (~too_high & ~too_low).alias("passed")
     )
+
+
+def with_case_status(cases: DataFrame) -> DataFrame:
+    """Give cases without bounds those of their group, and a `status` that says if they can serve.
+
+    It is 'bad_bounds', 'unpassable' for a text that must score above 0 and never can, or
+    'installed'.
+    """
+    low, high = F.col("min_risk"), F.col("max_risk")
+    unbounded = low.isNull() & high.isNull()
+
+    def or_group(own: Column, by_group: dict[str, int]) -> Column:
+        usual = F.try_element_at(constant(by_group, "map<string,double>"), "case_group")
+        return F.when(unbounded, usual).otherwise(own)
+
+    def scores_zero(text: Column) -> Column:
+        return F.when(is_probe(), ~has_url(text)).otherwise(guard(text).isNotNull())
+
+    bad_bounds = unbounded | ~low.between(0, 100) | ~high.between(0, 100) | (low > high)
+    unpassable = (low > 0) & let(clean_text("text"), scores_zero)
+    status = F.when(bad_bounds, "bad_bounds").when(unpassable, "unpassable").otherwise("installed")
+    return cases.withColumns(
+        {"max_risk": or_group(high, GROUP_MAX_RISK), "min_risk": or_group(low, GROUP_MIN_RISK)}
+    ).withColumn("status", status)

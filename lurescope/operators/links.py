@@ -73,6 +73,18 @@ def linked_hosts(inbox: DataFrame, lists: WordLists) -> DataFrame:
     )
 
 
+def resplit_hosts(hosts: DataFrame, lists: WordLists) -> DataFrame:
+    """`linked_hosts` under other lists, with the deciding `entry` and if the suffix `changed`."""
+    return with_host_parts(hosts, lists).select(
+        "host",
+        urls.suffix_rule(F.col("host"), lists).alias("entry"),
+        "parts.*",
+        "domain",
+        (F.col("parts.suffix") != F.col("suffix")).alias("changed"),
+        "n_urls",
+    )
+
+
 def linked_labels(mail: DataFrame, lists: WordLists) -> DataFrame:
     """The distinct non-empty domain labels that mail links to."""
     labels = with_host_parts(explode_links(mail), lists).select("parts.domain_label")

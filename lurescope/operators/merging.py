@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.functions.labels import class_counts, is_phishing
+from lurescope.functions.text import digest
 from lurescope.operators.corpus import keep_first
 from lurescope.operators.splits import usable_rows
 
@@ -25,6 +26,17 @@ def _candidates(origin: str, rows: DataFrame) -> DataFrame:
     )
 
 
+def _email_id() -> Column:
+    """A row's place in its origin as one number, which no other row of the corpus has.
+
+    Only where that would overflow, beyond 2^62 for a mail's id or 2^31 for a file's, is it hashed.
+    """
+    from_file = F.col("origin").isin("files", "json")
+    first_of_origin = F.try_multiply("origin_id", F.when(from_file, 2**32).otherwise(2))
+    within = 2 * (F.col("record_no").cast("long") - 1) + F.col("is_supplement").cast("int")
+    return F.coalesce(F.try_add(first_of_origin, within), F.xxhash64("origin_id", within))
+
+
 def assemble_corpus(origin: str, base: DataFrame, supplements: Sequence[DataFrame]) -> DataFrame:
     """One row per text, the base winning over supplements and earlier rows over later ones.
 
@@ -36,7 +48,7 @@ def assemble_corpus(origin: str, base: DataFrame, supplements: Sequence[DataFram
     rows = reduce(DataFrame.unionByName, parts, _candidates(origin, base))
     return (
         keep_first(rows, "is_supplement", "origin_id", "record_no")
-        .withColumn("email_id", F.xxhash64("origin", "origin_id", "record_no"))
+        .withColumn("email_id", _email_id())
         .drop("digest", "is_supplement")
     )
 
@@ -69,14 +81,8 @@ def merge_changes(stored: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
-def ingest_changes(stored: DataFrame, kept: DataFrame) -> DataFrame:
-    """The new state of each text of a batch: its lowest `raw_id` so far and its copies."""
-    owner = F.struct("raw_id", "source", "label")
-    incoming = keep_first(kept, "raw_id", tallies=[F.count("*").alias("n_new")])
-    known = stored.select("digest", owner.alias("known"), "n_copies")
-    return (
-        incoming.join(known, "digest", "left")
-        .withColumn("owner", F.least("known", owner))
-        .withColumn("n_copies", F.zeroifnull("n_copies") + F.col("n_new"))
-        .select("digest", "owner.raw_id", "owner.source", "text", "owner.label", "n_copies")
-    )
+def fold_copies(partial: DataFrame) -> DataFrame:
+    """One row per text, with its lowest `raw_id` and summed `n_copies`. Results fold again."""
+    first = F.min(F.struct("raw_id", "source", "text", "label")).alias("first")
+    folded = partial.groupBy(digest("text")).agg(first, F.sum("n_copies").alias("n_copies"))
+    return folded.select("first.*", "n_copies")

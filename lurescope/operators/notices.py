@@ -25,6 +25,20 @@ _DICE_SIDES = 1 << 30
 _DRAWS_PER_NOTICE = 4
 
 
+def with_fillings(templates: DataFrame, lists: WordLists) -> DataFrame:
+    """Add each template's `slots`, those `missing` a list, and the ways to fill it."""
+    sizes = constant({name: len(lists.distinct(name)) for name in lists.lists}, "map<string,int>")
+    found = (F.regexp_extract_all(or_empty(part), F.lit(_SLOT)) for part in ("subject", "body"))
+    n_fillings = F.aggregate(
+        "slots", F.lit(1.0), lambda ways, slot: ways * F.zeroifnull(F.try_element_at(sizes, slot))
+    )
+    return (
+        templates.withColumn("slots", F.sort_array(F.array_union(*found)))
+        .withColumn("missing", F.array_except("slots", strings(lists.lists)))
+        .withColumns({"n_fillings": n_fillings, "installed": F.size("missing") == 0})
+    )
+
+
 def _usable_templates(templates: DataFrame, lists: WordLists, families: list[str]) -> DataFrame:
     """The templates whose slots all have a list, cut at their slots and numbered per family."""
     pattern = F.concat_ws(" ", or_empty("subject"), or_empty("body"))

@@ -1,9 +1,7 @@
 """Relational patterns that stay spread out when one key holds a large part of the rows."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,24 +18,12 @@ def salt_of(*columns: ColumnOrName, salts: int = SALTS) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(salts))
 
 
-def _distinct_per_batch(rows: DataFrame, keys: list[str]) -> DataFrame:
-    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return rows.mapInArrow(first_rows, rows.schema)
-
-
 def once_per_message(rows: DataFrame, *within: str) -> DataFrame:
     """Drop the rows that repeated deliveries produced.
 
-    Copies give equal results, so this runs on the results and no mail text is shuffled. Spark
-    thins copies out ahead of the shuffle only in batch jobs, so a stream gets a step for that.
+    Copies give equal results, so this runs on the results and no mail text is shuffled.
     """
-    keys = ["message_id", *within]
-    return (_distinct_per_batch(rows, keys) if rows.isStreaming else rows).dropDuplicates(keys)
+    return rows.dropDuplicates(["message_id", *within])
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -60,7 +46,7 @@ def top_per_group(
         return candidates.withColumn(rank, position).where(F.col(rank) <= k)
 
     if k > _MAP_SIDE_LIMIT:
-        salts = min(SALTS, rows.sparkSession.sparkContext.defaultParallelism)
+        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows = first_k(rows, *group, salt_of(*rows.columns, salts=salts))
     return first_k(rows, *group)
 

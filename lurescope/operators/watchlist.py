@@ -1,14 +1,16 @@
 """A watch list of the domains that an attacker would register to pass for a protected brand."""
 
+from collections.abc import Sequence
 from math import comb
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.cluster import broadcast_if_small, small_frame
+from lurescope.cluster import broadcast_if_small, materialize, small_frame
 from lurescope.functions import urls
 from lurescope.functions.expressions import constant, occurrences, strings
 from lurescope.operators.features import with_clean_text
+from lurescope.operators.links import explode_links, with_host_parts
 from lurescope.operators.relational import once_per_message
 from lurescope.word_lists import WordLists
 
@@ -16,14 +18,10 @@ from lurescope.word_lists import WordLists
 SWAPS = {"o": "0", "l": "1", "i": "1", "a": "4", "e": "3", "s": "5"}
 MAX_SWAPS = 2
 # Words that are joined to a brand's name to make a domain look official.
-DECORATIONS = ("secure", "verify", "account", "support", "login", "service", "alert")
+WATCH_WORDS = ("secure", "verify", "account", "support", "login", "service", "alert")
+FRENCH_WATCH_WORDS = ("securite", "verif", "compte", "alerte", "client")
 
-_AFFIXES = [
-    {"placement": "none", "prefix": "", "postfix": ""},
-    *({"placement": "before", "prefix": f"{word}-", "postfix": ""} for word in DECORATIONS),
-    *({"placement": "after", "prefix": "", "postfix": f"-{word}"} for word in DECORATIONS),
-]
-_MAX_LABELS_PER_BRAND = comb(len(SWAPS) + MAX_SWAPS, MAX_SWAPS) * len(_AFFIXES)
+_MAX_SPELLINGS_PER_BRAND = comb(len(SWAPS) + MAX_SWAPS, MAX_SWAPS)
 
 
 def brand_slug(name: Column) -> Column:
@@ -40,11 +38,14 @@ def _after_one_swap(spelling: Column) -> Column:
     return F.array(spelling, *swapped)
 
 
-def watched_labels(spark: SparkSession, lists: WordLists) -> DataFrame:
-    """The distinct lookalike labels of each brand slug, with `n_swaps` and `placement`."""
+def _max_spellings(lists: WordLists) -> int:
+    return len(lists.distinct("target_name")) * _MAX_SPELLINGS_PER_BRAND
+
+
+def _spellings(spark: SparkSession, lists: WordLists) -> DataFrame:
+    """Each brand's `slug` in every `spelling` that is watched, with its `n_swaps`."""
     names = [{"name": name} for name in lists.distinct("target_name")]
     slugs = small_frame(spark, names, "name string").select(brand_slug(F.col("name")).alias("slug"))
-    affixes = constant(_AFFIXES, "array<struct<placement:string,prefix:string,postfix:string>>")
     spellings = F.array("slug")
     for _ in range(MAX_SWAPS):
         spellings = F.array_distinct(F.flatten(F.transform(spellings, _after_one_swap)))
@@ -52,22 +53,42 @@ def watched_labels(spark: SparkSession, lists: WordLists) -> DataFrame:
     def digits(name: str) -> Column:
         return F.regexp_count(name, F.lit(r"\d"))
 
+    spelled = slugs.where(F.col("slug") != "").withColumn("spelling", F.explode(spellings))
+    return spelled.withColumn("n_swaps", digits("spelling") - digits("slug"))
+
+
+def watched_labels(
+    spark: SparkSession, lists: WordLists, words: Sequence[str] = WATCH_WORDS
+) -> DataFrame:
+    """The distinct lookalike labels of each brand slug, with `n_swaps` and `placement`."""
+    affixes = [
+        {"placement": "none", "prefix": "", "postfix": ""},
+        *({"placement": "before", "prefix": f"{word}-", "postfix": ""} for word in words),
+        *({"placement": "after", "prefix": "", "postfix": f"-{word}"} for word in words),
+    ]
+    fields = "placement:string,prefix:string,postfix:string"
     return (
-        slugs.where(F.col("slug") != "")
-        .select("slug", F.explode(spellings).alias("spelling"))
-        .select("*", F.inline(affixes))
+        _spellings(spark, lists)
+        .select("*", F.inline(constant(affixes, f"array<struct<{fields}>>")))
         .groupBy(F.concat("prefix", "spelling", "postfix").alias("domain_label"), "slug")
-        .agg(
-            F.min(digits("spelling") - digits("slug")).alias("n_swaps"),
-            F.min("placement").alias("placement"),
-        )
+        .agg(F.min("n_swaps").alias("n_swaps"), F.min("placement").alias("placement"))
     )
 
 
-def watched_domains(spark: SparkSession, lists: WordLists) -> DataFrame:
+def labels_to_join(
+    spark: SparkSession, lists: WordLists, words: Sequence[str] = WATCH_WORDS
+) -> DataFrame:
+    """`watched_labels`, computed once and marked for broadcast if the lists allow it."""
+    max_labels = _max_spellings(lists) * (1 + 2 * len(words))
+    return broadcast_if_small(materialize(watched_labels(spark, lists, words)), max_labels)
+
+
+def watched_domains(
+    spark: SparkSession, lists: WordLists, words: Sequence[str] = WATCH_WORDS
+) -> DataFrame:
     """The watch list in full: every lookalike label under every risky top-level domain."""
     return (
-        watched_labels(spark, lists)
+        watched_labels(spark, lists, words)
         .withColumn("tld", F.explode(strings(lists.distinct("risky_tld"))))
         .select(
             F.concat_ws(".", "domain_label", "tld").alias("domain"), "slug", "n_swaps", "placement"
@@ -79,7 +100,7 @@ def watch_hits(inbox: DataFrame, labels: DataFrame, lists: WordLists) -> DataFra
     """One row per message, watched domain and slug, with the message's links to that domain.
 
     Links are counted within the row and matched by label once their ending is known to be risky.
-    That needs no aggregation and a far smaller join side, and serves streams as well.
+    That needs no aggregation and a far smaller join side, which is `labels_to_join`.
     """
     domains = F.transform(
         urls.find_urls("text"), lambda raw: urls.registered_domain(urls.normalize_url(raw), lists)
@@ -91,11 +112,10 @@ def watch_hits(inbox: DataFrame, labels: DataFrame, lists: WordLists) -> DataFra
         F.inline(occurrences(F.array_compact(domains))).alias("domain", "n_urls"),
     )
     label_and_suffix = F.split("domain", r"\.", 2)
-    max_labels = len(lists.distinct("target_name")) * _MAX_LABELS_PER_BRAND
     hits = (
         linked.where(label_and_suffix[1].isin(lists.distinct("risky_tld")))
         .withColumn("domain_label", label_and_suffix[0])
-        .join(broadcast_if_small(labels, max_labels), "domain_label")
+        .join(labels, "domain_label")
         .select("message_id", "domain", "slug", "receiver", "received_at", "n_urls")
     )
     return once_per_message(hits, "domain", "slug")
@@ -110,3 +130,34 @@ def reach_of_hits(hits: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_seen"),
         F.max("received_at").alias("last_seen"),
     )
+
+
+def decorated_hosts(inbox: DataFrame, lists: WordLists, words: Sequence[str]) -> DataFrame:
+    """One row per host and slug where one piece of the host spells the brand and another a word."""
+    spark, parts = inbox.sparkSession, F.col("parts")
+    # Few hosts hold a watch word at all, so the others are dropped before they are counted.
+    worded = F.arrays_overlap(F.split("host", "[-_.]"), strings(words))
+    links = explode_links(inbox, "message_id").where(worded).groupBy("host")
+    hosts = with_host_parts(links.agg(F.count_distinct("message_id").alias("n_messages")), lists)
+    tokens = F.split(F.concat_ws(".", parts["subdomain"], parts["domain_label"]), "[-_.]")
+    could_be_listed = parts["suffix"].isin(lists.distinct("risky_tld"))
+    pieces = hosts.where(~urls.is_known_domain(parts, lists)).select(
+        "host",
+        "n_messages",
+        F.when(could_be_listed, parts["domain_label"]).alias("domain_label"),
+        F.filter(tokens, lambda token: token.isin(list(words))).alias("found"),
+        F.explode(tokens).alias("spelling"),
+    )
+    another_is_a_word = F.size("found") > F.col("spelling").isin(list(words)).cast("int")
+    return (
+        pieces.join(broadcast_if_small(_spellings(spark, lists), _max_spellings(lists)), "spelling")
+        .where(another_is_a_word)
+        .join(labels_to_join(spark, lists).drop("n_swaps"), ["domain_label", "slug"], "left")
+        .groupBy("host", "slug")
+        .agg(
+            F.min("n_swaps").alias("n_swaps"),
+            F.sort_array(F.array_distinct(F.first("found"))).alias("words"),
+            F.first("n_messages").alias("n_messages"),
+            (F.count("placement") > 0).alias("on_watchlist"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""All jobs, in the order in which a project comes to need them."""
+"""The jobs that need only a folder of tables, in the order in which a project needs them."""
 
 from lurescope.plans import (
     corpora,
@@ -10,6 +10,7 @@ from lurescope.plans import (
     quality,
     releases,
     retraining,
+    rollout,
     scoring,
     splitting,
     streams,
@@ -27,6 +28,7 @@ JOBS = (
     ingest.import_json_texts,
     ingest.dataset_file_audit,
     supplements.cap_supplements,
+    supplements.vet_supplements,
     supplements.fill_notice_templates,
     corpora.build_corpus,
     corpora.merge_corpus_increment,
@@ -61,6 +63,7 @@ JOBS = (
     links.approx_frequent_domains,
     links.lookalike_watchlist,
     links.lookalike_watch_hits,
+    links.decorated_brand_hosts,
     splitting.stratified_split,
     splitting.nested_meta_split,
     splitting.stratified_folds,
@@ -76,12 +79,14 @@ JOBS = (
     experiments.augmentation_ablation,
     experiments.cross_source_generalization,
     retraining.retrain_cascade,
+    rollout.release_cascade,
     scoring.score_inbox,
     scoring.score_message_files,
     releases.cascade_regression_gate,
     releases.gate_failures,
     releases.url_model_probes,
     scoring.stage1_scores,
+    scoring.text_score_evidence,
     scoring.url_scores,
     scoring.meta_feature_matrix,
     scoring.meta_scores,

@@ -10,8 +10,8 @@ from lurescope.cluster import scratch_folder
 from lurescope.errors import MissingInput
 from lurescope.functions.labels import class_counts
 from lurescope.operators import merging
-from lurescope.operators.corpus import DEFAULT_RULES, ReadingRules, kept_rows
-from lurescope.plans.ingest import parse_landed
+from lurescope.operators.corpus import DEFAULT_RULES, ReadingRules
+from lurescope.plans.ingest import parse_landed, read_kept_mail
 from lurescope.plans.supplements import read_supplements
 from lurescope.sources import datasets, store
 from lurescope.sources.corpus_csv import read_corpus_csv, write_corpus_csv
@@ -31,7 +31,7 @@ _FILE_ORIGINS = {"files": datasets.TABLE_ENDINGS, "json": datasets.JSON_ENDINGS}
 def _base_rows(spark: SparkSession, data_dir: str, rules: ReadingRules) -> tuple[str, DataFrame]:
     """The first origin that yields a row: the collections, landed tables, or landed JSON."""
     if find_table(spark, data_dir, "raw_emails"):
-        rows = kept_rows(read_mail(spark, data_dir, "raw_emails"), rules)
+        rows = read_kept_mail(spark, data_dir, rules)
         if not rows.isEmpty():
             return "raw", rows
     log.warning("The collections yield no row; falling back to the landed files.")
@@ -81,7 +81,10 @@ def build_corpus(
 
 
 def merge_corpus_increment(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rules: ReadingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Add the collections' unseen texts to the stored corpus, whose labels never change.
 
@@ -92,7 +95,7 @@ def merge_corpus_increment(
     target = ChangeLogTable(spark, root, MERGED_CORPUS_SCHEMA, ["digest"])
     if store.latest_version(spark, root) is None:
         target.upsert(merging.starting_rows(read_mail(spark, data_dir, "corpus")))
-    increment = kept_rows(read_mail(spark, data_dir, "raw_emails"))
+    increment = read_kept_mail(spark, data_dir, rules)
     target.upsert(merging.merge_changes(target.read(), increment))
     return target.read().drop("digest")
 

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.cluster import collect_bounded, in_parallel, materialize, small_frame
+from lurescope.errors import UnusableData
 from lurescope.functions.labels import LEGITIMATE, PHISHING, class_counts
 from lurescope.models.meta import META_INPUTS, fit_regression
 from lurescope.models.text import fit_plain_model
 from lurescope.operators.cascade import with_meta_inputs
-from lurescope.operators.corpus import keep_first, kept_rows
+from lurescope.operators.corpus import DEFAULT_RULES, ReadingRules, keep_first
 from lurescope.operators.features import as_content, with_clean_text
 from lurescope.operators.gate import is_probe
 from lurescope.operators.merging import assemble_corpus
 from lurescope.operators.metrics import SCREENING_THRESHOLD, brier, confusion
 from lurescope.operators.splits import class_sizes, sizes_outside, usable_rows
 from lurescope.operators.terms import pooled_frequencies, term_frequencies
+from lurescope.plans.ingest import read_kept_mail
 from lurescope.plans.stages.reports import by_influence
 from lurescope.plans.supplements import read_supplements
 from lurescope.plans.wording import corpus_and_lists
@@ -60,11 +62,15 @@ def meta_coefficients(
     return small_frame(spark, lines, _COEFFICIENT_SCHEMA)
 
 
-def augmentation_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def augmentation_ablation(
+    spark: SparkSession, data_dir: str, rules: ReadingRules = DEFAULT_RULES
+) -> DataFrame:
     """Train without and with the supplements, and compare the risks on the regression cases."""
     lists = read_word_lists(spark, data_dir)
-    base = kept_rows(read_mail(spark, data_dir, "raw_emails"))
-    corpus = materialize(assemble_corpus("raw", base, read_supplements(spark, data_dir).parts))
+    base, supplements = read_kept_mail(spark, data_dir, rules), read_supplements(spark, data_dir)
+    if supplements.failed:
+        raise UnusableData(f"Cannot compare: unreadable supplement branches {supplements.failed}.")
+    corpus = materialize(assemble_corpus("raw", base, supplements.parts))
     cases = as_content(read_mail(spark, data_dir, "gate_cases").where(~is_probe()))
     cases = materialize(with_clean_text(cases).select("case_group", "text"))
 
@@ -83,10 +89,12 @@ def augmentation_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return without.unionByName(with_supplements)
 
 
-def cross_source_generalization(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_source_generalization(
+    spark: SparkSession, data_dir: str, rules: ReadingRules = DEFAULT_RULES
+) -> DataFrame:
     """Leave out one collection at a time, to see if the model learns phishing or its sources."""
     lists = read_word_lists(spark, data_dir)
-    distinct = keep_first(kept_rows(read_mail(spark, data_dir, "raw_emails")), "raw_id")
+    distinct = keep_first(read_kept_mail(spark, data_dir, rules), "raw_id")
     rows = materialize(distinct.select("source", "label", "text"))
     # Terms are counted once per source; each model's vocabulary sums the sources it may see.
     frequencies = materialize(term_frequencies(rows, lists, "source"))

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lurescope.cluster import scratch_folder
+from lurescope.cluster import scratch_folder, spread
 from lurescope.operators import corpus
+from lurescope.operators.corpus import DEFAULT_RULES, ReadingRules
 from lurescope.sources import datasets, store
 from lurescope.sources.tables import read_mail, read_table
 
@@ -18,21 +19,36 @@ def map_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.label_spellings(read_table(spark, data_dir, "raw_emails"))
 
 
+def _read_raw(spark: SparkSession, data_dir: str, rules: ReadingRules) -> DataFrame:
+    raw = read_table(spark, data_dir, "raw_emails")
+    corpus.report_cuts(raw, rules)
+    return spread(raw)
+
+
+def read_kept_mail(spark: SparkSession, data_dir: str, rules: ReadingRules) -> DataFrame:
+    """The collections' rows that have both a text and a label."""
+    return corpus.kept_rows(_read_raw(spark, data_dir, rules), rules)
+
+
 def normalize_raw_emails(
-    spark: SparkSession, data_dir: str, rules: corpus.ReadingRules = corpus.DEFAULT_RULES
+    spark: SparkSession, data_dir: str, rules: ReadingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Give every collection row a cleaned text and a binary label, or a reason to reject it."""
-    return corpus.normalize(read_mail(spark, data_dir, "raw_emails"), rules)
+    return corpus.normalize(_read_raw(spark, data_dir, rules), rules)
 
 
-def source_class_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_class_rollup(
+    spark: SparkSession, data_dir: str, rules: ReadingRules = DEFAULT_RULES
+) -> DataFrame:
     """Account for every collection's rows: rejected, kept by class, and left once copies go."""
-    return corpus.yield_by_source(normalize_raw_emails(spark, data_dir))
+    return corpus.yield_by_source(normalize_raw_emails(spark, data_dir, rules))
 
 
-def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_conflicts(
+    spark: SparkSession, data_dir: str, rules: ReadingRules = DEFAULT_RULES
+) -> DataFrame:
     """Find the texts on which the collections disagree, where load order picks the label."""
-    return corpus.conflicting_labels(corpus.kept_rows(read_mail(spark, data_dir, "raw_emails")))
+    return corpus.conflicting_labels(read_kept_mail(spark, data_dir, rules))
 
 
 def parse_landed(spark: SparkSession, data_dir: str, endings: Sequence[str]) -> DataFrame:

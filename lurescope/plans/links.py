@@ -1,18 +1,23 @@
-"""Jobs about where mail sends its reader: links, hosts, anchors and lookalike domains."""
+"""Jobs about where mail sends its reader: links, hosts, anchors and lookalike domains.
+
+Hosts are split by list public_suffix, or by the rules that were imported into `suffix_dir`.
+"""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.cluster import scratch_folder
+from lurescope.cluster import broadcast_if_small, scratch_folder
 from lurescope.functions.labels import class_counts
 from lurescope.models.forest import URL_INPUTS, url_inputs
 from lurescope.operators import domains, links, watchlist
-from lurescope.operators.corpus import kept_rows
+from lurescope.operators.corpus import DEFAULT_RULES, ReadingRules
 from lurescope.operators.features import as_content, with_clean_text, with_url_features
 from lurescope.operators.relational import once_per_message
 from lurescope.operators.signal_audits import link_signals_by_source
+from lurescope.plans.ingest import read_kept_mail
 from lurescope.sources import store
 from lurescope.sources.tables import read_mail, read_table, read_word_lists
 from lurescope.word_lists import WordLists
@@ -20,8 +25,10 @@ from lurescope.word_lists import WordLists
 log = logging.getLogger(__name__)
 
 
-def _inbox_and_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, WordLists]:
-    return read_mail(spark, data_dir, "inbox"), read_word_lists(spark, data_dir)
+def _inbox_and_lists(
+    spark: SparkSession, data_dir: str, suffix_dir: str | None
+) -> tuple[DataFrame, WordLists]:
+    return read_mail(spark, data_dir, "inbox"), read_word_lists(spark, data_dir, suffix_dir)
 
 
 def extract_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,49 +42,60 @@ def parse_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.parsed_links(read_mail(spark, data_dir, "inbox"))
 
 
-def split_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_hosts(spark: SparkSession, data_dir: str, suffix_dir: str | None = None) -> DataFrame:
     """Split every linked host into subdomain, registered domain and public suffix."""
-    return links.linked_hosts(*_inbox_and_lists(spark, data_dir))
+    return links.linked_hosts(*_inbox_and_lists(spark, data_dir, suffix_dir))
 
 
-def url_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_risk_flags(spark: SparkSession, data_dir: str, suffix_dir: str | None = None) -> DataFrame:
     """Flag every link for its ending, its brand, and words that mean a redirect or a login."""
-    return links.flagged_links(*_inbox_and_lists(spark, data_dir))
+    return links.flagged_links(*_inbox_and_lists(spark, data_dir, suffix_dir))
 
 
-def typosquat_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def typosquat_scores(
+    spark: SparkSession, data_dir: str, suffix_dir: str | None = None
+) -> DataFrame:
     """Name the brand that each linked domain label imitates, and say how closely."""
-    inbox, lists = _inbox_and_lists(spark, data_dir)
+    inbox, lists = _inbox_and_lists(spark, data_dir, suffix_dir)
     return domains.imitated_brands(links.linked_labels(inbox, lists), lists)
 
 
-def edit_distance_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def edit_distance_lookalikes(
+    spark: SparkSession, data_dir: str, suffix_dir: str | None = None
+) -> DataFrame:
     """Pair each linked domain label with all brands that lie a few keystrokes away."""
-    inbox, lists = _inbox_and_lists(spark, data_dir)
+    inbox, lists = _inbox_and_lists(spark, data_dir, suffix_dir)
     return domains.near_brands(links.linked_labels(inbox, lists), lists)
 
 
-def anchor_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def anchor_mismatches(
+    spark: SparkSession, data_dir: str, suffix_dir: str | None = None
+) -> DataFrame:
     """Check every HTML link for a text that shows one domain while it opens another."""
-    return links.inspected_anchors(*_inbox_and_lists(spark, data_dir))
+    return links.inspected_anchors(*_inbox_and_lists(spark, data_dir, suffix_dir))
 
 
-def hidden_link_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+def hidden_link_risks(
+    spark: SparkSession, data_dir: str, suffix_dir: str | None = None
+) -> DataFrame:
     """Judge the hosts that only an href names, which the URL features do not see."""
-    return links.hidden_hosts(*_inbox_and_lists(spark, data_dir))
+    return links.hidden_hosts(*_inbox_and_lists(spark, data_dir, suffix_dir))
 
 
-def url_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_features(spark: SparkSession, data_dir: str, suffix_dir: str | None = None) -> DataFrame:
     """Sum up every message's links in the ten features behind the URL model and the reasons."""
-    inbox, lists = _inbox_and_lists(spark, data_dir)
+    inbox, lists = _inbox_and_lists(spark, data_dir, suffix_dir)
     featured = with_url_features(with_clean_text(inbox), lists)
     return once_per_message(featured.select("message_id", "links.*"))
 
 
-def url_training_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def url_training_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None, suffix_dir: str | None = None
+) -> DataFrame:
     """Write the URL model's inputs for all corpus mail with links, and report what was left out."""
     mail = with_clean_text(as_content(read_mail(spark, data_dir, "corpus")))
-    linked = with_url_features(mail, read_word_lists(spark, data_dir)).where("links.has_url")
+    lists = read_word_lists(spark, data_dir, suffix_dir)
+    linked = with_url_features(mail, lists).where("links.has_url")
     matrix = linked.select("email_id", "label", url_inputs(F.col("links")).alias("features"))
     n_skipped = read_table(spark, data_dir, "corpus").count() - F.count("*")
     with store.new_version(spark, output or scratch_folder(spark, "url-matrix")) as folder:
@@ -88,35 +106,75 @@ def url_training_matrix(spark: SparkSession, data_dir: str, output: str | None =
     return stored
 
 
-def url_signal_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_signal_prevalence(
+    spark: SparkSession,
+    data_dir: str,
+    rules: ReadingRules = DEFAULT_RULES,
+    suffix_dir: str | None = None,
+) -> DataFrame:
     """Show per collection and class whether there are enough link tricks to learn them from."""
-    mail = as_content(kept_rows(read_mail(spark, data_dir, "raw_emails")))
-    return link_signals_by_source(mail, read_word_lists(spark, data_dir))
+    mail = as_content(read_kept_mail(spark, data_dir, rules))
+    return link_signals_by_source(mail, read_word_lists(spark, data_dir, suffix_dir))
 
 
-def domain_phishing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_phishing_rates(
+    spark: SparkSession, data_dir: str, suffix_dir: str | None = None
+) -> DataFrame:
     """Give every domain in the corpus its phishing share, to hold the word lists against."""
     mail = as_content(read_mail(spark, data_dir, "corpus"))
-    return domains.phishing_rate_by_domain(mail, read_word_lists(spark, data_dir))
+    return domains.phishing_rate_by_domain(mail, read_word_lists(spark, data_dir, suffix_dir))
 
 
-def brand_impersonation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_impersonation_report(
+    spark: SparkSession, data_dir: str, suffix_dir: str | None = None
+) -> DataFrame:
     """Show per brand how much mail links to the real thing and how much to a pretender."""
-    return domains.impersonation_by_brand(*_inbox_and_lists(spark, data_dir))
+    return domains.impersonation_by_brand(*_inbox_and_lists(spark, data_dir, suffix_dir))
 
 
-def approx_frequent_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_domains(
+    spark: SparkSession, data_dir: str, suffix_dir: str | None = None
+) -> DataFrame:
     """Find the most linked domains and estimate the number of mailboxes that each reaches."""
-    return domains.frequent_domains(*_inbox_and_lists(spark, data_dir))
+    return domains.frequent_domains(*_inbox_and_lists(spark, data_dir, suffix_dir))
 
 
-def lookalike_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookalike_watchlist(
+    spark: SparkSession, data_dir: str, watch_words: Sequence[str] = watchlist.WATCH_WORDS
+) -> DataFrame:
     """Enumerate the lookalike domains of the protected brands, to watch for or to block."""
-    return watchlist.watched_domains(spark, read_word_lists(spark, data_dir))
+    return watchlist.watched_domains(spark, read_word_lists(spark, data_dir), watch_words)
 
 
-def lookalike_watch_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookalike_watch_hits(
+    spark: SparkSession,
+    data_dir: str,
+    watch_words: Sequence[str] = watchlist.WATCH_WORDS,
+    suffix_dir: str | None = None,
+) -> DataFrame:
     """Show which watched domains mail has linked to, how widely and for how long."""
-    inbox, lists = _inbox_and_lists(spark, data_dir)
-    hits = watchlist.watch_hits(inbox, watchlist.watched_labels(spark, lists), lists)
+    inbox, lists = _inbox_and_lists(spark, data_dir, suffix_dir)
+    hits = watchlist.watch_hits(inbox, watchlist.labels_to_join(spark, lists, watch_words), lists)
     return watchlist.reach_of_hits(hits)
+
+
+def decorated_brand_hosts(
+    spark: SparkSession,
+    data_dir: str,
+    watch_words: Sequence[str] = watchlist.WATCH_WORDS + watchlist.FRENCH_WATCH_WORDS,
+    suffix_dir: str | None = None,
+) -> DataFrame:
+    """Find linked hosts that pair a protected brand with a watch word, under any ending."""
+    return watchlist.decorated_hosts(*_inbox_and_lists(spark, data_dir, suffix_dir), watch_words)
+
+
+def compare_suffix_rules(spark: SparkSession, data_dir: str, suffix_dir: str) -> DataFrame:
+    """Split every linked host by the imported suffix rules, and show where that changes it."""
+    inbox, imported = _inbox_and_lists(spark, data_dir, suffix_dir)
+    usual = links.linked_hosts(inbox, read_word_lists(spark, data_dir))
+    hosts = links.resplit_hosts(usual, imported)
+    spellings = read_table(spark, suffix_dir, "suffix_rules")
+    spellings = broadcast_if_small(spellings, len(imported.entries("public_suffix")))
+    return hosts.join(spellings, "entry", "left").select(
+        "host", "rule", "suffix", "subdomain", "domain_label", "domain", "changed", "n_urls"
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.operators.cascade import GUARD_STAGES, predict_messages, with_explanations
+from lurescope.operators.corpus import DEFAULT_RULES, ReadingRules
 from lurescope.operators.quality import grade_corpus
 from lurescope.plans.corpora import write_corpus
 from lurescope.plans.stages import meta_stage, text_stage, url_stage
@@ -19,7 +20,8 @@ from lurescope.sources.tables import fingerprints, read_mail
 
 log = logging.getLogger(__name__)
 
-STAGES = ("corpus", "split", "text_model", "url_model", "meta_model", "predictions")
+TRAINING_STAGES = ("corpus", "split", "text_model", "url_model", "meta_model")
+STAGES = (*TRAINING_STAGES, "predictions")
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,7 @@ class Retraining:
 
     workspace: Workspace
     data_dir: str
+    rules: ReadingRules = DEFAULT_RULES
 
     def _tables(self, *names: str) -> Inputs:
         return fingerprints(self.workspace.spark, self.data_dir, *names)
@@ -35,7 +38,8 @@ class Retraining:
     def _inputs(self, stage: str) -> Inputs:
         match stage:
             case "corpus":
-                return self._tables("raw_emails", "landed_files", "extra_emails", "word_lists")
+                tables = self._tables("raw_emails", "landed_files", "extra_emails", "word_lists")
+                return {**tables, "rules": repr(self.rules)}
             case "text_model" | "url_model":
                 return self.workspace.require("split")
             case "meta_model":
@@ -52,7 +56,8 @@ class Retraining:
     def corpus(self) -> None:
         spark = self.workspace.spark
         with self.workspace.publish("corpus", self._inputs("corpus")) as folder:
-            quality = grade_corpus(write_corpus(spark, self.data_dir, folder)).first()
+            built = write_corpus(spark, self.data_dir, folder, rules=self.rules)
+            quality = grade_corpus(built).first()
             store.write_json(spark, f"{folder}/quality.json", quality.asDict())
 
     def split(self) -> None:
@@ -80,21 +85,33 @@ class Retraining:
             log.info("Running stage %s.", stage)
             getattr(self, stage)()
 
-    def resume(self) -> None:
-        """Run the stages that have not finished on their present inputs."""
-        for stage in STAGES:
-            # The split checks for itself whether the corpus has changed.
-            if stage == "split" or not self.workspace.finished(stage, self._inputs(stage)):
+    def _is_done(self, stage: str) -> bool:
+        # The split checks for itself whether the corpus has changed.
+        result = stage != "split" and self.workspace.finished(stage, self._inputs(stage))
+        if result and stage == "corpus":
+            report = store.read_json(self.workspace.spark, f"{result}/report.json")
+            return not report["failed_branches"]
+        return bool(result)
+
+    def resume(self, stages: Sequence[str] = STAGES) -> None:
+        """Run the stages that have not finished on all of their present inputs."""
+        for stage in stages:
+            if not self._is_done(stage):
                 self.run([stage])
 
 
-def retrain_cascade(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def retrain_cascade(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rules: ReadingRules = DEFAULT_RULES,
+) -> DataFrame:
     """Build the corpus, train all three models on one split, and score the inbox with them.
 
     Given the workspace `output` of a stopped run, it goes on after the last finished stage.
     """
     workspace = Workspace.at(spark, output)
-    Retraining(workspace, data_dir).resume()
+    Retraining(workspace, data_dir, rules).resume()
     stage = F.col("exit_stage")
     guard = F.when(stage.isin(*GUARD_STAGES), stage).otherwise("none")
     return spark.read.parquet(workspace.require("predictions")["predictions"]).select(

@@ -1,5 +1,7 @@
 """Jobs that apply a stored model bundle. It lies in `model_dir`, or else beside the tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,17 @@ from lurescope.operators.relational import once_per_message
 from lurescope.sources import store
 from lurescope.sources.bundle import load_cascade, load_forest, load_text_model
 from lurescope.sources.datasets import is_named
+from lurescope.sources.folders import list_folder, with_content
 from lurescope.sources.tables import read_mail, read_word_lists
+from lurescope.sources.upserts import ChangeLogTable
+
+log = logging.getLogger(__name__)
+
+EVIDENCE_TERMS = 5
+FOLDER_VERDICT_SCHEMA = (
+    "file_name string, first_run int, last_run int, n_chars int, verdict string, "
+    "risk_score double, stage1_score double, reasons array<string>, digest binary"
+)
 
 
 def score_inbox(
@@ -32,23 +44,58 @@ def score_inbox(
     return stored.drop("explanations")
 
 
+def _score_files(files: DataFrame, cascade: Cascade) -> DataFrame:
+    mail = files.withColumn("content", decode_message(F.col("content")))
+    return score_mail(mail.withColumn("n_chars", F.length("content")), cascade).drop("exit_stage")
+
+
 def score_message_files(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Score each landed .txt file as one mail, whatever its bytes, and write a JSON record."""
     cascade = load_cascade(spark, data_dir, model_dir)
-    mail = (
-        read_mail(spark, data_dir, "landed_files")
-        .where(is_named(".txt"))
-        .withColumn("content", decode_message(F.col("content")))
-        .withColumn("n_chars", F.length("content"))
-    )
-    predictions = materialize(score_mail(mail, cascade).drop("exit_stage"))
+    files = read_mail(spark, data_dir, "landed_files").where(is_named(".txt"))
+    predictions = materialize(_score_files(files, cascade))
     with store.new_version(spark, output or scratch_folder(spark, "file-predictions")) as folder:
         with_explanations(predictions).write.json(folder)
     return predictions
 
 
+def sync_folder_verdicts(
+    spark: SparkSession, data_dir: str, folder: str, output: str, model_dir: str | None = None
+) -> DataFrame:
+    """Keep a verdict for each file of a folder, scoring those that are new or whose bytes changed.
+
+    A file that is gone or cannot be read keeps its last verdict. Each run notes its counts.
+    """
+    cascade = load_cascade(spark, data_dir, model_dir)
+    table = ChangeLogTable(spark, output, FOLDER_VERDICT_SCHEMA, ["file_name"])
+    run, content_digest = table.note().get("run", 0) + 1, F.unhex(F.sha2("content", 256))
+    found = with_content(list_folder(spark, folder), folder)
+    found = found.select("file_name", "length", content_digest.alias("now"))
+    stored = table.read().select("file_name", "first_run", "digest")
+    states = materialize(found.join(stored, "file_name", "left"))
+
+    is_due = F.col("now").isNotNull() & ~F.col("now").eqNullSafe(F.col("digest"))
+    due = with_content(states.where(is_due).select("file_name", "length", "first_run"), folder)
+    files = due.where("content IS NOT NULL").select(
+        "file_name",
+        F.coalesce("first_run", F.lit(run)).alias("first_run"),
+        F.lit(run).alias("last_run"),
+        content_digest.alias("digest"),
+        "content",
+    )
+    counts = states.agg(
+        F.count("*").alias("n_found"),
+        F.count_if(is_due).alias("n_scored"),
+        F.count_if(F.col("now") == F.col("digest")).alias("n_unchanged"),
+        F.count_if(F.col("now").isNull()).alias("n_unreadable"),
+    ).first()
+    table.upsert(_score_files(files, cascade), run=run, **counts.asDict())
+    log.info("Run %d over %s: %s", run, folder, counts.asDict())
+    return table.read().drop("digest")
+
+
 def stage1_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give every message the text model's probability and its number of known terms."""
     model = load_text_model(spark, model_dir or data_dir, read_word_lists(spark, data_dir))
@@ -56,6 +103,16 @@ def stage1_scores(spark: SparkSession, data_dir: str, model_dir: str | None = No
     return once_per_message(model.score(rows).select("message_id", "n_known", "probability"))
 
 
+def text_score_evidence(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, size: int = EVIDENCE_TERMS
+) -> DataFrame:
+    """List for every message the terms that push the text model most in either direction."""
+    model = load_text_model(spark, model_dir or data_dir, read_word_lists(spark, data_dir))
+    rows = with_clean_text(read_mail(spark, data_dir, "inbox"))
+    found = rows.select("message_id", model.evidence("text", size).alias("terms"))
+    return once_per_message(found).select("message_id", F.inline("terms"))
+
+
 def url_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give every message the URL model's probability, which is 0 without links."""
     forest, lists = load_forest(spark, model_dir or data_dir), read_word_lists(spark, data_dir)

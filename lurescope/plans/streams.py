@@ -6,14 +6,23 @@ It returns once it has caught up, unless `every` names an interval at which to k
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lurescope.cluster import materialize, scratch_folder
+from lurescope.cluster import scratch_folder
 from lurescope.operators.cascade import predict_messages
-from lurescope.operators.corpus import normalize
-from lurescope.operators.watchlist import watch_hits, watched_labels
+from lurescope.operators.corpus import DEFAULT_RULES, ReadingRules, normalize, report_cuts
+from lurescope.operators.watchlist import labels_to_join, watch_hits
 from lurescope.sources.bundle import load_cascade
 from lurescope.sources.tables import read_word_lists
-from lurescope.streaming.feeds import run_stream, stream_table
-from lurescope.streaming.sinks import AppendSink, CorpusSink, HourlyVerdictSink
+from lurescope.streaming.feeds import follow_table
+from lurescope.streaming.sinks import CorpusSink, HourlyVerdictSink, MessageSink
+
+PREDICTION_SCHEMA = (
+    "message_id bigint, received_at timestamp, exit_stage string, verdict string, "
+    "risk_score double, stage1_score double, reasons array<string>"
+)
+ALERT_SCHEMA = (
+    "message_id bigint, domain string, slug string, receiver string, received_at timestamp, "
+    "n_urls int"
+)
 
 
 def stream_score_inbox(
@@ -22,15 +31,18 @@ def stream_score_inbox(
     model_dir: str | None = None,
     output: str | None = None,
     every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Score mail as it arrives, writing one prediction per message however often it comes."""
     cascade = load_cascade(spark, data_dir, model_dir)
     job_dir = output or scratch_folder(spark, "stream")
-    inbox = stream_table(spark, data_dir, "inbox", job_dir)
-    predictions = predict_messages(inbox, cascade, "received_at")
-    sink = AppendSink(spark, f"{job_dir}/predictions")
-    run_stream(spark, sink.writer(predictions), job_dir, every)
-    return sink.read(predictions)
+    sink = MessageSink(spark, f"{job_dir}/predictions", PREDICTION_SCHEMA)
+
+    def score(mail: DataFrame, batch_id: int) -> None:
+        sink.append(predict_messages(mail, cascade, "received_at"), batch_id)
+
+    follow_table(spark, data_dir, "inbox", score, job_dir, every, files_per_batch)
+    return sink.read()
 
 
 def stream_hourly_verdicts(
@@ -39,35 +51,62 @@ def stream_hourly_verdicts(
     model_dir: str | None = None,
     output: str | None = None,
     every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep verdict counts per hour of sending current, correcting old hours for late mail."""
     cascade = load_cascade(spark, data_dir, model_dir)
     job_dir = output or scratch_folder(spark, "stream")
-    inbox = stream_table(spark, data_dir, "inbox", job_dir)
-    predictions = predict_messages(inbox, cascade, "sent_at", "received_at")
     sink = HourlyVerdictSink(spark, job_dir)
-    run_stream(spark, sink.writer(predictions), job_dir, every)
+
+    def count(mail: DataFrame, batch_id: int) -> None:
+        sink.write_batch(predict_messages(mail, cascade, "sent_at", "received_at"), batch_id)
+
+    follow_table(spark, data_dir, "inbox", count, job_dir, every, files_per_batch)
     return sink.table.read()
 
 
 def stream_lookalike_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    suffix_dir: str | None = None,
 ) -> DataFrame:
     """Raise one alert for each arriving message and watched domain that it links to."""
-    lists, job_dir = read_word_lists(spark, data_dir), output or scratch_folder(spark, "stream")
-    labels = materialize(watched_labels(spark, lists))
-    alerts = watch_hits(stream_table(spark, data_dir, "inbox", job_dir), labels, lists)
-    sink = AppendSink(spark, f"{job_dir}/alerts")
-    run_stream(spark, sink.writer(alerts), job_dir, every)
-    return sink.read(alerts)
+    lists = read_word_lists(spark, data_dir, suffix_dir)
+    labels, job_dir = labels_to_join(spark, lists), output or scratch_folder(spark, "stream")
+    sink = MessageSink(spark, f"{job_dir}/alerts", ALERT_SCHEMA, ["message_id", "domain", "slug"])
+
+    def alert(mail: DataFrame, batch_id: int) -> None:
+        sink.append(watch_hits(mail, labels, lists), batch_id)
+
+    follow_table(spark, data_dir, "inbox", alert, job_dir, every, files_per_batch)
+    return sink.read()
 
 
 def stream_corpus_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    rules: ReadingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Keep a corpus free of copies while labelled mail streams in, and set rejected rows aside."""
     job_dir = output or scratch_folder(spark, "stream")
-    normalized = normalize(stream_table(spark, data_dir, "raw_emails", job_dir))
     sink = CorpusSink(spark, job_dir)
-    run_stream(spark, sink.writer(normalized), job_dir, every)
-    return sink.corpus.read().drop("digest")
+
+    def ingest(raw: DataFrame, batch_id: int) -> None:
+        report_cuts(raw, rules)
+        sink.write_batch(normalize(raw, rules), batch_id)
+
+    follow_table(spark, data_dir, "raw_emails", ingest, job_dir, every, files_per_batch)
+    return sink.corpus.read()
+
+
+def compact_stream_output(spark: SparkSession, output: str) -> None:
+    """Fold the partial rows of a stopped stream's corpus or hourly counts, to speed up reading."""
+    for table in (CorpusSink(spark, output).corpus, HourlyVerdictSink(spark, output).table):
+        if table.note()["n_live"] > 1:
+            table.compact()

@@ -1,6 +1,7 @@
 """Jobs for the made-up mail that fills gaps in the collections."""
 
 import logging
+import re
 from collections.abc import Callable, Collection, Mapping
 from functools import reduce
 from typing import NamedTuple
@@ -10,12 +11,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.cluster import collect_bounded, in_parallel, materialize
+from lurescope.cluster import collect_bounded, in_parallel, materialize, scratch_folder
 from lurescope.operators.corpus import SUPPLEMENT_QUOTAS, usable_supplements, within_quota
 from lurescope.operators.notices import make_notices
 from lurescope.operators.relational import running_totals
 from lurescope.operators.splits import SEED
-from lurescope.sources.tables import find_table, read_table, read_word_lists
+from lurescope.operators.vetting import faults_by_branch, with_faults
+from lurescope.sources import store
+from lurescope.sources.tables import find_table, read_mail, read_table, read_word_lists, replacing
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +26,9 @@ BANK_SHARE = 0.35
 PREVIEW_ROWS = 6
 MAX_BRANCHES = 1000
 
+# A broken file, a failed assertion or an SQL data exception. Other errors are the cluster's.
+_FAULT_IN_DATA = re.compile(r"(?:FAILED_READ_FILE|USER_RAISED_EXCEPTION|SQLSTATE: 22).*")
+
 
 def cap_supplements(
     spark: SparkSession, data_dir: str, quotas: Mapping[str, int] = SUPPLEMENT_QUOTAS
@@ -31,6 +37,22 @@ def cap_supplements(
     return within_quota(read_table(spark, data_dir, "extra_emails"), quotas)
 
 
+def vet_supplements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Check that harmless supplements carry no phishing cue and that lures show a link trick.
+
+    The accepted rows become the extra_emails table of `output`, which may be `data_dir` itself.
+    The others lie beside them in quarantine.parquet, with their faults.
+    """
+    extra = read_mail(spark, data_dir, "extra_emails")
+    vetted = materialize(with_faults(extra, read_word_lists(spark, data_dir)))
+    accepted = vetted.where("accepted").select(extra.columns)
+    with replacing(accepted, output or scratch_folder(spark, "vetted"), "extra_emails") as folder:
+        vetted.where("NOT accepted").write.parquet(f"{folder}/quarantine.parquet")
+        report = collect_bounded(faults_by_branch(vetted), MAX_BRANCHES, "branches")
+        store.write_json(spark, f"{folder}/report.json", report.sort_by("branch").to_pylist())
+    return vetted.select("extra_id", "branch", "faults", "accepted")
+
+
 def fill_notice_templates(
     spark: SparkSession,
     data_dir: str,
@@ -79,7 +101,9 @@ def _attempt[T](read: Callable[[Column], T], which: Column) -> T | None:
     try:
         return read(which)
     except (PySparkException, Py4JJavaError) as error:
-        log.warning("Reading supplements failed: %s", error)
+        if not (fault := _FAULT_IN_DATA.search(str(error))):
+            raise
+        log.warning("Reading supplements failed: %s", fault[0])
         return None
 
 

@@ -17,6 +17,7 @@ from lurescope.models.meta import Member, MetaModel, Regression
 from lurescope.models.text import TextModel
 from lurescope.models.vocabulary import Vocabulary
 from lurescope.operators.cascade import Cascade
+from lurescope.sources import store
 from lurescope.sources.tables import (
     SCHEMAS,
     read_table,
@@ -145,5 +146,13 @@ def save_trees(nodes: DataFrame, folder: str) -> None:
     _save(nodes, folder, "model_trees")
 
 
+def publish_bundle(spark: SparkSession, source: str, root: str) -> None:
+    """Copy a bundle as one new version of `root`, so that readers never get a mix of two."""
+    source = _pin(spark, source, *MAX_ROWS)
+    with store.new_version(spark, root, source=source) as folder:
+        for name in MAX_ROWS:
+            _save(read_table(spark, source, name), folder, name)
+
+
 def _save(rows: DataFrame, folder: str, name: str) -> None:
     rows.coalesce(1).write.parquet(table_path(folder, name))

@@ -1,20 +1,23 @@
 """Labelled data sets that land as files, each with columns of its own.
 
 Spark's file readers take one schema per read and cannot reject a file as a whole. So files
-travel as rows of bytes, and each task opens its own files. All that is done in Python is to find
-the records; cleaning and label mapping are the same expressions as everywhere else.
+travel as rows of bytes, and each task opens its own. It takes just the text and label columns, a
+batch at a time; cleaning and label mapping are the same expressions as everywhere else.
 """
 
+import codecs
 import csv
 import io
 import json
-import math
+import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
-from itertools import batched
+from itertools import batched, islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +35,7 @@ TEXT_COLUMNS = ("text", "body", "email", "content", "message", "email text", "em
 LABEL_COLUMNS = ("label", "labels", "class", "type", "email type", "target", "is_phishing")
 
 _DAMAGE = (ValueError, OSError, OverflowError, RecursionError, csv.Error, pa.ArrowException)
-_RECORDS_PER_BATCH = 5_000
+_RECORDS_PER_BATCH = 2_000
 _PARSED = pa.schema(
     {
         "file_id": pa.int64(),
@@ -42,48 +45,111 @@ _PARSED = pa.schema(
         "text_column": pa.string(),
         "label_column": pa.string(),
         "record_no": pa.int32(),
+        "text": pa.string(),
+        "label": pa.string(),
         "fields": pa.map_(pa.string(), pa.string()),
     }
 )
+_JSON_PUNCTUATION = re.compile(r"[][, \t\r\n]*+")
 
-_Table = tuple[list[str], list[dict]]
+_Columns = dict[str, Sequence]
 
 
-def _read_csv(content: bytes) -> _Table:
-    csv.field_size_limit(sys.maxsize)
-    lines = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True)
-    rows = [row for row in lines if row]
-    if not rows:
-        raise ValueError("the file is empty")
-    header = rows.pop(0)
-    if any(len(row) > len(header) for row in rows):
-        raise ValueError("a record has more fields than the header")
-    # Of two columns with one name the first counts, so it is assigned last.
-    return header, [dict(reversed(list(zip(header, row)))) for row in rows]
+class _CsvFile:
+    def __init__(self, content: pa.Buffer):
+        self._content = content
+        self.columns = next(self._rows(), None)
+        if self.columns is None:
+            raise ValueError("the file is empty")
 
+    def _rows(self) -> Iterator[list[str]]:
+        csv.field_size_limit(sys.maxsize)
+        text = io.TextIOWrapper(pa.BufferReader(self._content), "utf-8-sig", newline="")
+        return filter(None, csv.reader(text, strict=True))
 
-def _read_parquet(content: bytes) -> _Table:
-    table = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
-    return table.column_names, table.to_pylist()
+    def check(self, names: Sequence[str]) -> None:
+        if max(map(len, self._rows())) > len(self.columns):
+            raise ValueError("a record has more fields than the header")
 
+    def batches(self, text: str, label: str) -> Iterator[_Columns]:
+        places = {"text": self.columns.index(text), "label": self.columns.index(label)}
+        for some in batched(islice(self._rows(), 1, None), _RECORDS_PER_BATCH):
+            yield {
+                name: [row[at] if at < len(row) else None for row in some]
+                for name, at in places.items()
+            }
 
-def _read_json(content: bytes) -> _Table:
-    def refuse(word: str):
-        raise ValueError(f"{word} is not JSON")
 
-    def is_flat(record: object) -> bool:
-        return (
-            isinstance(record, dict)
-            and not any(isinstance(v, dict | list) for v in record.values())
-        )
+class _ParquetFile:
+    def __init__(self, content: pa.Buffer):
+        self._file = pq.ParquetFile(pa.BufferReader(content))
+        self.columns = self._file.schema_arrow.names
+
+    def _read(self, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+        return self._file.iter_batches(_RECORDS_PER_BATCH, columns=names, use_threads=False)
+
+    def check(self, names: Sequence[str]) -> None:
+        for batch in self._read(names):
+            batch.validate(full=True)
+
+    def batches(self, text: str, label: str) -> Iterator[_Columns]:
+        for batch in self._read([text, label]):
+            texts, labels = (batch[batch.schema.names.index(name)] for name in (text, label))
+            if pa.types.is_floating(labels.type) or pa.types.is_decimal(labels.type):
+                labels = pc.sign(labels.cast(pa.float64()))
+            yield {"text": _as_strings(texts), "label": _as_strings(labels)}
+
+
+class _JsonFile:
+    """An array of flat objects. All `fields` of its records are kept, as their raw copy."""
+
+    def __init__(self, content: pa.Buffer):
+        self._text = codecs.decode(content, "utf-8")
+        self.columns = list(dict.fromkeys(key for record in self._records() for key in record))
+
+    def _records(self) -> Iterator[dict]:
+        def refuse(word: str):
+            raise ValueError(f"{word} is not JSON")
+
+        decoder, text = json.JSONDecoder(parse_constant=refuse), self._text
+        at, before_record, at_end = int(text.startswith("\ufeff")), "[", "[]"
+        while True:
+            gap = _JSON_PUNCTUATION.match(text, at)
+            signs = "".join(gap[0].split())
+            if signs == at_end and gap.end() == len(text):
+                return
+            record, at = decoder.raw_decode(text, gap.end())
+            if signs != before_record or not _is_flat_object(record):
+                raise ValueError("the document is not an array of flat objects")
+            before_record, at_end = ",", "]"
+            yield record
+
+    def check(self, names: Sequence[str]) -> None:
+        """Finding the columns has been through the whole document already."""
+
+    def batches(self, text: str, label: str) -> Iterator[_Columns]:
+        for some in batched(self._records(), _RECORDS_PER_BATCH):
+            yield {
+                "text": [_spell(record.get(text)) for record in some],
+                "label": [_spell(record.get(label)) for record in some],
+                "fields": [{_spell(k): _spell(v) for k, v in record.items()} for record in some],
+            }
+
 
-    records = json.loads(content.decode("utf-8-sig"), parse_constant=refuse)
-    if not isinstance(records, list) or not all(map(is_flat, records)):
-        raise ValueError("the document is not an array of flat objects")
-    return list(dict.fromkeys(key for record in records for key in record)), records
+_READERS = {".csv": _CsvFile, ".parquet": _ParquetFile, ".json": _JsonFile}
 
 
-_READERS = {".csv": _read_csv, ".parquet": _read_parquet, ".json": _read_json}
+def _is_flat_object(value: object) -> bool:
+    return isinstance(value, dict) and not any(isinstance(v, dict | list) for v in value.values())
+
+
+def _as_strings(values: pa.Array) -> Sequence:
+    """Bytes that are no UTF-8 get replacement characters, and what is no text at all is null."""
+    try:
+        return values.cast(pa.string())
+    except pa.ArrowException:
+        is_bytes = pa.types.is_binary(values.type) or pa.types.is_large_binary(values.type)
+        return list(map(_spell, values.to_pylist())) if is_bytes else [None] * len(values)
 
 
 def _spell(value: object) -> str | None:
@@ -91,9 +157,7 @@ def _spell(value: object) -> str | None:
     match value:
         case None:
             return None
-        case float() if math.isnan(value):
-            return None
-        case float() | Decimal():
+        case float():
             finite = max(-sys.float_info.max, min(value, sys.float_info.max))
             return f"{Decimal(str(finite)):f}"
         case bytes():
@@ -107,36 +171,63 @@ def choose_column(columns: Sequence[str], preferred: Sequence[str]) -> str | Non
     return next((name for want in preferred for name in columns if name.lower() == want), None)
 
 
-def _parse(file_id: int, file_name: str, content: bytes | None) -> Iterator[dict]:
+def _batch(file: dict, n_rows: int = 1, **columns: Sequence) -> pa.RecordBatch:
+    """Rows of one file: some columns, and what `file` says in all the others."""
+    arrays = [
+        pa.array(columns[name] if name in columns else [file.get(name)] * n_rows, kind)
+        for name, kind in zip(_PARSED.names, _PARSED.types)
+    ]
+    return pa.record_batch(arrays, schema=_PARSED)
+
+
+def parse_file(file_id: int, file_name: str, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
+    """The rows of one file. It is checked to its end before any record is given out."""
     file = {"file_id": file_id, "file_name": file_name}
     reader = next((read for ending, read in _READERS.items() if file_name.endswith(ending)), None)
     if reader is None:
-        yield file | {"status": "ignored"}
+        yield _batch(file | {"status": "ignored"})
         return
     try:
-        columns, records = reader(content)
+        opened = reader(content)
+        text, label = (choose_column(opened.columns, own) for own in (TEXT_COLUMNS, LABEL_COLUMNS))
+        opened.check([name for name in (text, label) if name])
     except _DAMAGE as error:
-        yield file | {"status": "unreadable", "problem": _spell(error)}
+        yield _batch(file | {"status": "unreadable", "problem": _spell(error)})
         return
-    chosen = {
-        "text_column": choose_column(columns, TEXT_COLUMNS),
-        "label_column": choose_column(columns, LABEL_COLUMNS),
-    }
-    if None in chosen.values():
-        yield file | {"status": "no_columns", "problem": f"no text and label among {columns}"}
+    if not (text and label):
+        problem = f"no text and label among {opened.columns}"
+        yield _batch(file | {"status": "no_columns", "problem": problem})
         return
-    file |= {"status": "ok", **chosen}
-    if not records:
-        yield file
-    for number, record in enumerate(records, 1):
-        fields = {_spell(name): _spell(value) for name, value in record.items()}
-        yield file | {"record_no": number, "fields": fields}
+
+    file, n_records = file | {"status": "ok", "text_column": text, "label_column": label}, 0
+    for columns in opened.batches(text, label):
+        size = len(columns["text"])
+        yield _batch(file, size, record_no=np.arange(size) + n_records + 1, **columns)
+        n_records += size
+    if not n_records:
+        yield _batch(file)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the batches of small files together, which spares a transfer for each."""
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += len(batch)
+        if n_rows >= _RECORDS_PER_BATCH:
+            yield pa.concat_batches(held)
+            held, n_rows = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for file in batch.to_pylist() for row in _parse(**file))
-    for chunk in batched(rows, _RECORDS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(chunk), _PARSED)
+    return _gathered(
+        records
+        for batch in batches
+        for file_id, name, content in zip(*batch.columns)
+        for records in parse_file(file_id.as_py(), name.as_py(), content.as_buffer())
+    )
 
 
 def is_named(*endings: str) -> Column:
@@ -144,23 +235,18 @@ def is_named(*endings: str) -> Column:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """One row per record, with its uncleaned `fields`; a file without records gives one row too.
+    """One row per record, with its raw `text` and `label`. A file without any gives one row too.
 
     `status` is 'ok', 'ignored' (no data set by its name), 'unreadable' or 'no_columns'.
     """
-    content = F.when(is_named(*_READERS), F.col("content")).alias("content")
+    content = F.coalesce(F.when(is_named(*_READERS), F.col("content")), F.lit(b"")).alias("content")
     return files.select("file_id", "file_name", content).mapInArrow(
         _parse_batches, from_arrow_schema(_PARSED)
     )
 
 
 def _with_text_and_label(parsed: DataFrame) -> DataFrame:
-    raw = (
-        parsed.withColumn("text", F.try_element_at("fields", "text_column"))
-        .withColumn("label", F.try_element_at("fields", "label_column"))
-        .drop("fields")
-    )
-    return compute_once(raw, text=clean_text("text"), label=map_label("label"))
+    return compute_once(parsed.drop("fields"), text=clean_text("text"), label=map_label("label"))
 
 
 def _is_usable() -> Column:

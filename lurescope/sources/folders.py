@@ -1,37 +1,84 @@
 """Reading files where they lie into the shape of the input tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import batched
 from pathlib import PurePosixPath
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurescope.cluster import scratch_folder
 from lurescope.errors import MissingInput
 from lurescope.operators.relational import running_totals
-from lurescope.sources import store
+from lurescope.sources import store, task_files
 from lurescope.sources.datasets import LABEL_COLUMNS, TEXT_COLUMNS, choose_column
 
 log = logging.getLogger(__name__)
 
 _IDS_PER_COLLECTION = 1 << 48
+_FILES_PER_TASK = 10_000
+_BYTES_PER_TASK = 128 << 20
+_BYTES_PER_BATCH = 16 << 20
 
 
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder as a landed_files table, numbered in the order in which they landed.
+def list_folder(spark: SparkSession, path: str) -> DataFrame:
+    """`file_name`, `modified` and `length` of every file in a folder.
 
-    Spark's file listing passes over files of no bytes at all.
+    A task makes the listing, because Spark's own hides empty files and names like `_a` and `.a`.
     """
-    if not store.exists(spark, path):
+    if not store.exists(spark, path) or store.is_file(spark, path):
         raise MissingInput(f"There is no folder {path}.")
-    files = spark.read.format("binaryFile").load(path)
-    order = ["modificationTime", "path"]
-    numbers = running_totals(files.select(*order), [], order, {"file_id": F.lit(1)})
-    return files.join(numbers, order).select(
-        "file_id", F.substring_index("path", "/", -1).alias("file_name"), "content"
-    )
+    folder = store.qualified(spark, path)
+
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(task_files.list_files(folder), _FILES_PER_TASK):
+            rows = [(info.base_name, info.mtime_ns, info.size) for info in some]
+            yield pa.record_batch(list(zip(*rows)), ["file_name", "modified", "length"])
+
+    schema = "file_name string, modified long, length long"
+    files = spark.range(1, numPartitions=1).mapInArrow(listing, schema)
+    return store.write_and_reload(files, scratch_folder(spark, "listing"))
+
+
+def with_content(files: DataFrame, path: str) -> DataFrame:
+    """Add to rows of `list_folder` each file's bytes as `content`, or null if it is unreadable."""
+    spark = files.sparkSession
+    folder = store.qualified(spark, path)
+
+    def read(name: str) -> bytes | None:
+        try:
+            with task_files.open_file(f"{folder}/{name}") as source:
+                return source.read()
+        except OSError:
+            return None
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lots = np.cumsum(batch["length"]) // _BYTES_PER_BATCH
+            for lot in (batch.filter(lots == number) for number in np.unique(lots)):
+                contents = pa.array(map(read, lot["file_name"].to_pylist()), pa.binary())
+                yield lot.append_column("content", contents)
+
+    load = F.sum(1 / _FILES_PER_TASK + F.col("length") / _BYTES_PER_TASK)
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(files.agg(load).first()[0] or 0))
+    return files.repartition(n_tasks).mapInArrow(fetch, f"{files.schema.toDDL()}, content binary")
+
+
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """All files of a folder as a landed_files table, numbered in the order in which they landed.
+
+    A file that cannot be read fails the job by name rather than going missing.
+    """
+    order = ["modified", "file_name"]
+    files = running_totals(list_folder(spark, path), [], order, {"file_id": F.lit(1)})
+    unreadable = F.raise_error(F.concat(F.lit(f"Cannot read {path}/"), "file_name"))
+    content = F.coalesce("content", unreadable).alias("content")
+    return with_content(files, path).select("file_id", "file_name", content)
 
 
 def _read_collection(spark: SparkSession, path: str, first_id: int) -> DataFrame | None:

@@ -1,5 +1,8 @@
 """The input tables: one Parquet file or folder `<name>.parquet` each, with a declared schema."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.cluster import collect_bounded, spread
@@ -30,6 +33,7 @@ SCHEMAS = {
         "forbidden array<string>"
     ),
     "word_lists": "entry_id bigint, list_name string, entry string",
+    "suffix_rules": "entry string, rule string",
     "notice_templates": "template_id bigint, family string, subject string, body string",
     "model_terms": "term string, idf double, weights array<double>",
     "model_folds": (
@@ -49,7 +53,9 @@ def table_path(folder: str, name: str) -> str:
 
 
 def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
-    """Where a table lies: in the folder itself, or in the newest result that a job left there."""
+    """Where a table lies: as last installed, in the folder itself, or in a job's newest result."""
+    if installed := store.latest_version(spark, f"{folder}/installed/{name}"):
+        return table_path(installed, name)
     if store.exists(spark, table_path(folder, name)):
         return table_path(folder, name)
     version = store.latest_version(spark, folder)
@@ -77,20 +83,33 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def create_table(rows: DataFrame, folder: str, name: str) -> None:
     """Write an input table that the folder does not have yet."""
-    if store.exists(rows.sparkSession, table_path(folder, name)):
+    if find_table(rows.sparkSession, folder, name):
         raise JobError(f"{folder} already has a table {name}.")
     rows.write.parquet(table_path(folder, name))
 
 
+@contextmanager
+def replacing(rows: DataFrame, folder: str, name: str) -> Iterator[str]:
+    """Install a new version of an input table, and yield its folder for files that go with it."""
+    with store.new_version(rows.sparkSession, f"{folder}/installed/{name}") as version:
+        rows.write.parquet(table_path(version, name))
+        yield version
+
+
 def read_mail(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table whose texts are about to be analysed, which takes far longer than the scan."""
     return spread(read_table(spark, folder, name))
 
 
-def read_word_lists(spark: SparkSession, folder: str) -> WordLists:
+def read_word_lists(spark: SparkSession, folder: str, suffix_dir: str | None = None) -> WordLists:
+    """The lists of a folder. The suffix rules installed in `suffix_dir` replace public_suffix."""
     table = read_table(spark, folder, "word_lists")
     entries = collect_bounded(table, MAX_WORD_LIST_ENTRIES, "word list entries")
     lists: dict[str, list[str]] = {}
     for row in entries.sort_by("entry_id").to_pylist():
         lists.setdefault(row["list_name"], []).append(row["entry"])
+    if suffix_dir:
+        rules = read_table(spark, suffix_dir, "suffix_rules")
+        entries = collect_bounded(rules, MAX_WORD_LIST_ENTRIES, "suffix rules")
+        lists["public_suffix"] = entries["entry"].to_pylist()
     return WordLists(lists)

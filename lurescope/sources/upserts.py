@@ -15,6 +15,12 @@ from lurescope.sources import store
 MAX_DAYS_PER_LOAD = 100_000
 
 
+def scan_folders(spark: SparkSession, folders: Collection[str], schema: str) -> DataFrame:
+    if not folders:
+        return small_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 @dataclass(frozen=True)
 class _KeyedTable:
     spark: SparkSession
@@ -23,9 +29,7 @@ class _KeyedTable:
     keys: Sequence[str]
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return scan_folders(self.spark, folders, self.schema)
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         unchanged = older.join(newer, list(self.keys), "left_anti")

@@ -1,75 +1,65 @@
 """Where streams come from and how they are run."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
+from lurescope.cluster import spread
 from lurescope.sources import store
-from lurescope.sources.tables import SCHEMAS, find_table, read_table
+from lurescope.sources.tables import SCHEMAS, require_tables
 
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+def _feed_of_file(spark: SparkSession, path: str, schema: str, feed: str) -> str:
+    """Lay a single-file table out as many files, because a file source never divides one.
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, job_dir: str) -> DataFrame:
-    """Stream a table in several batches, and then the files that are added to its folder.
-
-    A file source never divides a file among batches. A table that is a single file is therefore
-    laid out as many, once, in the job's own folder.
+    If the file has changed since an earlier run, the rows that were not fed yet are added.
     """
-    table, path = read_table(spark, data_dir, name), find_table(spark, data_dir, name)
-    if store.is_file(spark, path):
-        feed = f"{job_dir}/feed"
-        if store.latest_version(spark, feed) is None:
-            store.publish(
-                table.repartition(BACKLOG_BATCHES * spark.sparkContext.defaultParallelism), feed
-            )
-        path = store.current_version(spark, feed)
-        table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    per_batch = math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES) or MAX_FILES_PER_BATCH
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", min(per_batch, MAX_FILES_PER_BATCH)).parquet(path)
-
+    fingerprint, latest = store.fingerprint(spark, path), store.latest_version(spark, feed)
+    if latest is None or store.note_of(spark, latest).get("fingerprint") != fingerprint:
+        unseen = spark.read.schema(schema).parquet(path)
+        if fed := store.matching_paths(spark, f"{feed}/v*"):
+            unseen = unseen.exceptAll(spark.read.schema(schema).parquet(*fed))
+        with store.new_version(spark, feed, fingerprint=fingerprint) as folder:
+            n_files = BACKLOG_BATCHES * spark.sparkContext.defaultParallelism
+            unseen.repartition(n_files).write.parquet(folder)
+    return f"{feed}/v*"
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start a query with its state in RocksDB, unless the session has chosen otherwise.
 
-    A copy may arrive any time later, so no watermark can retire a message's id. The state is just
-    those ids, and RocksDB keeps them off the heap and uploads only what each batch adds.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def run_stream(
-    spark: SparkSession, writer: DataStreamWriter, job_dir: str, every: str | None = None
+def follow_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    handle: Callable[[DataFrame, int], None],
+    job_dir: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
-    """Work off what has arrived and return, or keep polling at an interval such as '1 minute'.
+    """Stream a table, and then the files added to it, through `handle` batch by batch.
 
-    Progress is saved in the job's folder, and a later run goes on from there.
+    Returns once it has caught up, or keeps polling at an interval `every`, such as '1 minute'.
+    Progress is saved in the job's folder, and a later run goes on from there. Unless
+    `files_per_batch` is given, a backlog is worked off in three batches and a poll takes all that
+    is new, both up to MAX_FILES_PER_BATCH at a time.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(spark):
-        query = (
-            writer.option("checkpointLocation", f"{job_dir}/progress").trigger(**trigger).start()
-        )
+    (path,), schema = require_tables(spark, data_dir, name), SCHEMAS[name]
+    if store.is_file(spark, path):
+        path = _feed_of_file(spark, path, schema, f"{job_dir}/feed")
+    if not (files_per_batch or every):
+        backlog = len(spark.read.schema(schema).parquet(path).inputFiles())
+        files_per_batch = min(math.ceil(backlog / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
+    query = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch or MAX_FILES_PER_BATCH)
+        .parquet(path)
+        .writeStream.foreachBatch(lambda rows, batch_id: handle(spread(rows), batch_id))
+        .option("checkpointLocation", f"{job_dir}/progress")
+        .trigger(**{"processingTime": every} if every else {"availableNow": True})
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:

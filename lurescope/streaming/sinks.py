@@ -1,77 +1,130 @@
-"""What streams write, arranged so that a repeated batch changes nothing."""
+"""What streams write. A batch costs what it holds, and a repeated batch changes nothing."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from lurescope.functions.expressions import utc_hour
+from lurescope.cluster import collect_bounded, materialize
+from lurescope.functions.expressions import utc_day, utc_hour
 from lurescope.operators.corpus import is_kept
-from lurescope.operators.merging import ingest_changes
-from lurescope.sources.upserts import ChangeLogTable
+from lurescope.operators.merging import fold_copies
+from lurescope.sources import store
+from lurescope.sources.upserts import MAX_DAYS_PER_LOAD, scan_folders
 
 HOURLY_SCHEMA = "hour_start timestamp, verdict string, n_messages bigint, max_risk double"
-CORPUS_SCHEMA = (
-    "digest binary, raw_id bigint, source string, text string, label int, n_copies bigint"
+COUNTED_SCHEMA = (
+    "message_id bigint, received_at timestamp, sent_at timestamp, verdict string, risk_score double"
 )
+CORPUS_SCHEMA = "raw_id bigint, source string, text string, label int, n_copies bigint"
 QUARANTINE_SCHEMA = (
     "raw_id bigint, source string, text string, label int, truncated boolean, status string"
 )
 
 
 @dataclass(frozen=True)
-class AppendSink:
-    """A Parquet table that Spark's file sink extends exactly once per batch."""
+class MessageSink:
+    """A table by day of receipt that takes each key once, however late a copy arrives.
+
+    Copies of a message share `received_at`. A batch is therefore held against the stored keys of
+    its own days only, and the stream needs neither state nor a watermark.
+    """
 
     spark: SparkSession
     path: str
+    schema: str
+    keys: Sequence[str] = ("message_id",)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        present = [folder for folder in folders if store.exists(self.spark, folder)]
+        return scan_folders(self.spark, present, f"{self.schema}, batch_id bigint")
+
+    def append(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """Store the rows, distinct in the keys, that are new. Gives the folders of their days."""
+        rows = materialize(rows.withColumn("date", utc_day("received_at")))
+        days = collect_bounded(rows.select("date").distinct(), MAX_DAYS_PER_LOAD, "days in a batch")
+        folders = [f"{self.path}/date={day}" for day in days["date"].to_pylist()]
+        new = rows.join(self._scan(folders), list(self.keys), "anti")
+        by_day = new.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "date")
+        by_day.write.partitionBy("date").parquet(self.path, "append")
+        return folders
+
+    def added_by(self, batch_id: int, folders: Sequence[str]) -> DataFrame:
+        """The rows that a batch was first to bring, in this attempt at it or an earlier one."""
+        return self._scan(folders).where(F.col("batch_id") == batch_id)
+
+    def read(self) -> DataFrame:
+        return self._scan([self.path]).drop("batch_id", "date")
+
+
+@dataclass(frozen=True)
+class PartialTable:
+    """A table to which each batch appends partial rows, which `fold` combines when it is read.
+
+    `compact` stores the folded rows as a new beginning, so that older versions can be expired.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: str
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def note(self) -> dict:
+        """The last `batch_id` taken, and the number of newest versions that are in use."""
+        latest = store.latest_version(self.spark, self.root)
+        return store.note_of(self.spark, latest) if latest else {"batch_id": None, "n_live": 0}
+
+    def _write(self, rows: DataFrame, batch_id: int | None, n_live: int) -> None:
+        with store.new_version(self.spark, self.root, batch_id=batch_id, n_live=n_live) as folder:
+            rows.write.parquet(folder)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        if (note := self.note())["batch_id"] != batch_id:
+            self._write(self.fold(rows), batch_id, note["n_live"] + 1)
+
+    def read(self) -> DataFrame:
+        versions = store.complete_versions(self.spark, self.root)
+        n_live = store.note_of(self.spark, versions[-1])["n_live"] if versions else 0
+        return self.fold(scan_folders(self.spark, versions[-n_live:], self.schema))
 
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", self.path)
+    def compact(self) -> None:
+        self._write(self.read(), self.note()["batch_id"], n_live=1)
 
-    def read(self, like: DataFrame) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet(self.path)
+
+def _fold_hours(partial: DataFrame) -> DataFrame:
+    return partial.groupBy("hour_start", "verdict").agg(
+        F.sum("n_messages").alias("n_messages"), F.max("max_risk").alias("max_risk")
+    )
 
 
 class HourlyVerdictSink:
-    """Verdict counts per hour of sending. A batch writes the new totals of the hours it touched."""
+    """Verdict counts per hour of sending, and the messages that have been counted."""
 
     def __init__(self, spark: SparkSession, job_dir: str):
-        self.table = ChangeLogTable(
-            spark, f"{job_dir}/hours", HOURLY_SCHEMA, ["hour_start", "verdict"]
-        )
-
-    def writer(self, predictions: DataFrame) -> DataStreamWriter:
-        hour = utc_hour(F.coalesce("sent_at", "received_at")).alias("hour_start")
-        totals = predictions.groupBy(hour, "verdict").agg(
-            F.count("*").alias("n_messages"), F.max("risk_score").alias("max_risk")
-        )
-        return totals.writeStream.outputMode("update").foreachBatch(
-            lambda rows, _: self.table.upsert(rows)
+        self.counted = MessageSink(spark, f"{job_dir}/counted", COUNTED_SCHEMA)
+        self.table = PartialTable(spark, f"{job_dir}/hours", HOURLY_SCHEMA, _fold_hours)
+
+    def write_batch(self, predictions: DataFrame, batch_id: int) -> None:
+        needed = predictions.select("message_id", "received_at", "sent_at", "verdict", "risk_score")
+        new = self.counted.added_by(batch_id, self.counted.append(needed, batch_id))
+        ones = new.select(
+            utc_hour(F.coalesce("sent_at", "received_at")).alias("hour_start"),
+            "verdict",
+            F.lit(1).alias("n_messages"),
+            F.col("risk_score").alias("max_risk"),
         )
+        self.table.append(ones, batch_id)
 
 
 class CorpusSink:
     """A corpus with one row per text, and a quarantine for the rows that were rejected."""
 
     def __init__(self, spark: SparkSession, job_dir: str):
-        self.corpus = ChangeLogTable(spark, f"{job_dir}/corpus", CORPUS_SCHEMA, ["digest"])
-        self.quarantine = ChangeLogTable(
-            spark, f"{job_dir}/quarantine", QUARANTINE_SCHEMA, ["raw_id"]
-        )
+        self.corpus = PartialTable(spark, f"{job_dir}/corpus", CORPUS_SCHEMA, fold_copies)
+        self.quarantine = PartialTable(spark, f"{job_dir}/quarantine", QUARANTINE_SCHEMA)
 
     def write_batch(self, normalized: DataFrame, batch_id: int) -> None:
-        """Each table notes the batch that it took last, so copies are never counted twice."""
-        normalized.persist()
-        try:
-            if self.quarantine.note().get("batch_id") != batch_id:
-                self.quarantine.upsert(normalized.where(~is_kept()), batch_id=batch_id)
-            if self.corpus.note().get("batch_id") != batch_id:
-                kept = normalized.where(is_kept()).select("raw_id", "source", "text", "label")
-                self.corpus.upsert(ingest_changes(self.corpus.read(), kept), batch_id=batch_id)
-        finally:
-            normalized.unpersist()
-
-    def writer(self, normalized: DataFrame) -> DataStreamWriter:
-        return normalized.writeStream.foreachBatch(self.write_batch)
+        normalized = materialize(normalized)
+        self.quarantine.append(normalized.where(~is_kept()), batch_id)
+        self.corpus.append(normalized.where(is_kept()).withColumn("n_copies", F.lit(1)), batch_id)

@@ -3,6 +3,8 @@
 import csv
 import io
 import json
+import math
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import cache
@@ -378,6 +380,38 @@ class _Links:
                     rows.add((f"{label}.{tld}", slug, n_swaps, labels[label]))
         return rows
 
+    def decorated_brand_hosts(self):
+        words = "secure verify account support login service alert".split()
+        words += "securite verif compte alerte client".split()
+        listed = self.lookalike_watchlist()
+        spellings = {(row[0].split(".")[0], *row[1:3]) for row in listed if row[3] == "none"}
+        watched = {row[:2] for row in listed}
+        for host, hits in grouped(self.inbox_links(), lambda hit: hit[1].host).items():
+            link, swaps = hits[0][1], defaultdict(list)
+            tokens = re.split("[-_.]", f"{link.subdomain}.{link.label}")
+            for spelling, slug, n_swaps in () if link.known else spellings:
+                if spelling in tokens and set(Counter(tokens) - Counter([spelling])) & set(words):
+                    swaps[slug].append(n_swaps)
+            found, n_messages = sorted({*tokens} & {*words}), len({m.message_id for m, _ in hits})
+            for slug, counts in swaps.items():
+                yield host, slug, min(counts), found, n_messages, (link.domain, slug) in watched
+
+    def vet_supplements(self):
+        due = {"legit_notices": [0], "french_legit": [0], "phish_links": [1], "french_phish": [1]}
+        for row in self.tables.extra_emails:
+            url, text = self.analyst.url_features(row.text), self.analyst.text_features(row.text)
+            risky = url.has_ip_url or url.max_tld_risk_score or url.domain_typosquatting_score
+            tests = {"blank": not is_usable(row)}
+            tests["bad_label"] = row.label not in due.get(row.branch, [0, 1])
+            if not any(tests.values()) and row.label == 0:
+                tests = {name: getattr(text, name) for name in ("urgency", "threat", "credential")}
+                tests["risky_link"] = risky
+            elif not any(tests.values()):
+                tricky = risky or url.has_auth_keyword_in_path or url.has_redirect_keyword
+                tests = {"no_link": not url.has_url, "plain_link": url.has_url and not tricky}
+            faults = [name for name, holds in tests.items() if holds]
+            yield row.extra_id, row.branch, faults, not faults
+
     def _watch_hits(self):
         watched = grouped(self.lookalike_watchlist(), lambda row: row[0])
         return [
@@ -427,6 +461,22 @@ class _Scores:
     def stage1_scores(self):
         return self._per_message(self.analyst.stage1)
 
+    def text_score_evidence(self):
+        known, folds = self.analyst.model_terms, self.analyst.folds
+        for mail in self.tables.inbox:
+            counts = self.analyst.terms(clean(mail.content))
+            values = {t: (1 + math.log(n)) * known[t].idf for t, n in counts.items() if t in known}
+            length, pushes = math.hypot(*values.values()), {}
+            for term, value in values.items():
+                pull = fmean(fold.text_slope * w for fold, w in zip(folds, known[term].weights))
+                pushes[term] = value / length * pull
+            for direction, sign in (("phishing", 1), ("legitimate", -1)):
+                side = sorted((-sign * push, t) for t, push in pushes.items() if sign * push > 0)
+                total = sum(pushes[term] for _, term in side)
+                for rank, (_, term) in enumerate(side[:5], 1):
+                    push = pushes[term]
+                    yield mail.message_id, direction, rank, term, counts[term], push, push / total
+
     def url_scores(self):
         return self._per_message(
             lambda content: (bool(urls_of(content)), self.analyst.url_score(content))

@@ -33,6 +33,12 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_lines(path, records, *more_lines):
+    """Write records as JSON lines, followed by any other lines."""
+    path.write_text("\n".join([*map(json.dumps, records), *more_lines]))
+    return str(path)
+
+
 def add_file(folder, name, rows):
     """Add one more file to an input table that is a folder, as a feed would."""
     table = Path(table_path(folder, name))
@@ -81,7 +87,8 @@ def run_statement(name, data_dir):
     """The rows of a job's SQL statement in DuckDB."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
-            database.read_parquet(table_path(data_dir, table)).create_view(table)
+            if Path(table_path(data_dir, table)).exists():
+                database.read_parquet(table_path(data_dir, table)).create_view(table)
         return database.sql(statement(name)).fetchall()
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from lurescope.plans import (
-    corpora,
+    clipped,
     evaluation,
     ingest,
     links,
@@ -11,20 +11,21 @@ from lurescope.plans import (
     releases,
     scoring,
     streams,
+    supplements,
     wording,
 )
 from tests.brute_force.jobs import expected_for
 from tests.helpers import assert_same_rows
 
 JOBS = [
-    ingest.normalize_raw_emails,
-    ingest.source_class_rollup,
-    ingest.label_conflicts,
+    clipped.normalize_raw_emails,
+    clipped.source_class_rollup,
+    clipped.label_conflicts,
     ingest.load_dataset_files,
     ingest.import_json_texts,
     ingest.dataset_file_audit,
-    corpora.build_corpus,
-    corpora.merge_corpus_increment,
+    clipped.build_corpus,
+    clipped.merge_corpus_increment,
     wording.clean_text,
     wording.text_features,
     wording.train_serve_feature_skew,
@@ -38,11 +39,14 @@ JOBS = [
     links.hidden_link_risks,
     links.url_features,
     links.url_training_matrix,
-    links.url_signal_prevalence,
+    clipped.url_signal_prevalence,
     links.domain_phishing_rates,
     links.brand_impersonation_report,
     links.lookalike_watchlist,
     links.lookalike_watch_hits,
+    links.decorated_brand_hosts,
+    supplements.vet_supplements,
+    scoring.text_score_evidence,
     scoring.stage1_scores,
     scoring.url_scores,
     scoring.meta_feature_matrix,
@@ -63,7 +67,7 @@ JOBS = [
     streams.stream_score_inbox,
     streams.stream_hourly_verdicts,
     streams.stream_lookalike_alerts,
-    streams.stream_corpus_ingest,
+    clipped.stream_corpus_ingest,
 ]
 
 

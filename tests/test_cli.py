@@ -1,13 +1,14 @@
 """The command line. The mail is made up for the tests."""
 
+import csv
 import json
 
 import pytest
 
 from lurescope.cli import main
 from lurescope.sources import store
-from tests.helpers import write_tables
-from tests.odd_tables import LURES, odd_tables
+from tests.helpers import write_lines, write_tables
+from tests.odd_tables import LURES, NOTICES, odd_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -62,3 +63,29 @@ def test_made_notices_reach_the_corpus(spark, tmp_path):
 
 def test_an_input_table_is_never_overwritten(tmp_path):
     assert [main(["init-word-lists", "--data-dir", str(tmp_path)]) for _ in range(2)] == [0, 1]
+
+
+def test_a_fresh_install_gets_from_csv_files_to_a_released_cascade(spark, tmp_path):
+    tables, work, service = (str(tmp_path / name) for name in ("tables", "work", "work/service"))
+    labelled = [(text, "spam") for text in LURES] + [(text, "ham") for text in NOTICES]
+    with open(tmp_path / "mail.csv", "w", newline="") as file:
+        rows = ((f"No. {at} {text}", label) for at, (text, label) in enumerate(labelled * 12))
+        csv.writer(file).writerows([("text", "label"), *rows])
+
+    def run(command, *options):
+        return main([command, "--data-dir", tables, *options])
+
+    def import_cases(**texts):
+        cases = enumerate(texts.items())
+        records = [{"case_id": at, "case_group": name, "text": text} for at, (name, text) in cases]
+        return run("import-gate-cases", "--source", write_lines(tmp_path / "cases.json", records))
+
+    assert run("import-collections", "--paths", f"{tmp_path}/mail.csv") == 0
+    assert run("init-word-lists") == 0
+    assert import_cases(must_be_phishing=LURES[0], must_be_legitimate=NOTICES[0]) == 0
+    assert run("release-cascade", "--output", work) == 0
+    assert run("release-gate", "--model-dir", service) == 0
+
+    assert import_cases(must_be_phishing=NOTICES[0]) == 0
+    assert run("release-cascade", "--output", work) == 1
+    assert len(store.complete_versions(spark, service)) == 1

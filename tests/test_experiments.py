@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from lurescope.errors import UnusableData
-from lurescope.plans import experiments
+from lurescope.plans import clipped, experiments
 from tests.brute_force import fits
 from tests.brute_force.jobs import CONTEXT_NAMES, expected_for, grouped, is_usable
 from tests.brute_force.mail import clean
@@ -78,7 +78,7 @@ def test_ablation_trains_each_variant_on_its_own_rows(spark, data_dir):
                 sum(risks >= 0.35),
             )
     assert {
-        row[:2]: row[2:] for row in rows_of(experiments.augmentation_ablation(spark, data_dir))
+        row[:2]: row[2:] for row in rows_of(clipped.augmentation_ablation(spark, data_dir))
     } == lines
 
 
@@ -98,7 +98,7 @@ def test_each_source_is_scored_by_a_model_of_the_others(spark, data_dir):
             *np.bincount(2 * labels + (risks >= 0.35), minlength=4),
         )
     assert {
-        row[0]: row[1:] for row in rows_of(experiments.cross_source_generalization(spark, data_dir))
+        row[0]: row[1:] for row in rows_of(clipped.cross_source_generalization(spark, data_dir))
     } == lines
 
 

@@ -4,16 +4,23 @@ import csv
 import json
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import functions as F
 
-from lurescope.errors import MissingInput
+from lurescope.errors import MissingInput, UnusableData
 from lurescope.operators.corpus import ReadingRules
-from lurescope.plans import corpora, ingest, supplements
-from lurescope.sources import store
+from lurescope.operators.merging import assemble_corpus
+from lurescope.plans import clipped, corpora, experiments, ingest, supplements
+from lurescope.plans.retraining import Retraining
+from lurescope.plans.stages.workspace import Workspace
+from lurescope.sources import datasets, store
 from lurescope.sources.folders import read_collections, read_folder
-from tests.helpers import assert_same_rows, json_lines, rows_of, write_tables
+from tests.helpers import assert_same_rows, frame, json_lines, rows_of, write_tables
 
 RAW = [(5, "a", None, None, "Hi", "there", "ham"), (6, "a", None, None, "No", "label", "?")]
 FILES = [
@@ -174,3 +181,99 @@ def test_files_are_numbered_as_they_landed(spark, tmp_path):
         os.utime(tmp_path / name, (second, second))
     expected = [(1, "b.txt", b"\xff"), (2, "é a%.csv", b"\xff\xff"), (3, "c.txt", b"\xff\xff\xff")]
     assert_same_rows(read_folder(spark, str(tmp_path)), expected)
+
+
+def test_no_file_is_passed_over_for_its_name_or_for_being_empty(spark, tmp_path):
+    files = {"a.txt": b"a", "empty.txt": b"", "_b.txt": b"b", ".c[1]*#?.txt": b"c"}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    assert_same_rows(read_folder(spark, str(tmp_path)).drop("file_id"), files.items())
+
+
+def test_mail_is_read_whole_unless_a_cut_is_asked_for_and_reported(spark, tmp_path, caplog):
+    data_dir = write_tables(tmp_path, raw_emails=[*RAW, (7, "a", *[None] * 3, "x" * 30_000, "1")])
+    assert texts_of(corpora.build_corpus(spark, data_dir)) == ["Hi there", "x" * 30_000]
+    assert "cut" not in caplog.text
+    assert texts_of(clipped.build_corpus(spark, data_dir)) == ["Hi there", "x" * 19_999]
+    assert "1 mail(s) are cut at 20000 characters" in caplog.text
+
+
+def test_cut_off_supplements_stop_the_ablation_and_are_tried_again_on_resume(spark, tmp_path):
+    data_dir = write_tables(tmp_path, raw_emails=RAW, extra_emails=EXTRA, word_lists=[])
+    os.truncate(tmp_path / "extra_emails.parquet", 100)
+    with pytest.raises(UnusableData, match="supplement"):
+        experiments.augmentation_ablation(spark, data_dir)
+    for _ in range(2):
+        Retraining(Workspace(spark, f"{tmp_path}/work"), data_dir).resume(["corpus"])
+    assert len(store.complete_versions(spark, f"{tmp_path}/work/corpus")) == 2
+
+
+def test_a_fault_of_the_cluster_is_not_taken_for_a_broken_branch(spark, tmp_path, monkeypatch):
+    def lose_executors(_):
+        raise PySparkRuntimeError("ExecutorLostFailure")
+
+    monkeypatch.setattr(supplements, "materialize", lose_executors)
+    with pytest.raises(PySparkRuntimeError):
+        supplements.read_supplements(spark, write_tables(tmp_path, extra_emails=EXTRA))
+
+
+def test_corpus_ids_follow_from_the_origin_and_never_coincide(spark):
+    places = [(file_id, number) for file_id in (-1, 0, 1, 2**62) for number in (1, 2, 2**31 - 1)]
+    base = [(*place, str(place), 1) for place in places]
+    extra = [(extra_id, "b", str(extra_id), 1) for extra_id in (-1, 0, 1, 2**31, 2**63 - 1)]
+    corpus = assemble_corpus(
+        "files",
+        frame(spark, base, "file_id long, record_no int, text string, label int"),
+        [frame(spark, extra, "extra_id long, branch string, text string, label int")],
+    )
+    ids = dict(rows_of(corpus.select("text", "email_id")))
+    assert len(set(ids.values())) == len(base) + len(extra)
+    assert (ids["(0, 2)"], ids["(1, 1)"], ids["1"]) == (2, 2**32, 3)
+
+
+def parquet_bytes(**columns):
+    sink = pa.BufferOutputStream()
+    pq.write_table(pa.table(columns), sink, compression=None, use_dictionary=False)
+    return sink.getvalue().to_pybytes()
+
+
+def test_a_column_that_is_not_used_cannot_spoil_a_file(spark, tmp_path):
+    far_future = pa.array([2**62], pa.timestamp("us"))
+    content = parquet_bytes(text=["sound"], label=[1e-300], seen=far_future)
+    data_dir = write_tables(tmp_path, landed_files=[(1, "set.parquet", content)])
+    assert rows_of(ingest.load_dataset_files(spark, data_dir)) == [(1, 1, "sound", 1)]
+
+
+@pytest.mark.parametrize(
+    ("document", "status"),
+    [
+        *((text, "ok") for text in ("[R]", "\ufeff [\nR ,R]\n")),
+        (" [ ] ", "no_columns"),
+        *((text, "unreadable") for text in ("", "R", "[R,]", "[,R]", "[RR]", "[R]]", "[R]R", "[R")),
+    ],
+)
+def test_a_json_document_must_be_one_whole_array(document, status):
+    content = document.replace("R", '{"text": "a", "label": 1}').encode()
+    (batch,) = datasets.parse_file(1, "set.json", pa.py_buffer(content))
+    assert batch["status"][0].as_py() == status
+
+
+@pytest.mark.parametrize("ending", [".csv", ".parquet", ".json"])
+def test_parsing_needs_little_more_memory_than_the_file(ending):
+    texts = [f"made-up mail number {number} " * 6 for number in range(60_000)]
+    content = {
+        ".csv": lambda: "\n".join(["text,label,more", *(f"{text},1,x" for text in texts)]).encode(),
+        ".parquet": lambda: parquet_bytes(text=texts, label=[1] * len(texts)),
+        ".json": lambda: json.dumps([{"text": text, "label": 1} for text in texts]).encode(),
+    }[ending]()
+    before, in_arrow, n_records = pa.total_allocated_bytes(), 0, 0
+    tracemalloc.start()
+    try:
+        for batch in datasets.parse_file(1, f"set{ending}", pa.py_buffer(content)):
+            in_arrow = max(in_arrow, pa.total_allocated_bytes() - before)
+            n_records += len(batch)
+        in_python = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_records == len(texts)
+    assert in_python + in_arrow < (2 if ending == ".json" else 0.7) * len(content)

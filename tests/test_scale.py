@@ -17,6 +17,7 @@ from lurescope.plans import (
     quality,
     releases,
     scoring,
+    supplements,
     wording,
 )
 from lurescope.sources import tables
@@ -72,6 +73,12 @@ def test_mail_is_scanned_and_cleaned_once_and_never_shuffled(
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+@pytest.mark.usefixtures("large_input")
+def test_supplements_are_ranked_without_their_texts(spark, odd_dir):
+    shuffles = shuffled_columns(physical_plan(supplements.cap_supplements(spark, odd_dir)))
+    assert shuffles and not any("text" in columns for columns in shuffles)
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, odd_dir):
     plan = physical_plan(evaluation.threshold_sweep(spark, odd_dir))
     assert "PushedFilters: [IsNotNull(label), IsNotNull(score)]" in plan

@@ -2,16 +2,19 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lurescope.errors import MissingInput
-from lurescope.plans import streams
-from lurescope.streaming.sinks import CorpusSink
+from lurescope.plans import clipped, streams
+from lurescope.streaming import sinks
+from lurescope.streaming.sinks import CorpusSink, MessageSink, PartialTable
 from tests.brute_force.jobs import expected_for
-from tests.helpers import add_file, assert_same_rows, stop, write_tables
-from tests.odd_tables import odd_tables
+from tests.helpers import add_file, assert_same_rows, frame, stop, write_tables
+from tests.odd_tables import START, odd_tables
 
 
 @pytest.mark.parametrize(
@@ -40,11 +43,10 @@ def test_a_replayed_batch_is_not_counted_twice(spark, odd_dir, tmp_path, monkeyp
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(CorpusSink, "write_batch", write_and_stop)
-        streams.stream_corpus_ingest(spark, odd_dir, str(tmp_path))
+        streams.stream_corpus_ingest(spark, odd_dir, str(tmp_path), rules=clipped.RULES)
     expected = expected_for(odd_dir)
-    assert_same_rows(
-        streams.stream_corpus_ingest(spark, odd_dir, str(tmp_path)), expected.stream_corpus_ingest()
-    )
+    resumed = streams.stream_corpus_ingest(spark, odd_dir, str(tmp_path), rules=clipped.RULES)
+    assert_same_rows(resumed, expected.stream_corpus_ingest())
     sink = CorpusSink(spark, str(tmp_path))
     assert sink.corpus.note()["batch_id"] == 2
     assert_same_rows(
@@ -63,23 +65,25 @@ def test_an_earlier_row_that_arrives_late_takes_over(spark, tmp_path):
     )
 
 
-def test_a_polling_stream_picks_up_a_file_that_lands_while_it_runs(spark, tmp_path):
-    feed = str(tmp_path / "feed")
+def test_a_polling_stream_takes_the_files_that_land_while_it_runs_at_once(spark, tmp_path):
+    feed, output = str(tmp_path / "feed"), str(tmp_path / "job")
     add_file(feed, "raw_emails", [(1, "a", None, None, None, "first", "1")])
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(streams.stream_corpus_ingest, spark, feed, every="1 second")
+        job = pool.submit(streams.stream_corpus_ingest, spark, feed, output, every="1 second")
         while not (spark.streams.active or job.done()):
             time.sleep(0.1)
         for query in spark.streams.active:
             try:
                 query.processAllAvailable()
-                add_file(feed, "raw_emails", [(2, "a", None, None, None, "second", "0")])
+                for raw_id in range(2, 12):
+                    add_file(feed, "raw_emails", [(raw_id, "a", None, None, None, "second", "0")])
                 # The first wait may end with a poll that had listed the folder just before.
                 query.processAllAvailable()
                 query.processAllAvailable()
             finally:
                 query.stop()
     assert_same_rows(job.result().select("text"), [("first",), ("second",)])
+    assert CorpusSink(spark, output).corpus.note()["batch_id"] <= 2
 
 
 def test_missing_models_are_named_before_the_stream_starts(spark, odd_dir, tmp_path):
@@ -94,3 +98,62 @@ def test_a_stream_leaves_the_session_as_it_found_it(spark, odd_dir):
     streams.stream_lookalike_alerts(spark, odd_dir)
     assert spark.conf.getAll == before
     assert not spark.streams.active
+
+
+def raw_mail(raw_id, text):
+    return raw_id, "feed", None, None, None, text, "1"
+
+
+def test_rows_added_to_a_single_file_are_taken_up_on_resume(spark, tmp_path):
+    for n_rows in (2, 4):
+        feed = write_tables(tmp_path, raw_emails=[raw_mail(at, str(at)) for at in range(n_rows)])
+        corpus = streams.stream_corpus_ingest(spark, feed, str(tmp_path / "job"))
+        assert_same_rows(corpus.select("raw_id", "n_copies"), [(at, 1) for at in range(n_rows)])
+
+
+@pytest.fixture
+def scanned(monkeypatch):
+    """The folders of stored rows that sinks have opened."""
+    folders, scan_folders = [], sinks.scan_folders
+
+    def watched(spark, wanted, schema):
+        folders.extend(wanted)
+        return scan_folders(spark, wanted, schema)
+
+    monkeypatch.setattr(sinks, "scan_folders", watched)
+    return folders
+
+
+def test_thirty_batches_neither_read_nor_rewrite_the_corpus(spark, tmp_path, scanned):
+    feed, output = str(tmp_path / "feed"), str(tmp_path / "job")
+    for at in range(30):
+        add_file(feed, "raw_emails", [raw_mail(at, f"own {at}"), raw_mail(100 - at, "shared")])
+    corpus = streams.stream_corpus_ingest(spark, feed, output, files_per_batch=1)
+    versions = list(tmp_path.glob("job/corpus/v*"))
+    assert [len(pq.read_table(version)) for version in versions] == [2] * 30
+    assert len(scanned) == len(versions)
+
+    expected = [*((at, 1) for at in range(30)), (71, 30)]
+    assert_same_rows(corpus.select("raw_id", "n_copies"), expected)
+    streams.compact_stream_output(spark, output)
+    compacted = CorpusSink(spark, output).corpus.read()
+    assert all("v00000031" in path for path in compacted.inputFiles())
+    assert_same_rows(compacted.select("raw_id", "n_copies"), expected)
+
+
+def test_a_batch_of_messages_is_held_against_its_own_days_only(spark, tmp_path, scanned):
+    schema = "message_id bigint, received_at timestamp"
+    sink = MessageSink(spark, f"{tmp_path}/sink", schema)
+    rows = [(day, START + timedelta(days=day)) for day in range(5)]
+    sink.append(frame(spark, rows, schema), 0)
+    sink.append(frame(spark, [rows[0], (9, START)], schema), 1)
+    assert scanned == [f"{tmp_path}/sink/date=2026-03-01"]
+    assert_same_rows(sink.read(), [*rows, (9, START)])
+
+
+def test_hours_are_right_after_a_stop_between_the_two_writes(spark, odd_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(PartialTable, "append", stop)
+        streams.stream_hourly_verdicts(spark, odd_dir, output=str(tmp_path))
+    resumed = streams.stream_hourly_verdicts(spark, odd_dir, output=str(tmp_path))
+    assert_same_rows(resumed, expected_for(odd_dir).stream_hourly_verdicts())
