@@ -5,34 +5,19 @@ reports of the attempts that succeeded as the folder's manifest, and readers fol
 so what a failed or speculative attempt left behind is never read.
 """
 
-import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.errors import JobError
-from lurescope.sources import store
+from lurescope.sources import store, task_files
 
 FILE_BYTES = 256 << 20
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path as Hadoop spells it."""
-    scheme, _, rest = path.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
-
-
-def open_file(path: str) -> pa.NativeFile:
-    files, location = _locate(path)
-    return files.open_input_file(location)
-
-
 def new_folder(spark: SparkSession, folder: str) -> str:
     """The full name of an output folder, which must not exist yet."""
     if store.exists(spark, folder):
@@ -51,10 +36,9 @@ def write_rolling[T](
     task = TaskContext.get().partitionId()
     for number, first in enumerate(pieces):
         path = f"{folder}/part-{task:07d}-{number:06d}-{uuid.uuid4().hex[:12]}{ending}"
-        files, location = _locate(path)
-        files.create_dir(posixpath.dirname(location))
+        task_files.create_folder(folder)
         size, notes = 0, []
-        with files.open_output_stream(location, compression=None, buffer_size=1 << 20) as sink:
+        with task_files.create_file(path) as sink:
             for content, note in chain([first], pieces):
                 size += sink.write(content)
                 notes.append(note)

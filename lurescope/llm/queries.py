@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 def surrogate_key(spark: SparkSession) -> bytes:
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if not key:
-        log.warning("Without %s, anyone can test guesses against surrogates.", SURROGATE_KEY_SETTING)
+        log.warning("Without %s, surrogates can be traced back by guessing.", SURROGATE_KEY_SETTING)
     return (key or "public trial key").encode()
 
 

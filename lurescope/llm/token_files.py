@@ -23,6 +23,7 @@ from lurescope.errors import UnusableData
 from lurescope.llm import files, simple8b
 from lurescope.llm.arrays import binary_array, limit_batches, list_array, list_view, whole_text
 from lurescope.llm.chunks import ChunkEncoder, encode_each
+from lurescope.sources import task_files
 
 _MAGIC = b"S8BFRAME"
 _ARRAY_TYPES = tuple(map(np.dtype, ("<u8", "<u4", "<u4", "<u4", "<i8", "?", "<i8")))
@@ -66,7 +67,7 @@ def _frame(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> bytes:
 
 
 def _frames(path: str, n_bytes: int) -> Iterator[tuple[simple8b.Packed, pa.Array, np.ndarray]]:
-    with files.open_file(path) as source:
+    with task_files.open_file(path) as source:
         if source.size() != n_bytes:
             raise UnusableData(f"{path} does not have the size that its manifest gives.")
         while header := source.read(_HEADER_BYTES):

@@ -21,7 +21,7 @@ from lurescope.llm import files
 from lurescope.llm.arrays import BATCH_BYTES, limit_batches, whole_text
 from lurescope.llm.staging import lookup_table, staged
 from lurescope.llm.warc_records import Capture, Split, format_record, gzip_member, parse_record
-from lurescope.sources import store
+from lurescope.sources import store, task_files
 
 MIN_REVISIT_BYTES = 1000
 SPLIT_BYTES = 32 << 20
@@ -99,7 +99,7 @@ def _exits(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
 def _scan_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, start, end in zip(*batch.to_pydict().values()):
-            with files.open_file(path) as source:
+            with task_files.open_file(path) as source:
                 split, size = Split(source, start, end), source.size()
                 steps = [(offset, split.successor(offset)) for offset in split.magic_offsets()]
             if steps := [step for step in steps if step[1]]:
@@ -150,7 +150,7 @@ def _chain_entries(archives: DataFrame, split_bytes: int) -> DataFrame:
 
 def _chain_records(path: str, entry: int, split_bytes: int) -> Iterator[dict]:
     end, offset = (entry // split_bytes + 1) * split_bytes, entry
-    with files.open_file(path) as source:
+    with task_files.open_file(path) as source:
         split = Split(source, entry, end)
         while offset is not None and offset < end:
             record, successor = split.record(offset)

@@ -11,6 +11,7 @@ from lurescope.llm.tables import SCHEMAS
 from lurescope.sources.tables import table_path
 from tests.helpers import arrow_table, frame
 
+LETTERS = "abcdefghiklmnoprstu"
 ODD_TEXTS = [
     None,
     "",
@@ -26,7 +27,7 @@ ODD_TEXTS = [
 
 def made_up_words(n, seed=0):
     chance = random.Random(seed)
-    return ["".join(chance.choices("abcdefghiklmnoprstu", k=chance.randint(3, 8))) for _ in range(n)]
+    return ["".join(chance.choices(LETTERS, k=chance.randint(3, 8))) for _ in range(n)]
 
 
 def made_up_text(n_words, seed):

@@ -53,7 +53,8 @@ def test_no_item_near_the_threshold_is_missed(threshold):
 def test_odd_rows_in_one_block_or_several(spark, block_bytes):
     item = "Große " + made_up_text(19, 1)
     first, second = item[:60], item[60:]
-    items = [(1, item), (1, item), (None, made_up_text(9, 2)), (3, None), (4, "?!"), (5, "two spaces")]
+    items = [(1, item), (1, item), (None, made_up_text(9, 2))]
+    items += [(3, None), (4, "?!"), (5, "two spaces")]
     texts = [*ODD_TEXTS, item, item, item.upper().replace(" ", "!! "), first, second]
     texts += [f"{made_up_text(60_000, 7)} {made_up_text(9, 2)} {made_up_text(500, 8)}"]
     docs, benchmark = texts_frame(spark, texts, "item_id", "items"), frame(spark, items, ITEMS)

@@ -17,7 +17,8 @@ ROWS = "key string, text string, declared string, host string"
 @pytest.fixture(scope="module")
 def model(spark):
     # Two made-up languages that share the word "hotel", so that it fits both equally well.
-    rows = [("whick thaws hotel", "en-GB"), ("zunfe pfugz hotel", "DE"), ("other", None), (None, "de")]
+    rows = [("whick thaws hotel", "en-GB"), ("zunfe pfugz hotel", "DE")]
+    rows += [("other", None), (None, "de")]
     return language.fit_text_model(frame(spark, rows, "text string, lang string"), "text", "lang")
 
 
@@ -83,8 +84,8 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     held_out = F.crc32(F.col("text").cast("binary")) % 3 == 1
     fitted = language.fit_text_model(docs.where(~held_out), "text", "lang")
-    nothing = F.lit(None).cast("string")
-    found = language.identify_languages(docs.where(held_out), fitted, "lang", "text", nothing, nothing)
+    unseen, nothing = docs.where(held_out), F.lit(None).cast("string")
+    found = language.identify_languages(unseen, fitted, "lang", "text", nothing, nothing)
     assert found.agg(F.avg(F.expr("int(accepted AND key = language)"))).first()[0] > 0.98
 
 

@@ -68,8 +68,8 @@ def test_odd_rows_come_back_in_order_across_files(spark, tmp_path):
     docs = with_columns(frame(spark, reversed(rows), "doc_id long, text string"), "ids", "start")
     folder = str(tmp_path / "token files")
     with helpers.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        manifest = write_token_files(docs, tokenizer_file(TOKENIZER_FILE), folder, 7, file_bytes=400)
-    assert manifest.count() > 2
+        files = write_token_files(docs, tokenizer_file(TOKENIZER_FILE), folder, 7, file_bytes=400)
+    assert files.count() > 2
 
     ids = [[*own, 7] for own in library_ids(text for _, text in rows)]
     expected = list(zip([doc_id for doc_id, _ in rows], accumulate(map(len, ids), initial=0), ids))
@@ -91,5 +91,5 @@ def test_the_query_gives_the_checksums_of_the_library(spark, sample_dir):
     docs = sorted(read_rows(sample_dir, "documents"), key=lambda doc: doc["doc_id"])
     ids = [np.array([*own, 0], "<u4") for own in library_ids(doc["text"] for doc in docs)]
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(d["doc_id"], at, len(own), zlib.crc32(own)) for d, at, own in zip(docs, starts, ids)]
+    expected = zip((doc["doc_id"] for doc in docs), starts, map(len, ids), map(zlib.crc32, ids))
     assert_same_rows(token_file_round_trip(spark, sample_dir), expected)

@@ -19,14 +19,16 @@ def by_rules(url):
     parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host = re.sub("[A-Z]", lambda letter: letter[0].lower(), parts[1]) if parts else ""
     path = parts[2] if parts else ""
-    fitting = [r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+    of_host = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in of_host if path.startswith(rule.path)]
     best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
     return host, path, best and best.host + best.path, best and best.verdict
 
 
 def test_viterbi_finds_the_cheapest_of_all_splits():
     chance = random.Random(0)
-    costs = {"".join(chance.choices("ab", k=chance.randint(1, 4))): chance.uniform(1, 9) for _ in "x" * 9}
+    known = ["".join(chance.choices("ab", k=chance.randint(1, 4))) for _ in range(9)]
+    costs = {word: chance.uniform(1, 9) for word in known}
 
     def total(words):
         return sum(costs.get(word, 6 + len(word) * math.log(10)) for word in words)
@@ -44,8 +46,9 @@ def test_odd_addresses_follow_the_rules(spark, tmp_path):
     urls = [None, "", "example.net/en/", "http://net", "http://net/", "x://A.EXAMPLE.net/en/Ab?q#f"]
     urls += ["http://notexample.net/en/", "http://example.com/de", "http://example.com/DE/"]
     urls += ["http://a.example.com/de/x", "http://example.net:80/", "http://Ü.org/fr/", "://"]
-    urls += ["http://a.org?/fr/", "a?b=http://x.net/\ny://z", "http://example.net./", "http://.net/"]
-    urls += ["http://" + "long" * 3000 + ".net/" + "path/" * 3000, "http://net/", "http://10.0.0.1/"]
+    urls += ["http://a.org?/fr/", "a?b=http://x.net/\ny://z", "http://example.net./"]
+    urls += ["http://" + "long" * 3000 + ".net/" + "path/" * 3000]
+    urls += ["http://.net/", "http://net/", "http://10.0.0.1/"]
     pages = [(at % 18 or None, url, None) for at, url in enumerate(urls)]
     verdicts = url_verdicts(spark, write_table(tmp_path, "pages", pages)).drop("log_odds")
     expected = [(page_id, *by_rules(url)) for page_id, url, _ in pages]

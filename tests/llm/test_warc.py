@@ -69,9 +69,8 @@ def test_revisits_hold_no_payload_and_resolve_to_their_response(spark, tmp_path)
 
     resolved = warc.resolve_revisits(warc.read_warc(spark, str(tmp_path / "out")))
     digest = hashlib.sha1(html.encode()).hexdigest()
-    assert sorted(rows_of(resolved.select("page_id", "refers_to", "declared_digest", "payload"))) == [
-        (at, 3 if at < 3 else None, digest, html.encode()) for at in range(4)
-    ]
+    expected = [(at, 3 if at < 3 else None, digest, html.encode()) for at in range(4)]
+    assert_same_rows(resolved["page_id", "refers_to", "declared_digest", "payload"], expected)
 
 
 @pytest.mark.parametrize("compress", [True, False])
