@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lurescope.cluster import scratch_folder, spread
+from lurescope.cluster import scratch_folder
 from lurescope.operators import corpus
 from lurescope.operators.corpus import DEFAULT_RULES, ReadingRules
 from lurescope.sources import datasets, store
@@ -20,9 +20,8 @@ def map_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_raw(spark: SparkSession, data_dir: str, rules: ReadingRules) -> DataFrame:
-    raw = read_table(spark, data_dir, "raw_emails")
-    corpus.report_cuts(raw, rules)
-    return spread(raw)
+    corpus.report_cuts(read_table(spark, data_dir, "raw_emails"), rules)
+    return read_mail(spark, data_dir, "raw_emails")
 
 
 def read_kept_mail(spark: SparkSession, data_dir: str, rules: ReadingRules) -> DataFrame:
