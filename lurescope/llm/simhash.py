@@ -85,6 +85,8 @@ def near_links(
         raise ValueError("A shared byte is only certain for distances from 0 to 7.")
 
     def link(tile: pa.Table) -> pa.Table:
+        # In a fixed order, a task that runs again emits the same forest to the shuffle after it.
+        tile = tile.sort_by("node")
         nodes = tile["node"].to_numpy()
         left, right, same_part = sides(tile)
         tally = np.zeros((len(left), len(right)), np.uint8)

@@ -81,6 +81,7 @@ def test_links_survive_tiling_and_intersected_lists(spark, sizes):
     prints = sorted(prints)
     nodes = list(map(signed, prints))
     edges = set(rows_of(simhash.near_links(frame(spark, zip(nodes), "node long"), **sizes)))
+    assert all(root < node for node, root in edges)
     assert lowest_reachable(
         nodes, lambda a, b: (nodes[a], nodes[b]) in edges or (nodes[b], nodes[a]) in edges
     ) == lowest_reachable(nodes, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
