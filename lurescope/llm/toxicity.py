@@ -106,8 +106,10 @@ def labelled_examples(
     Labels other than 0 and 1, and labels without a document, are left out. A text that has both
     labels counts once for each.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples).distinct()
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
+    # Tasks thin the labels out to about the bound, so no more than that meet for the exact cut.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
+    chosen = known.where(lot < max_examples).orderBy(lot, "doc_id", "toxic").limit(max_examples)
     joined = docs.select("doc_id", "text").join(lookup_table(chosen, "labels"), "doc_id")
     return staged(joined.select(whole_text("text").alias("text"), "toxic").distinct(), "examples")
 
