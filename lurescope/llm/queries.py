@@ -110,17 +110,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, rules, model, tokens)
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every page, by its text, markup and address. Documents teach the texts."""
-    model = language.fit_text_model(read_texts(spark, data_dir, "documents"), "text", "lang")
-    return language.identify_languages(
-        read_texts(spark, data_dir, "pages"),
-        model,
-        key="page_id",
-        text=visible_text("html"),
-        declared=language.declared_language("html"),
-        host=url_host("url"),
-    ).withColumnRenamed("key", "page_id")
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page and every document; a row has either a `page_id` or a `doc_id`.
+
+    The documents' labels teach the text model. A page adds its markup and its address to what its
+    text says. A document has neither, and its source stands in for a host.
+    """
+    docs, pages = (read_texts(spark, data_dir, name) for name in ("documents", "pages"))
+    model = language.fit_text_model(docs, "text", "lang")
+    declared = language.declared_language("html")
+    of_pages = language.identify_languages(
+        pages, model, "page_id", visible_text("html"), declared, url_host("url")
+    )
+    of_docs = language.identify_languages(docs, model, "doc_id", "text", F.lit(""), "source")
+    return (
+        of_docs.withColumnRenamed("key", "doc_id")
+        .unionByName(of_pages.withColumnRenamed("key", "page_id"), allowMissingColumns=True)
+        .select("doc_id", "page_id", *of_pages.drop("key").columns)
+    )
 
 
 def token_file_round_trip(

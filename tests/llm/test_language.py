@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lurescope.llm import language
-from lurescope.llm.queries import page_languages
+from lurescope.llm.queries import text_languages
 from lurescope.llm.tables import SCHEMAS, read_table
 from tests.helpers import evaluate, frame, rows_of
 from tests.llm.support import read_rows, with_columns
@@ -90,7 +90,8 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 
 
 def test_sample_pages_are_in_the_language_that_they_declare(spark, sample_dir):
-    found = dict(rows_of(page_languages(spark, sample_dir).select("page_id", "language")))
-    pages = read_rows(sample_dir, "pages")
+    rows, pages = rows_of(text_languages(spark, sample_dir)), read_rows(sample_dir, "pages")
+    assert len(rows) == len(pages) + len(read_rows(sample_dir, "documents"))
+    found = {page_id: code for _, page_id, code, *_ in rows}
     agreeing = [found[p["page_id"]] == re.search('lang="(..)"', p["html"])[1] for p in pages]
     assert sum(agreeing) > 0.97 * len(pages)
