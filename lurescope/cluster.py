@@ -17,6 +17,8 @@ from lurescope.errors import JobError, UnusableData
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
+# Each of the fits that run side by side caches its own rows, so a full cluster may want fewer.
+CONCURRENCY_SETTING = "spark.lurescope.concurrentJobs"
 MAX_CONCURRENT_JOBS = 8
 
 SESSION_DEFAULTS = {
@@ -102,6 +104,7 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> C
 
 def in_parallel[T, R](spark: SparkSession, task: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit independent Spark jobs side by side, so that one's idle cores serve the others."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    n_jobs = int(spark.conf.get(CONCURRENCY_SETTING, str(MAX_CONCURRENT_JOBS)))
+    with ThreadPoolExecutor(n_jobs) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
         return [future.result() for future in futures]

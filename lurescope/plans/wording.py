@@ -14,7 +14,8 @@ from lurescope.word_lists import WordLists
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce every message to one line of the text that its reader sees."""
     cleaned = features.with_clean_text(read_mail(spark, data_dir, "inbox"))
-    return once_per_message(cleaned.select("message_id", "text"))
+    # Copies are equal in both columns. Picking one text per id instead would sort all text twice.
+    return cleaned.select("message_id", "text").distinct()
 
 
 def lexicon_hits(spark: SparkSession, data_dir: str) -> DataFrame:
