@@ -162,8 +162,8 @@ class _Fusion:
         contexts = cells.drop("votes")
         for level in self.CONTEXT:
             sums = cells.groupBy(level).agg(summed.alias(f"{level}_votes"))
-            contexts = contexts.join(lookup_table(sums, level, len(languages)), level)
-        self.contexts = lookup_table(contexts, "contexts", 4 * len(languages))
+            contexts = contexts.join(lookup_table(sums, level), level)
+        self.contexts = lookup_table(contexts, "contexts")
 
     def _expected(self, language: Column) -> Column:
         """The shares to expect behind a cue that points to a language, which may be unknown."""

@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from lurescope.cluster import broadcast_if_small
 from lurescope.errors import UnusableData
 from lurescope.llm.arrays import text_function, whole_text
 from lurescope.llm.pii_detection import HINTS, find_mentions
-from lurescope.llm.staging import content_key, join_on, staged
+from lurescope.llm.staging import content_key, join_on, lookup_table, staged
 from lurescope.llm.surrogates import Form, make_up, written_like
 
 _MENTIONS = (
@@ -33,7 +32,6 @@ _OFFERS = "array<struct<attempt: int, surrogate: string, offer: binary>>"
 _REWRITTEN = "text string, replacements array<struct<kind: string, start: int, end: int>>"
 _OFFERS_AFTER_A_COLLISION = 16
 _MAX_ROUNDS = 32
-_BYTES_PER_NARROW_ROW = 32
 
 
 def _arrow_type(ddl: str) -> pa.DataType:
@@ -132,9 +130,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     mentions = staged(detect_entities(docs, key), "mentions")
     edit = F.struct("start", "end", "form.kind", "surrogate")
     edits = mentions.join(assign_surrogates(mentions, key), "entity").groupBy("key")
-    edits = staged(edits.agg(F.sort_array(F.collect_list(edit)).alias("edits")), "edits")
-    size = mentions.agg(F.sum(2 + F.length("form.mask") / _BYTES_PER_NARROW_ROW)).first()[0]
-    edits = broadcast_if_small(edits, size or 0)
+    edits = lookup_table(edits.agg(F.sort_array(F.collect_list(edit)).alias("edits")), "edits")
     result_type = _arrow_type(_REWRITTEN)
 
     @text_function(docs.sparkSession, _REWRITTEN)

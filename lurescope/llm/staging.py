@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurescope.cluster import broadcast_if_small, scratch_folder
+from lurescope.cluster import scratch_folder
 from lurescope.functions.expressions import ColumnOrName
 from lurescope.sources.store import write_and_reload
 
+MAX_BROADCAST_BYTES = 64 << 20
+
+_ROW_OVERHEAD_BYTES = 48
+
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder and go on from there.
@@ -16,14 +20,16 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     return write_and_reload(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-def lookup_table(rows: DataFrame, purpose: str, row_weight: int = 1) -> DataFrame:
-    """Stage the one-row-per-key side of a join, and broadcast it if its count allows.
+def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Stage the one-row-per-key side of a join, and broadcast it if its measured size allows.
 
     Otherwise both sides are shuffled, and since this one brings no partitioning of its own,
-    adaptive execution can split hot keys. `row_weight` counts a wide row as several narrow ones.
+    adaptive execution can split hot keys.
     """
     table = staged(rows, purpose)
-    return broadcast_if_small(table, table.count() * row_weight)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    size = table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
 
 
 def content_key(*columns: ColumnOrName) -> Column:

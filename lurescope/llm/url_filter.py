@@ -122,7 +122,7 @@ def address_tokens(rows: DataFrame, words: WordModel) -> DataFrame:
 
     addresses = rows.select(url_host("url").alias("host"), url_path("url").alias("path")).distinct()
     named = staged(addresses.select("*", F.inline(F.concat(names("host"), names("path")))), "names")
-    segmented = named.join(lookup_table(words.segment(named), "segments", row_weight=4), "name")
+    segmented = named.join(lookup_table(words.segment(named), "segments"), "name")
     tokens = segmented.select("host", "path", "in_host", F.explode("words").alias("token"))
     return staged(tokens, "tokens")
 
@@ -172,7 +172,7 @@ def _rule_verdicts(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     suffixes = F.array(*(F.substring_index("host", ".", -n) for n in range(1, depth + 1)))
     rules = rules.select(F.col("host").alias("suffix"), F.col("path").alias("prefix"), "verdict")
     fitting = addresses.withColumn("suffix", F.explode(F.array_distinct(suffixes)))
-    fitting = fitting.join(lookup_table(rules, "rules", row_weight=4), "suffix")
+    fitting = fitting.join(lookup_table(rules, "rules"), "suffix")
     rule = F.concat("suffix", "prefix").alias("rule")
     best = F.max(F.struct(F.length(rule), F.length("suffix"), "verdict", rule)).alias("best")
     fitting = fitting.where(F.startswith("path", "prefix")).groupBy("host", "path").agg(best)

@@ -73,7 +73,7 @@ def write_warc(
     large = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     originals = large.agg(F.max("page").alias("original"), F.count("*").alias("n")).where("n > 1")
     revisits = ~F.col("original.page_id").eqNullSafe(F.col("page.page_id"))
-    matched = captures.join(lookup_table(originals, "originals", row_weight=4), "content", "left")
+    matched = captures.join(lookup_table(originals, "originals"), "content", "left")
     planned = matched.select("page", "payload", F.when(revisits, F.col("original")).alias("of"))
     limit_batches(pages.sparkSession)
     return files.commit_manifest(planned.mapInArrow(write, "path string, length long"), folder)

@@ -3,10 +3,11 @@
 import pytest
 
 import corpus_pipeline
+from lurescope.llm import staging
 from lurescope.llm.queries import default_codec
 from lurescope.llm.tables import SCHEMAS
 from lurescope.sources.store import write_and_reload
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, settings
 from tests.llm.support import made_up_text, same_bag, with_columns, write_table
 
 ITEM = made_up_text(25, 100)
@@ -24,6 +25,16 @@ def folder(tmp_path):
     return write_table(tmp_path, "benchmark", [(1, ITEM), (None, None)])
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark, monkeypatch):
+    """Runs a test as for few decisions, and as for too many to broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+@pytest.mark.usefixtures("either_join")
 def test_each_stage_removes_or_changes_only_its_own_cases(spark, folder):
     long = made_up_text(50_000, 1)
     rows = [document(1, long), document(2, made_up_text(80, 2), None, None)]
