@@ -67,26 +67,33 @@ def _prospects_before() -> dict[str, str]:
     return steps
 
 
-def _escape_endless_tags(html: Column) -> Column:
+def _prospects(html: Column) -> Column:
+    """The prospects of a tag that opens before each `>` or quote, and after the last of them."""
     steps = constant(_prospects_before(), "map<string,string>")
 
-    def one_sign(later: Column, sign: Column) -> Column:
+    def over_sign(later: Column, sign: Column) -> Column:
         return F.concat(F.element_at(steps, F.concat(later.substr(1, 1), sign)), later)
 
-    # A fold copies what it has gathered at every step, so it gathers short blocks first.
-    def one_block(later: Column, block: Column) -> Column:
-        signs = F.regexp_extract_all(block, F.lit(".=?"), 0)
-        own = F.aggregate(signs, later.substr(1, 1), one_sign)
-        return F.concat(own, F.substr(later, F.lit(2)))
+    def within(block: Column, at_its_end: Column) -> Column:
+        return F.aggregate(F.regexp_extract_all(block, F.lit(".=?"), 0), at_its_end, over_sign)
+
+    # A fold copies what it has gathered at every step, so the long one gathers a digit per block.
+    def over_block(later: Column, block: Column) -> Column:
+        return F.concat(within(block, later.substr(1, 1)).substr(1, 1), later)
+
+    backwards = F.reverse(F.regexp_replace(html, r"""(=)\s*+(?=["'])|=|[^>"'=]++""", "$1"))
+    blocks = F.regexp_extract_all(backwards, F.lit(f"(?:.=?+){{1,{_SIGNS_PER_BLOCK}}}+"), 0)
+    ends = F.split(F.reverse(F.aggregate(blocks, F.lit("0"), over_block)), "")
+    digits = F.zip_with(blocks, ends, lambda b, end: F.substr(F.reverse(within(b, end)), F.lit(2)))
+    return F.split(F.concat(F.reverse(F.array_join(digits, "")), F.lit("0")), "")
 
+
+def _escape_endless_tags(html: Column) -> Column:
     def escape(stretch: Column, prospects: Column) -> Column:
         escaped = F.regexp_replace(stretch, "<(?!!--)", "&lt;")
         return F.when(prospects < "4", escaped).otherwise(stretch)
 
-    backwards = F.reverse(F.regexp_replace(html, r"""(=)\s*+(?=["'])|=|[^>"'=]++""", "$1"))
-    blocks = F.regexp_extract_all(backwards, F.lit(f"(?:.=?+){{1,{_SIGNS_PER_BLOCK}}}+"), 0)
-    all_prospects = F.split(F.aggregate(blocks, F.lit("0"), one_block), "")
-    return F.array_join(F.zip_with(F.split(html, """(?<=[>"'])"""), all_prospects, escape), "")
+    return F.array_join(F.zip_with(F.split(html, """(?<=[>"'])"""), _prospects(html), escape), "")
 
 
 def _escape_after_last(html: Column, closer: str) -> Column:
