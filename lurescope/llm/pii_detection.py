@@ -18,8 +18,8 @@ TITLES = {
 }
 
 _GENDERS = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
-_NOT_IN_NUMBER = r"(?<!\w|\d[.,])"
-_END_OF_NUMBER = r"(?!\w|[.,]\d)"
+_NOT_IN_NUMBER = r"(?<!\w|\d\.)"
+_END_OF_NUMBER = r"(?!\w|\.\d)"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _SECRET_NAME = r"(?i:api[_-]?key|access[_-]?key|secret(?:[_-]?key)?|token|passw(?:or)?d|pwd)"
 _ASSIGNMENT = rf"""{_SECRET_NAME}["']? ?[=:] ?["']?"""
