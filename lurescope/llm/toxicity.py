@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -56,6 +57,7 @@ _STEM_LETTERS = 5
 _MIN_EVIDENCE = 6.0
 _PENALTY = 0.05
 _ROWS_PER_TASK = 30_000
+_PAIRS_AT_ONCE = 32
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 _SPARSE = "indices array<int>, values array<double>"
 _SPARSE_TYPE = pa.struct({"indices": pa.list_(pa.int32()), "values": pa.list_(pa.float64())})
@@ -80,7 +82,10 @@ class ToxicityModel(NamedTuple):
 
 
 def _spellings(words: pa.Array) -> list[pa.Array]:
-    """The features that words give: themselves, and the stem that their inflections share."""
+    """The features that words give: themselves, and the stem that their inflections share.
+
+    Words too short to have a stem all give the same empty one, which tells nothing.
+    """
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS), "", "-")
     return [words, pc.if_else(pc.greater(pc.utf8_length(stems), _STEM_LETTERS), stems, "-")]
 
@@ -157,8 +162,9 @@ def counterfactual_pairs(
         for batch in batches:
             texts = pc.utf8_lower(batch["text"])
             for text in texts.filter(pc.match_substring_regex(texts, any_term)).to_pylist():
-                if pairs := [pair for part in _SENTENCE_END.split(text) for pair in rewrite(part)]:
-                    yield pa.record_batch(list(zip(*pairs)), ["sentence", "swapped"])
+                pairs = chain.from_iterable(map(rewrite, _SENTENCE_END.split(text)))
+                for some in batched(pairs, _PAIRS_AT_ONCE):
+                    yield pa.record_batch(list(zip(*some)), ["sentence", "swapped"])
 
     limit_batches(examples.sparkSession)
     texts = examples.select(whole_text("text").alias("text"))
