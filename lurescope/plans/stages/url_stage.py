@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurescope.cluster import materialize, small_frame
+from lurescope.cluster import in_parallel, materialize, small_frame
 from lurescope.models.forest import URL_INPUTS, Forest, export_nodes, fit_forest, importances_of
 from lurescope.operators.features import as_content, with_clean_text, with_url_features
 from lurescope.operators.gate import judge_probes
@@ -46,7 +46,9 @@ def _evaluate(data: TrainingSet, linked: DataFrame, forest: Forest) -> dict:
     }
 
 
-def _probe(cases: DataFrame, forest: Forest, lists: WordLists) -> dict:
+def _probe(cases: DataFrame | None, forest: Forest, lists: WordLists) -> dict | None:
+    if cases is None:
+        return None
     counts = F.count("*").alias("n_probes"), F.count_if("passed").alias("n_passed")
     return judge_probes(cases, forest, lists).agg(*counts).first().asDict()
 
@@ -73,7 +75,7 @@ def run(
     with workspace.publish("url_model", workspace.require("split")) as folder:
         bundle.save_trees(export_nodes(spark, fitted, f"{folder}/mllib"), folder)
         forest = bundle.load_forest(spark, folder)
-        result = _evaluate(data, linked, forest)
-        probes = None if cases is None else _probe(cases, forest, data.lists)
+        trials = lambda: _evaluate(data, linked, forest), lambda: _probe(cases, forest, data.lists)
+        result, probes = in_parallel(spark, lambda trial: trial(), trials)
         file_report(spark, folder, _report(result, importances_of(fitted), probes))
     return small_frame(spark, [result], _RESULT_SCHEMA)
