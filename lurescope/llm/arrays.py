@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lurescope.functions.expressions import ColumnOrName, batch_function, or_empty
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def limit_batches(spark: SparkSession) -> None:
