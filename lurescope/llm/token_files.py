@@ -7,7 +7,9 @@ A file is a sequence of frames, each of a few megabytes of whole documents. A fr
     doc ids, whether each is null, and the bounds of each document among the frame's ids
 """
 
+import codecs
 import json
+import os
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
@@ -29,7 +31,11 @@ _MAGIC = b"S8BFRAME"
 _ARRAY_TYPES = tuple(map(np.dtype, ("<u8", "<u4", "<u4", "<u4", "<i8", "?", "<i8")))
 _HEADER_BYTES = len(_MAGIC) + 8 * len(_ARRAY_TYPES)
 _MANIFEST = "path string, n_bytes long, n_ids long, first_doc_id long, last_doc_id long"
-_TEXTS_PER_CALL = 1000
+# How byte-level vocabularies spell bytes: as in Latin-1 if that is visible, else from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = "".join(
+    chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
 
 
 def _splits_at_words(settings: dict) -> bool:
@@ -45,19 +51,28 @@ def _splits_at_words(settings: dict) -> bool:
 
 
 def batch_tokenizer(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    # Spark already runs a task per core, so threads of the library's own would only compete.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True
 
-    def encode(texts: list[str]) -> Iterator[list[int]]:
-        for at in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[at : at + _TEXTS_PER_CALL]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+    def encode_text(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    by_chunks = _splits_at_words(json.loads(definition))
-    return ChunkEncoder(encode) if by_chunks else partial(encode_each, encode)
+    if not _splits_at_words(json.loads(definition)):
+        return partial(encode_each, partial(map, encode_text))
+    merge = tokenizer.model.tokenize
+
+    def encode_chunk(chunk: str) -> list[int]:
+        """A single word needs no splitting, which is two thirds of the library's time."""
+        if not chunk.removeprefix(" ").isalpha():
+            return encode_text(chunk)
+        spelled, _ = codecs.charmap_decode(chunk.encode(), "strict", _BYTE_LETTERS)
+        return [token.id for token in merge(spelled)]
+
+    return ChunkEncoder(partial(map, encode_chunk))
 
 
 def _frame(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> bytes:

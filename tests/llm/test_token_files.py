@@ -56,7 +56,8 @@ def test_a_wide_id_among_narrow_ones_is_escaped():
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_batches_tokenise_like_whole_texts(name):
-    texts = [text or "" for text in ODD_TEXTS]
+    every_letter = filter(str.isalpha, map(chr, range(0x110000)))
+    texts = [*(text or "" for text in ODD_TEXTS), "e the".join(every_letter)]
     with open(tokenizer_file(name), encoding="utf-8") as definition:
         ids = batch_tokenizer(definition.read())(pa.array(texts))
     assert ids.to_pylist() == library_ids(texts, name)
