@@ -7,7 +7,7 @@ from os.path import commonprefix
 from typing import NamedTuple
 
 MAX_TRANSITIONS = 600_000
-REPLACEMENT = "�".encode()
+REPLACEMENT = "\ufffd".encode()
 
 
 class _Stage(NamedTuple):
