@@ -42,7 +42,8 @@ class MessageSink:
 
     def append(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Store the rows, distinct in the keys, that are new. Gives the folders of their days."""
-        rows = materialize(rows.withColumn("date", utc_day("received_at")))
+        received = F.coalesce("received_at", F.timestamp_seconds(F.lit(0)))
+        rows = materialize(rows.withColumn("date", utc_day(received)))
         days = collect_bounded(rows.select("date").distinct(), MAX_DAYS_PER_LOAD, "days in a batch")
         folders = [f"{self.path}/date={day}" for day in days["date"].to_pylist()]
         new = rows.join(self._scan(folders), list(self.keys), "anti")

@@ -148,7 +148,9 @@ def test_a_batch_of_messages_is_held_against_its_own_days_only(spark, tmp_path,
     sink.append(frame(spark, rows, schema), 0)
     sink.append(frame(spark, [rows[0], (9, START)], schema), 1)
     assert scanned == [f"{tmp_path}/sink/date=2026-03-01"]
-    assert_same_rows(sink.read(), [*rows, (9, START)])
+    for batch_id in (2, 3):
+        sink.append(frame(spark, [(10, None)], schema), batch_id)
+    assert_same_rows(sink.read(), [*rows, (9, START), (10, None)])
 
 
 def test_hours_are_right_after_a_stop_between_the_two_writes(spark, odd_dir, tmp_path, monkeypatch):
