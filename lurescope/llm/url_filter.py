@@ -19,7 +19,7 @@ from lurescope.cluster import small_frame
 from lurescope.functions.expressions import ColumnOrName, batch_function
 from lurescope.llm.addresses import url_host, url_path
 from lurescope.llm.arrays import limit_batches, split_words, whole_text
-from lurescope.llm.staging import lookup_table, staged
+from lurescope.llm.staging import content_key, lookup_table, staged
 
 ALLOW, BLOCK = "allow", "block"
 MAX_WORD_LETTERS = 24
@@ -112,25 +112,35 @@ def fit_word_model(
     return WordModel(staged(costs, "costs"), math.log(total))
 
 
+def address_key(url: ColumnOrName) -> Column:
+    """What stands for a host and path, so that a long one is not repeated for each of its words."""
+    return content_key(url_host(url), url_path(url)).alias("address")
+
+
+def _addresses(rows: DataFrame, *keep: str) -> DataFrame:
+    host, path = url_host("url").alias("host"), url_path("url").alias("path")
+    return rows.select(*keep, address_key("url"), host, path)
+
+
 def address_tokens(rows: DataFrame, words: WordModel) -> DataFrame:
-    """For each distinct `host` and `path` of `url`, one row per word: `token` and `in_host`."""
+    """For each distinct `address` of `url`, one row per word: `token` and `in_host`."""
 
     def names(part: str) -> Column:
         found = F.regexp_extract_all(F.lower(part), F.lit(_NAME), 0)
         in_host = F.lit(part == "host").alias("in_host")
         return F.transform(found, lambda name: F.struct(name.alias("name"), in_host))
 
-    addresses = rows.select(url_host("url").alias("host"), url_path("url").alias("path")).distinct()
-    named = staged(addresses.select("*", F.inline(F.concat(names("host"), names("path")))), "names")
+    all_names = F.inline(F.concat(names("host"), names("path")))
+    named = staged(_addresses(rows).distinct().select("address", all_names), "names")
     segmented = named.join(lookup_table(words.segment(named), "segments"), "name")
-    tokens = segmented.select("host", "path", "in_host", F.explode("words").alias("token"))
+    tokens = segmented.select("address", "in_host", F.explode("words").alias("token"))
     return staged(tokens, "tokens")
 
 
 def label_by_keywords(tokens: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
     """Labels for want of better ones: an address is `blocked` if its host spells a listed word."""
     listed = F.col("in_host") & F.col("token").isin(list(blocked_words))
-    return tokens.groupBy("host", "path").agg(F.bool_or(listed).alias("blocked"))
+    return tokens.groupBy("address").agg(F.bool_or(listed).alias("blocked"))
 
 
 class UrlModel(NamedTuple):
@@ -140,19 +150,19 @@ class UrlModel(NamedTuple):
     prior: float
 
     def log_odds(self, tokens: DataFrame) -> DataFrame:
-        weighed = tokens.join(self.weights, "token").groupBy("host", "path")
+        weighed = tokens.join(self.weights, "token").groupBy("address")
         return weighed.agg((F.sum("weight") + self.prior).alias("log_odds"))
 
 
 def fit_url_model(tokens: DataFrame, labels: DataFrame) -> UrlModel:
-    """Count `address_tokens` by the label (`blocked`) of their `host` and `path`.
+    """Count `address_tokens` by the label (`blocked`) of their `address`, an `address_key`.
 
     Null labels are left out. Without both classes, tokens say nothing and the prior decides.
     """
     blocked = F.col("blocked")
-    labels = staged(labels.select("host", "path", "blocked").distinct(), "labels")
+    labels = staged(labels.select("address", "blocked").distinct(), "labels")
     by_class = F.count_if(blocked).alias("bad"), F.count_if(~blocked).alias("good")
-    counts = tokens.join(labels, ["host", "path"]).groupBy("token").agg(*by_class)
+    counts = tokens.join(labels, "address").groupBy("token").agg(*by_class)
     counts = staged(counts.where("bad + good > 0"), "counts")
     n_bad, n_good = labels.agg(*by_class).first()
     all_bad, all_good = counts.agg(F.sum("bad"), F.sum("good")).first()
@@ -175,8 +185,8 @@ def _rule_verdicts(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     fitting = fitting.join(lookup_table(rules, "rules"), "suffix")
     rule = F.concat("suffix", "prefix").alias("rule")
     best = F.max(F.struct(F.length(rule), F.length("suffix"), "verdict", rule)).alias("best")
-    fitting = fitting.where(F.startswith("path", "prefix")).groupBy("host", "path").agg(best)
-    return fitting.select("host", "path", "best.rule", "best.verdict")
+    fitting = fitting.where(F.startswith("path", "prefix")).groupBy("address").agg(best)
+    return fitting.select("address", "best.rule", "best.verdict")
 
 
 def judge_urls(rows: DataFrame, rules: DataFrame, model: UrlModel, tokens: DataFrame) -> DataFrame:
@@ -187,12 +197,10 @@ def judge_urls(rows: DataFrame, rules: DataFrame, model: UrlModel, tokens: DataF
     address is blocked at log-odds above 0. A null url, or one without `://`, has an empty host and
     path and is judged by the prior. Repeated rows each keep their row. Other columns are ignored.
     """
-    address = ["host", "path"]
-    pages = rows.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
-    ruled = _rule_verdicts(pages.select(*address).distinct(), rules)
-    findings = staged(model.log_odds(tokens).join(ruled, address, "full"), "findings")
+    ruled = _rule_verdicts(_addresses(rows).distinct(), rules)
+    findings = staged(model.log_odds(tokens).join(ruled, "address", "full"), "findings")
     log_odds = F.coalesce("log_odds", F.lit(model.prior))
     verdict = F.coalesce("verdict", F.when(log_odds > 0, BLOCK).otherwise(ALLOW))
-    return pages.join(findings, address, "left").select(
-        "page_id", *address, "rule", verdict.alias("verdict"), log_odds.alias("log_odds")
+    return _addresses(rows, "page_id").join(findings, "address", "left").select(
+        "page_id", "host", "path", "rule", verdict.alias("verdict"), log_odds.alias("log_odds")
     )

@@ -6,6 +6,7 @@ import re
 from itertools import pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from lurescope.llm import url_filter
 from lurescope.llm.queries import URL_RULES, url_verdicts
@@ -47,7 +48,7 @@ def test_odd_addresses_follow_the_rules(spark, tmp_path):
     urls += ["http://notexample.net/en/", "http://example.com/de", "http://example.com/DE/"]
     urls += ["http://a.example.com/de/x", "http://example.net:80/", "http://Ü.org/fr/", "://"]
     urls += ["http://a.org?/fr/", "a?b=http://x.net/\ny://z", "http://example.net./"]
-    urls += ["http://" + "long" * 3000 + ".net/" + "path/" * 3000]
+    urls += ["http://" + "long" * 3000 + ".net/" + "path/" * 100_000]
     urls += ["http://.net/", "http://net/", "http://10.0.0.1/"]
     pages = [(at % 18 or None, url, None) for at, url in enumerate(urls)]
     verdicts = url_verdicts(spark, write_table(tmp_path, "pages", pages)).drop("log_odds")
@@ -61,15 +62,15 @@ def test_unseen_run_together_names_are_judged_by_their_words(spark):
     unseen = [("bonusspinslucky", True), ("riverlibrarygarden", False), ("qzxmusicqzx", False)]
     rows = [(at, f"http://{name}.example/") for at, (name, _) in enumerate(hosts + unseen)]
     pages = with_columns(frame(spark, rows, "page_id long, url string"), "host", "verdict", "name")
-    labels = [(f"{name}.example", "/", blocked) for name, blocked in hosts] + [("x", "/", None)]
+    labels = [(f"http://{name}.example/", blocked) for name, blocked in hosts] + [("x", None)]
 
     prose = frame(spark, [(" ".join(bad + good),), (None,)] * 30, "text string")
     tokens = url_filter.address_tokens(pages, url_filter.fit_word_model(prose, "text", ()))
-    assert same_bag(
-        rows_of(tokens.where("host = 'bonusspinslucky.example'").select("token")),
-        zip(["bonus", "spins", "lucky", "example"]),
-    )
-    labels = frame(spark, labels, "host string, path string, blocked boolean")
+    one = tokens.address == url_filter.address_key(F.lit("http://bonusspinslucky.example/"))
+    words = rows_of(tokens.where(one).select("token"))
+    assert same_bag(words, zip(["bonus", "spins", "lucky", "example"]))
+    labels = frame(spark, labels, "url string, blocked boolean")
+    labels = labels.select(url_filter.address_key("url"), "blocked")
     tied = [(f"{hosts[-1][0]}.example", "/", verdict) for verdict in ("allow", "block")]
     model, rules = url_filter.fit_url_model(tokens, labels), frame(spark, tied, RULES)
     verdicts = url_filter.judge_urls(pages, rules, model, tokens).select("host", "verdict")
