@@ -31,6 +31,7 @@ MAX_DEPTH = 30
 MAX_BINS = 128
 ROWS_PER_TASK = 100_000
 
+_NO_CHILD = -1
 _EXAMPLES_PER_LOT = 1024
 _TOTAL_WEIGHT = 2.0**48
 
@@ -40,23 +41,32 @@ def url_inputs(links: Column) -> Column:
     return F.array(*(links[name].cast("double") for name in URL_INPUTS))
 
 
-def _depth(roots: np.ndarray, left: np.ndarray, right: np.ndarray, is_leaf: np.ndarray) -> int:
-    """The most splits on any way from a root to a leaf."""
+def _depth(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> int:
+    """The most splits on any way down from a root."""
     level = roots
-    for depth in range(len(is_leaf)):
-        splits = level[~is_leaf[level]]
-        if not len(splits):
+    for depth in range(len(left) + 1):
+        level = np.setdiff1d([left[level], right[level]], [_NO_CHILD])
+        if not len(level):
             return depth
-        level = np.union1d(left[splits], right[splits])
     raise UnusableData("The URL model has a tree that runs in a circle.")
 
 
+def _count_damaged(nodes: pa.Table) -> int:
+    """The nodes that have only some parts of a split, or that name a child which is not there."""
+    parts = ("feature", "threshold", "left_id", "right_id")
+    n_parts = sum(nodes[part].is_valid().to_numpy() for part in parts)
+    damaged = (n_parts > 0) & (n_parts < len(parts))
+    for child in (nodes["left_id"], nodes["right_id"]):
+        damaged |= pc.and_not(child.is_valid(), pc.is_in(child, nodes["node_id"])).to_numpy()
+    return damaged.sum()
+
+
 @dataclass(frozen=True)
 class Forest:
-    """All nodes in parallel arrays. A leaf is its own left and right child.
+    """All nodes in parallel arrays.
 
-    A damaged table is reported and still scores. A node without a threshold sends everything
-    right, and a missing child leads to a last node without a probability, where the tree abstains.
+    A damaged table is reported and still scores with every tree. A walk that cannot go on, for want
+    of a threshold or of the child to be taken, ends with the probability of the node it has reached.
     """
 
     roots: np.ndarray
@@ -72,27 +82,27 @@ class Forest:
         unknown = set(table["feature"].drop_null().unique().to_pylist()) - set(URL_INPUTS)
         if unknown:
             raise UnusableData(f"The URL model splits on unknown features: {sorted(unknown)}.")
-        nowhere = pa.Table.from_pylist([{"is_root": False}], table.schema)
-        nodes = pa.concat_tables([table.sort_by("node_id"), nowhere])
-        is_leaf = nodes["feature"].is_null().to_numpy()
+        if table["probability"].null_count:
+            raise UnusableData("The URL model has a node without a probability.")
+        if n_damaged := _count_damaged(table):
+            log.warning("The URL model has %d damaged node(s); its scores may be off.", n_damaged)
+        nodes = table.sort_by("node_id")
+        splits = pc.and_(nodes["feature"].is_valid(), nodes["threshold"].is_valid()).to_numpy()
 
         def children(column: str) -> np.ndarray:
-            found = pc.index_in(nodes[column], nodes["node_id"]).fill_null(len(table))
-            return np.where(is_leaf, np.arange(len(nodes)), found.to_numpy())
+            found = pc.index_in(nodes[column], nodes["node_id"]).fill_null(_NO_CHILD)
+            return np.where(splits, found.to_numpy(), _NO_CHILD)
 
         roots = np.flatnonzero(nodes["is_root"].to_numpy())
         left, right = children("left_id"), children("right_id")
-        no_value = np.where(is_leaf, nodes["probability"].is_null(), nodes["threshold"].is_null())
-        if n_damaged := (no_value | (left == len(table)) | (right == len(table)))[:-1].sum():
-            log.warning("The URL model has %d damaged node(s); its scores may be off.", n_damaged)
         return cls(
             roots=roots,
             feature=pc.index_in(nodes["feature"], pa.array(URL_INPUTS)).fill_null(0).to_numpy(),
-            threshold=nodes["threshold"].fill_null(-np.inf).to_numpy(),
+            threshold=nodes["threshold"].fill_null(0.0).to_numpy(),
             left=left,
             right=right,
-            probability=nodes["probability"].fill_null(np.nan).to_numpy(),
-            depth=_depth(roots, left, right, is_leaf),
+            probability=nodes["probability"].to_numpy(),
+            depth=_depth(roots, left, right),
         )
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
@@ -101,10 +111,9 @@ class Forest:
         nodes = np.tile(self.roots, (len(patterns), 1))
         for _ in range(self.depth):
             values = np.take_along_axis(patterns, self.feature[nodes], axis=1)
-            nodes = np.where(values <= self.threshold[nodes], self.left[nodes], self.right[nodes])
-        votes = self.probability[nodes]
-        n_votes = np.maximum(np.isfinite(votes).sum(axis=1), 1)
-        return (np.nansum(votes, axis=1) / n_votes)[pattern_of_row]
+            below = np.where(values <= self.threshold[nodes], self.left[nodes], self.right[nodes])
+            nodes = np.where(below == _NO_CHILD, nodes, below)
+        return self.probability[nodes].sum(axis=1)[pattern_of_row] / max(len(self.roots), 1)
 
     def score(self, links: Column) -> Column:
         """The phishing probability for a struct of URL features; 0 for a mail without links."""

@@ -304,10 +304,12 @@ class Analyst:
         if not features["has_url"]:
             return 0.0
         for node in self.roots:
-            while node and node.feature:
-                goes_left = node.threshold is not None and features[node.feature] <= node.threshold
-                node = self.nodes.get(node.left_id if goes_left else node.right_id)
-            leaves += [node.probability] if node else []
+            while node.feature and node.threshold is not None:
+                child = node.left_id if features[node.feature] <= node.threshold else node.right_id
+                if child not in self.nodes:
+                    break
+                node = self.nodes[child]
+            leaves.append(node.probability)
         return sum(leaves) / len(leaves)
 
     def meta_inputs(self, content):

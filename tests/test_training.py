@@ -165,6 +165,21 @@ def test_damaged_trees_are_reported(spark, caplog):
     assert "damaged" not in caplog.text
     Forest.from_table(arrow_table(sound + broken, SCHEMAS["model_trees"]))
     assert "2 damaged node(s)" in caplog.text
+    leaf_with_a_child = (5, 4, True, None, None, 2, None, 0.5)
+    Forest.from_table(arrow_table([*sound, *broken, leaf_with_a_child], SCHEMAS["model_trees"]))
+    assert "3 damaged node(s)" in caplog.text
+
+
+def test_a_damaged_tree_votes_with_the_last_node_that_it_reaches(spark):
+    nodes = [
+        (1, 1, True, "url_count", 1.0, 2, 99, 0.4),
+        (2, 1, False, None, None, None, None, 0.1),
+        (3, 2, True, "url_count", None, 4, 4, 0.8),
+        (4, 2, False, None, None, None, None, 0.0),
+    ]
+    forest = Forest.from_table(arrow_table(nodes, SCHEMAS["model_trees"]))
+    inputs = [[n_links] + [0] * (len(URL_INPUTS) - 1) for n_links in (1, 2)]
+    assert forest.predict(inputs) == pytest.approx([(0.1 + 0.8) / 2, (0.4 + 0.8) / 2])
 
 
 def test_the_forest_gets_every_row_unless_it_is_told_otherwise(spark):
