@@ -126,7 +126,7 @@ def fit_plain_model(
     require_both_classes(sizes, "the text model")
     if frequencies is None:
         frequencies = term_frequencies(rows, lists)
-    vocabulary = learn_vocabulary(frequencies, sum(sizes.values()), lists)
+    vocabulary = learn_vocabulary(frequencies, lists)
     fit = fit_logistic(_vectors(rows, vocabulary), sizes, LOSS_WEIGHT, vocabulary.width)
     return TextModel.uncalibrated(vocabulary, [fit])
 
@@ -141,7 +141,7 @@ def fit_calibrated_model(
     """
     sizes = total_sizes(fold_sizes)
     require_both_classes(sizes, "the text model", at_least=N_FOLDS)
-    vocabulary = learn_vocabulary(term_frequencies(rows, lists), sum(sizes.values()), lists)
+    vocabulary = learn_vocabulary(term_frequencies(rows, lists), lists)
     vectors = _vectors(rows, vocabulary, "fold")
     tasks = [
         (vectors.where(F.col("fold") != fold), sizes_outside(fold_sizes, fold))

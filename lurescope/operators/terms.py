@@ -1,6 +1,8 @@
 """Term statistics of a corpus: counts, vocabulary, TF-IDF weights and class shortcuts."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lurescope.cluster import broadcast_if_small, collect_bounded, materialize
@@ -13,6 +15,8 @@ from lurescope.word_lists import WordLists
 
 MAX_TERMS = 50_000
 MIN_DOCUMENT_FREQUENCY = 2
+# No text has this term. It is counted once for each mail, so its `df` is the number of mails.
+EVERY_MAIL = ""
 
 
 def count_terms(rows: DataFrame, lists: WordLists, *keep: str) -> DataFrame:
@@ -22,9 +26,11 @@ def count_terms(rows: DataFrame, lists: WordLists, *keep: str) -> DataFrame:
 
 
 def term_frequencies(rows: DataFrame, lists: WordLists, *group: str) -> DataFrame:
-    """Per term, the mails that hold it (`df`) and its occurrences (`total_tf`)."""
+    """Per term and for EVERY_MAIL, the mails that hold it (`df`) and its count (`total_tf`)."""
+    once = F.struct(F.lit(EVERY_MAIL).alias("term"), F.lit(1).alias("tf"))
     return (
-        count_terms(rows, lists, *group)
+        rows.withColumn("counts", term_counts("text", lists.stop_words))
+        .select(*group, F.inline(F.array_append("counts", once)))
         .groupBy(*group, "term")
         .agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
     )
@@ -37,26 +43,32 @@ def pooled_frequencies(frequencies: DataFrame) -> DataFrame:
     )
 
 
-def _frequency_floor(candidates: DataFrame, size: int) -> int:
-    """A `total_tf` that `size` terms reach but few more, from a histogram with steps of 5%."""
-    step = F.floor(F.log(1.05, "total_tf"))
-    histogram = candidates.groupBy(step).agg(F.min("total_tf"), F.count("*"))
+def _frequency_floor(histogram: Sequence[Row], size: int) -> int:
+    """A `total_tf` that `size` terms reach but few more."""
     reaching = 0
-    for _, least, n_terms in sorted(histogram.collect(), reverse=True):
-        reaching += n_terms
+    for step in sorted(histogram, reverse=True):
+        reaching += step.n_terms
         if reaching >= size:
-            return least
+            return step.least_tf
     return 0
 
 
-def select_vocabulary(frequencies: DataFrame, n_mails: int, size: int = MAX_TERMS) -> DataFrame:
+def select_vocabulary(frequencies: DataFrame, size: int = MAX_TERMS) -> DataFrame:
     """The `size` most frequent terms that several mails share, with rank and smoothed idf.
 
-    A plain top-k would send `size` terms from every partition to one task, so a histogram first
-    rules out those that are too rare to stand a chance.
+    A plain top-k would send `size` terms from every partition to one task, so a histogram with
+    steps of 5% first rules out those that are too rare to stand a chance.
     """
-    candidates = materialize(frequencies.where(F.col("df") >= MIN_DOCUMENT_FREQUENCY))
-    contenders = candidates.where(F.col("total_tf") >= _frequency_floor(candidates, size))
+    shared = materialize(frequencies.where(F.col("df") >= MIN_DOCUMENT_FREQUENCY))
+    is_term = F.col("term") != EVERY_MAIL
+    steps = shared.groupBy(F.floor(F.log(1.05, "total_tf"))).agg(
+        F.min("total_tf").alias("least_tf"),
+        F.count_if(is_term).alias("n_terms"),
+        F.max("df").alias("most_mails"),
+    )
+    histogram = steps.collect()
+    n_mails = max((step.most_mails for step in histogram), default=0)
+    contenders = shared.where(is_term & (F.col("total_tf") >= _frequency_floor(histogram, size)))
     order = [F.desc("total_tf"), F.asc("term")]
     chosen = contenders.orderBy(*order).limit(size)
     return chosen.select(
@@ -68,9 +80,9 @@ def select_vocabulary(frequencies: DataFrame, n_mails: int, size: int = MAX_TERM
     )
 
 
-def learn_vocabulary(frequencies: DataFrame, n_mails: int, lists: WordLists) -> Vocabulary:
+def learn_vocabulary(frequencies: DataFrame, lists: WordLists) -> Vocabulary:
     """Select a vocabulary and fetch it, to be applied to texts."""
-    chosen = select_vocabulary(frequencies, n_mails).select("term", "idf")
+    chosen = select_vocabulary(frequencies).select("term", "idf")
     terms = collect_bounded(chosen, MAX_TERMS, "terms").sort_by("term")
     return Vocabulary.from_table(terms, lists.stop_words)
 

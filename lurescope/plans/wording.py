@@ -7,7 +7,7 @@ from lurescope.operators.relational import once_per_message
 from lurescope.operators.signal_audits import phishing_rate_by_phrase
 from lurescope.operators.splits import usable_rows
 from lurescope.sources.bundle import load_vocabulary
-from lurescope.sources.tables import read_mail, read_table, read_word_lists
+from lurescope.sources.tables import read_mail, read_word_lists
 from lurescope.word_lists import WordLists
 
 
@@ -51,10 +51,6 @@ def corpus_and_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Wor
     return usable_rows(read_mail(spark, data_dir, "corpus")), read_word_lists(spark, data_dir)
 
 
-def _count_usable(spark: SparkSession, data_dir: str) -> int:
-    return usable_rows(read_table(spark, data_dir, "corpus")).count()
-
-
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words and word pairs of every corpus mail."""
     return terms.count_terms(*corpus_and_lists(spark, data_dir), "email_id")
@@ -63,14 +59,13 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_vocabulary(spark: SparkSession, data_dir: str, size: int = terms.MAX_TERMS) -> DataFrame:
     """Choose the corpus's most frequent terms and give each its inverse document frequency."""
     frequencies = terms.term_frequencies(*corpus_and_lists(spark, data_dir))
-    return terms.select_vocabulary(frequencies, _count_usable(spark, data_dir), size)
+    return terms.select_vocabulary(frequencies, size)
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every corpus mail its unit-length TF-IDF vector over the corpus's own vocabulary."""
     rows, lists = corpus_and_lists(spark, data_dir)
-    frequencies = terms.term_frequencies(rows, lists)
-    vocabulary = terms.learn_vocabulary(frequencies, _count_usable(spark, data_dir), lists)
+    vocabulary = terms.learn_vocabulary(terms.term_frequencies(rows, lists), lists)
     return terms.tfidf_table(rows, vocabulary, "email_id")
 
 
