@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurescope.cluster import broadcast_if_small, materialize
+from lurescope.cluster import materialize
 from lurescope.functions.expressions import constant, count_at_most
 from lurescope.functions.labels import class_counts, is_phishing
-from lurescope.operators.relational import running_totals
+from lurescope.operators.relational import SALTS, join_salted, running_totals
 
 RECALL_TARGET_PCT = 95
 
@@ -54,12 +54,14 @@ def _histogram(scores: DataFrame) -> DataFrame:
     The cuts are quantiles of the run's phishing scores. Scores equal to a cut have a bin of their
     own, so a bin between two cuts holds few phishing rows however the scores are distributed.
     """
-    scores = materialize(scores.select("run_name", "label", "score"))
+    # Many rows may be equal in all three columns, so they are told apart by where they are stored.
+    salt = (F.spark_partition_id() % SALTS).alias("salt")
+    scores = materialize(scores.select("run_name", "label", "score", salt))
     shares = constant([cut / _N_CUTS for cut in range(_N_CUTS + 1)], "array<double>")
     quantiles = F.percentile_approx(F.when(is_phishing(), F.col("score")), shares)
     cuts = materialize(scores.groupBy("run_name").agg(F.array_distinct(quantiles).alias("cuts")))
     return (
-        scores.join(broadcast_if_small(cuts, cuts.count() * _N_CUTS), "run_name")
+        join_salted(scores, cuts, "run_name", cuts.count() * _N_CUTS)
         .withColumn("passed", count_at_most(F.col("cuts"), F.col("score"), _N_CUTS + 1))
         .withColumn("between", ~F.get("cuts", F.col("passed") - 1).eqNullSafe(F.col("score")))
         .groupBy("run_name", "passed", "between")

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lurescope.cluster import broadcast_if_small, materialize
+from lurescope.cluster import MAX_BROADCAST_ROWS, broadcast_if_small, materialize
 from lurescope.functions.expressions import ColumnOrName
 
 SALTS = 1024
@@ -18,6 +18,17 @@ def salt_of(*columns: ColumnOrName, salts: int = SALTS) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(salts))
 
 
+def join_salted(rows: DataFrame, table: DataFrame, key: str, size: int) -> DataFrame:
+    """Join a table of one row per key to rows that have a `salt`; `size` counts its values.
+
+    A table too large to broadcast is repeated for each salt that occurs with its key. Adaptive
+    execution is no help here, as it leaves a hot key whole when an aggregation by that key follows.
+    """
+    if size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key)
+    return rows.join(rows.select(key, "salt").distinct().join(table, key), [key, "salt"])
+
+
 def once_per_message(rows: DataFrame, *within: str) -> DataFrame:
     """Drop the rows that repeated deliveries produced.
 

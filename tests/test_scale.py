@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lurescope import cluster
 from lurescope.errors import JobError, UnusableData
-from lurescope.operators.relational import running_totals, top_per_group
+from lurescope.operators.relational import join_salted, running_totals, salt_of, top_per_group
 from lurescope.plans import (
     evaluation,
     ingest,
@@ -106,6 +106,17 @@ def test_a_hot_group_is_thinned_before_it_is_ranked(spark, k, thinned_by):
     )
 
 
+@pytest.mark.usefixtures("large_input")
+@pytest.mark.parametrize("size", [2, cluster.MAX_BROADCAST_ROWS + 1])
+def test_a_hot_key_is_joined_by_several_tasks(spark, size):
+    rows = spark.range(4000, numPartitions=4).withColumn("hot", F.col("id") > 0)
+    table = spark.range(2).select((F.col("id") > 0).alias("hot"), F.col("id").alias("value"))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = join_salted(rows.withColumn("salt", salt_of("id")), table, "hot", size)
+        assert_same_rows(joined.select("id", "value"), [(at, min(at, 1)) for at in range(4000)])
+        assert all(n < 2000 for _, n in joined.groupBy(F.spark_partition_id()).count().collect())
+
+
 @pytest.mark.parametrize("size", [1, 7, 40])
 def test_a_small_vocabulary_is_the_head_of_the_whole_one(spark, odd_dir, size):
     whole = run_statement("build_vocabulary", odd_dir)
