@@ -119,8 +119,9 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """All rows of `docs` with surrogates in `text`, and the kind and span of these `replacements`.
 
     Found are names (after a title or a common given name, and then wherever a part of them recurs
-    in the text), e-mail and IP addresses, phone, card, bank account and social security numbers,
-    passwords and access keys. Spans count code points of the new text from 0.
+    in the text), street, e-mail, IP and MAC addresses, phone, card, bank account and social
+    security numbers, passwords (also in links), access tokens and the lines of private keys. Spans
+    count code points of the new text from 0.
 
     A text without finds, null or empty, stays as it is with no replacements. Equal texts come out
     equal. Other columns stay, but for one called `replacements`, which is replaced.

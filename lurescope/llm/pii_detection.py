@@ -8,7 +8,15 @@ from typing import NamedTuple
 
 import regex
 
-from lurescope.llm.surrogates import FEMALE, GIVEN_NAMES, MALE, Form, iban_remainder, name_form
+from lurescope.llm.surrogates import (
+    ANY_SIGN,
+    FEMALE,
+    GIVEN_NAMES,
+    MALE,
+    Form,
+    iban_remainder,
+    name_form,
+)
 
 # Titles before a name, with the gender that they state.
 TITLES = {
@@ -27,6 +35,25 @@ _KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|xox[abp]-|sk-|sk_live_)"
 _SECRET_CHARACTER = r"[A-Za-z0-9_+/~-]"
 _NAME_OPENING = "|".join([*TITLES, *_GENDERS])
 _NAME_PART = r"\p{Lu}\p{Ll}++"
+# Between the lines of a key block, which inside a JSON string are parted by escapes.
+_KEY_LINE_BREAK = r"(?:\s|\\[rn])"
+_KEY_CHARACTER = r"[A-Za-z0-9+/]"
+_TOKEN_CHARACTER = r"[A-Za-z0-9_-]"
+
+# Words for a street in English, German, French and Spanish, each with its own order of parts.
+_STREET_EN = r"(?:Street|Avenue|Road|Lane|Boulevard|Ave|Rd|Blvd)"
+_STREET_DE = r"(?:straße|strasse|str\.|allee|gasse)"
+_STREET_FR = r"(?:rue|avenue|boulevard)"
+_STREET_ES = r"(?:Calle|Avenida)"
+_HOUSE = r"[1-9][0-9]{0,4}+[A-Za-z]?"
+_PARTICLE = r"(?:de la |de l'|del |des |du |de )?"
+_STREET_NAME = rf"(?P<name>{_NAME_PART}(?:[ -]{_NAME_PART}){{0,2}})"
+_STREET = regex.compile(
+    rf"{_NOT_IN_NUMBER}(?:{_HOUSE} {_STREET_NAME} {_STREET_EN}"
+    rf"|(?P<name>\p{{Lu}}\p{{Ll}}{{2,30}}){_STREET_DE} {_HOUSE}"
+    rf"|{_HOUSE},? {_STREET_FR} {_PARTICLE}{_STREET_NAME}"
+    rf"|{_STREET_ES} {_PARTICLE}{_STREET_NAME},? {_HOUSE}){_END_OF_NUMBER}"
+)
 
 
 class Mention(NamedTuple):
@@ -54,6 +81,11 @@ def _secret(value: str) -> tuple[str, Form]:
     return value, Form.of("secret", value, hexadecimal=set(value) <= set(string.hexdigits))
 
 
+def _key_material(value: str) -> tuple[str, Form]:
+    """Only its length stays. Where its capitals and digits stand is a quarter of a key's bits."""
+    return value, Form("secret", regex.sub(r"[^.]", ANY_SIGN, value), "", "")
+
+
 def _email(value: str) -> tuple[str, Form]:
     body, dot, ending = value.lower().rpartition(".")
     return value.lower(), Form.of("email", body, tail=dot + ending)
@@ -85,6 +117,18 @@ def _ipv6(value: str) -> tuple[str, Form] | None:
     return value.lower(), Form.of("ipv6", value.lower(), hexadecimal=True)
 
 
+def _mac(value: str) -> tuple[str, Form] | None:
+    """Six pairs of digits without any letter are more often a date and time."""
+    value = _compact(value).lower()
+    return None if value.isdigit() else (value, Form.of("mac", value, hexadecimal=True))
+
+
+def _street(value: str) -> tuple[str, Form]:
+    start, end = _STREET.fullmatch(value).span("name")
+    layout = regex.sub("[0-9]", "0", value[:start] + "{}" + value[end:])
+    return value, Form("street", layout, "", "")
+
+
 def _phone(value: str) -> tuple[str, Form] | None:
     value = _compact(value)
     return (value, Form.of("phone", value)) if len(value) >= 7 else None
@@ -92,6 +136,23 @@ def _phone(value: str) -> tuple[str, Form] | None:
 
 # In order of precedence. What stands before \K is context and stays, such as a country code.
 DETECTORS = (
+    Detector(
+        "PRIVATE KEY-----",
+        rf"(?:-----BEGIN (?:[A-Z]++ )?PRIVATE KEY-----|\G(?!\A)){_KEY_LINE_BREAK}++\K"
+        rf"(?:{_KEY_CHARACTER}{{40,}}+|{_KEY_CHARACTER}++(?==*+{_KEY_LINE_BREAK}*+-----END))",
+        _key_material,
+    ),
+    Detector(
+        r"\.eyJ",
+        rf"(?<![\w-])eyJ{_TOKEN_CHARACTER}++\.eyJ\K{_TOKEN_CHARACTER}++\.{_TOKEN_CHARACTER}++",
+        _key_material,
+    ),
+    Detector(
+        "Bearer ",
+        rf"\bBearer \K(?=[A-Za-z_-]*+[0-9]){_SECRET_CHARACTER}{{16,}}+(?!\.eyJ)",
+        _secret,
+    ),
+    Detector(r"://[^\s/]+@", r"://[^\s/:@]*+:\K[^\s/@\0]++(?=@)", _secret),
     Detector("@", r"(?<![\w.+-])[.+-]*+\K\w[\w.+-]*+@(?:[\w-]++\.)+\p{L}{2,24}(?!\w)", _email),
     Detector(
         _ASSIGNMENT,
@@ -111,6 +172,11 @@ DETECTORS = (
         r"(?i)(?<![\w:])[0-9a-f]{4}(?:::?[0-9a-f]{1,4}){1,7}(?![\w:])",
         _ipv6,
     ),
+    Detector(
+        r"(?:[[:xdigit:]]{2}[:-]){3}",
+        r"(?i)(?<![\w:-])[0-9a-f]{2}([:-])(?:[0-9a-f]{2}\1){4}[0-9a-f]{2}(?![\w:-])",
+        _mac,
+    ),
     Detector(
         r"\d{4}[ -]?\d{4}",
         rf"{_NOT_IN_NUMBER}(?:[0-9]{{4}}([ -]?)(?:[0-9]{{4}}\1){{2}}[0-9]{{4}}"
@@ -124,6 +190,11 @@ DETECTORS = (
         _phone,
     ),
     Detector(r"\+\d", r"(?<!\w)\+(?:[17]|[0-9]{2})\K(?:[ .()-]{0,2}[0-9]){7,12}(?!\w)", _phone),
+    Detector(
+        rf" {_STREET_EN}|{_STREET_DE} \d|\d\w?,? {_STREET_FR} |{_STREET_ES} ",
+        _STREET.pattern,
+        _street,
+    ),
 )
 HINTS = (*(detector.hint for detector in DETECTORS), rf"(?:{_NAME_OPENING})\.? \p{{Lu}}")
 

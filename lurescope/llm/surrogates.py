@@ -58,10 +58,15 @@ _SPELLINGS = {
         ("ος", "ης", "ας", "ου"),
     ),
 }
-# In a mask these stand for hexadecimal digits, and any other letter or digit for its alphabet.
-_HEXADECIMAL = {"f": "0123456789abcdef", "F": "0123456789ABCDEF"}
+ANY_SIGN = "z"
+# What these stand for in a mask. Any other letter or digit stands for its own alphabet.
+_WILDCARDS = {
+    "f": "0123456789abcdef",
+    "F": "0123456789ABCDEF",
+    ANY_SIGN: string.ascii_letters + string.digits,
+}
 _OCTETS = {1: range(1, 10), 2: range(10, 100), 3: range(100, 224)}
-_GROUPED_KINDS = ("phone", "card", "ssn", "iban")
+_GROUPED_KINDS = ("phone", "card", "ssn", "iban", "mac")
 _alphabets: dict[str, str] = {}
 
 
@@ -77,7 +82,8 @@ def _alphabet(character: str) -> str:
 class Form(NamedTuple):
     """All that a surrogate keeps of an entity. `head` and `tail` stay as they are.
 
-    The mask of a name is its script and gender, and otherwise has one sign per character.
+    The mask of a name is its script and gender. That of a street address has zeros for the house
+    number and braces for the name. Any other has one sign per character.
     """
 
     kind: str
@@ -126,12 +132,16 @@ def make_up(form: Form, random: Random, crowding: int = 0) -> str:
     """
     if form.kind == "name" and " " in form.mask:
         return _made_up_name(form, random, crowding)
+    if form.kind == "street":
+        name = _made_up_name(Form("name", "LATIN ", "", ""), random, crowding).capitalize()
+        numbered = (random.choice(string.digits[1:]) if s == "0" else s for s in form.mask)
+        return "".join(numbered).format(name)
     if form.kind == "ipv4":
         ranges = (range(256) if crowding else _OCTETS[len(octet)] for octet in form.mask.split("."))
         return ".".join(str(random.choice(octets)) for octets in ranges)
 
     mask = form.mask + "0" * crowding
-    signs = (_HEXADECIMAL.get(s) or (_alphabet(s) if s.isalnum() else s) for s in mask)
+    signs = (_WILDCARDS.get(s) or (_alphabet(s) if s.isalnum() else s) for s in mask)
     value = form.head + "".join(map(random.choice, signs)) + form.tail
     match form.kind:
         case "card":
@@ -147,8 +157,9 @@ def written_like(mention: str, kind: str, surrogate: str) -> str:
     """A canonical surrogate with the separators or the capitals of one mention."""
     if kind in _GROUPED_KINDS:
         signs = iter(surrogate)
-        return "".join(next(signs) if c.isalnum() else c for c in mention) + "".join(signs)
-    if kind == "secret":
+        grouped = "".join(next(signs) if c.isalnum() else c for c in mention) + "".join(signs)
+        return grouped.upper() if mention.isupper() else grouped
+    if kind in ("secret", "street"):
         return surrogate
     if mention.isupper():
         return surrogate.upper()
