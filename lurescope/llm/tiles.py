@@ -26,12 +26,14 @@ def tiled(rows: DataFrame, bucket: Sequence[str], part_rows: int) -> DataFrame:
         F.pmod(F.hash("node"), n_parts).alias("part"),
         F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("partner"),
     )
-    return copies.select(
+    placed = copies.select(
         *rows.columns,
         F.least("part", "partner").alias("low_part"),
         F.greatest("part", "partner").alias("high_part"),
         (F.col("part") > F.col("partner")).alias("is_high"),
     )
+    # After a shuffle join Spark would take the rows as grouped and leave a bucket in one task.
+    return placed.repartition(*bucket, *TILE)
 
 
 def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, bool]:
