@@ -7,7 +7,8 @@ size bound. A document's sketch for a partition is all its hashes up to the larg
 sketches, and so grows with the document.
 
 A sketch is longer than the number of shingles that a contained item may lack. The rest of it must
-be found, so the search misses nothing. Candidates are then verified on their actual words.
+be found, so the search misses nothing. Candidates are then verified, first on all their hashes and
+last on their actual words.
 """
 
 import math
@@ -25,6 +26,7 @@ from lurescope.cluster import per_worker
 from lurescope.functions.expressions import ColumnOrName
 from lurescope.llm import arrays
 from lurescope.llm.arrays import split_words, text_function, whole_text
+from lurescope.llm.staging import content_key, join_on, lookup_table
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -33,9 +35,17 @@ BLOCK_BYTES = 16 << 20
 # How many of its sketch's hashes even the largest item of a partition must have in a document.
 _SURE_MATCHES = 3
 _ITEM_OVERHEAD_BYTES = 64
+_MATCHES_AT_ONCE = 500_000
+_NO_HASHES = np.empty(0, np.uint64)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions in runs of some sizes from some starts, end to end."""
+    bounds = arrays.bounds_of(sizes)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
+
+
 class _Shingles(NamedTuple):
     """The shingles of some texts in order: their hashes, first words and bounds by text."""
 
@@ -48,8 +58,7 @@ class _Shingles(NamedTuple):
     @classmethod
     def of(cls, codes: np.ndarray, word_bounds: np.ndarray, width: int) -> "_Shingles":
         counts = np.maximum(np.diff(word_bounds) - width + 1, 0)
-        bounds = arrays.bounds_of(counts)
-        starts = np.arange(bounds[-1]) + np.repeat(word_bounds[:-1] - bounds[:-1], counts)
+        starts, bounds = _runs(word_bounds[:-1], counts), arrays.bounds_of(counts)
         words = codes.astype(np.uint64)
         hashes = np.full(max(len(words) - width + 1, 0), _ODD_MULTIPLIER)
         for at in range(width):
@@ -72,8 +81,11 @@ class _Partition(NamedTuple):
     hashes: np.ndarray
     items: np.ndarray
 
-    def matches(self, docs: _Shingles) -> tuple[np.ndarray, np.ndarray]:
-        """A document and an item for each distinct hash that their sketches share."""
+    def matches(self, docs: _Shingles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A document and an item for each distinct hash that their sketches share.
+
+        A prompt that opens many items matches them all, so documents are handed out in lots.
+        """
         sketch = np.flatnonzero(docs.hashes <= self.hashes[-1])
         slots = np.searchsorted(self.hashes, docs.hashes[sketch])
         shared = self.hashes[slots] == docs.hashes[sketch]
@@ -81,8 +93,9 @@ class _Partition(NamedTuple):
         hits = arrays.sorted_distinct(texts * len(self.hashes) + slots[shared])
         texts, slots = np.divmod(hits, len(self.hashes))
         sizes = np.searchsorted(self.hashes, self.hashes[slots], "right") - slots
-        postings = np.arange(sizes.sum()) + np.repeat(slots - arrays.bounds_of(sizes)[:-1], sizes)
-        return np.repeat(texts, sizes), self.items[postings]
+        lots = arrays.bounds_of(sizes)[np.searchsorted(texts, texts)] // _MATCHES_AT_ONCE
+        for lot in np.split(np.arange(len(hits)), np.flatnonzero(np.diff(lots)) + 1):
+            yield np.repeat(texts[lot], sizes[lot]), self.items[_runs(slots[lot], sizes[lot])]
 
 
 def _may_lack(n_shingles: int, min_containment: float) -> int:
@@ -97,15 +110,21 @@ class ContainmentIndex:
         self._vocabulary, codes, bounds = split_words(pa.array(texts, pa.string()))
         widths = np.minimum(np.diff(bounds), shingle_words).tolist()
         self._items = {width: _Shingles.of(codes, bounds, width) for width in set(widths) - {0}}
+        distinct = [
+            np.unique(self._items[width].hashes_of(item)) if width else _NO_HASHES
+            for item, width in enumerate(widths)
+        ]
+        self._hashes = np.concatenate([_NO_HASHES, *distinct])
+        self._bounds = arrays.bounds_of([len(hashes) for hashes in distinct])
+        self._spare = np.array([_may_lack(len(hashes), min_containment) for hashes in distinct])
         self._needed = np.zeros(len(texts), np.int64)
 
         sketches = defaultdict(dict)
-        for item, width in enumerate(widths):
+        for item, (width, hashes) in enumerate(zip(widths, distinct)):
             if width:
-                hashes = np.unique(self._items[width].hashes_of(item))
                 size_bound = 1 << (len(hashes) - 1).bit_length()
                 sketch = hashes[: _may_lack(size_bound, min_containment) + _SURE_MATCHES]
-                self._needed[item] = len(sketch) - _may_lack(len(hashes), min_containment)
+                self._needed[item] = len(sketch) - self._spare[item]
                 sketches[width, size_bound][item] = sketch
         self._partitions = defaultdict(list)
         for (width, _), members in sketches.items():
@@ -114,21 +133,28 @@ class ContainmentIndex:
             order = np.argsort(hashes)
             self._partitions[width].append(_Partition(hashes[order], items[order]))
 
-    def _candidates(self, docs: _Shingles) -> dict[int, list[int]]:
-        found, n_items = defaultdict(list), len(self._needed)
+    def _candidates(self, docs: _Shingles) -> Iterator[tuple[int, np.ndarray]]:
+        """Documents, each with the items of one partition that enough of its sketch matches."""
+        n_items = len(self._needed)
         for partition in self._partitions[docs.width]:
-            texts, items = partition.matches(docs)
-            pairs, n_matches = np.unique(texts * n_items + items, return_counts=True)
-            for pair in pairs[n_matches >= self._needed[pairs % n_items]].tolist():
-                found[pair // n_items].append(pair % n_items)
-        return found
+            for texts, items in partition.matches(docs):
+                pairs, n_matches = np.unique(texts * n_items + items, return_counts=True)
+                texts, items = np.divmod(pairs[n_matches >= self._needed[pairs % n_items]], n_items)
+                texts, firsts = np.unique(texts, return_index=True)
+                yield from zip(texts.tolist(), np.split(items, firsts[1:]))
 
     def _verified(self, docs: _Shingles) -> Iterator[tuple[int, int, float]]:
         known = self._items[docs.width]
-        for text, items in self._candidates(docs).items():
-            sought = np.concatenate([known.hashes_of(item) for item in items])
+        for text, items in self._candidates(docs):
+            own, starts = np.sort(docs.hashes_of(text)), self._bounds[items]
+            sizes = self._bounds[items + 1] - starts
+            sought = self._hashes[_runs(starts, sizes)]
+            lacking = own.take(np.searchsorted(own, sought), mode="clip") != sought
+            close = items[arrays.run_sums(lacking, arrays.bounds_of(sizes)) <= self._spare[items]]
+            if not len(close):
+                continue
             present = docs.words_of(text, np.isin(docs.hashes_of(text), sought))
-            for item in items:
+            for item in close.tolist():
                 shingles = known.words_of(item)
                 containment = len(shingles & present) / len(shingles)
                 if containment >= self._min_containment:
@@ -199,7 +225,15 @@ def drop_contaminated(
     min_containment: float = MIN_CONTAINMENT,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows of `docs` that `find_contamination` would not report, with all their columns."""
-    for search in _block_searches(benchmark, shingle_words, min_containment, block_bytes):
-        docs = docs.where(F.size(search) == 0)
-    return docs
+    """The rows of `docs` that `find_contamination` would not report, with all their columns.
+
+    One block is a plain filter. A chain of filters would load all blocks into every task, so
+    several blocks each get a scan of their own, and the texts that they find are then removed.
+    """
+    searches = list(_block_searches(benchmark, shingle_words, min_containment, block_bytes))
+    if len(searches) == 1:
+        return docs.where(F.size(searches[0]) == 0)
+    key = content_key(docs["text"])
+    found = (docs.where(F.size(search) > 0).select(key.alias("key")) for search in searches)
+    leaks = lookup_table(reduce(DataFrame.union, found).distinct(), "leaks")
+    return join_on(docs, key, leaks, "anti")

@@ -2,6 +2,8 @@
 
 import random
 import re
+import time
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -49,6 +51,23 @@ def test_no_item_near_the_threshold_is_missed(threshold):
     assert 50 < len({at for at, *_ in hits}) < 290
 
 
+def test_a_prompt_that_all_items_and_texts_share_takes_little_memory_and_time():
+    prompt = made_up_text(16, 0)
+    items = [f"{prompt} {made_up_text(20, seed)}" for seed in range(1, 2001)]
+    index, texts = ContainmentIndex(range(2000), items, 5, 0.8), [prompt] * 2000
+    texts[3], texts[1500] = items[7], items[9]
+    started = time.process_time()
+    tracemalloc.start()
+    try:
+        found = index.search(pa.array(texts))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    hits = [(at, hit["item_id"]) for at, own in enumerate(found.to_pylist()) for hit in own]
+    assert hits == [(3, 7), (1500, 9)]
+    assert peak < 64 << 20 and time.process_time() - started < 20
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 400])
 def test_odd_rows_in_one_block_or_several(spark, block_bytes):
     item = "Große " + made_up_text(19, 1)
@@ -57,7 +76,8 @@ def test_odd_rows_in_one_block_or_several(spark, block_bytes):
     items += [(3, None), (4, "?!"), (5, "two spaces")]
     texts = [*ODD_TEXTS, item, item, item.upper().replace(" ", "!! "), first, second]
     texts += [f"{made_up_text(60_000, 7)} {made_up_text(9, 2)} {made_up_text(500, 8)}"]
-    docs, benchmark = texts_frame(spark, texts, "item_id", "items"), frame(spark, items, ITEMS)
+    docs = texts_frame(spark, texts, "item_id", "items", "key")
+    benchmark = frame(spark, items, ITEMS)
 
     expected = list(brute_force(texts, items))
     assert len(expected) == 5
