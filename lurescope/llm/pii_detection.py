@@ -24,6 +24,27 @@ TITLES = {
     **dict.fromkeys(("Mr", "Herr", "Herrn", "Monsieur", "Señor"), MALE),
     **dict.fromkeys(("Dr", "Prof")),
 }
+# The length of an international bank account number, and the countries that use it.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
 
 _GENDERS = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
 _NOT_IN_NUMBER = r"(?<!\w|\d\.)"
@@ -39,6 +60,16 @@ _NAME_PART = r"\p{Lu}\p{Ll}++"
 _KEY_LINE_BREAK = r"(?:\s|\\[rn])"
 _KEY_CHARACTER = r"[A-Za-z0-9+/]"
 _TOKEN_CHARACTER = r"[A-Za-z0-9_-]"
+_TOKEN_PREFIX = r"(?:github_pat_|sk-proj-)"
+# Only its length tells an account number from an amount after it. Other countries come last.
+_IBAN = "|".join(
+    [rf"(?:{lands})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, lands in IBAN_LENGTHS.items()]
+    + [r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?"]
+)
+_NO_YEAR_BEFORE_CARD = r"(?!(?:19|20)[0-9]{2}(?: [0-9]{4}){4})"
+# A colon beside an address is punctuation, unless a further hexadecimal group lies beyond it.
+_NOT_IN_GROUPS = r"(?<!\w|::|\b[0-9a-f]{1,4}:)"
+_END_OF_GROUPS = r"(?!\w|:[0-9a-f:])"
 
 # Words for a street in English, German, French and Spanish, each with its own order of parts.
 _STREET_EN = r"(?:Street|Avenue|Road|Lane|Boulevard|Ave|Rd|Blvd)"
@@ -161,25 +192,26 @@ DETECTORS = (
         _secret,
     ),
     Detector(_KEY_PREFIX, rf"\b{_KEY_PREFIX}\K(?:[0-9]++-){{0,3}}[A-Za-z0-9]{{16,}}+", _secret),
-    Detector(
-        r"[A-Z]{2}\d\d", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b", _iban
-    ),
+    Detector(_TOKEN_PREFIX, rf"\b{_TOKEN_PREFIX}\K{_TOKEN_CHARACTER}{{16,}}+", _secret),
+    Detector(r"[A-Z]{2}\d\d", rf"\b(?=[A-Z]{{2}}[0-9])(?:{_IBAN})\b", _iban),
     Detector(
         r"\d\.\d+\.\d", rf"{_NOT_IN_NUMBER}(?:{_OCTET}\.){{3}}{_OCTET}{_END_OF_NUMBER}", _ipv4
     ),
     Detector(
         r"[[:xdigit:]]:[[:xdigit:]]*:",
-        r"(?i)(?<![\w:])[0-9a-f]{4}(?:::?[0-9a-f]{1,4}){1,7}(?![\w:])",
+        rf"(?i){_NOT_IN_GROUPS}[0-9a-f]{{4}}(?:::?[0-9a-f]{{1,4}}){{1,7}}{_END_OF_GROUPS}",
         _ipv6,
     ),
     Detector(
         r"(?:[[:xdigit:]]{2}[:-]){3}",
-        r"(?i)(?<![\w:-])[0-9a-f]{2}([:-])(?:[0-9a-f]{2}\1){4}[0-9a-f]{2}(?![\w:-])",
+        rf"(?i)(?<!-){_NOT_IN_GROUPS}[0-9a-f]{{2}}([:-])(?:[0-9a-f]{{2}}\1){{4}}[0-9a-f]{{2}}"
+        rf"(?!-){_END_OF_GROUPS}",
         _mac,
     ),
     Detector(
         r"\d{4}[ -]?\d{4}",
-        rf"{_NOT_IN_NUMBER}(?:[0-9]{{4}}([ -]?)(?:[0-9]{{4}}\1){{2}}[0-9]{{4}}"
+        rf"{_NOT_IN_NUMBER}{_NO_YEAR_BEFORE_CARD}"
+        rf"(?:[0-9]{{4}}([ -]?)(?:[0-9]{{4}}\1){{2}}[0-9]{{4}}"
         rf"|3[47][0-9]{{2}}([ -]?)[0-9]{{6}}\2[0-9]{{5}}){_END_OF_NUMBER}",
         _card,
     ),
@@ -201,7 +233,7 @@ HINTS = (*(detector.hint for detector in DETECTORS), rf"(?:{_NAME_OPENING})\.? \
 _PATTERNS = [regex.compile(detector.pattern) for detector in DETECTORS]
 _FULL_NAME = regex.compile(
     rf"\b(?:(?:(?P<title>\L<titles>)\.? ){{1,3}}+(?:(?P<given>{_NAME_PART}) )?"
-    rf"|(?:(?P<given>\L<given>) ){{1,3}}(?:\p{{Lu}}\. )?)"
+    rf"|(?P<given>\L<given>) )(?:(?P<given>\L<given>) ){{0,2}}(?:\p{{Lu}}\. )?(?:\p{{Lu}}['’])?"
     rf"(?P<family>{_NAME_PART}(?:{_NAME_PART})?+)(?:-(?P<family>{_NAME_PART}))?\b",
     titles=list(TITLES),
     given=list(_GENDERS),
