@@ -5,7 +5,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lurescope.functions.expressions import ColumnOrName, batch_function, or_empty, ratio, strings
+from lurescope.functions.expressions import (
+    ColumnOrName,
+    batch_function,
+    in_slices,
+    or_empty,
+    ratio,
+    strings,
+)
 from lurescope.word_lists import CUE_LISTS, WordLists
 
 # Money matters from most to least alarming; a mail gets the first that applies.
@@ -28,6 +35,7 @@ def find_cues(content: ColumnOrName, lists: WordLists) -> Column:
     automaton.make_automaton()
 
     @batch_function("array<string>")
+    @in_slices
     def cues_in(texts: pa.Array) -> pa.Array:
         lowered = map(str.lower, texts.to_pylist())
         found = [sorted({phrase for _, phrase in automaton.iter(text)}) for text in lowered]

@@ -1,15 +1,19 @@
 """General building blocks for column expressions."""
 
 import json
-from collections.abc import Callable, Iterable
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, wraps
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 ColumnOrName = Column | str
 
+# Counting terms takes some twenty times the bytes of the text.
+SLICE_BYTES = 512 << 10
+
 _MICROS_PER_HOUR = 3_600_000_000
 
 # For builders of large expressions over fixed column names. Every node of an expression costs
@@ -34,6 +38,33 @@ def batch_function(return_type: DataType | str) -> Callable:
     return lambda function: F.arrow_udf(function, return_type).asNondeterministic()
 
 
+def _slices(*columns: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
+    """Halve a batch until each part is within SLICE_BYTES or is a single row."""
+    half = len(columns[0]) // 2
+    if half and sum(column.nbytes for column in columns) > SLICE_BYTES:
+        yield from _slices(*(column[:half] for column in columns))
+        yield from _slices(*(column[half:] for column in columns))
+    else:
+        yield columns
+
+
+def in_slices(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """Decorate a function of Arrow arrays so that it works through a batch a few rows at a time.
+
+    Spark sends up to 64 MB at once. It also keeps its Python workers and deals the steps out to
+    them anew for each task, so that in time all would hold what the hungriest step once took.
+    Arrow's freed memory is therefore handed back after each batch.
+    """
+
+    @wraps(function)
+    def sliced(*columns: pa.Array) -> pa.Array:
+        result = pa.concat_arrays([function(*part) for part in _slices(*columns)])
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return sliced
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested literal, handed over as one JSON text that the optimizer folds."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

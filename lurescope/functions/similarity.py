@@ -9,7 +9,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.cluster import per_worker
-from lurescope.functions.expressions import ColumnOrName, batch_function
+from lurescope.functions.expressions import ColumnOrName, batch_function, in_slices
 from lurescope.word_lists import WordLists
 
 # Below this similarity, in percent, a resemblance is taken for chance.
@@ -39,7 +39,13 @@ class _BrandMatcher:
         self.alphabet = sorted(set("".join(brands)))
         self.lengths = np.array([len(brand) for brand in brands])
         self.letters = np.array([self._letters(brand) for brand in brands], ndmin=2)
-        self.matches = lru_cache(REMEMBERED_LABELS)(self._matches)
+        self.longest = max(map(len, brands), default=0)
+        self._remembered = lru_cache(REMEMBERED_LABELS)(self._matches)
+
+    def matches(self, candidate: str) -> list[tuple[float, str]]:
+        """As `_matches`, from a cache. A name too long to resemble any brand is kept out of it."""
+        in_reach = 200 * self.longest >= LOOKALIKE_PERCENT * (self.longest + len(candidate))
+        return self._remembered(candidate) if in_reach else []
 
     def _letters(self, name: str) -> list[int]:
         return [name.count(letter) for letter in self.alphabet]
@@ -62,6 +68,7 @@ def closest_brand(labels: ColumnOrName, lists: WordLists) -> Column:
     matcher = per_worker(SparkSession.active(), _BrandMatcher, lists.distinct("brand"))
 
     @batch_function("struct<similarity:double,brand:string>")
+    @in_slices
     def best_match(candidates: pa.Array) -> pa.Array:
         matches = matcher().matches
         best = [

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lurescope.functions.expressions import ColumnOrName, batch_function, or_empty
+from lurescope.functions.expressions import ColumnOrName, batch_function, in_slices, or_empty
 
 MIN_WORD_LENGTH = 2
 
@@ -65,6 +65,7 @@ def term_counts(text: ColumnOrName, stop_words: Sequence[str]) -> Column:
     """array<struct<term, tf>> of a text's distinct terms."""
 
     @batch_function("array<struct<term:string,tf:int>>")
+    @in_slices
     def counted_terms(texts: pa.Array) -> pa.Array:
         counts = count_batch(texts, stop_words)
         cells = {"term": counts.terms.take(counts.codes), "tf": counts.tf.astype(np.int32)}

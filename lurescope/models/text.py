@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.cluster import in_parallel, materialize
-from lurescope.functions.expressions import ColumnOrName, batch_function, sigmoid
+from lurescope.functions.expressions import ColumnOrName, batch_function, in_slices, sigmoid
 from lurescope.functions.labels import CLASS_NAMES
 from lurescope.functions.terms import per_row, spaced_words
 from lurescope.models.logistic import ClassSizes, LinearFit, fit_logistic, require_both_classes
@@ -49,6 +49,7 @@ class TextModel:
         """Each member's log-odds for a vector that `tfidf_vector` has made."""
 
         @batch_function("array<double>")
+        @in_slices
         def vector_margins(indices: pa.Array, values: pa.Array) -> pa.Array:
             parts = pc.list_parent_indices(indices), indices.flatten(), values.flatten()
             return self._margins(Cells(*(part.to_numpy() for part in parts)), len(indices))
@@ -58,6 +59,7 @@ class TextModel:
 
     def _assess(self, text: ColumnOrName) -> Column:
         @batch_function("struct<n_known:int,margins:array<double>>")
+        @in_slices
         def text_margins(texts: pa.Array) -> pa.Array:
             cells = self.vocabulary.weigh(texts)
             fields = {
@@ -75,6 +77,7 @@ class TextModel:
         fields = "direction:string,rank:int,term:string,tf:int,contribution:double,share:double"
 
         @batch_function(f"array<struct<{fields}>>")
+        @in_slices
         def strongest_terms(texts: pa.Array) -> pa.Array:
             cells = self.vocabulary.weigh(texts)
             pushes = cells.values * pulls[cells.features]

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 
-from lurescope.functions.expressions import ColumnOrName, batch_function
+from lurescope.functions.expressions import ColumnOrName, batch_function, in_slices
 from lurescope.functions.terms import TermCounts, count_batch, per_row, spaced_words
 
 _SPARSE_VECTOR = 0
@@ -65,6 +65,7 @@ def tfidf_vector(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
     """The sparse MLlib vector of a text."""
 
     @batch_function(VectorUDT())
+    @in_slices
     def vectorize(texts: pa.Array) -> pa.Array:
         cells, size = vocabulary.weigh(texts), len(texts)
         fields = {
@@ -82,6 +83,7 @@ def term_coverage(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
     """struct<n_terms, n_known>: a text's term occurrences in all and within the vocabulary."""
 
     @batch_function("struct<n_terms:bigint,n_known:bigint>")
+    @in_slices
     def covered_terms(texts: pa.Array) -> pa.Array:
         counts = count_batch(texts, vocabulary.stop_words)
         known = vocabulary.features_of(counts) >= 0
