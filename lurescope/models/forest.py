@@ -32,6 +32,7 @@ MAX_BINS = 128
 ROWS_PER_TASK = 100_000
 
 _NO_CHILD = -1
+_WALKS_AT_ONCE = 65_536
 _EXAMPLES_PER_LOT = 1024
 _TOTAL_WEIGHT = 2.0**48
 
@@ -105,15 +106,25 @@ class Forest:
             depth=_depth(roots, left, right),
         )
 
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """Walk all trees level by level. Few input patterns recur a lot, so each walks once."""
-        patterns, pattern_of_row = np.unique(inputs, axis=0, return_inverse=True)
+    def _votes(self, patterns: np.ndarray) -> np.ndarray:
+        """Walk all trees level by level, and add up the probabilities that a pattern reaches."""
         nodes = np.tile(self.roots, (len(patterns), 1))
         for _ in range(self.depth):
             values = np.take_along_axis(patterns, self.feature[nodes], axis=1)
             below = np.where(values <= self.threshold[nodes], self.left[nodes], self.right[nodes])
             nodes = np.where(below == _NO_CHILD, nodes, below)
-        return self.probability[nodes].sum(axis=1)[pattern_of_row] / max(len(self.roots), 1)
+        return self.probability[nodes].sum(axis=1)
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """The mean vote of the trees. Few input patterns recur a lot, so each walks once.
+
+        A walk takes memory for every pair of pattern and tree, so the patterns go in blocks.
+        """
+        patterns, pattern_of_row = np.unique(inputs, axis=0, return_inverse=True)
+        n_trees = max(len(self.roots), 1)
+        size = math.ceil(_WALKS_AT_ONCE / n_trees)
+        blocks = np.split(patterns, range(size, len(patterns), size))
+        return np.concatenate([self._votes(block) for block in blocks])[pattern_of_row] / n_trees
 
     def score(self, links: Column) -> Column:
         """The phishing probability for a struct of URL features; 0 for a mail without links."""

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from lurescope.functions import expressions, similarity
 from lurescope.functions.terms import term_counts
+from lurescope.models.forest import URL_INPUTS, Forest
 from lurescope.models.text import TextModel
 from lurescope.models.vocabulary import Vocabulary, term_coverage, tfidf_vector
 from lurescope.plans import streams
+from lurescope.sources.tables import SCHEMAS
 from tests.brute_force.jobs import expected_for
-from tests.helpers import add_file, assert_same_rows, evaluate, write_tables
+from tests.helpers import add_file, arrow_table, assert_same_rows, evaluate, write_tables
 from tests.odd_tables import LURES, NOTICES, START, odd_tables
 
 ALLOWED_BYTES = 16 << 20
@@ -103,6 +105,28 @@ def test_a_large_batch_is_scored_in_little_memory(spark, long_mail):
     )
 
 
+@pytest.mark.usefixtures("spark")
+def test_many_link_patterns_walk_the_forest_in_little_memory():
+    n_trees, nodes = 200, []
+    for tree in range(n_trees):
+        root, left, right = range(3 * tree, 3 * tree + 3)
+        nodes += [
+            (root, tree, True, "url_count", float(tree), left, right, 0.5),
+            (left, tree, False, None, None, None, None, 0.0),
+            (right, tree, False, None, None, None, None, 1.0),
+        ]
+    forest = Forest.from_table(arrow_table(nodes, SCHEMAS["model_trees"]))
+    inputs = np.random.default_rng(0).integers(0, n_trees, (10_000, len(URL_INPUTS))).astype(float)
+    tracemalloc.start()
+    try:
+        scores, peak = forest.predict(inputs), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < ALLOWED_BYTES
+    assert np.array_equal(scores, inputs[:, URL_INPUTS.index("url_count")] / n_trees)
+    assert forest.predict(inputs[:0]).tolist() == []
+
+
 def test_long_link_names_do_not_pile_up_in_a_worker():
     matcher = similarity._BrandMatcher(["qzv", "gatoshpay"])
     tracemalloc.start()
