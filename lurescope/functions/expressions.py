@@ -38,12 +38,12 @@ def batch_function(return_type: DataType | str) -> Callable:
     return lambda function: F.arrow_udf(function, return_type).asNondeterministic()
 
 
-def _slices(*columns: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
+def slices(*columns: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
     """Halve a batch until each part is within SLICE_BYTES or is a single row."""
     half = len(columns[0]) // 2
     if half and sum(column.nbytes for column in columns) > SLICE_BYTES:
-        yield from _slices(*(column[:half] for column in columns))
-        yield from _slices(*(column[half:] for column in columns))
+        yield from slices(*(column[:half] for column in columns))
+        yield from slices(*(column[half:] for column in columns))
     else:
         yield columns
 
@@ -58,7 +58,7 @@ def in_slices(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
 
     @wraps(function)
     def sliced(*columns: pa.Array) -> pa.Array:
-        result = pa.concat_arrays([function(*part) for part in _slices(*columns)])
+        result = pa.concat_arrays([function(*part) for part in slices(*columns)])
         pa.default_memory_pool().release_unused()
         return result
 

@@ -1,14 +1,15 @@
 """Term statistics of a corpus: counts, vocabulary, TF-IDF weights and class shortcuts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lurescope.cluster import broadcast_if_small, collect_bounded, materialize
-from lurescope.functions.expressions import or_unknown
+from lurescope.functions.expressions import or_unknown, slices
 from lurescope.functions.labels import LEGITIMATE, PHISHING, class_counts, is_phishing
-from lurescope.functions.terms import term_counts
+from lurescope.functions.terms import count_batch, spaced_words, term_counts
 from lurescope.models.vocabulary import Vocabulary, term_coverage, tfidf_vector
 from lurescope.operators.relational import top_per_group
 from lurescope.word_lists import WordLists
@@ -26,11 +27,26 @@ def count_terms(rows: DataFrame, lists: WordLists, *keep: str) -> DataFrame:
 
 
 def term_frequencies(rows: DataFrame, lists: WordLists, *group: str) -> DataFrame:
-    """Per term and for EVERY_MAIL, the mails that hold it (`df`) and its count (`total_tf`)."""
-    once = F.struct(F.lit(EVERY_MAIL).alias("term"), F.lit(1).alias("tf"))
+    """Per term and for EVERY_MAIL, the mails that hold it (`df`) and its count (`total_tf`).
+
+    Spelled out, a batch's terms take several times its text, so Spark gets them slice by slice.
+    """
+    stop_words = lists.stop_words
+    schema = rows.select(*group, F.lit("").alias("term"), F.lit(1).cast("long").alias("tf")).schema
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *keys, texts in slices(*batch.columns):
+                counts = count_batch(texts, stop_words)
+                cells = counts.terms.take(counts.codes), counts.tf
+                once = pa.repeat(EVERY_MAIL, len(texts)).cast(texts.type), pa.repeat(1, len(texts))
+                yield pa.record_batch([*(k.take(counts.rows) for k in keys), *cells], schema.names)
+                yield pa.record_batch([*keys, *once], schema.names)
+            pa.default_memory_pool().release_unused()
+
     return (
-        rows.withColumn("counts", term_counts("text", lists.stop_words))
-        .select(*group, F.inline(F.array_append("counts", once)))
+        rows.select(*group, spaced_words("text").alias("_words"))
+        .mapInArrow(counted, schema)
         .groupBy(*group, "term")
         .agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
     )

@@ -2,6 +2,7 @@
 
 import tracemalloc
 from functools import wraps
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,11 @@ from lurescope.functions.terms import term_counts
 from lurescope.models.forest import URL_INPUTS, Forest
 from lurescope.models.text import TextModel
 from lurescope.models.vocabulary import Vocabulary, term_coverage, tfidf_vector
+from lurescope.operators.terms import EVERY_MAIL, term_frequencies
 from lurescope.plans import streams
 from lurescope.sources.tables import SCHEMAS
 from tests.brute_force.jobs import expected_for
-from tests.helpers import add_file, arrow_table, assert_same_rows, evaluate, write_tables
+from tests.helpers import add_file, arrow_table, assert_same_rows, evaluate, frame, write_tables
 from tests.odd_tables import LURES, NOTICES, START, odd_tables
 
 ALLOWED_BYTES = 16 << 20
@@ -61,6 +63,30 @@ def little_memory(spark, monkeypatch):
     assert n_batches.value
 
 
+@pytest.fixture
+def small_results(spark, monkeypatch):
+    """Fail a task in which Python hands Spark over ALLOWED_BYTES of Arrow data at a time."""
+    frames, n_results = type(spark.range(0)), spark.sparkContext.accumulator(0)
+    arrow_udf, map_in_arrow = F.arrow_udf, frames.mapInArrow
+
+    def checked(result):
+        if result.nbytes > ALLOWED_BYTES:
+            raise MemoryError(f"A result took {result.nbytes >> 20} MB")
+        n_results.add(1)
+        return result
+
+    def watched_udf(function, return_type):
+        return arrow_udf(wraps(function)(lambda *columns: checked(function(*columns))), return_type)
+
+    def watched_map(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: map(checked, function(batches)), schema)
+
+    monkeypatch.setattr(F, "arrow_udf", watched_udf)
+    monkeypatch.setattr(frames, "mapInArrow", watched_map)
+    yield
+    assert n_results.value
+
+
 @pytest.fixture
 def long_mail(tmp_path):
     """A feed with COPIES messages for each long mail, and what is expected for one of each."""
@@ -153,3 +179,21 @@ def test_terms_do_not_depend_on_where_a_batch_is_cut(spark, monkeypatch, step):
     whole = evaluate(spark, step, texts)
     monkeypatch.setattr(expressions, "SLICE_BYTES", 1)
     assert evaluate(spark, step, texts) == whole
+
+
+@pytest.mark.usefixtures("small_results")
+def test_term_frequencies_never_hold_all_terms_of_a_large_batch(spark, lists):
+    words = [f"word{at}" for at in range(5000)]
+    mails = [("long", " ".join(words)), (None, "Prize, prize"), (None, None), ("blank", "")]
+    rows = frame(spark, mails * COPIES, "source string, text string").coalesce(1)
+    terms = [EVERY_MAIL, *words, *map(" ".join, pairwise(words))]
+    assert_same_rows(
+        term_frequencies(rows, lists, "source"),
+        [
+            *(("long", term, COPIES, COPIES) for term in terms),
+            (None, "prize", COPIES, 2 * COPIES),
+            (None, "prize prize", COPIES, COPIES),
+            (None, EVERY_MAIL, 2 * COPIES, 2 * COPIES),
+            ("blank", EVERY_MAIL, COPIES, COPIES),
+        ],
+    )
