@@ -62,7 +62,7 @@ def per_row(rows: np.ndarray, values: np.ndarray | pa.Array, n_rows: int) -> pa.
 
 
 def term_counts(text: ColumnOrName, stop_words: Sequence[str]) -> Column:
-    """array<struct<term, tf>> of a text's distinct terms."""
+    """array<struct<term, tf>> of a text's distinct terms, ordered by term."""
 
     @batch_function("array<struct<term:string,tf:int>>")
     @in_slices
@@ -71,4 +71,4 @@ def term_counts(text: ColumnOrName, stop_words: Sequence[str]) -> Column:
         cells = {"term": counts.terms.take(counts.codes), "tf": counts.tf.astype(np.int32)}
         return per_row(counts.rows, pa.record_batch(cells).to_struct_array(), len(texts))
 
-    return counted_terms(spaced_words(text))
+    return F.sort_array(counted_terms(spaced_words(text)))
