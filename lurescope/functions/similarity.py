@@ -1,7 +1,7 @@
 """How closely a domain label imitates a brand."""
 
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,24 +40,35 @@ class _BrandMatcher:
         self.lengths = np.array([len(brand) for brand in brands])
         self.letters = np.array([self._letters(brand) for brand in brands], ndmin=2)
         self.longest = max(map(len, brands), default=0)
-        self._remembered = lru_cache(REMEMBERED_LABELS)(self._matches)
+        self._remembered: dict[str, list[tuple[float, str]]] = {}
 
     def matches(self, candidate: str) -> list[tuple[float, str]]:
-        """As `_matches`, from a cache. A name too long to resemble any brand is kept out of it."""
-        in_reach = 200 * self.longest >= LOOKALIKE_PERCENT * (self.longest + len(candidate))
-        return self._remembered(candidate) if in_reach else []
+        """Similarity and name of each brand that the candidate imitates.
+
+        More mail brings ever more names, so only the few that took a comparison are remembered.
+        """
+        if candidate in self._remembered:
+            return self._remembered[candidate]
+        if not (brands := self._within_reach(candidate)):
+            return []
+        scored = [(SequenceMatcher(None, candidate, b, autojunk=False).ratio(), b) for b in brands]
+        found = [match for match in scored if match[0] >= LOOKALIKE_SIMILARITY]
+        if len(self._remembered) >= REMEMBERED_LABELS:
+            self._remembered.clear()
+        self._remembered[candidate] = found
+        return found
 
     def _letters(self, name: str) -> list[int]:
         return [name.count(letter) for letter in self.alphabet]
 
-    def _matches(self, candidate: str) -> list[tuple[float, str]]:
-        """Similarity and name of each brand that the candidate imitates."""
+    def _within_reach(self, candidate: str) -> list[str]:
+        """The brands that the candidate's length and letters do not rule out."""
+        if 200 * self.longest < LOOKALIKE_PERCENT * (self.longest + len(candidate)):
+            return []
         # Two names cannot match in more letters than they share, which rules most brands out.
         shared = np.minimum(self.letters, self._letters(candidate)).sum(axis=1)
         reachable = 2 * shared / (self.lengths + len(candidate)) >= LOOKALIKE_SIMILARITY
-        brands = [self.brands[at] for at in reachable.nonzero()[0]]
-        scored = [(SequenceMatcher(None, candidate, b, autojunk=False).ratio(), b) for b in brands]
-        return [match for match in scored if match[0] >= LOOKALIKE_SIMILARITY]
+        return [self.brands[at] for at in reachable.nonzero()[0]]
 
 
 def closest_brand(labels: ColumnOrName, lists: WordLists) -> Column:
@@ -70,7 +81,7 @@ def closest_brand(labels: ColumnOrName, lists: WordLists) -> Column:
     @batch_function("struct<similarity:double,brand:string>")
     @in_slices
     def best_match(candidates: pa.Array) -> pa.Array:
-        matches = matcher().matches
+        matches = cache(matcher().matches)
         best = [
             min(
                 (match for name in names for match in matches(name)),

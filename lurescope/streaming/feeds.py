@@ -6,11 +6,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.cluster import spread
+from lurescope.functions.expressions import SLICE_BYTES
 from lurescope.sources import store
 from lurescope.sources.tables import SCHEMAS, require_tables
 
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 3 * SLICE_BYTES
 
 
 def _feed_of_file(spark: SparkSession, path: str, schema: str, feed: str) -> str:
@@ -29,6 +32,18 @@ def _feed_of_file(spark: SparkSession, path: str, schema: str, feed: str) -> str
     return f"{feed}/v*"
 
 
+def _prepared(batch: DataFrame) -> DataFrame:
+    """A stream's batch, dealt over all cores and sent to their Python workers in small portions.
+
+    Each worker would otherwise hold up to 64 MB of mail, and more while the next portion arrives.
+    A stream runs in its own copy of the session, so the caller's settings stay as they are.
+    """
+    settings = batch.sparkSession.conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return spread(batch)
+
+
 def follow_table(
     spark: SparkSession,
     data_dir: str,
@@ -55,7 +70,7 @@ def follow_table(
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch or MAX_FILES_PER_BATCH)
         .parquet(path)
-        .writeStream.foreachBatch(lambda rows, batch_id: handle(spread(rows), batch_id))
+        .writeStream.foreachBatch(lambda rows, batch_id: handle(_prepared(rows), batch_id))
         .option("checkpointLocation", f"{job_dir}/progress")
         .trigger(**{"processingTime": every} if every else {"availableNow": True})
         .start()

@@ -14,11 +14,22 @@ from lurescope.functions.terms import term_counts
 from lurescope.models.forest import URL_INPUTS, Forest
 from lurescope.models.text import TextModel
 from lurescope.models.vocabulary import Vocabulary, term_coverage, tfidf_vector
+from lurescope.operators.cascade import predict_messages
 from lurescope.operators.terms import EVERY_MAIL, term_frequencies
 from lurescope.plans import streams
-from lurescope.sources.tables import SCHEMAS
+from lurescope.sources.bundle import load_cascade
+from lurescope.sources.tables import SCHEMAS, read_table
+from lurescope.streaming.feeds import follow_table
 from tests.brute_force.jobs import expected_for
-from tests.helpers import add_file, arrow_table, assert_same_rows, evaluate, frame, write_tables
+from tests.helpers import (
+    add_file,
+    arrow_table,
+    assert_same_rows,
+    evaluate,
+    frame,
+    physical_plan,
+    write_tables,
+)
 from tests.odd_tables import LURES, NOTICES, START, odd_tables
 
 ALLOWED_BYTES = 16 << 20
@@ -131,6 +142,33 @@ def test_a_large_batch_is_scored_in_little_memory(spark, long_mail):
     )
 
 
+@pytest.mark.parametrize(("chosen", "most_bytes"), [(None, 2 << 20), ("100k", 200 << 10)])
+def test_a_stream_sends_python_all_mail_in_small_portions(spark, tmp_path, chosen, most_bytes):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    if chosen:
+        session.conf.set(setting, chosen)
+    feed, n_mails, sizes = str(tmp_path / "feed"), 1000, []
+    add_file(feed, "inbox", [(at, START, None, None, None, FILLER) for at in range(n_mails)])
+
+    @expressions.batch_function("bigint")
+    def portion_size(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    def measure(mail, _):
+        sizes.extend(size for (size,) in mail.select(portion_size("content")).collect())
+
+    follow_table(session, feed, "inbox", measure, str(tmp_path / "job"))
+    assert len(sizes) == n_mails
+    assert max(sizes) < most_bytes
+    assert session.conf.get(setting, None) == chosen
+
+
+def test_predicting_takes_two_python_workers_per_core(spark, odd_dir):
+    inbox, cascade = read_table(spark, odd_dir, "inbox"), load_cascade(spark, odd_dir)
+    tree = physical_plan(predict_messages(inbox, cascade)).split("\n\n")[0]
+    assert [stage.count("ArrowEvalPython") for stage in tree.split("Exchange")] == [1, 2]
+
+
 @pytest.mark.usefixtures("spark")
 def test_many_link_patterns_walk_the_forest_in_little_memory():
     n_trees, nodes = 200, []
@@ -166,6 +204,24 @@ def test_long_link_names_do_not_pile_up_in_a_worker():
     assert matcher.matches("gatoshpay" + "x" * 8) == []
 
 
+def test_link_names_unlike_any_brand_do_not_pile_up_in_a_worker():
+    matcher = similarity._BrandMatcher(["qzv", "gatoshpay"])
+    tracemalloc.start()
+    try:
+        assert not any(matcher.matches(f"mill{at}") for at in range(20_000))
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 1 << 20
+
+
+def test_lookalikes_are_still_found_once_a_worker_has_forgotten_them(monkeypatch):
+    monkeypatch.setattr(similarity, "REMEMBERED_LABELS", 3)
+    matcher = similarity._BrandMatcher(["qzv", "gatoshpay"])
+    for digit in "0011234501":
+        assert matcher.matches(f"gatoshpay{digit}") == [(18 / 19, "gatoshpay")]
+
+
 @pytest.mark.usefixtures("little_memory")
 @pytest.mark.parametrize("step", TERM_STEPS.values(), ids=TERM_STEPS)
 def test_terms_of_a_large_batch_take_little_memory(spark, step):
